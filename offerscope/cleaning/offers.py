@@ -11,10 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerscope.cleaning import columns
 from offerscope.cleaning.rules import ORIGINAL, Rules
-from offerscope.functions import dates, places, salary, skills
-from offerscope.functions.evaluation import once
-from offerscope.functions.text import contains_any, or_empty, strip
 from offerscope.operators.ranking import first_per_key
 from offerscope.sources.tables import read_table
 
@@ -43,94 +41,11 @@ def sighting_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_flat_fields(raw: DataFrame) -> DataFrame:
-    """Lift nested fields to the top under English names, and normalise the contract code."""
-    return raw.withColumns(
-        {
-            "title": F.col("intitule"),
-            "company_name": or_empty("entreprise.nom"),
-            "company_description": or_empty("entreprise.description"),
-            "contract_type": F.upper(strip(or_empty("typecontrat"))),
-            "experience_required": F.col("experienceexige"),
-            "city_raw": or_empty("lieutravail.libelle"),
-            "postal_code": or_empty("lieutravail.codepostal"),
-            "commune_code": F.col("lieutravail.commune"),
-            "latitude": F.nanvl("lieutravail.latitude", F.lit(None)),
-            "longitude": F.nanvl("lieutravail.longitude", F.lit(None)),
-            "salary_label": or_empty("salaire.libelle"),
-        }
-    )
-
-
-def with_creation_time(rows: DataFrame) -> DataFrame:
-    """Add ``date_creation`` and its ``year``, ``week`` and ``month``; null if unreadable."""
-    dated = rows.withColumn("date_creation", once(dates.parse_instant("datecreation")))
-    return dated.withColumns(dates.calendar_parts("date_creation"))
-
-
-def with_place(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add the city and the department, from the workplace's label or else from its codes."""
-    from_label, city = places.split_label("city_raw")
-    from_codes = places.department_from_codes("postal_code", "commune_code")
-    if rules.no_postal_code is not None:
-        uncoded = F.col("lieutravail").isNotNull() & F.col("lieutravail.codepostal").isNull()
-        from_codes = F.when(uncoded, rules.no_postal_code).otherwise(from_codes)
-    return rows.withColumns(
-        {
-            "department_city": once(from_label),
-            "department_api": from_codes,
-            "city": once(places.tidy_city(city, rules.ordinal_endings)),
-        }
-    ).withColumns(
-        {
-            "city_geocode": places.geocode_key("city", "department_city"),
-            "department": F.coalesce("department_city", "department_api"),
-        }
-    )
-
-
-def with_salary(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add the annual pay range, as the label orders it, and its midpoint ``salary_median``.
-
-    All three are null if the label has no amount or the midpoint is not believable.
-    """
-    first = F.get("_amounts", 0)
-    low = first * F.col("_periods")
-    high = F.coalesce(F.get("_amounts", 1), first) * F.col("_periods")
-    pay = {"salary_min": low, "salary_max": high, "salary_median": (low + high) / 2}
-    believable = pay["salary_median"].between(*rules.salary_range)
-    return (
-        rows.withColumn("_amounts", once(salary.amounts("salary_label")))
-        .withColumn("_periods", once(salary.periods_per_year("salary_label", first, rules.annual_words)))
-        .withColumns({name: F.when(believable, amount) for name, amount in pay.items()})
-        .drop("_amounts", "_periods")
-    )
-
-
-def with_tags(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add what the description mentions: ``skills``, ``skills_count`` and ``is_remote``."""
-    text = F.col("_text")
-    tags = {
-        "skills": once(skills.mentioned(text, rules.skills, rules.whole_word_skills)),
-        "is_remote": once(contains_any(text, rules.remote_phrases)),
-    }
-    return (
-        rows.withColumn("_text", once(F.lower("description")))
-        .withColumns(tags)
-        .withColumn("skills_count", F.size("skills").cast("long"))
-        .drop("_text")
-    )
-
-
 def enrich(raw: DataFrame, rules: Rules = ORIGINAL) -> DataFrame:
     """Add every clean column to each raw row. Works on batches and streams alike."""
-    return (
-        raw.transform(with_flat_fields)
-        .transform(with_creation_time)
-        .transform(with_place, rules)
-        .transform(with_salary, rules)
-        .transform(with_tags, rules)
-    )
+    for layer in columns.layers(rules):
+        raw = raw.withColumns(layer)
+    return raw.drop(*columns.SCRATCH)
 
 
 def clean_rows(raw: DataFrame, rules: Rules = ORIGINAL, keep: Sequence[str] = ()) -> DataFrame:
