@@ -17,21 +17,42 @@ SALARY_BAND = 10_000
 
 def cleaning_summary(raw: DataFrame, raw_columns: int, offers: DataFrame) -> DataFrame:
     """One row that counts what went into cleaning, what came out and how much was enriched."""
-    return offers.agg(
-        F.count("*").alias("clean_rows"),
-        F.count("salary_median").alias("offers_with_salary"),
-        F.count_if(F.col("skills_count") > 0).alias("offers_with_skill"),
-        F.count_if("is_remote").alias("remote_offers"),
-        F.zeroifnull(F.sum("skills_count")).alias("skill_rows"),
-    ).withColumn("raw_rows", raw.agg(F.count("*")).scalar()).select(
+    enriched = {
+        "offers_with_salary": F.count("salary_median"),
+        "offers_with_skill": F.count_if(F.col("skills_count") > 0),
+        "remote_offers": F.count_if("is_remote"),
+        "skill_rows": F.zeroifnull(F.sum("skills_count")),
+    }
+    counts = offers.agg(
+        F.count("*").alias("clean_rows"), *(count.alias(name) for name, count in enriched.items())
+    )
+    return counts.withColumn("raw_rows", raw.agg(F.count("*")).scalar()).select(
         "raw_rows",
         F.lit(raw_columns).cast("long").alias("raw_columns"),
         "clean_rows",
         (F.col("raw_rows") - F.col("clean_rows")).alias("dropped_rows"),
-        "offers_with_salary",
-        "offers_with_skill",
-        "remote_offers",
-        "skill_rows",
+        *enriched,
+    )
+
+
+def fact_balance(offer_fact: DataFrame, skill_fact: DataFrame) -> DataFrame:
+    """One row: the sizes of both facts, and the ids on which they fail to agree, normally none."""
+    per_id = (
+        offer_fact.select("id", "skills_count")
+        .unionByName(skill_fact.select("id", "skill"), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.count("skills_count").alias("offers"),
+            F.sum("skills_count").alias("promised"),
+            F.count("skill").alias("skills"),
+        )
+    )
+    return per_id.agg(
+        F.zeroifnull(F.sum("offers")).alias("fact_offers_rows"),
+        F.zeroifnull(F.sum("skills")).alias("fact_offer_skills_rows"),
+        F.count_if(F.col("offers") > 1).alias("repeated_ids"),
+        F.count_if(F.col("offers") == 0).alias("orphan_ids"),
+        F.count_if(F.col("promised") != F.col("skills")).alias("miscounted_ids"),
     )
 
 

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.sources.pages import EMPTY, OK, bad_pages, is_bad, parse_pages, record_id
+from offerscope.sources.pages import (
+    EMPTY,
+    FAILED,
+    MALFORMED,
+    OK,
+    bad_pages,
+    is_bad,
+    parse_pages,
+    record_id,
+    record_texts,
+)
 from offerscope.workspace import materialize
 
 # The service hands out this many offers per page, and this many pages per search.
@@ -13,11 +23,31 @@ PAGE_SIZE = 150
 MAX_PAGES = 20
 
 
+def page_totals() -> list[Column]:
+    """Aggregates over parsed pages: how many there are, how many are bad, and their records."""
+    return [
+        F.count("*").alias("pages"),
+        F.count_if(F.col("outcome") == FAILED).alias("failed_pages"),
+        F.count_if(F.col("outcome") == MALFORMED).alias("malformed_pages"),
+        F.sum("records").alias("records"),
+    ]
+
+
+def repeats(parsed_pages: DataFrame) -> DataFrame:
+    """One row: the records before and after deduplication, and the ids that came more than once."""
+    per_id = record_texts(parsed_pages).groupBy(record_id()).count()
+    return per_id.agg(
+        F.zeroifnull(F.sum("count")).alias("rows_before"),
+        F.count("*").alias("rows_after"),
+        F.count_if(F.col("count") > 1).alias("repeated_ids"),
+    )
+
+
 def audit_pages(pages: DataFrame, quarantine_path: str) -> DataFrame:
     """Each page's outcome, its records, and ``new_ids``: those that no earlier record had.
 
-    Failed and malformed pages are written to ``quarantine_path``. Bodies are parsed once; what is
-    kept of a good page is its ids.
+    Failed and malformed pages go to the new folder ``quarantine_path``. Bodies are parsed once;
+    what is kept of a good page is its ids.
     """
     digests = materialize(
         parse_pages(pages).withColumns(
@@ -27,7 +57,7 @@ def audit_pages(pages: DataFrame, quarantine_path: str) -> DataFrame:
             }
         )
     )
-    bad_pages(digests).write.parquet(quarantine_path, mode="overwrite")
+    bad_pages(digests).write.parquet(quarantine_path)
 
     news = (
         digests.select("page_id", F.explode("results").alias("id"))

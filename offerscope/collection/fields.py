@@ -1,4 +1,4 @@
-"""A census of the fields that records really carry, to catch changes in the service's schema."""
+"""The fields that records really carry, which show changes in the service's schema."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from offerscope.workspace import materialize
 
+MAX_COLUMNS = 1000
+
 _JSON_TYPES = {
     str: "string",
     int: "number",
@@ -24,6 +26,24 @@ _JSON_TYPES = {
 _WHOLE_RECORD = "record"
 
 
+def with_all_fields(record_texts: DataFrame) -> DataFrame:
+    """Replace ``record`` by one column for every top-level key that any record has.
+
+    Unlike the declared schema, this shows new fields at once. Values are text, with objects and
+    arrays as JSON, because a field's type can change from one record to the next.
+    """
+    parsed = materialize(
+        record_texts.withColumn("record", F.from_json("record", "map<string, string>"))
+    )
+    keys = parsed.select(F.explode(F.map_keys("record"))).distinct().limit(MAX_COLUMNS + 1)
+    names = sorted(key for (key,) in keys.collect())
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"Records have over {MAX_COLUMNS} distinct keys; see the field census.")
+    return parsed.select(
+        *parsed.drop("record").columns, *(F.col("record")[name].alias(name) for name in names)
+    )
+
+
 def field_census(record_texts: DataFrame) -> DataFrame:
     """Every ``field_path`` and ``json_type`` at any depth, with the records that have it.
 

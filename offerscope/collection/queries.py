@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerscope.collection import audit, fields
+from offerscope.collection import archive, audit, fields
 from offerscope.sources import pages
 from offerscope.sources.tables import read_table
 from offerscope.workspace import new_work_folder
@@ -12,7 +12,8 @@ from offerscope.workspace import new_work_folder
 
 def scan_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer record that the collector received, repeats included, with its page and place."""
-    return pages.flat_view(pages.page_records(read_table(spark, data_dir, "result_pages")))
+    records = pages.page_records(read_table(spark, data_dir, "result_pages"))
+    return records.select(*pages.RECORD_ORDER, *pages.flat_fields())
 
 
 def audit_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +24,30 @@ def audit_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_search_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which searches are unfinished, and the offset at which to take each up again."""
-    return audit.search_restarts(pages.parse_pages(read_table(spark, data_dir, "result_pages")))
+    return audit.search_restarts(_parsed_pages(spark, data_dir))
+
+
+def audit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the sweep's records are left once repeated ids are dropped."""
+    return audit.repeats(_parsed_pages(spark, data_dir))
 
 
 def discover_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema that the records really have: every field, its JSON types and its frequency."""
-    parsed = pages.parse_pages(read_table(spark, data_dir, "result_pages"))
-    return fields.field_census(pages.record_texts(parsed))
+    return fields.field_census(pages.record_texts(_parsed_pages(spark, data_dir)))
+
+
+def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records as one table that has a column for every key, declared or not."""
+    return fields.with_all_fields(pages.record_texts(_parsed_pages(spark, data_dir)))
+
+
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw archive with the latest sweep appended, repeats and order of arrival kept."""
+    stored = read_table(spark, data_dir, "offers_raw")
+    sweep = archive.next_sightings(stored, read_table(spark, data_dir, "result_pages"))
+    return stored.unionByName(sweep).select("seq", "collected_at", *pages.flat_fields())
+
+
+def _parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.parse_pages(read_table(spark, data_dir, "result_pages"))

@@ -14,12 +14,10 @@ MASK_BITS = 63
 
 def mentioned(text: Column, terms: Iterable[str], whole_words: bool = False) -> Column:
     """The terms that occur in the text, sorted and each once; empty for null text."""
-
-    def occurs(term: Column) -> Column:
-        anywhere = text.contains(term)
-        return anywhere & contains_whole(text, term) if whole_words else anywhere
-
-    return F.filter(F.lit(sorted(set(terms))), occurs)
+    occurs = contains_whole if whole_words else F.contains
+    hits = (F.when(occurs(text, F.lit(term)), term).otherwise("") for term in sorted(set(terms)))
+    # Unlike a filter with a lambda, this is compiled, and so is each term's pattern.
+    return F.array_remove(F.array(F.lit(""), *hits), "")
 
 
 def joined(skills: Column | str = "skills") -> Column:

@@ -16,6 +16,10 @@ WHITE_SPACE = (
 )
 WORD_CHARACTER = r"[\p{L}\p{Nd}]"
 
+# The term, in place of "@", comes first so that the matcher can skip through the text. Looking back
+# is counted in UTF-16 units, of which some letters take two.
+_WHOLE = f"@(?<!{WORD_CHARACTER}{{1,2}}@)(?!{WORD_CHARACTER})"
+
 _ACCENTED = "àâäçéèêëîïôöùûüÿ’"
 _UNACCENTED = "aaaceeeeiioouuuy'"
 _COMBINING_ACCENTS = "\u0300\u0301\u0302\u0308\u0327"
@@ -66,10 +70,5 @@ def contains_any(text: Column, phrases: Iterable[str]) -> Column:
 
 def contains_whole(text: Column, term: Column) -> Column:
     """Whether the term occurs literally, with no letter or digit directly before or after."""
-    literal = F.concat(F.lit(r"\Q"), F.replace(term, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    # Leading with the literal lets the matcher skip through the text. Looking back is counted in
-    # UTF-16 units, and some letters take two.
-    pattern = F.concat(
-        literal, F.lit(f"(?<!{WORD_CHARACTER}{{1,2}}"), literal, F.lit(f")(?!{WORD_CHARACTER})")
-    )
-    return F.regexp_like(text, pattern)
+    literal = F.regexp_replace(term, r"\p{Punct}", r"\\$0")
+    return text.contains(term) & F.regexp_like(text, F.replace(F.lit(_WHOLE), F.lit("@"), literal))

@@ -35,7 +35,7 @@ def tag_by_dictionary(offers: DataFrame, aliases: DataFrame) -> DataFrame:
 
     text, term = F.col("text"), F.col("term")
     return (
-        candidates.where((term == F.col("anchor")) | (text.contains(term) & contains_whole(text, term)))
+        candidates.where((term == F.col("anchor")) | contains_whole(text, term))
         .groupBy("id", "skill")
         .agg(F.count("*").alias("terms_matched"))
     )

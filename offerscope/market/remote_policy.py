@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.functions.evaluation import once
-from offerscope.functions.text import contains_any, fold, or_empty, squeeze
+from offerscope.functions.text import contains_any, fold, squeeze
 
 FULL_REMOTE = "full_remote"
 HYBRID = "hybrid"
@@ -21,12 +20,15 @@ NOT_MENTIONED = "not_mentioned"
 
 WORKING_DAYS = 5
 
-# When sentences differ, the most telling one decides. They are listed from least to most telling.
-_PRECEDENCE = (ON_SITE, NEGOTIABLE, FULL_REMOTE, HYBRID)
+# When sentences differ, the most telling one decides. These run from least to most telling.
+_PRECEDENCE = (REFUSED, ON_SITE, NEGOTIABLE, FULL_REMOTE, HYBRID)
 
 # A sentence without one of these is not about the place of work, and is not read further.
-_HINTS = ("travail", "remote", "hybrid", "distan", "sentiel", "site", "locaux", "bureau", "home")
-_SENTENCE_END = r"[.!?;\n•]|</?(?:p|li|br|div)\b[^<>]*>"
+_HINTS = (
+    "étravail", "etravail", "\u0301travail", "-travail", "remote", "hybrid", "distan", "sentiel",
+    "site", "locaux", "bureau", "home",
+)
+_SENTENCE = r"[^.!?;\n•]+"
 _MARKUP = r"</?\w[^<>]*>|&nbsp;?"
 
 _REMOTE = (
@@ -61,57 +63,66 @@ def classify(offers: DataFrame) -> DataFrame:
     (ruled out); ``on_site`` (presence expected, remote work not mentioned); or ``not_mentioned``.
     A refusal holds unless a later sentence offers remote work after all.
     """
-    sentences = F.split(F.lower(or_empty("description")), _SENTENCE_END)
-    relevant = F.transform(
-        F.filter(sentences, lambda sentence: contains_any(sentence, _HINTS)),
-        lambda sentence: squeeze(fold(F.regexp_replace(sentence, _MARKUP, " "))),
-    )
-    stances = F.filter(F.transform(relevant, _stance), lambda said: said["policy"].isNotNull())
-
-    on_remote = F.filter("stances", lambda said: said["policy"] != ON_SITE)
-    last_word = F.try_element_at(on_remote, F.lit(-1))
-    decisive = F.when(last_word["policy"] == REFUSED, last_word).otherwise(F.array_max("stances"))
-    return (
-        offers.withColumn("stances", once(stances))
-        .withColumn("decisive", decisive)
-        .select(
-            "id",
-            F.coalesce("decisive.policy", F.lit(NOT_MENTIONED)).alias("remote_policy"),
-            "decisive.remote_days",
-            "decisive.evidence",
-            "is_remote",
-        )
+    sentences = F.regexp_extract_all(F.lower("description"), F.lit(_SENTENCE), 0)
+    relevant = F.filter(sentences, lambda sentence: contains_any(sentence, _HINTS))
+    said = _with_stance(
+        offers.select("id", "is_remote", F.posexplode_outer(relevant).alias("place", "sentence"))
     )
 
+    policy = F.col("policy")
+    stance = ["place", "policy", "remote_days", "evidence"]
+    precedence = F.array_position(F.lit(list(_PRECEDENCE)), policy)
+    verdicts = said.groupBy("id", "is_remote").agg(
+        F.max(F.when(policy != ON_SITE, F.struct(*stance))).alias("last_word"),
+        F.max_by(F.struct(*stance), F.when(precedence > 0, F.struct(precedence, "place"))).alias(
+            "most_telling"
+        ),
+    )
+    refused = F.col("last_word.policy") == REFUSED
+    decisive = F.when(refused, F.col("last_word")).otherwise(F.col("most_telling"))
+    return verdicts.withColumn("decisive", decisive).select(
+        "id",
+        F.coalesce("decisive.policy", F.lit(NOT_MENTIONED)).alias("remote_policy"),
+        "decisive.remote_days",
+        "decisive.evidence",
+        "is_remote",
+    )
 
-def _stance(sentence: Column) -> Column:
-    """What one sentence says, led by its precedence so that stances can be compared."""
-    # Ruling out full remote work says nothing about a few days of it.
-    text = F.regexp_replace(sentence, f"{_DENIAL}(?:{_ALL_REMOTE})", "")
-    office_days = _number(F.regexp_extract(text, rf"{_DAYS}(?: par semaine)? {_OFFICE}", 1))
-    days = F.coalesce(WORKING_DAYS - office_days, _number(F.regexp_extract(text, _DAYS, 1)))
-    about_remote = text.rlike(f"{_REMOTE}|{_HYBRID}") | office_days.isNotNull()
-
-    def says(policy: str, remote_days: Column | int | None) -> Column:
-        return F.struct(
-            F.lit(_PRECEDENCE.index(policy) if policy in _PRECEDENCE else -1).alias("precedence"),
-            F.lit(policy).alias("policy"),
-            F.lit(remote_days).cast("int").alias("remote_days"),
-            sentence.alias("evidence"),
-        )
 
+def _with_stance(sentences: DataFrame) -> DataFrame:
+    """Add what each ``sentence`` says: its ``policy``, null if none, and its ``remote_days``."""
+    text, days, office_days = F.col("text"), F.col("days"), F.col("office_days")
+    about_remote = F.col("about_remote")
     refusal = f"{_DENIAL}{_REMOTE}|{_REMOTE}{_DENIED_AFTER}|{_ALL_OFFICE}"
-    return (
-        F.when(text.rlike(refusal) | (office_days == WORKING_DAYS), says(REFUSED, 0))
-        .when(text.rlike(_ALL_REMOTE), says(FULL_REMOTE, WORKING_DAYS))
-        .when(about_remote & (days == WORKING_DAYS), says(FULL_REMOTE, WORKING_DAYS))
-        .when(about_remote & (days.isNotNull() | text.rlike("hybrid|partiel")), says(HYBRID, days))
-        .when(about_remote, says(NEGOTIABLE, None))
-        .when(text.rlike(rf"\b(?:presence|basee?|poste|travail\w*) {_OFFICE}"), says(ON_SITE, 0))
+    policy = (
+        F.when(text.rlike(refusal) | (office_days == WORKING_DAYS), REFUSED)
+        .when(text.rlike(_ALL_REMOTE) | (about_remote & (days == WORKING_DAYS)), FULL_REMOTE)
+        .when(about_remote & (days.isNotNull() | text.rlike("hybrid|partiel")), HYBRID)
+        .when(about_remote, NEGOTIABLE)
+        .when(text.rlike(rf"\b(?:presence|basee?|poste|travail\w*) {_OFFICE}"), ON_SITE)
+    )
+    remote_days = (
+        F.when(F.col("policy") == FULL_REMOTE, WORKING_DAYS)
+        .when(F.col("policy") == HYBRID, days)
+        .when(F.col("policy").isin(REFUSED, ON_SITE), 0)
     )
+    steps = {
+        "evidence": squeeze(fold(F.regexp_replace("sentence", _MARKUP, " "))),
+        # Ruling out full remote work says nothing about a few days of it.
+        "text": F.regexp_replace("evidence", f"{_DENIAL}(?:{_ALL_REMOTE})", ""),
+        "office_days": _number(F.regexp_extract(text, rf"{_DAYS}(?: par semaine)? {_OFFICE}", 1)),
+        "days": F.coalesce(WORKING_DAYS - office_days, _number(F.regexp_extract(text, _DAYS, 1))),
+        "about_remote": office_days.isNotNull() | text.rlike(f"{_REMOTE}|{_HYBRID}"),
+        "policy": policy,
+        "remote_days": remote_days.cast("int"),
+    }
+    for name, value in steps.items():
+        sentences = sentences.withColumn(name, value)
+    return sentences
 
 
 def _number(text: Column) -> Column:
     """A small number in figures or in French words; null for anything else."""
-    in_words = F.array_position(F.lit(list(_NUMBER_WORDS)), text)
-    return F.coalesce(text.try_cast("int"), F.when(in_words > 0, in_words))
+    spellings = [*map(str, range(1, WORKING_DAYS + 1)), *_NUMBER_WORDS]
+    values = F.map_from_arrays(F.lit(spellings), F.lit([*range(1, WORKING_DAYS + 1)] * 2))
+    return F.try_element_at(values, text)

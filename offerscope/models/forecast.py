@@ -4,58 +4,59 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerscope.dashboard.summaries import skill_counts
 from offerscope.functions.dates import utc_date
+from offerscope.workspace import materialize
 
-LEVEL_WEEKS = 8
-TREND_WEEKS = 26
-DAMPING = 0.8
+# The market's volume moves with the seasons, while the mix of skills within it drifts slowly.
+VOLUME_WEEKS = 8
+SHARE_HALF_LIFE_WEEKS = 8
+# The part of the latest week's departure from the usual volume that is left a week later.
+PERSISTENCE = 0.6
 
 
 def skill_demand(offers: DataFrame, cutoff: date, horizon: int = 8) -> DataFrame:
     """Per skill, the ``forecast`` and ``actual`` new offers of each week from ``cutoff`` on.
 
-    The forecast is the recent level plus a damped trend, from offers created before the cut-off
-    only. Weekly counts are noisy, so the trend counts only as far as it stands out from the noise
-    of a Poisson count. Level and slope are weighted sums, in which empty weeks count as zero.
+    A single skill's weekly counts are noisy, so the forecast is top-down: the market's volume,
+    which reverts from its latest value to its recent mean, times the skill's exponentially
+    smoothed share. Only offers created before the cut-off enter it.
     """
-    week, count = F.col("week_no"), F.col("count")
-    weekly = (
-        offers.dropna(subset="date_creation")
-        .withColumn("week_no", F.floor(F.datediff(utc_date("date_creation"), F.lit(cutoff)) / 7))
-        .select(week, F.explode("skills").alias("skill"))
-        .groupBy("skill", week)
-        .count()
-    )
-    centred = week + (TREND_WEEKS + 1) / 2
-    spread = TREND_WEEKS * (TREND_WEEKS**2 - 1) / 12
-
-    def total(weeks: int, value):
-        return F.sum(F.when(week.between(-weeks, -1), value).otherwise(0))
-
-    outcomes = F.collect_list(F.when(week.between(0, horizon - 1), F.struct(week, count)))
-    fits = (
-        weekly.groupBy("skill")
-        .agg(
-            F.min(week).alias("first_week"),
-            (total(LEVEL_WEEKS, count) / LEVEL_WEEKS).alias("level"),
-            (total(TREND_WEEKS, count * centred) / spread).alias("slope"),
-            (total(TREND_WEEKS, count) / TREND_WEEKS / spread).alias("slope_variance"),
-            F.map_from_entries(outcomes).alias("actuals"),
+    week, volume = F.col("week_no"), F.col("group_offers")
+    weeks_from_cutoff = F.floor(F.datediff(utc_date("date_creation"), F.lit(cutoff)) / 7)
+    dated = offers.dropna(subset="date_creation").withColumn("week_no", weeks_from_cutoff)
+    weeks = materialize(skill_counts(dated, ["week_no"]))
+
+    def mean_of_last(count: int) -> Column:
+        return F.sum(F.when(week.between(-count, -1), volume).otherwise(0)) / count
+
+    def smoothed(value: Column) -> Column:
+        return F.sum(F.when(week < 0, value * F.pow(2, week / SHARE_HALF_LIFE_WEEKS)))
+
+    market = weeks.agg(
+        F.struct(
+            mean_of_last(VOLUME_WEEKS).alias("usual"),
+            mean_of_last(1).alias("latest"),
+            smoothed(volume).alias("smoothed"),
         )
-        .where(F.col("first_week") < 0)
+    ).scalar()
+    outcomes = F.collect_list(F.when(week.between(0, horizon - 1), F.struct(week, "count")))
+    skills = (
+        weeks.select(week, F.explode("per_skill").alias("skill", "count"))
+        .groupBy("skill")
+        .agg(smoothed(F.col("count")).alias("smoothed"), F.map_from_entries(outcomes).alias("seen"))
+        .dropna(subset="smoothed")
+        .withColumn("market", market)
     )
 
-    slope = F.col("slope")
-    credibility = F.greatest(1 - 4 * F.try_divide("slope_variance", slope * slope), F.lit(0.0))
-    weeks_from_level = week + (LEVEL_WEEKS + 1) / 2
-    damped_weeks = (1 - F.pow(DAMPING, weeks_from_level)) / (1 - DAMPING)
-    forecast = F.greatest(F.col("level") + credibility * slope * damped_weeks, F.lit(0.0))
-    return fits.withColumn("week_no", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))).select(
+    usual, latest = F.col("market.usual"), F.col("market.latest")
+    share = F.zeroifnull(F.try_divide("smoothed", "market.smoothed"))
+    return skills.withColumn("week_no", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))).select(
         "skill",
         F.date_add(F.lit(cutoff), 7 * week).alias("week_start"),
-        F.zeroifnull(F.try_element_at("actuals", week)).alias("actual"),
-        forecast.alias("forecast"),
+        F.zeroifnull(F.try_element_at("seen", week)).alias("actual"),
+        (share * (usual + (latest - usual) * F.pow(PERSISTENCE, week + 1))).alias("forecast"),
     )

@@ -56,6 +56,13 @@ def with_neighbours(
     )
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``, which counts all rows from 1 in their unique ``order``."""
+    chunks = split_in_order(rows.withColumn("_all", F.lit(0)), "_all", order)
+    placed = with_neighbours(chunks, "_all", order, carried=["_all"])
+    return placed.select(*rows.columns, F.col("position").alias(name))
+
+
 def _seams(local: DataFrame, key: str) -> DataFrame:
     """What lies beyond the chunk for its first and last key, the only ones that can cross it."""
     end = F.struct(key, "position", "row")

@@ -46,8 +46,8 @@ def clean(
 def quarantine_faulty(
     raw: DataFrame, departments: DataFrame, quarantine_path: str, rules: Rules = ORIGINAL
 ) -> dict[str, int]:
-    """Replace the quarantine table by the faulty offers' raw rows, and count each fault."""
-    quality.faulty_offers(raw, departments, rules).write.parquet(quarantine_path, mode="overwrite")
+    """Write the faulty offers' raw rows to a new quarantine table, and count each fault."""
+    quality.faulty_offers(raw, departments, rules).write.parquet(quarantine_path)
     faults = read_snapshot(raw.sparkSession, quarantine_path).select(F.explode("faults"))
     report = dict(sorted(faults.groupBy("col").count().collect()))
     log.info("Quarantined into %s: %s", quarantine_path, report)

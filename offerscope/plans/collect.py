@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from offerscope.collection.audit import page_totals
 from offerscope.operators.ranking import first_per_key
 from offerscope.sources import pages
 from offerscope.sources.tables import EmptyInputError, read_snapshot
@@ -38,13 +39,7 @@ def collect(responses: DataFrame, snapshot_path: str) -> dict[str, int]:
         raise EmptyInputError("No result page holds an offer record.")
 
     seen = Observation()
-    counted = parsed.observe(
-        seen,
-        F.count("*").alias("pages"),
-        F.count_if(F.col("outcome") == pages.FAILED).alias("failed_pages"),
-        F.count_if(F.col("outcome") == pages.MALFORMED).alias("malformed_pages"),
-        F.sum("records").alias("records"),
-    )
+    counted = parsed.observe(seen, *page_totals())
     first_records(counted).write.parquet(snapshot_path, mode="overwrite")
     report = {**seen.get, "offers": read_snapshot(responses.sparkSession, snapshot_path).count()}
     log.info("Collected into %s: %s", snapshot_path, report)

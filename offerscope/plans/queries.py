@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerscope.cleaning.quality import fact_balance
 from offerscope.cleaning.rules import CORRECTED, ORIGINAL, Rules
 from offerscope.functions.skills import joined
 from offerscope.plans import incremental, outputs
@@ -30,8 +31,8 @@ def collect_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the result pages into a raw snapshot that holds each offer's first record."""
     layout = _new_layout(spark)
     collect(read_table(spark, data_dir, "result_pages"), layout.raw_snapshot)
-    records = pages.flat_view(read_snapshot(spark, layout.raw_snapshot))
-    return records.select("id", *records.drop("id").columns)
+    offer_id, *fields = pages.flat_fields()
+    return read_snapshot(spark, layout.raw_snapshot).select(offer_id, *pages.RECORD_ORDER, *fields)
 
 
 def clean_offers(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
@@ -67,6 +68,13 @@ def build_fact_offer_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.SKILL_TABLE.read(spark, _published(spark, data_dir, [outputs.SKILL_TABLE]))
 
 
+def audit_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild both fact tables, count their rows and check that they agree offer by offer."""
+    facts = [outputs.OFFER_TABLE, outputs.SKILL_TABLE]
+    layout = _published(spark, data_dir, facts)
+    return fact_balance(*(table.read(spark, layout) for table in facts))
+
+
 def export_fact_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the offer fact as CSV, newest first, and number the rows as the files hold them."""
     return _exported_fact(spark, data_dir, outputs.OFFER_EXPORT)

@@ -15,7 +15,7 @@ from offerscope.operators.joins import lookup_join
 from offerscope.sources.files import Location
 from offerscope.workspace import materialize
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _DIALECT = {
     "header": True,

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.evaluation import once
 from offerscope.functions.text import or_empty, strip
+from offerscope.operators.joins import broadcast_if_small
+from offerscope.operators.sequences import numbered
 from offerscope.sources import schemas
 
 OK, EMPTY, MALFORMED, FAILED = "ok", "empty", "malformed", "failed"
@@ -37,18 +39,20 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "brok
 _ENVELOPE = "items array<struct<resultats array<string>, seal bigint>>, broken string"
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of ``*.json`` files, one response each, as result pages.
+def read_page_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+    """A folder of JSON files, one response each, as result pages with their ``path``.
 
-    The file's path serves as ``page_id``, so names must sort in the order of arrival.
+    Pages are numbered from 1 in the order of their paths, which must be the order of arrival.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("page_id"),
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    page_ids = numbered(files.select("path"), ["path"], "page_id")
+    return files.join(broadcast_if_small(page_ids), "path").select(
+        "page_id",
+        "path",
         F.lit(None).cast("long").alias("search_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("modificationTime").alias("fetched_at"),
         F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+        F.ltrim(F.col("content").cast("string"), F.lit("\ufeff")).alias("body"),
     )
 
 
@@ -119,10 +123,9 @@ def page_records(pages: DataFrame) -> DataFrame:
     return decode_records(record_texts(parse_pages(pages)))
 
 
-def flat_view(records: DataFrame, *extra: str) -> DataFrame:
-    """Decoded records with their main fields side by side, unchanged."""
-    flat = (F.col(field).alias(name) for name, field in FLAT_FIELDS.items())
-    return records.select(*RECORD_ORDER, *extra, *flat)
+def flat_fields() -> list[Column]:
+    """The main fields of a decoded record side by side, unchanged."""
+    return [F.col(field).alias(name) for name, field in FLAT_FIELDS.items()]
 
 
 def _parse_sealed(body: str) -> Column:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offerscope.sources.pages import flat_view
 from offerscope.sources.tables import read_table
 from offerscope.streaming.campaigns import HiringCampaigns
 from offerscope.streaming.job import StreamJob
@@ -16,9 +16,14 @@ from offerscope.workspace import new_work_folder
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw store after all result pages have streamed in: every record, exactly once."""
-    records = flat_view(_replayed(spark, data_dir, "result_pages", PageIngest), "fetched_at")
-    return records.select(
-        "page_id", "pos", "fetched_at", "id", "intitule", "company_name", "salary_label"
+    return _replayed(spark, data_dir, "result_pages", PageIngest).select(
+        "page_id",
+        "pos",
+        "fetched_at",
+        "id",
+        "intitule",
+        F.col("entreprise.nom").alias("company_name"),
+        F.col("salaire.libelle").alias("salary_label"),
     )
 
 
