@@ -26,7 +26,7 @@ SCRATCH = ("_amounts", "_periods", "_text")
 
 @lru_cache
 def layers(rules: Rules) -> list[Layer]:
-    """All derivations, side by side. Building them takes many calls into the JVM, hence the cache."""
+    """All derivations side by side; cached, as building them takes many calls into the JVM."""
     derivations = (_creation_time(), _place(rules), _salary(rules), _tags(rules))
     merged = (dict(ChainMap(*peers)) for peers in zip_longest(*derivations, fillvalue={}))
     return [_flat_fields(), *merged]

@@ -65,7 +65,8 @@ def audit_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published counts that would move under the corrected rules, and by how much."""
-    return quality.rule_change_impact(read_table(spark, data_dir, "offers_raw"), ORIGINAL, CORRECTED)
+    raw = read_table(spark, data_dir, "offers_raw")
+    return quality.rule_change_impact(raw, ORIGINAL, CORRECTED)
 
 
 def salary_label_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ WITH flat AS (
         [CASE
             WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?Z?)?')
             THEN try_cast(t AS TIMESTAMP)
-            WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?[+-]\d\d:\d\d')
+            WHEN regexp_full_match(
+                t, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?[+-]\d\d:\d\d')
             THEN make_timestamp(epoch_us(try_cast(t AS TIMESTAMPTZ)))
          END FOR t IN [trim(datecreation, ' '), trim(dateactualisation, ' ')]] AS instants
     FROM source, ${cleaning/vocabulary}, (SELECT '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$' AS edges)
@@ -68,5 +69,6 @@ SELECT *,
     END] AS skills,
     len(skills) AS skills_count,
     coalesce(array_to_string(skills, ','), '') AS skill_text,
-    regexp_matches(lowered, 'télétravail|teletravail|remote|hybride|travail à distance') AS is_remote
+    regexp_matches(lowered, 'télétravail|teletravail|remote|hybride|travail à distance')
+        AS is_remote
 FROM flat

@@ -74,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="offerscope", description="Job-market analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="offerscope", description="Job-market analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:

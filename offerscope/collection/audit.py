@@ -101,7 +101,9 @@ def search_restarts(
         .when(F.array_contains("dry", next_start), "complete")
         .otherwise("resume")
     )
-    unbroken = F.filter("filled", lambda page: next_start.isNull() | (page.range_start < next_start))
+    unbroken = F.filter(
+        "filled", lambda page: next_start.isNull() | (page.range_start < next_start)
+    )
     records = F.aggregate(unbroken, F.lit(0).cast("long"), lambda total, page: total + page.records)
     return searches.withColumn(
         "next_start", F.array_min(F.array_except(offsets, "filled.range_start"))

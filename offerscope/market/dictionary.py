@@ -26,7 +26,8 @@ def tag_by_dictionary(offers: DataFrame, aliases: DataFrame) -> DataFrame:
     texts = offers.select("id", once(F.lower("description")).alias("text"))
     pieces = F.array_distinct(F.regexp_extract_all("text", F.lit(_PIECE), 0))
     if fits_broadcast(aliases):
-        candidates = texts.withColumn("anchor", F.explode(pieces)).join(F.broadcast(entries), "anchor")
+        anchors = texts.withColumn("anchor", F.explode(pieces))
+        candidates = anchors.join(F.broadcast(entries), "anchor")
     else:
         # The text stays out of the per-word shuffle and rejoins only the candidates.
         texts = texts.withColumn("offer", F.struct("id"))

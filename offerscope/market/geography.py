@@ -105,7 +105,7 @@ def grid_levels(offers: DataFrame, levels: Sequence[int] = ZOOM_LEVELS) -> DataF
         .groupBy(*POINT)
         .agg(F.count("*").alias("offers"), F.count_if("is_remote").alias("remote"))
     )
-    cells = [F.struct(F.lit(level).alias("cells_per_degree"), *grid_cell(level)) for level in levels]
+    cells = [F.struct(F.lit(zoom).alias("cells_per_degree"), *grid_cell(zoom)) for zoom in levels]
     return (
         points.select("*", F.inline(F.array(*cells)))
         .groupBy("cells_per_degree", "cell_y", "cell_x")

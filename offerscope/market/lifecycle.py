@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from offerscope.cleaning.offers import enrich, sighting_summary
 from offerscope.cleaning.rules import ORIGINAL, Rules
+from offerscope.functions.arrays import steps
 from offerscope.functions.dates import utc_date, week_start
 from offerscope.functions.text import is_filled
 from offerscope.operators.sequences import CHUNK, split_in_order, with_neighbours
@@ -57,22 +58,18 @@ def version_history(raw: DataFrame, rules: Rules = ORIGINAL) -> DataFrame:
 
 def collection_changes(raw: DataFrame) -> DataFrame:
     """For each day of collection, the offers that are new, kept, returned or withdrawn."""
-    days = F.col("days")
-    steps = F.transform(
-        days,
-        lambda day, place: F.struct(day.alias("collection_date"), F.get(days, place - 1).alias("seen_before")),
-    )
     moves = (
         raw.dropna(subset="id")
         .groupBy("id")
         .agg(F.sort_array(F.collect_set(utc_date("collected_at"))).alias("days"))
-        .select(F.inline(steps))
+        .select(F.inline(steps("days", "collection_date", "seen_before")))
         .groupBy("collection_date", "seen_before")
         .count()
     )
+    first_timers = F.when(F.col("seen_before").isNull(), F.col("count")).otherwise(0)
     collections = moves.groupBy("collection_date").agg(
         F.sum("count").alias("listed"),
-        F.sum(F.when(F.col("seen_before").isNull(), F.col("count")).otherwise(0)).alias("new_offers"),
+        F.sum(first_timers).alias("new_offers"),
         F.max(F.struct("seen_before", "count")).alias("latest"),
     )
     calendar = Window.orderBy("collection_date")
@@ -100,7 +97,9 @@ def survival(raw: DataFrame) -> DataFrame:
         enrich(sighting_summary(raw.dropna(subset="id")))
         .withColumn("is_open", is_open)
         .groupBy("contract_type", weeks.alias("weeks_listed"))
-        .agg(F.count_if(~F.col("is_open")).alias("closed"), F.count_if("is_open").alias("still_open"))
+        .agg(
+            F.count_if(~F.col("is_open")).alias("closed"), F.count_if("is_open").alias("still_open")
+        )
     )
     contract = Window.partitionBy("contract_type")
     closed = F.col("closed")
@@ -135,9 +134,8 @@ def daily_stock(raw: DataFrame, rules: Rules = ORIGINAL) -> DataFrame:
         }
     )
     through = F.when(overnight > 0, F.date_sub("next_day", 1)).otherwise(day)
-    first_day, last_day = (
-        F.when(F.col("open_date") == day, F.col(flow)).otherwise(0) for flow in ("inflow", "outflow")
-    )
+    first_day = F.when(F.col("open_date") == day, F.col("inflow")).otherwise(0)
+    last_day = F.when(F.col("open_date") == day, F.col("outflow")).otherwise(0)
     return days.withColumn("open_date", F.explode(F.sequence(day, through))).select(
         "department",
         "open_date",

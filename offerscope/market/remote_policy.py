@@ -47,7 +47,9 @@ _DENIAL = (
     r"\b(?:pas|sans|aucune?|ni|non?|not|jamais) "
     r"(?:(?:de|du|en|au|a|ouvert|eligible|possibilite|jours?|possible) ){0,3}"
 )
-_DENIED_AFTER = r"(?: n'est| est| :)? (?:pas|non|impossible|exclu|interdit)\b(?! (?:obligatoire|impose))"
+_DENIED_AFTER = (
+    r"(?: n'est| est| :)? (?:pas|non|impossible|exclu|interdit)\b(?! (?:obligatoire|impose))"
+)
 
 _NUMBER_WORDS = ("un", "deux", "trois", "quatre", "cinq")
 _DAYS = (

@@ -16,7 +16,7 @@ from offerscope.dashboard.kpis import busiest_first
 from offerscope.dashboard.summaries import skill_counts
 from offerscope.functions import dates
 from offerscope.functions.skills import joined
-from offerscope.functions.text import or_empty, words
+from offerscope.functions.text import is_filled, or_empty, words
 from offerscope.operators.ranking import top_per_key
 from offerscope.workspace import materialize
 
@@ -56,17 +56,15 @@ def cooccurrence(offers: DataFrame) -> DataFrame:
 
 def monthly_trend(offers: DataFrame) -> DataFrame:
     """Each skill's share and rank in every calendar month with offers, and its share before."""
-    dated = offers.dropna(subset="date_creation")
-    months = materialize(
-        skill_counts(dated.withColumn("month_start", dates.month_start("date_creation")), ["month_start"])
-    )
+    dated = offers.withColumn("month_start", dates.month_start("date_creation"))
+    months = materialize(skill_counts(dated.dropna(subset="month_start"), ["month_start"]))
     every_skill = months.select(F.explode("per_skill")).agg(F.collect_set("key")).scalar()
-    count = F.zeroifnull(F.try_element_at("per_skill", "skill"))
     shares = (
         months.withColumn("skills", every_skill)
         .withColumn("skill", F.explode("skills"))
-        .withColumn("nb_offres", count)
-        .select("month_start", "skill", "nb_offres", (count / F.col("group_offers")).alias("offer_share"))
+        .withColumn("nb_offres", F.zeroifnull(F.try_element_at("per_skill", "skill")))
+        .withColumn("offer_share", F.col("nb_offres") / F.col("group_offers"))
+        .select("month_start", "skill", "nb_offres", "offer_share")
     )
     ranking = Window.partitionBy("month_start").orderBy(F.desc("nb_offres"))
     series = Window.partitionBy("skill").orderBy("month_start")
@@ -81,7 +79,7 @@ def monthly_trend(offers: DataFrame) -> DataFrame:
 
 def top_by_department(offers: DataFrame, k: int = 5) -> DataFrame:
     """Each department's ``k`` leading skills; ``specialisation`` is local over national share."""
-    departments = materialize(skill_counts(offers.where(F.col("department") != ""), ["department"]))
+    departments = materialize(skill_counts(offers.where(is_filled("department")), ["department"]))
     local = departments.select(
         "department", F.explode("per_skill").alias("skill", "nb_offres"), "group_offers"
     )
@@ -152,8 +150,9 @@ def frequent_sets(
         )
     )
     one_less = F.transform("items", lambda item: F.array_remove("items", item))
-    absorbed = sets.select(F.explode(one_less).alias("items"), "nb_offres", F.lit(True).alias("absorbed"))
-    return sets.join(absorbed.distinct(), ["items", "nb_offres"], "left").select(
+    subsets = sets.select(F.explode(one_less).alias("items"), "nb_offres").distinct()
+    absorbed = subsets.withColumn("absorbed", F.lit(True))
+    return sets.join(absorbed, ["items", "nb_offres"], "left").select(
         joined("items").alias("skills"),
         F.size("items").alias("set_size"),
         "nb_offres",

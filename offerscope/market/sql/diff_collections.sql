@@ -5,8 +5,9 @@ WITH listings AS (
 collections AS (
     SELECT collection_date, ids,
         coalesce(lag(ids) OVER calendar, []) AS previous,
-        coalesce(flatten(list(ids) OVER (calendar ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)), [])
-            AS earlier
+        coalesce(
+            flatten(list(ids) OVER (calendar ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)), []
+        ) AS earlier
     FROM (SELECT collection_date, list(id) AS ids FROM listings GROUP BY ALL)
     WINDOW calendar AS (ORDER BY collection_date)
 )

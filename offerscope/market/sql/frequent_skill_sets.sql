@@ -12,6 +12,7 @@ frequent AS (
 SELECT array_to_string(items, ',') AS skills, len(items)::INT AS set_size, n AS nb_offres,
     NOT EXISTS (
         FROM frequent AS larger
-        WHERE larger.n = own.n AND larger.items <> own.items AND list_has_all(larger.items, own.items)
+        WHERE larger.n = own.n AND larger.items <> own.items
+            AND list_has_all(larger.items, own.items)
     ) AS is_closed
 FROM frequent AS own

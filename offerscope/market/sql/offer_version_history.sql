@@ -1,4 +1,6 @@
-WITH source AS (SELECT DISTINCT ON (seq) *, false AS corrected FROM offers_raw WHERE id IS NOT NULL),
+WITH source AS (
+    SELECT DISTINCT ON (seq) *, false AS corrected FROM offers_raw WHERE id IS NOT NULL
+),
 states AS (
     SELECT id, seq, collected_at AT TIME ZONE 'UTC' AS seen_at,
         struct_pack(title, contract_type, city, salary_median, is_remote) AS state

@@ -45,18 +45,20 @@ def clusters(offers: DataFrame, window: timedelta = REPOST_WINDOW) -> DataFrame:
     session = Window.partitionBy("signature", "session")
     leaders = (
         with_session(slots, "signature", window)
-        .withColumns({"leader": F.min("leader").over(session), "members": F.sum("members").over(session)})
+        .withColumn("leader", F.min("leader").over(session))
+        .withColumn("members", F.sum("members").over(session))
         .where(F.col("members") > 1)
         .select("signature", "slot", "leader")
     )
-    links = lookup_join(signed, leaders, ["signature", "slot"], spread_by="id").select("id", "leader")
+    links = lookup_join(signed, leaders, ["signature", "slot"], spread_by="id")
 
-    components = connected_components(links).withColumnRenamed("node", "id")
+    components = connected_components(links.select("id", "leader")).withColumnRenamed("node", "id")
     labelled = materialize(postings.drop("signatures").join(components, "id", "left"))
+    earliest = F.min(F.struct("date_creation", "id"))
     vacancies = (
         labelled.dropna(subset="component")
         .groupBy("component")
-        .agg(F.min(F.struct("date_creation", "id"))["id"].alias("first_id"), F.count("*").alias("size"))
+        .agg(earliest["id"].alias("first_id"), F.count("*").alias("size"))
     )
     return lookup_join(labelled, vacancies, ["component"], spread_by="id", how="left").select(
         "id",

@@ -24,6 +24,8 @@ from offerscope.workspace import materialize
 # directly with the profiles of their department that share a skill with them.
 MAX_INDEXED_SKILLS = 12
 
+_PROFILE = ("department", "mask")
+
 
 def best_matches(
     offers: DataFrame,
@@ -35,38 +37,30 @@ def best_matches(
 
     ``similarity`` is the Jaccard index of the two skill lists; a match shares at least one skill.
     """
-    kept = materialize(
-        offers.where(F.col("id").isNotNull() & is_filled("department") & (F.size("skills") > 0)).select(
-            "id", "department", "salary_median", to_mask("skills", vocabulary).alias("mask")
-        )
-    )
+    usable = F.col("id").isNotNull() & is_filled("department") & (F.size("skills") > 0)
+    mask = to_mask("skills", vocabulary).alias("mask")
+    kept = materialize(offers.where(usable).select("id", "department", "salary_median", mask))
+
     unpaid = kept.where(F.col("salary_median").isNull())
-    seekers = unpaid.select("department", "mask").distinct()
-    paid = kept.dropna(subset="salary_median").toDF("match_id", "department", "match_salary", "match_mask")
+    paid = kept.dropna(subset="salary_median").withColumnsRenamed(
+        {"id": "match_id", "salary_median": "match_salary", "mask": "match_mask"}
+    )
+    seekers = unpaid.select(*_PROFILE).distinct()
     # Offers of one profile are equally good matches, so no more than k of them can be needed.
     matches = top_per_key(paid, ["department", "match_mask"], ["match_id"], k, "_n").drop("_n")
 
-    wide_seeker, wide_match = (F.bit_count(name) > max_indexed_skills for name in ("mask", "match_mask"))
+    wide_seeker = F.bit_count("mask") > max_indexed_skills
+    wide_match = F.bit_count("match_mask") > max_indexed_skills
     pairs = _pairs_by_subset(seekers.where(~wide_seeker), matches.where(~wide_match), k)
     if not kept.where(wide_seeker).isEmpty():
-        by_skill = {
-            "seekers": seekers.withColumn("shared", F.explode(_bits("mask"))),
-            "matches": matches.withColumn("shared", F.explode(_bits("match_mask"))),
-        }
-        pairs = pairs.unionByName(
-            _pairs_by_skill(by_skill["seekers"], by_skill["matches"].where(wide_match), "mask")
-        ).unionByName(
-            _pairs_by_skill(by_skill["matches"].where(~wide_match), by_skill["seekers"].where(wide_seeker), "match_id")
-        )
+        pairs = pairs.unionByName(_wide_pairs(seekers, matches, wide_seeker, wide_match))
 
     either = F.col("mask").bitwiseOR(F.col("match_mask"))
     scored = pairs.withColumn("similarity", F.bit_count(_in_common()) / F.bit_count(either))
-    best = top_per_key(
-        scored, ["department", "mask"], [F.desc("similarity"), *_fewest_skills()], k, "match_rank"
-    )
-    return lookup_join(unpaid, best.drop("shared", "match_mask"), ["department", "mask"], "id").select(
-        "id", "match_rank", "match_id", "similarity", "match_salary"
-    )
+    best = top_per_key(scored, _PROFILE, [F.desc("similarity"), *_fewest_skills()], k, "match_rank")
+    answer = ["match_rank", "match_id", "similarity", "match_salary"]
+    answered = lookup_join(unpaid, best.select(*_PROFILE, *answer), _PROFILE, spread_by="id")
+    return answered.select("id", *answer)
 
 
 def _pairs_by_subset(seekers: DataFrame, matches: DataFrame, k: int) -> DataFrame:
@@ -78,10 +72,17 @@ def _pairs_by_subset(seekers: DataFrame, matches: DataFrame, k: int) -> DataFram
     return wanted.join(index, key).where(_in_common() == F.col("shared"))
 
 
-def _pairs_by_skill(many: DataFrame, few: DataFrame, spread_by: str) -> DataFrame:
-    """Each pair that shares a skill, once: under the first skill that the two share."""
+def _wide_pairs(
+    seekers: DataFrame, matches: DataFrame, wide_seeker: Column, wide_match: Column
+) -> DataFrame:
+    """Each pair with a wide profile in it, once: under the first skill that the two share."""
+    key = ["department", "shared"]
+    seekers = seekers.withColumn("shared", F.explode(_bits("mask")))
+    matches = matches.withColumn("shared", F.explode(_bits("match_mask")))
+    pairs = lookup_join(seekers, matches.where(wide_match), key, spread_by="mask").unionByName(
+        lookup_join(matches.where(~wide_match), seekers.where(wide_seeker), key, "match_id")
+    )
     first_in_common = _in_common().bitwiseAND(-_in_common())
-    pairs = lookup_join(many, few, ["department", "shared"], spread_by)
     return pairs.where(first_in_common == F.col("shared"))
 
 

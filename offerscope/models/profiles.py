@@ -28,17 +28,19 @@ def cluster(
         F.lit(list(vocabulary)), lambda term: F.array_contains("skills", term).cast("double")
     )
     lists = materialize(skilled.groupBy("skills").count().withColumn("flags", flags))
-    points = lists.withColumn("features", array_to_vector(F.col("flags")))
-    if lists.isEmpty():
-        assigned = lists.withColumn("cluster_no", F.lit(0))
+    if lists.count() <= k:
+        every_list = lists.agg(F.sort_array(F.collect_list("skills"))).scalar()
+        own_cluster = F.array_position(every_list, F.col("skills")) - 1
+        assigned = lists.withColumn("cluster_no", own_cluster.cast("int"))
     else:
+        points = lists.withColumn("features", array_to_vector(F.col("flags")))
         kmeans = KMeans(k=k, seed=seed, weightCol="count", predictionCol="cluster_no", maxIter=50)
         assigned = kmeans.fit(points).transform(points)
 
     # The model's centres lag one step behind its assignments, so the means are taken afresh.
-    weight = F.col("count")
-    means = (F.sum(F.col("flags")[place] * weight) / F.sum(weight) for place in range(len(vocabulary)))
-    centres = assigned.groupBy("cluster_no").agg(F.array(*means).alias("centre"))
+    totals = (F.sum(F.col("flags")[place] * F.col("count")) for place in range(len(vocabulary)))
+    centre = F.array(*(total / F.sum("count") for total in totals))
+    centres = assigned.groupBy("cluster_no").agg(centre.alias("centre"))
     gaps = F.zip_with("flags", "centre", lambda flag, mean: F.pow(flag - mean, 2))
     distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
     # There are at most k centres.

@@ -19,7 +19,9 @@ def comparable_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparables.best_matches(read_offers(spark, data_dir, CORRECTED))
 
 
-def impute_salaries(spark: SparkSession, data_dir: str, test_from: date = HELD_OUT_FROM) -> DataFrame:
+def impute_salaries(
+    spark: SparkSession, data_dir: str, test_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """An estimate of every offer's annual pay. The test error is logged."""
     return salary.impute(read_offers(spark, data_dir, CORRECTED), test_from)[0]
 
@@ -32,7 +34,7 @@ def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_occupations(
     spark: SparkSession, data_dir: str, test_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """An occupation code for every offer, coded by its recruiter or not. The test error is logged."""
+    """An occupation code for every offer, whether it has one or not. The test error is logged."""
     return occupations.classify(read_offers(spark, data_dir, keep=["romecode"]), test_from)[0]
 
 
@@ -41,7 +43,9 @@ def cluster_skill_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cluster(read_offers(spark, data_dir, CORRECTED))
 
 
-def forecast_skill_demand(spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM) -> DataFrame:
+def forecast_skill_demand(
+    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM
+) -> DataFrame:
     """Eight weeks of forecast offers per skill, beside what really came."""
     return forecast.skill_demand(read_offers(spark, data_dir, CORRECTED), cutoff)
 

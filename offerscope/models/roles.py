@@ -34,10 +34,11 @@ def discover(offers: DataFrame, min_offers: int = 2) -> DataFrame:
     """
     posts = materialize(offers.select("id", "title", "salary_median", _phrase().alias("phrase")))
     titles = materialize(posts.groupBy("title", "phrase").agg(F.count("*").alias("nb_offres")))
-    roles = _roles_of_phrases(titles, min_offers)
+    roles = materialize(_roles_of_phrases(titles, min_offers))
 
     def with_role(rows: DataFrame, spread_by: str) -> DataFrame:
-        return lookup_join(rows, roles, ["phrase"], spread_by, "left").fillna(OTHER_ROLE, "role_name")
+        named = lookup_join(rows, roles, ["phrase"], spread_by, "left")
+        return named.fillna(OTHER_ROLE, "role_name")
 
     pay = salary_by_role(with_role(posts, "id"), "role_name").withColumnsRenamed(
         {
@@ -71,9 +72,8 @@ def _roles_of_phrases(titles: DataFrame, min_offers: int) -> DataFrame:
         )
         .withColumn("words", F.split("phrase", " "))
     )
-    names = phrases.where((F.col("uses") >= min_offers) & (F.size("words") <= MAX_NAME_WORDS)).select(
-        F.col("words").alias("name"), "uses", "role_name"
-    )
+    is_name = (F.col("uses") >= min_offers) & (F.size("words") <= MAX_NAME_WORDS)
+    names = phrases.where(is_name).select(F.col("words").alias("name"), "uses", "role_name")
     runs = F.transform(
         "words",
         lambda _, start: F.array(

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,8 @@ def impute(
     error on the held-out offers beside that of always answering the training median.
     """
     split = split_by_time(F.col("salary_median").isNotNull(), test_from)
-    examples = materialize(offers.select("id", split, "salary_median", _pay_tokens().alias("tokens")))
+    tokens = _pay_tokens().alias("tokens")
+    examples = materialize(offers.select("id", split, "salary_median", tokens))
     train = examples.where(F.col("split") == TRAIN)
     size, median = train.agg(F.count("*"), F.percentile_approx("salary_median", 0.5)).first()
 
@@ -56,7 +58,8 @@ def impute(
     estimate = F.greatest(F.lit(low), F.least(F.lit(high), F.round(F.exp("prediction"))))
     result = scored.select("id", "split", "salary_median", estimate.alias("predicted_salary"))
 
-    errors = (F.abs(F.col("salary_median") - guess) for guess in (F.col("predicted_salary"), median))
+    guesses = (F.col("predicted_salary"), median)
+    errors = (F.abs(F.col("salary_median") - guess) for guess in guesses)
     scores = result.where(F.col("split") == TEST).agg(
         F.count("*"), *(F.percentile_approx(error, 0.5) for error in errors)
     )
@@ -65,7 +68,9 @@ def impute(
     return result, evaluation
 
 
-def drivers(offers: DataFrame, vocabulary: Sequence[str] = SKILLS, penalty: float = 1.0) -> DataFrame:
+def drivers(
+    offers: DataFrame, vocabulary: Sequence[str] = SKILLS, penalty: float = 1.0
+) -> DataFrame:
     """The factor by which each trait of an offer multiplies its pay, the others being equal.
 
     This is ridge regression, solved exactly. Spark sums the normal equations, which have one entry
@@ -90,10 +95,12 @@ def drivers(offers: DataFrame, vocabulary: Sequence[str] = SKILLS, penalty: floa
 
     ridge = np.diag([0.0 if name == "intercept" else penalty for name in features])
     coefficients = np.linalg.lstsq(gram + ridge, log_pay.diagonal(), rcond=0)[0]
-    return offers.sparkSession.createDataFrame(
-        list(zip(features, map(int, gram.diagonal()), np.exp(coefficients).tolist())),
-        "feature string, nb_offres long, pay_factor double",
-    )
+    fitted = {
+        "feature": list(features),
+        "nb_offres": gram.diagonal().astype("int64"),
+        "pay_factor": np.exp(coefficients),
+    }
+    return offers.sparkSession.createDataFrame(pa.table(fitted))
 
 
 def _explanatory_features(vocabulary: Sequence[str]) -> dict[str, Column]:

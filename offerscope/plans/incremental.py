@@ -49,7 +49,8 @@ def merge_new(sightings: DataFrame, root: str, rules: Rules = ORIGINAL) -> Table
     """Insert the offers that the facts at ``root`` lack; a known offer keeps its first version."""
     store = TableStore(sightings.sparkSession, root, INSERT_ONLY_FACTS)
     with store.change() as change:
-        added = change.write(OFFERS, offer_fact(enrich(_unseen(sightings, change), rules), "origin"))
+        offers = enrich(_unseen(sightings, change), rules)
+        added = change.write(OFFERS, offer_fact(offers, "origin"))
         change.write(SKILLS, skill_fact(added))
     return store
 
@@ -60,9 +61,9 @@ def upsert_latest(sightings: DataFrame, root: str, rules: Rules = ORIGINAL) -> T
     An unreadable edit time counts as the oldest, and the later arrival wins a tie.
     """
     store = TableStore(sightings.sparkSession, root, REPLACEABLE_FACTS)
-    dated = sightings.dropna(subset="id").withColumn("updated_at", parse_instant("dateactualisation"))
-    winners = first_per_key(dated, ["id"], [F.desc_nulls_last("updated_at"), F.desc("arrival")])
+    dated = sightings.withColumn("updated_at", parse_instant("dateactualisation"))
     recency = ["updated_at", "arrival"]
+    winners = first_per_key(dated.dropna(subset="id"), ["id"], [*map(F.desc_nulls_last, recency)])
     # Within a struct, null compares as the smallest value.
     newer = F.col("held").isNull() | (F.struct(*recency) > F.col("held"))
     with store.change() as change:
@@ -81,8 +82,10 @@ def backfill_weeks(sightings: DataFrame, root: str, rules: Rules = ORIGINAL) ->
         added = change.write(OFFERS, clean_rows(_unseen(sightings, change), rules, keep=["origin"]))
         touched = change.read_partitions(OFFERS, like=added)
         tallies = {"added_offers": count_where(F.col("origin") == PAGES)}
-        trend = pay_summary(touched, WEEK, tallies=tallies)
-        change.write(TREND, trend.select(*WEEK, "nb_offres", *tallies, whole_euros("median_salary")))
+        trend = pay_summary(touched, WEEK, tallies=tallies).select(
+            *WEEK, "nb_offres", "added_offers", whole_euros("median_salary")
+        )
+        change.write(TREND, trend)
     return store
 
 

@@ -107,11 +107,11 @@ def resume_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a refresh that was ended after its tables, and show what had to be written."""
     layout, responses = _new_layout(spark), read_table(spark, data_dir, "result_pages")
     refresh(responses, layout, outputs=outputs.TABLES)
-    written = spark.createDataFrame(
-        refresh(responses, layout, resume=True), "kind string, output_name string, rewritten boolean"
-    )
+    report = refresh(responses, layout, resume=True)
+    redone = [f"{entry.kind}/{entry.output_name}" for entry in report if entry.rewritten]
+    rewritten = F.concat_ws("/", "kind", "output_name").isin(redone)
     stored = inventory(spark, layout, [*outputs.SNAPSHOTS, *outputs.OUTPUTS])
-    return stored.drop("column_names").join(written, ["kind", "output_name"])
+    return stored.drop("column_names").withColumn("rewritten", rewritten)
 
 
 def merge_new_offers(spark: SparkSession, data_dir: str) -> DataFrame:

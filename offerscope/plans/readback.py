@@ -40,12 +40,12 @@ def stacked_kpis(spark: SparkSession, layout: Layout) -> DataFrame:
             return next((F.col(name) for name in names if name in stored.columns), F.lit(None))
 
         if "week" in stored.columns:
-            group = F.coalesce(F.concat("year", F.lit("-W"), F.lpad("week", 2, "0")), F.lit("undated"))
+            group, no_group = F.concat("year", F.lit("-W"), F.lpad("week", 2, "0")), "undated"
         else:
-            group = F.coalesce(first_of("skill", "department", "contract_type", "city"), F.lit("all"))
+            group, no_group = first_of("skill", "department", "contract_type", "city"), "all"
         return stored.select(
             F.lit(export.name).alias("kpi"),
-            group.alias("group_key"),
+            F.coalesce(group, F.lit(no_group)).alias("group_key"),
             first_of("nb_offres", "total_offers").cast("long").alias("nb_offres"),
             first_of("median_salary").cast("double").alias("median_salary"),
             first_of("pct_offres", "pct_remote").cast("double").alias("pct"),

@@ -35,17 +35,18 @@ def refresh(
         run.write_text(uuid.uuid4().hex)
 
     progress = Progress(spark, layout.progress, resume)
+    raw_path, clean_path = layout.raw_snapshot, layout.clean_snapshot
     collected = progress.ensure(
         "snapshot-raw",
-        layout.raw_snapshot,
+        raw_path,
         made_from=run.read_text(),
-        write=lambda: collect(responses, layout.raw_snapshot),
+        write=lambda: collect(responses, raw_path),
     )
     cleaned = progress.ensure(
         "snapshot-clean",
-        layout.clean_snapshot,
-        made_from=f"{Location(spark, layout.raw_snapshot).fingerprint()}, by {rules}",
-        write=lambda: clean(spark, layout.raw_snapshot, layout.clean_snapshot, rules, unique_ids=True),
+        clean_path,
+        made_from=f"{Location(spark, raw_path).fingerprint()}, by {rules}",
+        write=lambda: clean(spark, raw_path, clean_path, rules, unique_ids=True),
     )
     return [
         Written("snapshot", "raw", collected),

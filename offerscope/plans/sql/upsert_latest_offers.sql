@@ -8,5 +8,6 @@ SELECT id, origin, updated_at, title, contract_type, department, salary_median,
 FROM ${cleaning/enriched}
 WHERE id IS NOT NULL
 QUALIFY 1 = row_number() OVER (
-    PARTITION BY id ORDER BY updated_at DESC NULLS LAST, origin DESC, seq DESC, page_id DESC, pos DESC
+    PARTITION BY id
+    ORDER BY updated_at DESC NULLS LAST, origin DESC, seq DESC, page_id DESC, pos DESC
 )

@@ -36,7 +36,7 @@ FLAT_FIELDS = {
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
-_ENVELOPE = "items array<struct<resultats array<string>, seal bigint>>, broken string"
+_ENVELOPE = "items array<struct<resultats array<string>>>, broken string"
 
 
 def read_page_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
@@ -67,14 +67,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``results`` keeps the places of the page's array, with null for anything but an object.
     """
     answered = F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
-    parsed = pages.withColumn("_envelope", once(F.when(answered, _parse_sealed("body"))))
+    parsed = pages.withColumn("_envelope", once(F.when(answered, _parse_sealed())))
 
     items = F.col("_envelope.items")
     page = F.get(items, 0)
     one_object = (
         F.col("_envelope.broken").isNull()
         & page.isNotNull()
-        & F.get(items, 1)["seal"].eqNullSafe(F.xxhash64("body"))
+        & F.get(items, 1)["resultats"].eqNullSafe(F.array(_seal()))
     )
     outcome = (
         F.when(~answered, FAILED)
@@ -128,14 +128,19 @@ def flat_fields() -> list[Column]:
     return [F.col(field).alias(name) for name, field in FLAT_FIELDS.items()]
 
 
-def _parse_sealed(body: str) -> Column:
-    """Parse the body as the first of two list items, the second being a hash of the body.
+def _seal() -> Column:
+    return F.xxhash64("body").cast("string")
+
+
+def _parse_sealed() -> Column:
+    """Parse the body as the first of two list items, the second holding a hash of the body.
 
     Spark's parser stops after the first JSON value and would accept anything behind it. The seal
     is found in second place only if the body is exactly one complete value.
     """
-    seal = F.xxhash64(body).cast("string")
-    envelope = F.concat(F.lit('{"items":['), body, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    envelope = F.concat(
+        F.lit('{"items":['), "body", F.lit(',{"resultats":["'), _seal(), F.lit('"]}]}')
+    )
     return F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
 
 

@@ -2,8 +2,8 @@
 
 Spark's session windows would gather an agency's rows in one task, and cannot count distinct ids.
 Here each offer's life is a list of time slots, and each step in it is a visit: a slot together with
-the offer's slot before it. A campaign has as many offers as visits that come from outside it. Visits
-add up, so a batch only tallies the visits it changes, even when it joins two campaigns into one.
+the offer's slot before it. A campaign has as many offers as visits that come from outside it.
+Visits add up, so a batch only tallies those that it changes, even if it joins two campaigns.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerscope.functions.arrays import steps
 from offerscope.functions.text import is_filled
 from offerscope.operators.sessions import time_slot, with_session
 from offerscope.sinks.store import Change, Table
@@ -73,16 +74,12 @@ def _changed_visits(seen: DataFrame, change: Change) -> DataFrame:
         earlier.alias("earlier_slots"),
     )
     grown = change.write(LISTINGS, extended.where(F.size("slots") > F.size("earlier_slots")))
-    visits = F.concat(_visits("slots", +1), _visits("earlier_slots", -1))
-    return grown.select("company_name", F.inline(visits))
+    return _visits(grown, "slots", +1).union(_visits(grown, "earlier_slots", -1))
 
 
-def _visits(slots: str, sign: int) -> Column:
-    return F.transform(
-        slots,
-        lambda slot, place: F.struct(
-            slot.alias("slot"), F.get(slots, place - 1).alias("slot_before"), F.lit(sign).alias("visits")
-        ),
+def _visits(listings: DataFrame, slots: str, sign: int) -> DataFrame:
+    return listings.select(
+        "company_name", F.inline(steps(slots, "slot", "slot_before")), F.lit(sign).alias("visits")
     )
 
 

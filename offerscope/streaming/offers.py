@@ -84,7 +84,10 @@ class SkillDemand(OfferJob):
     adds to the counts only the bits that are new.
     """
 
-    tables = {LISTED: Table(key=("window_start", "id")), DEMAND: Table(key=("window_start", "skill"))}
+    tables = {
+        LISTED: Table(key=("window_start", "id")),
+        DEMAND: Table(key=("window_start", "skill")),
+    }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Windows are aligned on 1970-01-01, a Thursday, unless they are shifted.
@@ -162,6 +165,6 @@ class SalaryChanges(OfferJob):
 
 
 def _new_first_arrivals(batch: DataFrame, change: Change, *held_columns: str) -> DataFrame:
-    """The batch's rows that are now the first of their id, with the row each displaces, ``held``."""
+    """The rows that are now the first of their id, each with the row it displaces in ``held``."""
     firsts = change.with_held(OFFERS, first_arrivals(batch), ["seq", *held_columns])
     return firsts.where(F.col("held").isNull() | (F.col("seq") < F.col("held.seq")))
