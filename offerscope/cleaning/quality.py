@@ -15,23 +15,26 @@ from offerscope.operators.joins import lookup_join
 SALARY_BAND = 10_000
 
 
+def offer_totals() -> list[Column]:
+    """Aggregates over clean offers: how many there are, and how many were enriched."""
+    return [
+        F.count("*").alias("clean_rows"),
+        F.count("salary_median").alias("offers_with_salary"),
+        F.count_if(F.col("skills_count") > 0).alias("offers_with_skill"),
+        F.count_if("is_remote").alias("remote_offers"),
+        F.coalesce(F.sum("skills_count"), F.lit(0)).alias("skill_rows"),
+    ]
+
+
 def cleaning_summary(raw: DataFrame, raw_columns: int, offers: DataFrame) -> DataFrame:
     """One row that counts what went into cleaning, what came out and how much was enriched."""
-    enriched = {
-        "offers_with_salary": F.count("salary_median"),
-        "offers_with_skill": F.count_if(F.col("skills_count") > 0),
-        "remote_offers": F.count_if("is_remote"),
-        "skill_rows": F.zeroifnull(F.sum("skills_count")),
-    }
-    counts = offers.agg(
-        F.count("*").alias("clean_rows"), *(count.alias(name) for name, count in enriched.items())
-    )
-    return counts.withColumn("raw_rows", raw.agg(F.count("*")).scalar()).select(
+    totals = offers.agg(*offer_totals())
+    return totals.withColumn("raw_rows", raw.agg(F.count("*")).scalar()).select(
         "raw_rows",
         F.lit(raw_columns).cast("long").alias("raw_columns"),
         "clean_rows",
         (F.col("raw_rows") - F.col("clean_rows")).alias("dropped_rows"),
-        *enriched,
+        *totals.drop("clean_rows").columns,
     )
 
 

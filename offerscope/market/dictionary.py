@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.evaluation import once
 from offerscope.functions.text import WORD_CHARACTER, contains_whole, is_filled
-from offerscope.operators.joins import fits_broadcast, lookup_join
+from offerscope.operators.joins import lookup_join
+from offerscope.operators.sizes import fits_broadcast
 
 # A word, or any other character but the space, for terms like "++" that have no word.
 _PIECE = f"{WORD_CHARACTER}+|[^ ]"

@@ -88,7 +88,7 @@ def outliers(offers: DataFrame, max_deviations: float = 5.0) -> DataFrame:
     )
 
 
-def sketched_quantiles(offers: DataFrame, accuracy: int = 1000) -> DataFrame:
+def sketched_quantiles(offers: DataFrame, accuracy: int = 500) -> DataFrame:
     """Pay quantiles per skill and department, and per skill nationally (null department).
 
     They come from fixed-size sketches and are right to within ``1 / accuracy`` in rank.

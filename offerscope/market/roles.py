@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.functions.evaluation import once
-from offerscope.operators.joins import fits_broadcast, lookup_join
+from offerscope.operators.joins import lookup_join
+from offerscope.operators.sizes import fits_broadcast
 
 OTHER_ROLE = "Autre"
 

@@ -30,8 +30,8 @@ log = logging.getLogger(__name__)
 
 # Few enough features to solve the normal equations from a single pass over the offers.
 IMPUTATION_FEATURES = 512
-# A feature's effect is shrunk as if this many further offers had shown none.
-IMPUTATION_SHRINKAGE = 5.0
+# The ridge penalty does not grow with the offers, so it only reins in rare features.
+IMPUTATION_PENALTY = 1.0
 # Offers further than this from a first fit, in log pay, weigh less in the second.
 ROBUST_RESIDUAL = 0.15
 
@@ -137,7 +137,7 @@ def _predict_log_pay(train: DataFrame, size: int, examples: DataFrame) -> DataFr
     ridge = LinearRegression(
         solver="normal",
         standardization=False,
-        regParam=IMPUTATION_SHRINKAGE / size,
+        regParam=IMPUTATION_PENALTY / size,
         weightCol="weight",
     )
     rows = vectorizer.transform(train).select("features", F.log("salary_median").alias("label"))

@@ -9,21 +9,12 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerscope.operators.sizes import fits_broadcast
 from offerscope.workspace import materialize
 
-BROADCAST_LIMIT_SETTING = "spark.offerscope.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-BYTES_PER_FIELD = 16
 SALTS = 1024
 
 
-def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
-    """Measure whether ``copies`` of the rows are small enough to send to every executor."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    width = F.octet_length(F.struct("*").cast("string")) + BYTES_PER_FIELD * len(rows.columns)
-    return (rows.agg(F.sum(width)).first()[0] or 0) * copies <= limit
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark the rows for broadcast if they measure small enough; else the join shuffles."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows

@@ -13,14 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscope.operators.joins import lookup_join
+from offerscope.operators.sizes import looks_small
 from offerscope.workspace import materialize
 
 # An aggregate that can merge its own results (sum, min or max), and the column to apply it to.
 Tally = tuple[Callable[[Column | str], Column], Column | str]
 
-DIRECT_LIMIT_SETTING = "spark.offerscope.directQuantileBytes"
-DEFAULT_DIRECT_BYTES = 64 * 1024 * 1024
-
 
 def group_quantiles(
     rows: DataFrame,
@@ -44,7 +42,7 @@ def group_quantiles(
         F.sum(F.lit(1) if weight is None else weight).alias("_weight"),
         *(merge(column).alias(name) for name, (merge, column) in tallies.items()),
     )
-    if not _is_small(histogram):
+    if not looks_small(histogram):
         histogram = _merge_idle_bands(materialize(histogram), keys, value, fractions, band_width)
     found = F.percentile(value, fractions, F.col("_weight"))
     return histogram.groupBy(*keys).agg(
@@ -53,12 +51,6 @@ def group_quantiles(
     )
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Judge by the optimizer's estimate, which comes from file sizes and costs no job."""
-    limit = int(rows.sparkSession.conf.get(DIRECT_LIMIT_SETTING, str(DEFAULT_DIRECT_BYTES)))
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def _merge_idle_bands(
     histogram: DataFrame, keys: Sequence[str], value: str, fractions: Column, band_width: float
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.functions.geo import cartesian_km, distance_km
-from offerscope.operators.joins import fits_broadcast
+from offerscope.operators.sizes import fits_broadcast
 
 _AXES = ("x", "y", "z")
 _MIN_CELL_KM = 0.1

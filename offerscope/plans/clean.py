@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offerscope.cleaning import quality
@@ -31,14 +31,15 @@ def clean(
         FileNotFoundError, EmptyInputError: there are no raw offers. Nothing has been written.
     """
     raw, stored_columns = read_raw_offers(spark, raw_path)
-    if raw.isEmpty():
+    raw_rows = raw.count()
+    if not raw_rows:
         raise EmptyInputError(f"No raw offers at {raw_path}")
 
     offers = clean_rows(raw, rules) if unique_ids else clean_offers(raw, rules)
-    offers.write.parquet(snapshot_path, mode="overwrite")
+    written = Observation()
+    offers.observe(written, *quality.offer_totals()).write.parquet(snapshot_path, mode="overwrite")
 
-    written = read_snapshot(spark, snapshot_path)
-    report = quality.cleaning_summary(raw, len(stored_columns), written).first().asDict()
+    report = {"raw_rows": raw_rows, "raw_columns": len(stored_columns), **written.get}
     log.info("Cleaned into %s: %s", snapshot_path, report)
     return report
 

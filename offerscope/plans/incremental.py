@@ -17,6 +17,7 @@ from offerscope.cleaning.rules import ORIGINAL, Rules
 from offerscope.dashboard.summaries import count_where, pay_summary
 from offerscope.functions.dates import parse_instant
 from offerscope.functions.figures import whole_euros
+from offerscope.functions.skills import joined
 from offerscope.functions.text import or_empty
 from offerscope.operators.joins import null_safe_join
 from offerscope.operators.ranking import first_per_key
@@ -30,9 +31,9 @@ ARCHIVE, PAGES = "archive", "pages"
 OFFERS, SKILLS, TREND = "offers", "offer_skills", "weekly_trend"
 WEEK = ("year", "week")
 
-INSERT_ONLY_FACTS = {OFFERS: Table(), SKILLS: Table()}
+INSERT_ONLY_FACTS = {OFFERS: Table(compacted=False), SKILLS: Table(compacted=False)}
 REPLACEABLE_FACTS = {OFFERS: Table(key=("id",)), SKILLS: Table(key=("id",))}
-WEEKLY_TABLES = {OFFERS: Table(partition_by=WEEK), TREND: Table(key=WEEK)}
+WEEKLY_TABLES = {OFFERS: Table(partition_by=WEEK, compacted=False), TREND: Table(key=WEEK)}
 
 
 def from_archive(raw: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def upsert_latest(sightings: DataFrame, root: str, rules: Rules = ORIGINAL) -> T
     # Within a struct, null compares as the smallest value.
     newer = F.col("held").isNull() | (F.struct(*recency) > F.col("held"))
     with store.change() as change:
-        winners = change.with_held(OFFERS, winners, recency).where(newer)
+        winners = change.with_held(OFFERS, winners, ["id"], recency).where(newer)
         replace_offers(change, offer_fact(enrich(winners, rules), "origin", *recency))
     return store
 
@@ -97,13 +98,10 @@ def replace_offers(change: Change, offers: DataFrame) -> None:
 
 def read_facts(store: TableStore) -> DataFrame:
     """The stored offers, with ``skills`` spelling out what the skill fact holds for each."""
-    lists = (
-        store.read(SKILLS)
-        .groupBy("id")
-        .agg(F.array_join(F.sort_array(F.collect_list("skill")), ",").alias("skills"))
-    )
-    offers = null_safe_join(store.read(OFFERS).drop("skills"), lists, ["id"], "left")
-    return offers.withColumn("skills", or_empty("skills"))
+    offers, skills = store.read_together(OFFERS, SKILLS)
+    lists = skills.groupBy("id").agg(joined(F.sort_array(F.collect_list("skill"))).alias("skills"))
+    listed = null_safe_join(offers.drop("skills"), lists, ["id"], "left")
+    return listed.withColumn("skills", or_empty("skills"))
 
 
 def _with_arrival(rows: DataFrame, origin: str, number: str) -> DataFrame:
@@ -114,6 +112,5 @@ def _with_arrival(rows: DataFrame, origin: str, number: str) -> DataFrame:
 def _unseen(sightings: DataFrame, change: Change) -> DataFrame:
     """The first arrival of each id that is not stored yet."""
     firsts = first_per_key(sightings, ["id"], ["arrival"])
-    if not change.has(OFFERS):
-        return firsts
-    return null_safe_join(firsts, change.read(OFFERS).select("id"), ["id"], "left_anti")
+    known = change.with_held(OFFERS, firsts, ["id"], ["id"])
+    return known.where(F.col("held").isNull())

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from offerscope.operators.joins import lookup_join
 from offerscope.sources.files import Location
 from offerscope.workspace import materialize
 
@@ -67,7 +66,8 @@ def read_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFra
     files = rows.groupBy("_file").agg(F.count("*").alias("rows"), F.max("_id").alias("last_id"))
     last_row_no = F.sum("rows").over(Window.orderBy("_file"))
     shifts = files.select("_file", (last_row_no - F.col("last_id")).alias("_shift"))
-    return lookup_join(rows, shifts, ["_file"], spread_by="_id").select(
+    # Two numbers per file: less than the listing that Spark holds anyway.
+    return rows.join(F.broadcast(shifts), "_file").select(
         (F.col("_id") + F.col("_shift")).alias("row_no"), *schema.names
     )
 

@@ -3,7 +3,7 @@
 Plain Parquet cannot be updated, and overwriting a table that is also being read loses it if the
 job stops midway. So a change only adds folders, which cost what the change holds, and ends by
 adding a small manifest that lists the live folders. Readers follow the newest manifest and never
-see half a change. The store deletes nothing; folders that no recent manifest lists can be expired.
+see half a change.
 """
 
 from __future__ import annotations
@@ -18,8 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerscope.operators.joins import null_safe_join
+from offerscope.operators.joins import broadcast_if_small, null_safe_join
+from offerscope.operators.sizes import looks_small
 from offerscope.sources.files import Location
+from offerscope.workspace import materialize
+
+# A table is compacted once it has more folders than this.
+MAX_FOLDERS = 32
 
 _VERSION, _CLEARED = "_version", "_cleared"
 
@@ -58,17 +63,24 @@ class TableStore:
         self.root = root
         self.tables = tables
         self._manifests = Location(spark, f"{root}/manifests")
+        self._version = max(map(int, self._manifests.names()), default=0)
 
     def manifest(self) -> Manifest:
         """The newest committed state."""
-        names = self._manifests.names()
-        if not names:
+        while self._manifest_file(self._version + 1).exists():
+            self._version += 1
+        if not self._version:
             return Manifest()
-        return Manifest(**json.loads((self._manifests / names[-1]).read_text()))
+        return Manifest(**json.loads(self._manifest_file(self._version).read_text()))
 
     def read(self, name: str) -> DataFrame:
         """The table's committed rows. Later changes do not affect the result."""
-        return Change(self, self.manifest()).read(name)
+        return self.read_together(name)[0]
+
+    def read_together(self, *names: str) -> list[DataFrame]:
+        """Several tables as of the same commit, even while a job is writing to them."""
+        state = Change(self, self.manifest())
+        return [state.read(name) for name in names]
 
     @contextmanager
     def change(self, batch_id: int | None = None) -> Iterator[Change]:
@@ -77,21 +89,26 @@ class TableStore:
         manifest.version += 1
         if batch_id is not None:
             manifest.batch_id = batch_id
-        yield Change(self, manifest)
-        marker = self._manifests / f"{manifest.version:012}.json"
-        marker.write_text(json.dumps(asdict(manifest)), overwrite=False)
-
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite each table that has more folders than this, leaving out replaced rows."""
-        scattered = [
-            name
-            for name, folders in self.manifest().folders.items()
-            if self.tables[name].compacted and len(folders) > max_folders
+        change = Change(self, manifest)
+        yield change
+        for name, folders in list(manifest.folders.items()):
+            if self.tables[name].compacted and len(folders) > MAX_FOLDERS:
+                change.replace(name, change.read(name))
+        text = json.dumps(asdict(manifest))
+        self._manifest_file(manifest.version).write_text(text, overwrite=False)
+
+    def unused_folders(self) -> list[str]:
+        """What compaction and failed changes left behind; safe to delete while no job runs."""
+        live = self.manifest().folders
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name in self.tables
+            for folder in Location(self.spark, f"{self.root}/{name}").names()
+            if folder not in live.get(name, ())
         ]
-        if scattered:
-            with self.change() as change:
-                for name in scattered:
-                    change.replace(name, change.read(name))
+
+    def _manifest_file(self, version: int) -> Location:
+        return self._manifests / f"{version:012}"
 
 
 class Change:
@@ -101,21 +118,18 @@ class Change:
         self._store = store
         self._manifest = manifest
 
-    def has(self, name: str) -> bool:
-        """Whether the table has ever been written."""
-        return name in self._manifest.folders
-
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or only those that equal a row of ``matching``.
 
         In a keyed table, the columns of ``matching`` must belong to the key. Null matches null.
         """
-        if not self.has(name):
+        if name not in self._manifest.folders:
             raise FileNotFoundError(f"No table {name} in the store at {self._store.root}")
         folders, key = self._manifest.folders[name], self._store.tables[name].key
         rows = self._scan(name, folders)
         if matching is not None:
-            rows = null_safe_join(rows, matching, matching.columns, "left_semi")
+            wanted = matching if looks_small(rows) else broadcast_if_small(matching)
+            rows = null_safe_join(rows, wanted, matching.columns, "left_semi")
         if key and len(folders) > 1:
             age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_VERSION)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
@@ -129,19 +143,31 @@ class Change:
         return self.read(name).where(partition.isin(wanted))
 
     def with_held(
-        self, name: str, rows: DataFrame, columns: Sequence[str], within: Column | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        on: Sequence[str],
+        columns: Sequence[str],
+        within: Column | str = "true",
     ) -> DataFrame:
-        """Add ``held``: what the table, one row per key, has in ``columns`` for each row's key.
+        """Add ``held``: the ``columns`` of the one stored row that agrees with each row ``on``.
 
-        It is a struct, and null for a new key. ``within`` is a condition on the key that all of
-        ``rows`` meet, which lets the scan skip files.
+        It is a struct, and null if there is no such row. A large table is first narrowed to the
+        rows' keys as it is scanned, so a small change never shuffles all of it. ``within`` is a
+        condition on the key that all of ``rows`` meet, which lets that scan skip files.
         """
         held = F.struct(*columns)
-        if not self.has(name):
+        if name not in self._manifest.folders:
             return rows.withColumn("held", F.when(F.lit(False), held))
-        key = self._store.tables[name].key
-        stored = self.read(name) if within is None else self.read(name).where(within)
-        return null_safe_join(rows, stored.select(*key, held.alias("held")), key, "left")
+
+        def stored(matching: DataFrame | None = None) -> DataFrame:
+            return self.read(name, matching).where(within).select(*on, held.alias("held"))
+
+        candidates = stored()
+        if not looks_small(candidates):
+            rows = materialize(rows)
+            candidates = stored(matching=rows.select(*on))
+        return null_safe_join(rows, candidates, on, "left")
 
     def write(self, name: str, rows: DataFrame, clearing: DataFrame | None = None) -> DataFrame:
         """Store the rows and return them as read back, so that using them recomputes nothing.
@@ -150,7 +176,7 @@ class Change:
         """
         table, version = self._store.tables[name], self._manifest.version
         rows = rows.withColumn(_CLEARED, F.lit(False))
-        if clearing is not None and self.has(name):
+        if clearing is not None and name in self._manifest.folders:
             cleared = clearing.select(*table.key, F.lit(True).alias(_CLEARED))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
         rows = rows.withColumn(_VERSION, F.lit(version))

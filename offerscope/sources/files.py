@@ -41,7 +41,10 @@ class Location:
         if not self.exists():
             return "missing"
         content = self._system.getContentSummary(self._path)
-        modified = self._system.getFileStatus(self._path).getModificationTime()
+        # Object stores keep no time for a folder, but Spark ends a write with this marker.
+        marker = self / "_SUCCESS"
+        stamped = marker if marker.exists() else self
+        modified = self._system.getFileStatus(stamped._path).getModificationTime()
         return f"{content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
 
     def read_text(self) -> str:

@@ -11,8 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerscope.sinks.store import Change, Table, TableStore
 
-MAX_FOLDERS_PER_TABLE = 32
-
 
 class StreamJob(ABC):
     """Keeps the tables under ``root`` current from the Parquet files that land in a folder.
@@ -75,4 +73,3 @@ class StreamJob(ABC):
             return
         with self.store.change(batch_id) as change:
             self.apply(batch, change)
-        self.store.compact(MAX_FOLDERS_PER_TABLE)

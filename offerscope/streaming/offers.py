@@ -103,7 +103,8 @@ class SkillDemand(OfferJob):
         seen = materialize(batch.groupBy("window_start", "id").agg(F.bit_or("mask").alias("mask")))
         recent = F.col("window_start") >= seen.agg(F.min("window_start")).scalar()
         mask, counted = F.col("mask"), F.zeroifnull("held.mask")
-        grown = change.with_held(LISTED, seen, ["mask"], within=recent).select(
+        seen = change.with_held(LISTED, seen, ["window_start", "id"], ["mask"], within=recent)
+        grown = seen.select(
             "window_start",
             "id",
             mask.bitwiseOR(counted).alias("mask"),
@@ -118,8 +119,8 @@ class SkillDemand(OfferJob):
             .agg(F.sum("count").alias("nb_offres"))
         )
         total = F.col("nb_offres") + F.zeroifnull("held.nb_offres")
-        totals = change.with_held(DEMAND, gains, ["nb_offres"]).withColumn("nb_offres", total)
-        change.write(DEMAND, totals.drop("held"))
+        gains = change.with_held(DEMAND, gains, ["window_start", "skill"], ["nb_offres"])
+        change.write(DEMAND, gains.withColumn("nb_offres", total).drop("held"))
 
     def result(self) -> DataFrame:
         return self.store.read(DEMAND)
@@ -151,7 +152,7 @@ class SalaryChanges(OfferJob):
             F.col("previous.salary_median").alias("old_salary"),
             F.col("salary_median").alias("new_salary"),
         )
-        steps = change.with_held(CHANGES, steps, ["old_salary"])
+        steps = change.with_held(CHANGES, steps, ["seq"], ["old_salary"])
         is_change = F.abs(F.col("new_salary") - F.col("old_salary")) >= self.min_change
         is_stored = F.col("held.old_salary").eqNullSafe(F.col("old_salary"))
         change.write(
@@ -166,5 +167,5 @@ class SalaryChanges(OfferJob):
 
 def _new_first_arrivals(batch: DataFrame, change: Change, *held_columns: str) -> DataFrame:
     """The rows that are now the first of their id, each with the row it displaces in ``held``."""
-    firsts = change.with_held(OFFERS, first_arrivals(batch), ["seq", *held_columns])
+    firsts = change.with_held(OFFERS, first_arrivals(batch), ["id"], ["seq", *held_columns])
     return firsts.where(F.col("held").isNull() | (F.col("seq") < F.col("held.seq")))

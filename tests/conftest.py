@@ -6,14 +6,13 @@ import os
 
 import pytest
 
-from offerscope.operators.joins import BROADCAST_LIMIT_SETTING
-from offerscope.operators.quantiles import DIRECT_LIMIT_SETTING
+from offerscope.operators.sizes import BROADCAST_LIMIT, SMALL_INPUT_LIMIT
 from offerscope.session import build_session
 
 # Settings under which a few rows take the paths that are otherwise kept for large inputs.
 AS_IF_LARGE = {
-    BROADCAST_LIMIT_SETTING: "-1",
-    DIRECT_LIMIT_SETTING: "-1",
+    BROADCAST_LIMIT: "-1",
+    SMALL_INPUT_LIMIT: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

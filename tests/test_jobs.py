@@ -69,7 +69,10 @@ def test_clean_takes_a_foreign_file_in_row_order(spark, layout, tmp_path):
     table(spark, schema, rows).coalesce(1).write.parquet(foreign)
 
     report = clean(spark, foreign, layout.clean_snapshot)
-    assert [report[name] for name in ("raw_rows", "raw_columns", "clean_rows")] == [3, 3, 2]
+    assert report == {
+        "raw_rows": 3, "raw_columns": 3, "clean_rows": 2, "offers_with_salary": 0,
+        "offers_with_skill": 0, "remote_offers": 0, "skill_rows": 0,
+    }
     snapshot = spark.read.parquet(layout.clean_snapshot)
     assert rows_of(snapshot.select("id", "contract_type", "department", "skills")) == [
         ("a", "CDI", "06", []), ("b", "", "", []),

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerscope.operators.components import connected_components
-from offerscope.operators.joins import fits_broadcast, lookup_join
+from offerscope.operators.joins import lookup_join
 from offerscope.operators.quantiles import group_quantiles
 from offerscope.operators.sequences import CHUNK, numbered, split_in_order, with_neighbours
+from offerscope.operators.sizes import fits_broadcast
 from offerscope.operators.spatial import within_distance
 from tests.builders import table
 from tests.compare import rows_of

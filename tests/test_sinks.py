@@ -74,7 +74,7 @@ def pairs(spark):
     return lambda *rows: table(spark, "key long, value string", list(rows))
 
 
-def test_a_change_replaces_all_rows_of_the_keys_it_mentions(store, pairs):
+def test_a_change_replaces_all_rows_of_the_keys_it_mentions(store, pairs, monkeypatch):
     with store.change() as change:
         change.write("keyed", pairs((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
         change.write("log", pairs((1, "a")))
@@ -87,13 +87,16 @@ def test_a_change_replaces_all_rows_of_the_keys_it_mentions(store, pairs):
     assert rows_of(store.read("keyed")) == current
     assert rows_of(store.read("log")) == [(1, "a"), (1, "a")]
 
-    store.compact()
+    monkeypatch.setattr("offerscope.sinks.store.MAX_FOLDERS", 1)
+    with store.change():
+        pass
+    assert len(store.unused_folders()) == 4
     assert [len(folders) for folders in store.manifest().folders.values()] == [1, 1]
     assert rows_of(store.read("keyed")) == current
     assert before.count() == 5
 
 
-def test_a_failed_change_leaves_no_trace(store, pairs):
+def test_a_failed_change_is_never_seen(store, pairs):
     with store.change(batch_id=0) as change:
         change.write("log", pairs((1, "a")))
     with pytest.raises(InterruptedError), store.change(batch_id=1) as change:
@@ -102,11 +105,22 @@ def test_a_failed_change_leaves_no_trace(store, pairs):
         raise InterruptedError
 
     assert store.manifest().batch_id == 0
+    assert len(store.unused_folders()) == 2
     assert rows_of(store.read("log")) == [(1, "a")]
     with pytest.raises(FileNotFoundError):
         store.read("keyed")
 
 
+def test_rows_meet_the_newest_stored_row_of_their_key(store, pairs, either_size):
+    with store.change() as change:
+        change.write("keyed", pairs((1, "old"), (2, "cleared"), (None, "kept"), (5, "unasked")))
+    with store.change() as change:
+        change.write("keyed", pairs((1, "new")), clearing=pairs((2, "")))
+        asked = pairs((1, ""), (2, ""), (3, ""), (None, ""))
+        found = change.with_held("keyed", asked, ["key"], ["value"]).select("key", "held.value")
+        assert rows_of(found) == [(1, "new"), (2, None), (3, None), (None, "kept")]
+
+
 def test_the_slower_of_two_writers_is_refused(store, pairs):
     with pytest.raises(FileExistsError), store.change() as slower:
         slower.write("log", pairs((1, "slower")))

@@ -1,11 +1,12 @@
 """Streaming jobs under late rows, copies across batches, stops and restarts."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from offerscope.streaming import job as job_module
+from offerscope.sinks.store import TableStore
 from offerscope.streaming.campaigns import HiringCampaigns
 from offerscope.streaming.offers import FactTables, SalaryChanges, SkillDemand, WeeklyTrend
 from offerscope.streaming.pages import QUARANTINE, CollectorHealth, PageIngest
@@ -31,7 +32,7 @@ def deliver(job, rows, build=raw_offers):
 
 
 def test_a_late_first_arrival_displaces_the_offer_and_its_skills(start, monkeypatch):
-    monkeypatch.setattr(job_module, "MAX_FOLDERS_PER_TABLE", 1)
+    monkeypatch.setattr("offerscope.sinks.store.MAX_FOLDERS", 1)
     job = start(FactTables)
     deliver(job, [offer("a", text="sql git", seq=5), offer(None, text="aws", seq=6)])
     deliver(job, [offer("a", seq=2), offer(None, text="dbt", seq=3), offer("b", text="sql", seq=7)])
@@ -111,11 +112,14 @@ def test_a_batch_that_stops_before_its_commit_is_redone_once(start, monkeypatch)
 def test_a_batch_that_stops_after_its_commit_is_not_counted_twice(start, monkeypatch):
     job = start(CollectorHealth)
 
-    def stop(max_folders):
+    @contextmanager
+    def commit_then_stop(batch_id):
+        with TableStore.change(job.store, batch_id) as change:
+            yield change
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(job.store, "compact", stop)
+        patch.setattr(job.store, "change", commit_then_stop)
         deliver(job, [page(None, 500), page([], hour=30)], result_pages)
     assert rows_of(job.result())[0] == (day(0), 1, 1, 0, 0, 0, True)
 
