@@ -63,3 +63,10 @@ def read_offers(
 ) -> DataFrame:
     """The clean offers of a data folder's raw archive."""
     return clean_offers(read_table(spark, data_dir, "offers_raw"), rules, keep)
+
+
+def read_paid_offers(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
+    """The clean offers that have a salary. Most have no label, and their text is never searched."""
+    firsts = first_arrivals(read_table(spark, data_dir, "offers_raw"))
+    labelled = firsts.where(F.col("salaire.libelle").isNotNull())
+    return clean_rows(labelled, rules).dropna(subset="salary_median")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.cleaning.offers import read_offers
+from offerscope.cleaning.offers import read_offers, read_paid_offers
 from offerscope.cleaning.rules import CORRECTED
 from offerscope.dashboard import drilldown, kpis, measures
 from offerscope.sources.tables import read_table
@@ -60,7 +60,7 @@ def kpi_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_remote_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more, or less, remote offers pay than on-site ones."""
-    return measures.remote_premium(read_offers(spark, data_dir))
+    return measures.remote_premium(read_paid_offers(spark, data_dir))
 
 
 def kpi_regional_markets(spark: SparkSession, data_dir: str) -> DataFrame:

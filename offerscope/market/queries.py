@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerscope.cleaning.offers import read_offers
+from offerscope.cleaning.offers import read_offers, read_paid_offers
 from offerscope.cleaning.rules import CORRECTED
 from offerscope.market import (
     dictionary,
@@ -93,7 +93,7 @@ def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """What offers pay with and without each skill."""
-    return pay.skill_premium(read_offers(spark, data_dir, CORRECTED))
+    return pay.skill_premium(read_paid_offers(spark, data_dir, CORRECTED))
 
 
 def role_salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +104,12 @@ def role_salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published salaries that are implausible among their peers."""
-    return pay.outliers(read_offers(spark, data_dir))
+    return pay.outliers(read_paid_offers(spark, data_dir))
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick pay quantiles for every skill, by department and nationally."""
-    return pay.sketched_quantiles(read_offers(spark, data_dir, CORRECTED))
+    return pay.sketched_quantiles(read_paid_offers(spark, data_dir, CORRECTED))
 
 
 def employer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerscope.cleaning.offers import read_offers
+from offerscope.cleaning.offers import read_offers, read_paid_offers
 from offerscope.cleaning.rules import CORRECTED
 from offerscope.models import comparables, forecast, occupations, profiles, roles, salary
 
@@ -28,7 +28,7 @@ def impute_salaries(
 
 def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remote work, the capital region, experience, contract and each skill add to pay."""
-    return salary.drivers(read_offers(spark, data_dir, CORRECTED))
+    return salary.drivers(read_paid_offers(spark, data_dir, CORRECTED))
 
 
 def classify_occupations(

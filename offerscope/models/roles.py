@@ -26,15 +26,16 @@ SPECIALTY_SHARE = 0.5
 _ASIDES = r"(?U)\([^()]*\)|[-–,]?\s*\b\w\s?/\s?\w\b"
 
 
-def discover(offers: DataFrame, min_offers: int = 2) -> DataFrame:
+def discover(offers: DataFrame, min_offers: int = 2, min_share: float = 1 / 5000) -> DataFrame:
     """One row per distinct ``title``, with its ``role_name`` and that role's offers and pay.
 
-    A name must be the whole title of at least ``min_offers`` offers. Titles that contain no name
-    share a catch-all role.
+    A name must be the whole title of at least ``min_offers`` offers and ``min_share`` of them all,
+    which bounds the number of roles. Titles that contain no name share a catch-all role.
     """
     posts = materialize(offers.select("id", "title", "salary_median", _phrase().alias("phrase")))
     titles = materialize(posts.groupBy("title", "phrase").agg(F.count("*").alias("nb_offres")))
-    roles = materialize(_roles_of_phrases(titles, min_offers))
+    min_uses = titles.agg(F.greatest(F.sum("nb_offres") * min_share, F.lit(min_offers))).scalar()
+    roles = materialize(_roles_of_phrases(titles, min_uses))
 
     def with_role(rows: DataFrame, spread_by: str) -> DataFrame:
         named = lookup_join(rows, roles, ["phrase"], spread_by, "left")
@@ -61,7 +62,7 @@ def _phrase() -> Column:
     return F.array_join(words(fold(_bare_title())), " ")
 
 
-def _roles_of_phrases(titles: DataFrame, min_offers: int) -> DataFrame:
+def _roles_of_phrases(titles: DataFrame, min_uses: Column) -> DataFrame:
     """The ``role_name`` of each ``phrase`` that has one, spelt as in its commonest title."""
     phrases = materialize(
         titles.where(F.col("phrase") != "")
@@ -72,7 +73,7 @@ def _roles_of_phrases(titles: DataFrame, min_offers: int) -> DataFrame:
         )
         .withColumn("words", F.split("phrase", " "))
     )
-    is_name = (F.col("uses") >= min_offers) & (F.size("words") <= MAX_NAME_WORDS)
+    is_name = (F.col("uses") >= min_uses) & (F.size("words") <= MAX_NAME_WORDS)
     names = phrases.where(is_name).select(F.col("words").alias("name"), "uses", "role_name")
     runs = F.transform(
         "words",

@@ -9,6 +9,7 @@ see half a change.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from offerscope.operators.sizes import looks_small
 from offerscope.sources.files import Location
 from offerscope.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # A table is compacted once it has more folders than this.
 MAX_FOLDERS = 32
 
@@ -96,6 +99,7 @@ class TableStore:
                 change.replace(name, change.read(name))
         text = json.dumps(asdict(manifest))
         self._manifest_file(manifest.version).write_text(text, overwrite=False)
+        log.info("Committed version %d of %s", manifest.version, self.root)
 
     def unused_folders(self) -> list[str]:
         """What compaction and failed changes left behind; safe to delete while no job runs."""

@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from offerscope.session import temporary_settings
 from offerscope.sinks.store import Change, Table, TableStore
 
 
@@ -23,6 +24,8 @@ class StreamJob(ABC):
 
     schema: ClassVar[str]
     tables: ClassVar[Mapping[str, Table]]
+    # Session settings for this job's streaming query alone.
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = TableStore(spark, root, self.tables)
@@ -53,14 +56,16 @@ class StreamJob(ABC):
         # By default, a file more than a week older than the newest one would be ignored.
         stream = reader.option("maxFileAge", "36500d").parquet(landing)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/checkpoint")
             .foreachBatch(self._commit)
             .trigger(**trigger)
-            .start()
         )
+        # A query takes its own copy of the session's settings as it starts.
+        with temporary_settings(self.store.spark, self.settings):
+            return writer.start()
 
     def catch_up(self, landing: str, max_files_per_batch: int | None = None) -> None:
         """Process everything that has landed so far, and stop."""

@@ -129,8 +129,8 @@ class SkillDemand(OfferJob):
 class SalaryChanges(OfferJob):
     """Lists each sighting at which an offer's pay differs from the sighting before.
 
-    A late row can fall between two stored ones, so the ids in a batch are gone through again, and
-    the changes that no longer hold are withdrawn.
+    A late row can fall between two stored ones, so each id is gone through again from its earliest
+    new sighting on, and the changes that no longer hold are withdrawn.
     """
 
     tables = {SIGHTINGS: Table(), CHANGES: Table(key=("seq",))}
@@ -142,16 +142,8 @@ class SalaryChanges(OfferJob):
         return paid.select("id", *SIGHTING_ORDER, "salary_median")
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        ids = change.write(SIGHTINGS, batch).select("id").distinct()
-        history = lookup_join(change.read(SIGHTINGS), ids, ["id"], spread_by="seq").distinct()
-        chunks = split_in_order(history, "id", SIGHTING_ORDER)
-        steps = with_neighbours(chunks, "id", SIGHTING_ORDER, ["salary_median"]).select(
-            "seq",
-            "id",
-            F.col("collected_at").alias("changed_at"),
-            F.col("previous.salary_median").alias("old_salary"),
-            F.col("salary_median").alias("new_salary"),
-        )
+        added = change.write(SIGHTINGS, batch)
+        steps = _pay_steps_since(change.read(SIGHTINGS), added)
         steps = change.with_held(CHANGES, steps, ["seq"], ["old_salary"])
         is_change = F.abs(F.col("new_salary") - F.col("old_salary")) >= self.min_change
         is_stored = F.col("held.old_salary").eqNullSafe(F.col("old_salary"))
@@ -165,6 +157,31 @@ class SalaryChanges(OfferJob):
         return self.store.read(CHANGES)
 
 
+def _pay_steps_since(sightings: DataFrame, added: DataFrame) -> DataFrame:
+    """Each sighting from an id's earliest ``added`` one on, with the pay of the one before it."""
+    starts = added.groupBy("id").agg(F.min("collected_at").alias("since"))
+    in_question = F.col("collected_at") >= F.col("since")
+    # This drops copies, and reduces all of an id's earlier sightings to the last of them.
+    history = (
+        lookup_join(sightings, starts, ["id"], spread_by="seq")
+        .groupBy("id", "since", F.when(in_question, F.col("seq")))
+        .agg(F.max(F.struct(*SIGHTING_ORDER, "salary_median")).alias("sighting"))
+        .select("id", "since", "sighting.*")
+    )
+    chunks = split_in_order(history, "id", SIGHTING_ORDER)
+    return (
+        with_neighbours(chunks, "id", SIGHTING_ORDER, ["salary_median"])
+        .where(in_question)
+        .select(
+            "seq",
+            "id",
+            F.col("collected_at").alias("changed_at"),
+            F.col("previous.salary_median").alias("old_salary"),
+            F.col("salary_median").alias("new_salary"),
+        )
+    )
+
+
 def _new_first_arrivals(batch: DataFrame, change: Change, *held_columns: str) -> DataFrame:
     """The rows that are now the first of their id, each with the row it displaces in ``held``."""
     firsts = change.with_held(OFFERS, first_arrivals(batch), ["id"], ["seq", *held_columns])

@@ -40,6 +40,8 @@ class CollectorHealth(StreamJob):
 
     schema = schemas.RESULT_PAGES
     tables = {HOURS: Table(key=("hour_start",))}
+    # The state is one row per hour, and every shuffle partition would keep its own state files.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counts = [

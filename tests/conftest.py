@@ -7,7 +7,7 @@ import os
 import pytest
 
 from offerscope.operators.sizes import BROADCAST_LIMIT, SMALL_INPUT_LIMIT
-from offerscope.session import build_session
+from offerscope.session import build_session, temporary_settings
 
 # Settings under which a few rows take the paths that are otherwise kept for large inputs.
 AS_IF_LARGE = {
@@ -26,13 +26,14 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs never repay the optimising compiler's effort.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("offerscope-tests", "local[4]", settings)
+    session = build_session("offerscope-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -44,11 +45,8 @@ def data_dir():
 
 @pytest.fixture
 def as_if_large(spark):
-    for name, value in AS_IF_LARGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in AS_IF_LARGE:
-        spark.conf.unset(name)
+    with temporary_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])
