@@ -71,6 +71,33 @@ def audit_pages(pages: DataFrame, quarantine_path: str) -> DataFrame:
     )
 
 
+def keyword_yield(parsed_pages: DataFrame) -> DataFrame:
+    """Per search wording, the offers found, and those that no other wording would have found.
+
+    Wordings with few ``exclusive_offers`` can be dropped to save requests. Records without an id
+    cannot be told apart and are left out.
+    """
+    finds = materialize(
+        record_texts(parsed_pages, "keywords")
+        .groupBy("keywords", record_id().alias("id"))
+        .agg(F.count("*").alias("records"))
+    ).dropna(subset="id")
+    exclusive = (
+        finds.groupBy("id")
+        .agg(F.count("*").alias("finders"), F.min("keywords").alias("keywords"))
+        .where(F.col("finders") == 1)
+    )
+    return (
+        finds.unionByName(exclusive, allowMissingColumns=True)
+        .groupBy("keywords")
+        .agg(
+            F.sum("records").alias("records"),
+            F.count("records").alias("nb_offres"),
+            F.count("finders").alias("exclusive_offers"),
+        )
+    )
+
+
 def search_restarts(
     parsed_pages: DataFrame, page_size: int = PAGE_SIZE, max_pages: int = MAX_PAGES
 ) -> DataFrame:

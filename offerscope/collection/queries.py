@@ -27,6 +27,11 @@ def plan_search_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.search_restarts(_parsed_pages(spark, data_dir))
 
 
+def search_keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each search wording adds to the sweep, and so which ones are worth their requests."""
+    return audit.keyword_yield(_parsed_pages(spark, data_dir))
+
+
 def audit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the sweep's records are left once repeated ids are dropped."""
     return audit.repeats(_parsed_pages(spark, data_dir))

@@ -60,6 +60,12 @@ def vacancy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return vacancies.clusters(read_offers(spark, data_dir))
 
 
+def skill_demand_by_vacancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill demand with reposts counted once, and how far they inflate the published figures."""
+    offers = read_offers(spark, data_dir)
+    return vacancies.skill_demand_per_vacancy(offers, vacancies.clusters(offers))
+
+
 def tag_skills_by_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tools that each offer names, under any spelling in the alias dictionary."""
     aliases = read_table(spark, data_dir, "skill_aliases")
@@ -165,3 +171,8 @@ def hiring_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_remote_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each offer is fully remote, hybrid or refuses remote work, with the evidence."""
     return remote_policy.classify(read_offers(spark, data_dir))
+
+
+def pay_by_remote_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remote pay premium by real policy, without refusals and hybrid cars counted as remote."""
+    return remote_policy.pay_by_policy(read_offers(spark, data_dir, CORRECTED))

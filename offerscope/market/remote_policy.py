@@ -6,9 +6,12 @@ each sentence on the subject is read for its stance, in lower case and without a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerscope.dashboard.summaries import count_where, pay_summary
 from offerscope.functions.text import contains_any, fold, squeeze
 
 FULL_REMOTE = "full_remote"
@@ -58,23 +61,24 @@ _DAYS = (
 )
 
 
-def classify(offers: DataFrame) -> DataFrame:
+def classify(offers: DataFrame, keep: Sequence[str] = ("is_remote",)) -> DataFrame:
     """Each offer's ``remote_policy``, its ``remote_days`` per week and the sentence that says so.
 
     The policy is ``full_remote``; ``hybrid``; ``negotiable`` (offered without terms); ``refused``
     (ruled out); ``on_site`` (presence expected, remote work not mentioned); or ``not_mentioned``.
-    A refusal holds unless a later sentence offers remote work after all.
+    A refusal holds unless a later sentence offers remote work after all. The offers' columns named
+    in ``keep`` come last.
     """
     sentences = F.regexp_extract_all(F.lower("description"), F.lit(_SENTENCE), 0)
     relevant = F.filter(sentences, lambda sentence: contains_any(sentence, _HINTS))
     said = _with_stance(
-        offers.select("id", "is_remote", F.posexplode_outer(relevant).alias("place", "sentence"))
+        offers.select("id", *keep, F.posexplode_outer(relevant).alias("place", "sentence"))
     )
 
     policy = F.col("policy")
     stance = ["place", "policy", "remote_days", "evidence"]
     precedence = F.array_position(F.lit(list(_PRECEDENCE)), policy)
-    verdicts = said.groupBy("id", "is_remote").agg(
+    verdicts = said.groupBy("id", *keep).agg(
         F.max(F.when(policy != ON_SITE, F.struct(*stance))).alias("last_word"),
         F.max_by(F.struct(*stance), F.when(precedence > 0, F.struct(precedence, "place"))).alias(
             "most_telling"
@@ -87,10 +91,17 @@ def classify(offers: DataFrame) -> DataFrame:
         F.coalesce("decisive.policy", F.lit(NOT_MENTIONED)).alias("remote_policy"),
         "decisive.remote_days",
         "decisive.evidence",
-        "is_remote",
+        *keep,
     )
 
 
+def pay_by_policy(offers: DataFrame) -> DataFrame:
+    """Offers and median pay under each policy, and how many of them ``is_remote`` flags."""
+    policies = classify(offers, keep=["is_remote", "salary_median"])
+    tallies = {"flagged_remote": count_where(F.col("is_remote"))}
+    return pay_summary(policies, ["remote_policy"], tallies=tallies)
+
+
 def _with_stance(sentences: DataFrame) -> DataFrame:
     """Add what each ``sentence`` says: its ``policy``, null if none, and its ``remote_days``."""
     text, days, office_days = F.col("text"), F.col("days"), F.col("office_days")

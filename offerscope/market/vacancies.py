@@ -67,6 +67,22 @@ def clusters(offers: DataFrame, window: timedelta = REPOST_WINDOW) -> DataFrame:
     )
 
 
+def skill_demand_per_vacancy(offers: DataFrame, vacancies: DataFrame) -> DataFrame:
+    """Each skill's demand counted by posting and by vacancy; ``inflation`` is their ratio.
+
+    ``vacancies`` is the result of :func:`clusters`. A vacancy asks for the skills of any of its
+    postings.
+    """
+    mentions = vacancies.join(offers.select("id", "skills"), "id").select(
+        "vacancy_id", F.explode("skills").alias("skill")
+    )
+    return (
+        mentions.groupBy("skill")
+        .agg(F.count("*").alias("nb_offres"), F.count_distinct("vacancy_id").alias("vacancies"))
+        .withColumn("inflation", F.col("nb_offres") / F.col("vacancies"))
+    )
+
+
 def _signatures() -> Column:
     """What an offer must share with another to be linked, as digests that keep shuffles small."""
 

@@ -67,6 +67,21 @@ def test_remote_policy_reads_negation_and_context(spark):
     assert [(text, *row[1:]) for (text, *_), row in zip(cases, found)] == cases
 
 
+def test_a_refusal_does_not_count_towards_remote_pay(spark):
+    rows = [
+        offer("a", text="Full remote.", pay=50_000),
+        offer("b", text="100 % télétravail", pay=60_001),
+        offer("c", text="Pas de télétravail.", pay=30_000),
+        offer(None, text="Véhicule hybride."),
+        offer("d"),
+    ]
+    assert rows_of(remote_policy.pay_by_policy(cleaned(spark, rows))) == [
+        ("full_remote", 2, 2, 2, 55_000.5),
+        ("not_mentioned", 2, 0, 1, None),
+        ("refused", 1, 1, 1, 30_000),
+    ]
+
+
 def test_values_that_come_back_start_a_new_version(spark):
     titles = ["x", "x", None, None, None, "x"]
     rows = [offer("a", title=title, seen=n, seq=9 - n) for n, title in enumerate(titles)]
