@@ -42,8 +42,11 @@ def from_archive(raw: DataFrame) -> DataFrame:
 
 
 def from_pages(responses: DataFrame) -> DataFrame:
-    """The records of result pages as input to a load. They arrive after the whole archive."""
-    return _with_arrival(page_records(responses), PAGES, "page_id")
+    """The records of result pages as input to a load.
+
+    They arrive after the whole archive, and in the order of ``page_id`` across all sweeps.
+    """
+    return _with_arrival(page_records(responses).drop("record"), PAGES, "page_id")
 
 
 def merge_new(sightings: DataFrame, root: str, rules: Rules = ORIGINAL) -> TableStore:

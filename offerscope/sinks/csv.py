@@ -28,7 +28,8 @@ _DIALECT = {
 # The writer quotes a row that starts with its comment sign, '#' unless told otherwise. A row that
 # starts with a quote is quoted anyway.
 _WRITING = {**_DIALECT, "emptyValue": "", "comment": '"', "maxRecordsPerFile": 0}
-_READING = {**_DIALECT, "multiLine": True}
+# The reader takes NUL for a second escape character, and drops it, unless told otherwise.
+_READING = {**_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 
 # A record runs to the first line end outside quotes.
 _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'

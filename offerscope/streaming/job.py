@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerscope.session import temporary_settings
 from offerscope.sinks.store import Change, Table, TableStore
+from offerscope.sources.files import Location
 
 
 class StreamJob(ABC):
@@ -50,6 +51,11 @@ class StreamJob(ABC):
         It looks for new files at the interval ``every``, such as ``"5 minutes"``; without one it
         stops after the files that are already there.
         """
+        checkpoint = Location(self.store.spark, f"{self.store.root}/checkpoint")
+        if self.store.manifest().batch_id >= 0 and not checkpoint.exists():
+            # Batches would be numbered from 0 again, and be skipped as already applied.
+            raise FileNotFoundError(f"The store has lost its checkpoint, {checkpoint.path}")
+
         reader = self.store.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -59,7 +65,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.root}/checkpoint")
+            .option("checkpointLocation", checkpoint.path)
             .foreachBatch(self._commit)
             .trigger(**trigger)
         )

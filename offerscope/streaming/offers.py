@@ -26,7 +26,7 @@ SIGHTINGS, CHANGES = "paid_sightings", "salary_changes"
 
 
 class OfferJob(StreamJob):
-    """A job that reads raw offers and cleans them by ``rules``."""
+    """A job that reads raw offers and cleans them by ``rules``, the same ones on every start."""
 
     schema = schemas.RAW_OFFERS
     default_rules = ORIGINAL

@@ -14,7 +14,7 @@ from tests.compare import rows_of
 # Made up to trip a CSV writer or reader.
 TRICKY_TEXTS = [
     "06", "a,b", '"', '""', 'dit "oui"', "\\", 'x\\"', "a\nb", "a\r\nb", "\r", " a ", "\t", "#1",
-    "é🚀", "null", "\u2028",
+    "é🚀", "null", 'a\0,"b\0', "\u2028",
 ]
 
 TABLES = {

@@ -128,6 +128,14 @@ def test_a_batch_that_stops_after_its_commit_is_not_counted_twice(start, monkeyp
     ]
 
 
+def test_a_store_without_its_checkpoint_is_not_resumed(start):
+    job = start(PageIngest)
+    with job.store.change(batch_id=0):
+        pass
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        deliver(job, [page([{"id": "a"}])], result_pages)
+
+
 def test_replaying_an_empty_table_gives_an_empty_result(spark, start):
     job = start(HiringCampaigns)
     replay(job, raw_offers(spark, []), "seq", landing_of(job))
