@@ -8,14 +8,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.functions.geo import grid_cell, is_located
+from offerscope.functions.geo import POINT, grid_cell, is_located
 from offerscope.operators.components import connected_components
 from offerscope.operators.joins import lookup_join
 from offerscope.operators.ranking import first_per_key
-from offerscope.operators.spatial import within_distance
+from offerscope.operators.spatial import nearest_site, within_distance
 from offerscope.workspace import materialize
 
-POINT = ("latitude", "longitude")
 ZOOM_LEVELS = (1, 4, 16, 64)
 
 
@@ -60,16 +59,12 @@ def nearest_commune(offers: DataFrame, communes: DataFrame, radius_km: float = 5
     """
     located = materialize(offers.where(is_located()).select("id", "department", *POINT))
     towns = communes.where(is_located()).select("commune_code", "department_code", *POINT)
-    nearest = (
-        within_distance(located.select(*POINT).distinct(), towns, radius_km)
-        .groupBy(*POINT)
-        .agg(F.min(F.struct("distance_km", "commune_code", "department_code")).alias("town"))
-    )
+    nearest = nearest_site(located, towns, radius_km)
     return lookup_join(located, nearest, POINT, spread_by="id", how="left").select(
         "id",
-        "town.commune_code",
-        "town.distance_km",
-        (F.col("town.department_code") == F.col("department")).alias("same_department"),
+        "site.commune_code",
+        "site.distance_km",
+        (F.col("site.department_code") == F.col("department")).alias("same_department"),
     )
 
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from itertools import product
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.functions.geo import cartesian_km, distance_km
+from offerscope.functions.geo import POINT, cartesian_km, distance_km
 from offerscope.operators.sizes import fits_broadcast
+from offerscope.workspace import materialize
+
+Index = TypeVar("Index", int, Column)
 
 _AXES = ("x", "y", "z")
 _MIN_CELL_KM = 0.1
@@ -27,9 +31,7 @@ def within_distance(points: DataFrame, sites: DataFrame, radius_km: float) -> Da
     """
     reach_km = radius_km + _ROUNDING_MARGIN_KM
     cell_km = max(reach_km, _MIN_CELL_KM)
-    steps = [
-        (x * _CELLS_PER_AXIS + y) * _CELLS_PER_AXIS + z for x, y, z in product((-1, 0, 1), repeat=3)
-    ]
+    steps = [_cell_number(*step) for step in product((-1, 0, 1), repeat=3)]
     seekers = _with_cell(points, "_point", cell_km)
     listed = (
         _with_cell(sites, "_site", cell_km)
@@ -40,7 +42,7 @@ def within_distance(points: DataFrame, sites: DataFrame, radius_km: float) -> Da
     if fits_broadcast(sites, copies=len(steps)):
         pairs = seekers.join(F.broadcast(listed), "_cell")
     else:
-        salt = F.pmod(F.hash("latitude", "longitude"), F.lit(_SALTS))
+        salt = F.pmod(F.hash(*POINT), F.lit(_SALTS))
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
         pairs = seekers.withColumn("_salt", salt).join(
             listed.withColumn("_salt", every_salt), ["_cell", "_salt"]
@@ -48,8 +50,8 @@ def within_distance(points: DataFrame, sites: DataFrame, radius_km: float) -> Da
 
     # The chord is never longer than the arc, and rules out most pairs without trigonometry.
     gaps = [F.col(f"_point_{axis}") - F.col(f"_site_{axis}") for axis in _AXES]
-    arc = distance_km(*map(F.col, ("latitude", "longitude", "_site_latitude", "_site_longitude")))
-    site_columns = sites.drop("latitude", "longitude").columns
+    arc = distance_km(*map(F.col, (*POINT, "_site_latitude", "_site_longitude")))
+    site_columns = sites.drop(*POINT).columns
     return (
         pairs.where(sum(gap * gap for gap in gaps) <= reach_km**2)
         .select(*points.columns, *site_columns, arc.alias("distance_km"))
@@ -57,9 +59,29 @@ def within_distance(points: DataFrame, sites: DataFrame, radius_km: float) -> Da
     )
 
 
+def nearest_site(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """For each distinct point with a site in reach, ``site``: its distance and the site's columns.
+
+    Ties go to the site whose columns sort first. Most points have a site far closer than the
+    radius, so a search with 25 times fewer pairs runs first, and the full one only for the rest.
+    """
+    site = F.struct("distance_km", *sites.drop(*POINT).columns)
+
+    def search(among: DataFrame, reach_km: float) -> DataFrame:
+        pairs = within_distance(among, sites, reach_km)
+        return pairs.groupBy(*POINT).agg(F.min(site).alias("site"))
+
+    distinct = points.select(*POINT).distinct()
+    settled = materialize(search(distinct, radius_km / 5))
+    return settled.union(search(distinct.join(settled, list(POINT), "left_anti"), radius_km))
+
+
 def _with_cell(places: DataFrame, prefix: str, cell_km: float) -> DataFrame:
     names = [f"{prefix}_{axis}" for axis in _AXES]
     x, y, z = (F.floor(F.col(name) / cell_km) for name in names)
-    return places.withColumns(dict(zip(names, cartesian_km("latitude", "longitude")))).withColumn(
-        "_cell", (x * _CELLS_PER_AXIS + y) * _CELLS_PER_AXIS + z
-    )
+    in_space = places.withColumns(dict(zip(names, cartesian_km(*POINT))))
+    return in_space.withColumn("_cell", _cell_number(x, y, z))
+
+
+def _cell_number(x: Index, y: Index, z: Index) -> Index:
+    return (x * _CELLS_PER_AXIS + y) * _CELLS_PER_AXIS + z
