@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The columns of the offer fact, in the order that its readers expect.
 OFFER_FACT_COLUMNS = (
     "id", "title", "company_name", "contract_type", "city", "city_geocode", "latitude",
     "longitude", "postal_code", "department", "date_creation", "year", "month", "week",

@@ -16,6 +16,7 @@ from offerscope.cleaning.rules import ORIGINAL, Rules
 from offerscope.operators.ranking import first_per_key
 from offerscope.sources.tables import read_table
 
+# The columns of the clean snapshot, in the order that its readers expect.
 CLEAN_COLUMNS = (
     "id", "title", "description", "date_creation", "company_name", "company_description",
     "contract_type", "experience_required", "city_raw", "postal_code", "department_api",

@@ -13,7 +13,11 @@ from offerscope.functions.text import strip, title_case
 # The departments of the capital region, Île-de-France.
 CAPITAL_REGION = ("75", "77", "78", "91", "92", "93", "94", "95")
 
+# What stands between department and city in a workplace label, and the suffixes of a city's name
+# that mark a business mail office and a district.
 LABEL_SEPARATOR = " - "
+CEDEX_SUFFIX = r"cedex\s*\d*"
+DISTRICT_SUFFIX = r"\b\d+(?:{ordinal})?\s+arrondissement\b"
 
 
 def in_capital_region(department: str = "department") -> Column:
@@ -34,7 +38,7 @@ def tidy_city(city: Column, ordinal_endings: Iterable[str]) -> Column:
     ``ordinal_endings`` are the letters that may follow a district's number, as in ``15e``.
     """
     ordinal = "|".join(map(re.escape, ordinal_endings))
-    for suffix in (r"cedex\s*\d*", rf"\b\d+(?:{ordinal})?\s+arrondissement\b"):
+    for suffix in (CEDEX_SUFFIX, DISTRICT_SUFFIX.format(ordinal=ordinal)):
         city = F.regexp_replace(city, f"(?iU){suffix}", "")
     return title_case(strip(city))
 

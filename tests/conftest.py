@@ -8,6 +8,7 @@ import pytest
 
 from offerscope.operators.sizes import BROADCAST_LIMIT, SMALL_INPUT_LIMIT
 from offerscope.session import build_session, temporary_settings
+from tests import awkward
 
 # Settings under which a few rows take the paths that are otherwise kept for large inputs.
 AS_IF_LARGE = {
@@ -43,6 +44,19 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    awkward.write_folder(spark, folder)
+    return folder
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def either_dir(request):
+    """Runs a test twice: on the sample tables, and on the made-up awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with temporary_settings(spark, AS_IF_LARGE):

@@ -129,14 +129,14 @@ def test_frequent_sets_and_closure(spark):
     assert rows_of(skills.frequent_sets(offers.limit(2))) == []
 
 
-def test_active_employers_are_close_to_the_exact_counts(spark, data_dir):
+def test_active_employers_are_close_to_the_exact_counts(spark, either_dir):
     offers = run_sql(
         f"""SELECT department, company_name, date_trunc('week', date_creation)::DATE AS monday
             FROM ({statement("cleaning/offers")})
             WHERE department <> '' AND company_name <> '' AND monday IS NOT NULL""",
-        data_dir,
+        either_dir,
     ).to_pandas()
-    found = rows_of(queries.approx_active_employers(spark, data_dir))
+    found = rows_of(queries.approx_active_employers(spark, either_dir))
 
     local = set(zip(offers.department, offers.monday))
     assert {row[:2] for row in found} == local | {(None, monday) for _, monday in local}
@@ -147,16 +147,16 @@ def test_active_employers_are_close_to_the_exact_counts(spark, data_dir):
         assert abs(estimate - exact) <= max(1, 0.05 * exact)
 
 
-def test_sketched_quantiles_are_close_in_rank(spark, data_dir):
+def test_sketched_quantiles_are_close_in_rank(spark, either_dir):
     mentions = run_sql(
         f"""SELECT unnest(skills) AS skill, department, salary_median
             FROM ({statement("cleaning/corrected_offers")})
             WHERE department <> '' AND salary_median IS NOT NULL""",
-        data_dir,
+        either_dir,
     ).to_pandas()
     both_levels = pd.concat([mentions, mentions.assign(department="all")])
     groups = both_levels.groupby(["skill", "department"]).salary_median.apply(np.array).to_dict()
-    found = rows_of(queries.approx_salary_quantiles(spark, data_dir))
+    found = rows_of(queries.approx_salary_quantiles(spark, either_dir))
 
     assert len(found) == len(groups)
     for skill, department, count, *estimates in found:

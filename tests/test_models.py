@@ -11,10 +11,10 @@ from offerscope.cleaning.offers import read_offers
 from offerscope.cleaning.rules import CORRECTED, SKILLS
 from offerscope.functions.dates import utc_date
 from offerscope.functions.places import CAPITAL_REGION
-from offerscope.models import comparables, forecast, occupations, profiles, roles, salary
+from offerscope.models import comparables, forecast, occupations, profiles, queries, roles, salary
 from offerscope.models.queries import HELD_OUT_FROM
 from offerscope.workspace import materialize
-from tests.builders import cleaned, offer, table
+from tests.builders import cleaned, day, offer, table
 from tests.compare import rows_of
 
 
@@ -80,8 +80,8 @@ def test_imputed_salaries_beat_the_median_without_seeing_test_salaries(offers):
     assert rows_of(misled.drop("salary_median")) == rows_of(result.drop("salary_median"))
 
 
-def test_salary_drivers_equal_a_direct_ridge_fit(offers):
-    paid = offers.dropna(subset="salary_median").toPandas()
+def test_salary_drivers_equal_a_direct_ridge_fit(spark, either_dir):
+    paid = read_offers(spark, either_dir, CORRECTED).dropna(subset="salary_median").toPandas()
     features = {
         "intercept": np.ones(len(paid)),
         "remote": paid.is_remote,
@@ -96,7 +96,7 @@ def test_salary_drivers_equal_a_direct_ridge_fit(offers):
     coefficients = np.linalg.lstsq(np.vstack([design, penalty_rows]), targets)[0]
 
     expected = sorted(zip(features, design.sum(axis=0), np.exp(coefficients)))
-    assert rows_of(salary.drivers(offers)) == [
+    assert rows_of(queries.salary_drivers(spark, either_dir)) == [
         (name, count, pytest.approx(factor, rel=1e-9)) for name, count, factor in expected
     ]
 
@@ -118,8 +118,9 @@ def test_occupations_beat_the_commonest_code_without_seeing_test_codes(offers):
     assert rows_of(misled.select(predictions)) == rows_of(result.select(predictions))
 
 
-def test_skill_profiles_are_tight_and_stable(offers):
-    rows = profiles.cluster(offers).toPandas()
+def test_skill_profiles_are_tight_and_stable(spark, either_dir):
+    offers = read_offers(spark, either_dir, CORRECTED)
+    rows = queries.cluster_skill_profiles(spark, either_dir).toPandas()
     vectors = rows.skills.str.get_dummies(",")
     centres = vectors.groupby(rows.cluster_no).mean()
     distances = ((vectors.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
@@ -188,6 +189,61 @@ def test_roles_absorb_decorations_but_keep_specialties_apart(spark):
     assert not analyst.low_sample
 
 
+def test_a_planted_rule_is_learnt_in_spite_of_wrong_labels(spark):
+    jobs = [("Architecte", "Z1", 70_000), ("Testeur", "Z2", 35_000)]
+    rows = [
+        offer(f"{title}{n}", title=title, romecode=code, pay=pay, created=7 * n)
+        for title, code, pay in jobs
+        for n in range(50)
+    ]
+    rows += [
+        offer("wrong", title="Testeur", romecode="Z1", pay=290_000),
+        offer(None, title="ARCHITECTE 🚀", romecode=""),
+    ]
+    offers = materialize(cleaned(spark, rows))
+
+    estimates, pay_score = salary.impute(offers, HELD_OUT_FROM)
+    assert pay_score.test_offers == 22
+    assert pay_score.error < 2_500
+    assert estimates.where("id IS NULL").first().predicted_salary == pytest.approx(70_000, rel=0.05)
+
+    codes, code_score = occupations.classify(offers, HELD_OUT_FROM)
+    assert code_score == (22, 0, 0.5)
+    assert rows_of(codes.where("id IS NULL")) == [(None, "missing", "", "Z1")]
+
+
+def test_steady_demand_is_forecast_to_go_on(spark):
+    rows = [
+        offer(f"{week}-{n}", text=text, created=7 * week + n)
+        for week in range(12)
+        for n, text in enumerate(["sql", "sql git", None])
+    ]
+    rows += [offer("undated", text="aws"), offer(None, text="dbt", created=75)]
+    found = forecast.skill_demand(cleaned(spark, rows), day(70).date(), horizon=3)
+    assert rows_of(found) == [
+        (skill, day(7 * week).date(), count if week < 12 else 0, pytest.approx(count))
+        for skill, count in (("git", 1), ("sql", 2))
+        for week in (10, 11, 12)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("query", "key", "answer"),
+    [
+        (queries.comparable_offers, ["id", "match_rank"], "match_salary"),
+        (queries.impute_salaries, ["id"], "predicted_salary"),
+        (queries.classify_occupations, ["id"], "predicted_code"),
+        (queries.forecast_skill_demand, ["skill", "week_start"], "forecast"),
+        (queries.discover_roles, ["title"], "role_name"),
+    ],
+)
+def test_awkward_rows_each_get_one_answer(spark, awkward_dir, query, key, answer):
+    rows = query(spark, awkward_dir).toPandas()
+    assert len(rows) > 0
+    assert not rows.duplicated(key).any()
+    assert rows[answer].notna().all()
+
+
 def test_models_with_nothing_to_learn_from(bare_offers):
     estimates, evaluation = salary.impute(bare_offers, HELD_OUT_FROM)
     assert evaluation == (0, None, None)

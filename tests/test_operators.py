@@ -12,7 +12,7 @@ from offerscope.operators.joins import lookup_join
 from offerscope.operators.quantiles import group_quantiles
 from offerscope.operators.sequences import CHUNK, numbered, split_in_order, with_neighbours
 from offerscope.operators.sizes import fits_broadcast
-from offerscope.operators.spatial import within_distance
+from offerscope.operators.spatial import nearest_site, within_distance
 from tests.builders import table
 from tests.compare import rows_of
 
@@ -150,3 +150,14 @@ def test_distance_join_around_poles_and_date_line(spark, either_size, radius_km)
         for j, site in enumerate(sites)
         if great_circle_km(point, site) <= radius_km
     ]
+
+
+def test_the_nearest_site_is_found_close_by_or_far_off(spark):
+    points = [(0.0, 10.0), (0.0, 10.0), (0.0, 10.375), (0.0, 11.0)]
+    sites = [("b", 0.03125, 10.0), ("a", -0.03125, 10.0), ("c", 0.0, 10.0625)]
+    found = nearest_site(
+        table(spark, "latitude double, longitude double", points),
+        table(spark, "name string, latitude double, longitude double", sites),
+        radius_km=50,
+    )
+    assert rows_of(found.select("longitude", "site.name")) == [(10, "a"), (10.375, "c")]
