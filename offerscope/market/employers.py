@@ -16,7 +16,7 @@ from offerscope.workspace import materialize
 # Sketches have 2 ** 14 registers: at most 16 KB each, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
-# The kinds of node in the graph of employers. Names sort first, so a name labels each component.
+# The kinds of node in the graph of employers. A node's text starts with its kind.
 _NAME, _SPELLING, _WEB_SITE = "n", "s", "w"
 
 
@@ -113,13 +113,12 @@ def groups(raw: DataFrame) -> DataFrame:
     names = (
         connected_components(edges)
         .where(F.col("node").startswith(_NAME))
-        .select(
-            F.substr("node", F.lit(2)).alias("company_name"),
-            F.substr("component", F.lit(2)).alias("group_name"),
-        )
+        .withColumn("company_name", F.substr("node", F.lit(2)))
+    )
+    families = names.groupBy("component").agg(
+        F.min("company_name").alias("group_name"), F.count("*").alias("group_size")
     )
-    sizes = names.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return lookup_join(names, sizes, ["group_name"], spread_by="company_name").select(
+    return lookup_join(names, families, ["component"], spread_by="company_name").select(
         "company_name", "group_name", "group_size"
     )
 

@@ -69,6 +69,7 @@ def _pairs_by_subset(seekers: DataFrame, matches: DataFrame, k: int) -> DataFram
     listed = matches.withColumn("shared", F.explode(_subsets("match_mask")))
     index = top_per_key(listed, key, _fewest_skills(), k, "_n").drop("_n")
     wanted = seekers.withColumn("shared", F.explode(_subsets("mask")))
+    # A key holds distinct profiles only, however many offers share them.
     return wanted.join(index, key).where(_in_common() == F.col("shared"))
 
 

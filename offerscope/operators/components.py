@@ -3,6 +3,9 @@
 In each pass, tasks merge the nodes that their own slices of the edges connect. A node that several
 slices saw ties their results together, and those ties are the next, much smaller, graph. Slices
 are ranges of sorted edges, so neighbourhoods stay together while a hub is split over many tasks.
+
+Merged nodes are represented by the one with the lowest hash. The graph then shrinks geometrically,
+and a chain of any length takes a logarithmic number of passes, however its nodes are named.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,7 +28,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def connected_components(edges: DataFrame, edges_per_slice: int = EDGES_PER_SLICE) -> DataFrame:
-    """Each ``node`` of an undirected graph with its ``component``, named by its smallest node.
+    """Each ``node`` of an undirected graph with its ``component``, named after one of its nodes.
 
     ``edges`` has two non-null columns of one type, integer or string. Loops and repeats are fine.
     """
@@ -32,11 +36,11 @@ def connected_components(edges: DataFrame, edges_per_slice: int = EDGES_PER_SLIC
     edges = materialize(edges.toDF("node", "other"))
     while not levels or not edges.isEmpty():
         roots = materialize(_roots_by_slice(edges, edges_per_slice))
-        smallest = F.array_min("roots")
-        levels.append(roots.select("node", smallest.alias("component")))
+        chosen = F.array_min("roots")
+        levels.append(roots.select("node", chosen.alias("component")))
         edges = (
             roots.where(F.size("roots") > 1)
-            .select(F.explode("roots").alias("node"), smallest.alias("other"))
+            .select(F.explode("roots").alias("node"), chosen.alias("other"))
             .where(F.col("node") != F.col("other"))
             .distinct()
         )
@@ -51,7 +55,7 @@ def connected_components(edges: DataFrame, edges_per_slice: int = EDGES_PER_SLIC
 
 
 def _roots_by_slice(edges: DataFrame, edges_per_slice: int) -> DataFrame:
-    """For each node, the smallest node that it reaches in each slice that holds it."""
+    """For each node, the node that represents it in each slice that holds it."""
     reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     node_type = edges.schema["node"].dataType.simpleString()
     return (
@@ -71,6 +75,8 @@ def _slice_merger(edges_per_slice: int) -> Callable[[Batches], Batches]:
     def merge(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         sides = pa.Table.from_batches(batches).columns
         nodes = pc.unique(pa.chunked_array(sides[0].chunks + sides[1].chunks)).sort()
+        hashes = pd.util.hash_array(nodes.to_numpy(zero_copy_only=False), categorize=False)
+        nodes = nodes.take(np.argsort(hashes, kind="stable"))
         left, right = (pc.index_in(side, nodes).to_numpy() for side in sides)
         root = np.arange(len(nodes))
         while (root[left] != root[right]).any():

@@ -92,7 +92,13 @@ def brute_force_components(edges):
     for left, right in edges:
         merged = groups[left] | groups[right]
         groups.update(dict.fromkeys(merged, merged))
-    return sorted((node, min(group)) for node, group in groups.items())
+    return sorted(map(sorted, set(map(frozenset, groups.values()))))
+
+
+def members_of(components):
+    groups = rows_of(components.groupBy("component").agg(F.collect_list("node")))
+    assert all(name in members for name, members in groups)
+    return sorted(sorted(members) for _, members in groups)
 
 
 def test_components_of_long_chains_and_hubs(spark, as_if_large):
@@ -106,7 +112,7 @@ def test_components_of_long_chains_and_hubs(spark, as_if_large):
         (-1, -1),
     ]
     found = connected_components(table(spark, "a long, b long", edges), edges_per_slice=64)
-    assert rows_of(found) == brute_force_components(edges)
+    assert members_of(found) == brute_force_components(edges)
 
 
 @pytest.mark.parametrize(
@@ -114,7 +120,7 @@ def test_components_of_long_chains_and_hubs(spark, as_if_large):
 )
 def test_components_of_text_nodes(spark, edges):
     found = connected_components(table(spark, "a string, b string", edges))
-    assert rows_of(found) == brute_force_components(edges)
+    assert members_of(found) == brute_force_components(edges)
 
 
 def great_circle_km(a, b):
