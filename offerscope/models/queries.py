@@ -52,4 +52,4 @@ def forecast_skill_demand(
 
 def discover_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role behind each job title, learnt from the titles, with the role's median pay."""
-    return roles.discover(read_offers(spark, data_dir, CORRECTED))
+    return roles.discover(read_offers(spark, data_dir, CORRECTED, keep=["romecode"]))

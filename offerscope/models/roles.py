@@ -2,7 +2,8 @@
 
 Recruiters often post a role under its bare name, and otherwise decorate that name with seniority,
 tools or a team. So the phrases that often make up a whole title are the names of roles, and every
-other title belongs to the name that it contains.
+other title belongs to the name that it contains. Synonyms share no words, but recruiters file them
+under the same occupation code, which gathers roles into families.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscope.dashboard.measures import salary_by_role
-from offerscope.functions.text import fold, or_empty, squeeze, words
+from offerscope.functions.text import fold, is_filled, or_empty, squeeze, words
 from offerscope.market.roles import OTHER_ROLE
 from offerscope.operators.joins import lookup_join
 from offerscope.operators.ranking import first_per_key
@@ -27,12 +28,14 @@ _ASIDES = r"(?U)\([^()]*\)|[-–,]?\s*\b\w\s?/\s?\w\b"
 
 
 def discover(offers: DataFrame, min_offers: int = 2, min_share: float = 1 / 5000) -> DataFrame:
-    """One row per distinct ``title``, with its ``role_name`` and that role's offers and pay.
+    """One row per distinct ``title``, with its role and family, and the role's offers and pay.
 
     A name must be the whole title of at least ``min_offers`` offers and ``min_share`` of them all,
-    which bounds the number of roles. Titles that contain no name share a catch-all role.
+    which bounds the number of roles. Titles that contain no name share a catch-all role. ``offers``
+    must carry the raw ``romecode``.
     """
-    posts = materialize(offers.select("id", "title", "salary_median", _phrase().alias("phrase")))
+    phrase = _phrase().alias("phrase")
+    posts = materialize(offers.select("id", "title", "salary_median", "romecode", phrase))
     titles = materialize(posts.groupBy("title", "phrase").agg(F.count("*").alias("nb_offres")))
     min_uses = titles.agg(F.greatest(F.sum("nb_offres") * min_share, F.lit(min_offers))).scalar()
     roles = materialize(_roles_of_phrases(titles, min_uses))
@@ -41,15 +44,36 @@ def discover(offers: DataFrame, min_offers: int = 2, min_share: float = 1 / 5000
         named = lookup_join(rows, roles, ["phrase"], spread_by, "left")
         return named.fillna(OTHER_ROLE, "role_name")
 
-    pay = salary_by_role(with_role(posts, "id"), "role_name").withColumnsRenamed(
+    posts = with_role(posts, "id")
+    pay = salary_by_role(posts, "role_name").withColumnsRenamed(
         {
             "nb_offres": "role_offers",
             "offers_with_salary": "role_offers_with_salary",
             "median_salary": "role_median_salary",
         }
     )
-    return lookup_join(with_role(titles, "title"), pay, ["role_name"], spread_by="title").select(
-        "title", "nb_offres", *pay.columns
+    summary = _families(posts).join(pay, "role_name")
+    return lookup_join(with_role(titles, "title"), summary, ["role_name"], "title").select(
+        "title", "nb_offres", *summary.columns
+    )
+
+
+def _families(posts: DataFrame) -> DataFrame:
+    """Each role's ``role_family``: the largest of the roles that mostly have the same code."""
+    code, count = F.col("romecode"), F.col("count")
+    coded = F.when(is_filled("romecode"), count)
+    majority = F.when(2 * F.max(coded) > F.sum(coded), F.max_by(code, coded))
+    roles = (
+        posts.groupBy("role_name", code)
+        .count()
+        .groupBy("role_name")
+        .agg(F.sum(count).alias("count"), majority.alias("romecode"))
+    )
+    largest = F.first("role_name").over(Window.partitionBy(code).orderBy(count.desc(), "role_name"))
+    return (
+        roles.withColumn("romecode", F.when(F.col("role_name") != OTHER_ROLE, code))
+        .withColumn("role_family", F.when(code.isNull(), F.col("role_name")).otherwise(largest))
+        .select("role_name", "role_family")
     )
 
 

@@ -7,7 +7,10 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Layout:
-    """The folders under one warehouse root, and the database that holds the named tables."""
+    """The folders under one warehouse root, and the database that holds the named tables.
+
+    The tables' names are fixed, so two warehouses in one catalog need a database each.
+    """
 
     root: str
     database: str | None = None

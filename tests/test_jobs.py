@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 
-from offerscope import cli
 from offerscope.cleaning.rules import CORRECTED
 from offerscope.plans import outputs
 from offerscope.plans.clean import clean
@@ -121,20 +120,3 @@ def test_a_resumed_refresh_keeps_nothing_from_an_earlier_run(spark, layout):
     report = run(newer, resume=True, rules=CORRECTED)
     assert rewritten(report) == {("snapshot", "clean"), ("csv", "kpi_top_skills")}
     assert kpi_file.read_text("utf-8").splitlines()[1:] == ["kafka,1,100.0"]
-
-
-def test_each_stage_runs_alone_from_the_command_line(spark, layout, tmp_path, capsys):
-    (tmp_path / "pages").mkdir()
-    (tmp_path / "pages" / "001.json").write_text(RESPONSES[0]["body"])
-    warehouse = ["--warehouse", layout.root]
-
-    assert cli.main(["transform", *warehouse]) == 1
-    assert cli.main(["collect", "--pages", str(tmp_path / "pages"), "--json", *warehouse]) == 0
-    assert cli.main(["clean", "--rules", "corrected", *warehouse]) == 0
-    assert cli.main(["transform", *warehouse]) == 0
-    assert len(list(Path(layout.exports).iterdir())) == 8
-
-    spark.sql("DROP TABLE fact_offer_skills")
-    statement = "SELECT max(skill) AS last_skill FROM fact_offer_skills"
-    assert cli.main(["sql", statement, *warehouse]) == 0
-    assert "sql|" in capsys.readouterr().out

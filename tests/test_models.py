@@ -176,17 +176,25 @@ def test_roles_absorb_decorations_but_keep_specialties_apart(spark):
         "": (2, "Autre"),
         None: (2, "Autre"),
     }
+    codes = {"Data Analyst": "Z1", "Ingénieur données": "Z1", "Consultant BI": "Z2", "Autre": "Z2"}
     rows = [
-        (f"{title}{n}", title, 40_000.0)
-        for title, (count, _) in titles.items()
+        offer(f"{title}{n}", title=title, pay=40_000, romecode=codes.get(role, f"Z{n}"))
+        for title, (count, role) in titles.items()
         for n in range(count)
     ]
-    found = roles.discover(table(spark, "id string, title string, salary_median double", rows))
+    found = roles.discover(cleaned(spark, rows))
     by_title = {row.title: row for row in found.collect()}
     assert {title: (row.nb_offres, row.role_name) for title, row in by_title.items()} == titles
     analyst = by_title["DATA ANALYST - f/h"]
     assert (analyst.role_offers, analyst.role_median_salary) == (13, 40_000)
     assert not analyst.low_sample
+    assert {row.role_name: row.role_family for row in by_title.values()} == {
+        "Data Analyst": "Data Analyst",
+        "Ingénieur données": "Data Analyst",
+        "Consultant": "Consultant",
+        "Consultant BI": "Consultant BI",
+        "Autre": "Autre",
+    }
 
 
 def test_a_planted_rule_is_learnt_in_spite_of_wrong_labels(spark):
