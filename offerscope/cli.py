@@ -137,7 +137,8 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Turn raw offers into the clean snapshot."""
     layout = Layout(args.warehouse)
-    clean(spark, args.raw or layout.raw_snapshot, layout.clean_snapshot, RULE_SETS[args.rules])
+    raw_path = args.raw or layout.raw_snapshot
+    clean(spark, raw_path, layout.clean_snapshot, RULE_SETS[args.rules], unique_ids=not args.raw)
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:

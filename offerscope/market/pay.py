@@ -62,7 +62,7 @@ def outliers(offers: DataFrame, max_deviations: float = 5.0) -> DataFrame:
     """Offers whose pay is far from that of their peers, who share contract and experience.
 
     Distance is measured in median absolute deviations, ``peer_mad``, which the outliers themselves
-    cannot inflate. Groups too small to judge are skipped.
+    cannot inflate. Groups with too few offers are skipped.
     """
     peers = F.struct("contract_type", "experience_required").alias("peers")
     paid = materialize(

@@ -4,8 +4,8 @@ In each pass, tasks merge the nodes that their own slices of the edges connect.
 slices saw ties their results together, and those ties are the next, much smaller, graph. Slices
 are ranges of sorted edges, so neighbourhoods stay together while a hub is split over many tasks.
 
-Merged nodes are represented by the one with the lowest hash. The graph then shrinks geometrically,
-and a chain of any length takes a logarithmic number of passes, however its nodes are named.
+Merged nodes are represented by the one with the lowest hash. However the nodes are named, a pass
+can then be expected to remove a fixed share of a chain, so that passes grow only logarithmically.
 """
 
 from __future__ import annotations
@@ -79,6 +79,7 @@ def _slice_merger(edges_per_slice: int) -> Callable[[Batches], Batches]:
         nodes = nodes.take(np.argsort(hashes, kind="stable"))
         left, right = (pc.index_in(side, nodes).to_numpy() for side in sides)
         root = np.arange(len(nodes))
+        # Hang each root under the lowest one that it borders, then shorten the paths to the roots.
         while (root[left] != root[right]).any():
             ends = np.sort([root[left], root[right]], axis=0)
             np.minimum.at(root, ends[1], ends[0])

@@ -20,7 +20,7 @@ def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
 
 
 def looks_small(rows: DataFrame) -> bool:
-    """Judge by the optimizer's estimate, which derives from file sizes and costs no job."""
+    """Go by the optimizer's estimate, which derives from file sizes and costs no job."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(estimate) <= _limit(rows, SMALL_INPUT_LIMIT)
 

@@ -25,8 +25,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet output of an earlier job, with all the columns it was written with."""
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"No snapshot at {path}")
+    folder = Location(spark, path)
+    # Spark keeps a write's files in this subfolder until all of them are in place.
+    if not folder.exists() or (folder / "_temporary").exists():
+        raise FileNotFoundError(f"No finished snapshot at {path}")
     return spark.read.parquet(path)
 
 

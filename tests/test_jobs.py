@@ -15,7 +15,7 @@ from offerscope.plans.publish import publish
 from offerscope.plans.readback import inventory
 from offerscope.plans.refresh import refresh
 from offerscope.sources.tables import EmptyInputError
-from tests.builders import page, raw_offers, result_pages, table
+from tests.builders import offer, page, raw_offers, result_pages, table
 from tests.compare import rows_of
 
 FIRST = {"id": "a", "description": "SQL, Git", "salaire": {"libelle": "40000", "note": [1]}}
@@ -61,6 +61,13 @@ def test_jobs_without_input_write_nothing(spark, layout, tmp_path):
     assert not Path(layout.root).exists()
 
 
+def test_a_snapshot_whose_write_never_finished_is_refused(spark, layout):
+    raw_offers(spark, [offer("a")]).write.parquet(layout.raw_snapshot)
+    Path(layout.raw_snapshot, "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError):
+        clean(spark, layout.raw_snapshot, layout.clean_snapshot)
+
+
 def test_clean_takes_a_foreign_file_in_row_order(spark, layout, tmp_path):
     foreign = str(tmp_path / "foreign")
     rows = [("a", "cdi", {"codePostal": "06000"}), ("a", "cdd", None), ("b", None, None)]
