@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from offerscope.cleaning.rules import SKILLS
 from offerscope.functions.skills import MASK_BITS, to_mask
 from offerscope.functions.text import is_filled
-from offerscope.operators.joins import lookup_join
+from offerscope.operators.joins import lookup_join, shuffle_join
 from offerscope.operators.ranking import top_per_key
 from offerscope.workspace import materialize
 
@@ -66,11 +66,19 @@ def best_matches(
 def _pairs_by_subset(seekers: DataFrame, matches: DataFrame, k: int) -> DataFrame:
     """Each pair that can be among the best, once: under the very subset that the two share."""
     key = ["department", "shared"]
-    listed = matches.withColumn("shared", F.explode(_subsets("match_mask")))
+    listed = _per_subset(matches, "match_mask")
     index = top_per_key(listed, key, _fewest_skills(), k, "_n").drop("_n")
-    wanted = seekers.withColumn("shared", F.explode(_subsets("mask")))
+    wanted = _per_subset(seekers, "mask")
     # A key holds distinct profiles only, however many offers share them.
-    return wanted.join(index, key).where(_in_common() == F.col("shared"))
+    return shuffle_join(wanted, index, key).where(_in_common() == F.col("shared"))
+
+
+def _per_subset(profiles: DataFrame, mask: str) -> DataFrame:
+    """One row per subset, ``shared``. Few rows become many, so they are spread out beforehand."""
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark would skip a shuffle on the very keys of the one before, and run a single task.
+    spread = profiles.repartition(tasks, F.xxhash64("department", mask))
+    return spread.withColumn("shared", F.explode(_subsets(mask)))
 
 
 def _wide_pairs(

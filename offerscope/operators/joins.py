@@ -16,8 +16,19 @@ SALTS = 1024
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark the rows for broadcast if they measure small enough; else the join shuffles."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    """Mark the rows for broadcast if they measure small enough, and else for a shuffle join."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+
+
+def shuffle_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join without broadcasting either side.
+
+    Spark's size estimates take no account of ``explode``, so left to itself it may broadcast a
+    side that is a thousand times larger than it believes.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -40,5 +51,5 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = shuffle_join(salted.select(*keys, "_salt").distinct(), lookup, keys)
+    return shuffle_join(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.functions.geo import POINT, cartesian_km, distance_km
+from offerscope.operators.joins import shuffle_join
 from offerscope.operators.sizes import fits_broadcast
 from offerscope.workspace import materialize
 
@@ -44,9 +45,8 @@ def within_distance(points: DataFrame, sites: DataFrame, radius_km: float) -> Da
     else:
         salt = F.pmod(F.hash(*POINT), F.lit(_SALTS))
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-        pairs = seekers.withColumn("_salt", salt).join(
-            listed.withColumn("_salt", every_salt), ["_cell", "_salt"]
-        )
+        copies = listed.withColumn("_salt", every_salt)
+        pairs = shuffle_join(seekers.withColumn("_salt", salt), copies, ["_cell", "_salt"])
 
     # The chord is never longer than the arc, and rules out most pairs without trigonometry.
     gaps = [F.col(f"_point_{axis}") - F.col(f"_site_{axis}") for axis in _AXES]

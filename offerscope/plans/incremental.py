@@ -103,7 +103,7 @@ def read_facts(store: TableStore) -> DataFrame:
     """The stored offers, with ``skills`` spelling out what the skill fact holds for each."""
     offers, skills = store.read_together(OFFERS, SKILLS)
     lists = skills.groupBy("id").agg(joined(F.sort_array(F.collect_list("skill"))).alias("skills"))
-    listed = null_safe_join(offers.drop("skills"), lists, ["id"], "left")
+    listed = null_safe_join(offers.drop("skills"), lists.hint("merge"), ["id"], "left")
     return listed.withColumn("skills", or_empty("skills"))
 
 

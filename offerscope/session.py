@@ -15,6 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Broadcast by measured sizes only, never by estimates.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Text parsing costs far more per byte than a typical stage, so small shuffles stay parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A refresh or a stream batch compiles more classes than the default cache of 100 holds.

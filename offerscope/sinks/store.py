@@ -132,8 +132,7 @@ class Change:
         folders, key = self._manifest.folders[name], self._store.tables[name].key
         rows = self._scan(name, folders)
         if matching is not None:
-            wanted = matching if looks_small(rows) else broadcast_if_small(matching)
-            rows = null_safe_join(rows, wanted, matching.columns, "left_semi")
+            rows = null_safe_join(rows, broadcast_if_small(matching), matching.columns, "left_semi")
         if key and len(folders) > 1:
             age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_VERSION)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
@@ -171,7 +170,8 @@ class Change:
         if not looks_small(candidates):
             rows = materialize(rows)
             candidates = stored(matching=rows.select(*on))
-        return null_safe_join(rows, candidates, on, "left")
+        # Keys compress so well that file sizes would talk Spark into broadcasting far too many.
+        return null_safe_join(rows, candidates.hint("merge"), on, "left")
 
     def write(self, name: str, rows: DataFrame, clearing: DataFrame | None = None) -> DataFrame:
         """Store the rows and return them as read back, so that using them recomputes nothing.

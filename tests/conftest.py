@@ -14,7 +14,7 @@ from tests import awkward
 AS_IF_LARGE = {
     BROADCAST_LIMIT: "-1",
     SMALL_INPUT_LIMIT: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerscope.operators.components import connected_components
-from offerscope.operators.joins import lookup_join
+from offerscope.operators.joins import lookup_join, shuffle_join
 from offerscope.operators.quantiles import group_quantiles
 from offerscope.operators.sequences import CHUNK, numbered, split_in_order, with_neighbours
 from offerscope.operators.sizes import fits_broadcast
@@ -61,6 +61,14 @@ def test_a_salted_join_spreads_a_hot_key(spark, as_if_large):
     assert largest_task_share(lookup_join(rows, lookup, ["key"], spread_by="n")) < 0.35
 
 
+def test_a_shuffle_join_broadcasts_nothing_however_small_it_looks(spark, capsys):
+    exploded = spark.range(1).select(F.explode(F.sequence("id", F.lit(999))).alias("id"))
+    joined = shuffle_join(exploded, spark.range(10), ["id"])
+    assert len(joined.collect()) == 10
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_the_broadcast_check_weighs_bytes_and_not_rows(spark):
     wide = spark.range(10).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
     assert fits_broadcast(wide)
