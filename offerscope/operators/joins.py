@@ -43,13 +43,23 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very common, to a table with few rows per key.
 
-    A small lookup is broadcast. Otherwise the rows of each key are spread over up to ``SALTS``
-    tasks by the hash of ``spread_by``, and a lookup row is copied only to the salts that its key
-    really uses, so rare keys cost nothing extra. That reads the keys of ``rows`` a second time.
+    A lookup that measures small is broadcast, and any other goes through :func:`salted_join`.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which one key may be very common, to a lookup that grows with them.
+
+    The rows of each key are spread over up to ``SALTS`` tasks by the hash of ``spread_by``. A
+    lookup row is copied only to the salts that its key really uses, so rare keys cost nothing
+    extra. That reads the keys of ``rows`` a second time.
+    """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = shuffle_join(salted.select(*keys, "_salt").distinct(), lookup, keys)
     return shuffle_join(salted, copies, [*keys, "_salt"], how).drop("_salt")

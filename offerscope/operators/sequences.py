@@ -1,4 +1,4 @@
-"""Each row's neighbours within its key, for keys of any size.
+"""Row numbers, running sums and each row's neighbours within its key, for keys of any size.
 
 A window partitioned by key alone would send a hot key to one task. Here the sorted table is cut
 into even chunks, windows run within the chunks, and the seams are mended from the chunks' ends.
@@ -15,6 +15,9 @@ from offerscope.workspace import materialize
 
 CHUNK = "_chunk"
 
+# Spark's increasing ids count a partition's rows in their lower 33 bits.
+_ROW_IDS_PER_PARTITION = 1 << 33
+
 
 def split_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Number even, consecutive ranges of (``key``, ``order``) for :func:`with_neighbours`."""
@@ -58,9 +61,31 @@ def with_neighbours(
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, which counts all rows from 1 in their unique ``order``."""
-    chunks = split_in_order(rows.withColumn("_all", F.lit(0)), "_all", order)
-    placed = with_neighbours(chunks, "_all", order, carried=["_all"])
-    return placed.select(*rows.columns, F.col("position").alias(name))
+    chunks = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION + 1
+    local = materialize(chunks.withColumns({CHUNK: F.spark_partition_id(), name: place}))
+    return _add_earlier_chunks(local, F.lit(1), name)
+
+
+def total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``amount`` over all rows earlier in a unique ``order``."""
+    chunks = rows.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id())
+    earlier = Window.partitionBy(CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = materialize(chunks.withColumn(name, F.zeroifnull(F.sum(amount).over(earlier))))
+    return _add_earlier_chunks(local, F.col(amount), name)
+
+
+def _add_earlier_chunks(local: DataFrame, amount: Column, name: str) -> DataFrame:
+    """Turn a running sum within each chunk into one over the whole table."""
+    earlier = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per chunk, whatever the data.
+    offsets = (
+        local.groupBy(CHUNK)
+        .agg(F.sum(amount).alias("_amount"))
+        .select(CHUNK, F.zeroifnull(F.sum("_amount").over(earlier)).alias("_offset"))
+    )
+    moved = local.join(F.broadcast(offsets), CHUNK)
+    return moved.withColumn(name, F.col(name) + F.col("_offset")).drop(CHUNK, "_offset")
 
 
 def _seams(local: DataFrame, key: str) -> DataFrame:

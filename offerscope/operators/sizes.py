@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session settings, in bytes, and their defaults.
@@ -25,5 +25,11 @@ def looks_small(rows: DataFrame) -> bool:
     return int(estimate) <= _limit(rows, SMALL_INPUT_LIMIT)
 
 
+def partition_bytes(spark: SparkSession) -> int:
+    """How much data the session gives to one task that reads files."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+
+
 def _limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))

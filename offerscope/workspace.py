@@ -35,3 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for a result that is read more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, for bulky rows: compressed, and readable column by column."""
+    folder = new_work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
