@@ -69,4 +69,5 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """
     holder = f"_{uuid.uuid4().hex}"
     held = rows.withColumn(holder, F.explode(F.array(record)))
-    return held.drop(*held.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
+    names = held.schema[holder].dataType.names
+    return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)

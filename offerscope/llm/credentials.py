@@ -30,6 +30,8 @@ COMPLEMENTS = {IDENTIFIER: [SECRET], SECRET: [IDENTIFIER, ENDPOINT], ENDPOINT: [
 # The most characters between two parts of one credential.
 REACH = 200
 
+MASK = "[REDACTED]"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -119,10 +121,11 @@ def scan_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = RE
     return with_fields(docs, F.struct(linked.alias("secrets")))
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(docs: DataFrame, mask: str = MASK, length: str | None = None) -> DataFrame:
     """Replace each stretch of ``text`` that :func:`scan_secrets` reports by ``mask``.
 
-    Every row and every other column stays as it is, and so does a text without secrets or a null.
+    Every row stays, and a null text or one without secrets is unchanged. If the rows have a column
+    named ``length``, it moves by the characters gained or lost. Other columns pass through.
     """
 
     def redact(found: Column) -> Column:
@@ -139,8 +142,14 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
         masked = F.array_join(spans.excerpts(F.col("text"), F.array_compact(gaps)), mask)
         return F.when(F.size(found) > 0, masked).otherwise(F.col("text"))
 
+    def changes(masked: Column) -> Column:
+        if length not in docs.columns:
+            return F.struct(masked.alias("text"))
+        moved = F.col(length) + F.zeroifnull(F.length(masked) - F.length("text"))
+        return F.struct(masked.alias("text"), moved.alias(length))
+
     found = bind(_candidates(whole_text(), KINDS), lambda parts: _link(parts, REACH))
-    return docs.withColumn("text", bind(found, redact))
+    return with_fields(docs, bind(bind(found, redact), changes))
 
 
 def _candidates(text: Column, kinds: Sequence[Kind]) -> Column:
