@@ -22,3 +22,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def held_out() -> Column:
     """Marks the third of all documents whose labels are kept back for measuring a model."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~held_out())
