@@ -8,15 +8,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.llm import credentials, licenses, mixing, sharding
+from offerscope.llm import (
+    credentials,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    toxicity,
+)
 from offerscope.llm.columns import whole_text
 from offerscope.llm.license_signatures import FAMILY_NAMES
-from offerscope.llm.tables import read_corpus_table
+from offerscope.llm.minmax import MinMaxHasher
+from offerscope.llm.near_duplicates import near_duplicates
+from offerscope.llm.tables import held_out, read_corpus_table, training_labels
+from offerscope.llm.tokens import tokenizer_path
+from offerscope.operators.joins import broadcast_if_small
 from offerscope.workspace import materialize, new_work_folder
 
 SHARDS = 40
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 BASE_SECRET_KINDS = ("assign", "access", "hex")
+WORD_PAIRS = MinMaxHasher(shingle_words=2, threshold=0.8)
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+END_ID = 1
 
 
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,6 +103,59 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a word-pair similarity of 0.8 or more."""
+    return near_duplicates(_texts(spark, sf_dir), WORD_PAIRS)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that never saw the held-out labels."""
+    docs = _texts(spark, sf_dir)
+    model = toxicity.fit_toxicity(docs, training_labels(spark, sf_dir))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product with every twentieth one, and the measured recall."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings")
+    search = neighbours.nearest_neighbours(vectors, F.col("vec_id") % QUERY_EVERY == 0, NEIGHBOURS)
+    return search.neighbours.withColumn("sample_recall", F.lit(search.recall))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's repetition measures, and whether it reads like those labelled as good."""
+    docs = _texts(spark, sf_dir)
+    good = training_labels(spark, sf_dir).where(F.col("quality") == 1).select("doc_id")
+    trusted = docs.join(broadcast_if_small(good), "doc_id", "left_semi")
+    return quality.judge_quality(docs, quality.fit_quality(docs, trusted)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "log_ratio",
+    )
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 2,048 tokens, with its checksum."""
+    docs = _texts(spark, sf_dir)
+    pieces = packing.cut_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    digest = F.crc32("ids").alias("ids_crc32")
+    return packing.pack_pieces(
+        pieces.select("doc_id", "start", "length", digest, "doc_tokens"), SEQUENCE_TOKENS
+    )
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
 
