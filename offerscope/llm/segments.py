@@ -9,7 +9,8 @@ from typing import NamedTuple
 import numpy as np
 
 # Bounds on the fitted decay, for samples that are too small or too uniform to give one.
-_DECAY_RANGE = (0.1, 10.0)
+_DECAY_RANGE = (0.1, 4.0)
+_TAIL = 0.1
 
 
 class Segment(NamedTuple):
@@ -59,24 +60,30 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
 class ExtremeValues:
     """The Gumbel law of the best segment in ordinary sequences (Karlin and Altschul, 1990).
 
-    Among ``n`` scores, ``rate * n * exp(-decay * s)`` segments are expected to reach ``s``.
+    Among ``n`` scores, ``n * exp(log_rate - decay * s)`` segments are expected to reach ``s``.
     """
 
     decay: float = 1.0
-    rate: float = 1.0
+    log_rate: float = -5.0
 
     @classmethod
     def fit(cls, best: np.ndarray, lengths: np.ndarray) -> ExtremeValues:
-        """The maximum-likelihood law for the best scores of sequences of these lengths."""
-        lengths, excess = np.maximum(lengths, 1), best - best.min()
+        """The maximum-likelihood law for the best scores of sequences of these lengths.
+
+        Only the tail matters, so a score below it counts just as having stayed below.
+        """
+        floor = np.quantile(best, 1 - _TAIL)
+        lengths, excess = np.maximum(lengths, 1), np.maximum(best - floor, 0)
+        if not excess.any():
+            return cls()
         low, high = _DECAY_RANGE
         while high - low > 1e-9:
             decay = (low + high) / 2
             weights = lengths * np.exp(-decay * excess)
-            spread = excess.mean() - np.average(excess, weights=weights)
+            spread = excess[excess > 0].mean() - np.average(excess, weights=weights)
             low, high = (decay, high) if decay * spread < 1 else (low, decay)
-        return cls(decay, float(len(best) / weights.sum() * math.exp(decay * best.min())))
+        return cls(decay, float(np.log(np.count_nonzero(excess) / weights.sum()) + decay * floor))
 
     def surprise(self, score: float, length: int) -> float:
         """Minus the logarithm of the number of such segments to expect by chance."""
-        return self.decay * score - math.log(self.rate * max(length, 1))
+        return self.decay * score - self.log_rate - math.log(max(length, 1))

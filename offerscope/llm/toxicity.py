@@ -1,8 +1,9 @@
 """Toxicity by maximum-scoring segments, so that a long text cannot dilute a toxic passage.
 
-Each word scores its log-odds of standing in a toxic document. A linear scan finds the passages with
-the highest sums. The extreme-value law of clean documents tells which of them are more than chance
-at the text's length, and their combined surprise is mapped to a probability.
+Each word scores its log-odds of standing in a toxic document, under Dirichlet priors that keep rare
+words neutral. A linear scan finds the passages with the highest sums. The extreme-value law of
+clean documents tells which of them are more than chance at the text's length, and their combined
+surprise is mapped to a probability.
 """
 
 from __future__ import annotations
@@ -32,16 +33,22 @@ from offerscope.workspace import materialize, store
 THRESHOLD = 0.7
 MAX_LABELLED = 200_000
 
-# A word's Dirichlet prior is centred on the other words of its stem, stem by shorter stem.
+# The prior on a word's clean and toxic shares mixes two Dirichlet laws. Nearly all words are
+# neutral, with about the corpus's shares; a few are loaded, with these pseudo-counts.
+NEUTRAL_STRENGTH = 100.0
+LOADED_PRIOR = (0.25, 4.0)
+LOADED_CHANCE = 2e-4
+# A word is also likely to be loaded if the other words that begin like it are.
 STEM_LENGTHS = (4, 5, 6)
-PRIOR_STRENGTH = 4.0
 # Taken off every word, so that neutral text ends a passage.
-WORD_COST = 0.15
+WORD_COST = 0.02
 # A passage is significant if a clean text is expected to hold at most this many like it.
 SIGNIFICANCE = 0.01
 
 # Counts live in a count-min sketch of two rows, whose size is fixed whatever the vocabulary.
 _ROW_CELLS = 1 << 21
+# Larger counts tell no more than their ratio does, and are scaled down to this total.
+_DECISIVE_COUNT = 1024
 _NOT_LEARNED = -1
 _PUNCTUATION = string.punctuation + "«»‘’“”„…¡¿"
 _COPY_FINDER = MinMaxHasher(shingle_words=3, band_size=4, miss_chance=0.02)
@@ -201,11 +208,30 @@ def _word_scores(model: ToxicityModel, words: Words, learned_as: np.ndarray) ->
             )
             levels[level] = levels[level][codes] - own[same, None] * own_class
 
-    share = model.toxic_share
+    usual = model.toxic_share
+    neutral_prior = (NEUTRAL_STRENGTH * (1 - usual), NEUTRAL_STRENGTH * usual)
+    loaded = 0.0
     for counts, narrower in pairwise([*levels, 0]):
-        clean, toxic = np.maximum(counts - narrower, 0).T
-        share = (toxic + PRIOR_STRENGTH * share) / (clean + toxic + PRIOR_STRENGTH)
-    return (_logit(share) - _logit(model.toxic_share) - WORD_COST)[which]
+        seen = np.maximum(counts - narrower, 0).T
+        seen = (seen / np.maximum(1, seen.sum(axis=0) / _DECISIVE_COUNT)).astype(np.int64)
+        support = _log_likelihood(seen, LOADED_PRIOR) - _log_likelihood(seen, neutral_prior)
+        loaded = _logistic(_logit(loaded + (1 - loaded) * LOADED_CHANCE) + support)
+    if_loaded = (seen[1] + LOADED_PRIOR[1]) / (seen.sum(axis=0) + sum(LOADED_PRIOR))
+    share = loaded * if_loaded + (1 - loaded) * usual
+    return (_logit(share) - _logit(usual) - WORD_COST)[which]
+
+
+def _log_likelihood(seen: np.ndarray, prior: tuple[float, float]) -> np.ndarray:
+    """Of clean and toxic counts under a Dirichlet prior, up to a term that all priors share."""
+
+    def log_rising(base: float, counts: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.log([1, *(base + np.arange(_DECISIVE_COUNT))]))[counts]
+
+    return sum(map(log_rising, prior, seen)) - log_rising(sum(prior), seen.sum(axis=0))
+
+
+def _logistic(odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(odds / 2)) / 2
 
 
 def _logit(share: np.ndarray | float) -> np.ndarray:
@@ -249,7 +275,7 @@ def _logistic_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, flo
     inputs = np.column_stack([evidence, np.ones(len(evidence))])
     weights, ridge = np.zeros(2), 1e-6
     for _ in range(50):
-        fitted = (1 + np.tanh(inputs @ weights / 2)) / 2
+        fitted = _logistic(inputs @ weights)
         curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + ridge * np.eye(2)
         weights += np.linalg.solve(curvature, inputs.T @ (targets - fitted) - ridge * weights)
     if weights[0] <= 0:
