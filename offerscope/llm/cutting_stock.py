@@ -8,8 +8,8 @@ the next patterns. The work depends on the capacity only, not on the number of p
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -19,59 +19,61 @@ from offerscope.llm.batches import bounds_of, ranges
 Pattern = tuple[int, ...]
 
 # The search ends this close to its lower bound.
-TOLERANCE = 5e-4
+TOLERANCE = 1e-3
 
 _EPSILON = 1e-7
-_PRICING_PASSES = 100
+_PRICING_PASSES = 30
+_LEEWAY = 0.05
 _NEWTON_STEPS = 200
-_CENTRING = 0.2
-_UNMET_PIECES = 0.01
+_CENTRING = 0.15
+_UNMET_PIECES = 0.5
 
 
 def plan_patterns(demand: np.ndarray) -> Counter[Pattern]:
     """How often to use each pattern, so as to place exactly ``demand[n]`` pieces of length ``n``.
 
     The capacity is the last index of ``demand``. The program's solution is rounded down, patterns
-    are then rounded up while their pieces last, and best fit places the few that remain.
+    are then rounded up while their pieces last, and first fit places the few that remain.
     """
     left = demand.astype(np.int64)
     plan: Counter[Pattern] = Counter()
     solution = solve_relaxation(demand)
-    whole = [(pattern, int(uses + _EPSILON)) for pattern, uses in solution.items()]
+    # The interior-point method stops just short of whole numbers.
+    whole = [(pattern, int(uses + 0.01)) for pattern, uses in solution.items()]
     once_more = [(pattern, 1) for pattern in sorted(solution, key=lambda p: -(solution[p] % 1))]
     for pattern, wanted in whole + once_more:
         lengths, pieces = np.unique(pattern, return_counts=True)
         uses = min(wanted, int((left[lengths] // pieces).min()))
         left[lengths] -= uses * pieces
         plan[pattern] += uses
-    return plan + _best_fit(left)
+    return plan + first_fit(left)
 
 
 def solve_relaxation(demand: np.ndarray, tolerance: float = TOLERANCE) -> dict[Pattern, float]:
-    """Fractional uses of patterns that meet the demand with the fewest sequences."""
+    """Fractional uses of patterns that meet the demand with the fewest sequences.
+
+    The first columns are the patterns of a single length and those of the greedy plan.
+    """
     capacity = len(demand) - 1
     lengths = np.flatnonzero(demand)
     if not len(lengths):
         return {}
     row_of = np.cumsum(demand > 0) - 1
     # If no space were wasted, each length would be worth its share of a sequence.
-    shares = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0)
+    values = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0)
     patterns = {(length,) * (capacity // length) for length in lengths.tolist()}
-    patterns |= _best_patterns(shares**1.1, 0)[1]
-    bound, gap = shares @ demand, 1.0
+    patterns.update(first_fit(demand))
+    bound, used, draws = values @ demand, math.inf, np.random.default_rng(0)
     for _ in range(_PRICING_PASSES):
+        best = _knapsack(values)
+        bound = max(bound, values @ demand / max(best[-1], _EPSILON))
+        if used <= math.ceil(bound - _EPSILON) * (1 + tolerance):
+            break
+        patterns.update(_priced_patterns(values, best, demand, draws))
         columns = sorted(patterns)
         master = _Master([row_of[list(pattern)] for pattern in columns], len(lengths))
-        uses, prices = master.solve(demand[lengths], min(gap, 1) / 5)
-        values = np.zeros(capacity + 1)
-        values[lengths] = np.maximum(prices, 0)
-        most, promising = _best_patterns(values, 1)
-        bound = max(bound, values @ demand / max(most, _EPSILON))
-        gap = uses.sum() / bound - 1
-        if uses.sum() <= math.ceil(bound - _EPSILON) * (1 + tolerance):
-            break
-        # Prices drawn towards the shares propose full patterns, which pay off in the end.
-        patterns |= promising | _best_patterns(0.1 * values + 0.9 * shares, 1)[1]
+        uses, prices = master.solve(demand[lengths], tolerance / 5)
+        values[lengths], used = np.maximum(prices, 0), uses.sum()
     return dict(zip(columns, uses.tolist()))
 
 
@@ -98,15 +100,16 @@ class _Master:
         """Uses and prices within ``gap`` of the optimum, by a primal-dual interior-point method.
 
         Prices from the interior are steady, where those of a simplex vertex swing between
-        extremes. That cuts the rounds of pricing from thousands to a few dozen.
+        extremes. That cuts the pricing passes from hundreds to a few.
         """
-        uses = np.full(self.columns[-1] + 1, demand.sum() / self.pieces.sum())
+        uses = np.full(self.columns[-1] + 1, float(demand.max()))
         slack, prices = np.ones(len(uses)), np.zeros(self.lengths)
         cells = self.rows[self.left] * self.lengths + self.rows[self.right]
         products = self.pieces[self.left] * self.pieces[self.right]
         for _ in range(_NEWTON_STEPS):
             unmet, excess = demand - self.placed(uses), 1 - self.worth(prices) - slack
-            if np.abs(unmet).sum() <= _UNMET_PIECES and uses @ slack <= gap * uses.sum():
+            met = np.abs(unmet).sum() <= max(_UNMET_PIECES, _EPSILON * demand.sum())
+            if met and uses @ slack <= gap * uses.sum():
                 break
             ratio = uses / slack
             normal = np.bincount(cells, products * ratio[self.columns[self.left]])
@@ -127,33 +130,52 @@ def _stride(positive: np.ndarray, step: np.ndarray) -> float:
     return 1 / max(1.0, (-step / positive).max() / 0.95)
 
 
-def _best_patterns(values: np.ndarray, above: float) -> tuple[float, set[Pattern]]:
-    """The knapsack: the most that a pattern is worth, and the best pattern around every length."""
-    capacity = len(values) - 1
-    best, choice = np.zeros(capacity + 1), [0]
-    for room in range(1, capacity + 1):
-        options = values[1 : room + 1] + best[room - 1 :: -1]
-        choice.append(int(options.argmax()) + 1)
-        best[room] = options[choice[-1] - 1]
+def _knapsack(values: np.ndarray) -> np.ndarray:
+    """For every amount of room, the greatest value of pieces that fit into it."""
+    best = np.zeros(len(values))
+    for room in range(1, len(values)):
+        best[room] = (values[1 : room + 1] + best[room - 1 :: -1]).max()
+    return best
+
 
-    def around(first: int) -> Pattern:
-        lengths, room = [first], capacity - first
-        while room:
-            lengths.append(choice[room])
-            room -= choice[room]
-        # Lengths of no value stand for empty space.
-        return tuple(sorted((length for length in lengths if values[length] > 0), reverse=True))
+def _priced_patterns(
+    values: np.ndarray, best: np.ndarray, demand: np.ndarray, draws: np.random.Generator
+) -> Iterator[Pattern]:
+    """The most valuable pattern, and a nearly best one around every length that can still gain.
 
-    firsts = np.flatnonzero((values > 0) & (values + best[::-1] > above))
-    return best[-1], {around(first) for first in firsts.tolist()}
+    Exact fillings would all rely on the same few lengths, which soon run out. So near ties are
+    broken by seeded draws that favour plentiful lengths.
+    """
+    capacity, plenty = len(values) - 1, np.log(demand + _EPSILON)
 
+    def filled(lengths: list[int], leeway: float) -> Pattern:
+        while room := capacity - sum(lengths):
+            worth = values[1 : room + 1] + best[room - 1 :: -1]
+            liking = plenty[1 : room + 1] + draws.gumbel(size=room)
+            lengths.append(int((worth + leeway * liking).argmax()) + 1)
+        # Lengths that nobody asked for stand for empty space.
+        return tuple(sorted((length for length in lengths if demand[length]), reverse=True))
 
-def _best_fit(demand: np.ndarray) -> Counter[Pattern]:
-    """Longest piece first, each into the fullest sequence that still has room for it."""
-    capacity = len(demand) - 1
-    sequences: list[tuple[int, Pattern]] = []
-    for length in np.repeat(np.arange(capacity + 1), demand)[::-1].tolist():
-        place = bisect_left(sequences, (length,))
-        room, pattern = sequences.pop(place) if place < len(sequences) else (capacity, ())
-        insort(sequences, (room - length, (*pattern, length)))
-    return Counter(pattern for _, pattern in sequences)
+    around = np.where(demand > 0, values + best[::-1], -1)
+    yield filled([int(around.argmax())], 0)
+    for first in np.flatnonzero(around > 1 - _EPSILON).tolist():
+        yield filled([first], _LEEWAY * max(around[first] - 1, _EPSILON))
+
+
+def first_fit(demand: np.ndarray) -> Counter[Pattern]:
+    """The greedy plan: fill a sequence with the longest pieces that fit, as often as they last."""
+    left = {length: int(demand[length]) for length in np.flatnonzero(demand)[::-1].tolist()}
+    plan: Counter[Pattern] = Counter()
+    while left:
+        room, pieces = len(demand) - 1, Counter()
+        for length, count in left.items():
+            if length <= room:
+                pieces[length] = min(count, room // length)
+                room -= length * pieces[length]
+        uses = min(left[length] // count for length, count in pieces.items())
+        plan[tuple(pieces.elements())] += uses
+        for length, count in pieces.items():
+            left[length] -= uses * count
+            if not left[length]:
+                del left[length]
+    return plan
