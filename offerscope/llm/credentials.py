@@ -76,7 +76,12 @@ KINDS = (
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(?:-----END [A-Z ]*-----)?",
     ),
     Kind("url_password", SECRET, True, r"://[^\s:/@]*:(?P<span>[^\s/@]+)@"),
-    Kind("passphrase", SECRET, False, rf"(?i)(?:\b|_)(?:pass\w{{0,6}}|pwd|pin|key){_IS}{_VALUE}"),
+    Kind(
+        "passphrase",
+        SECRET,
+        False,
+        rf"(?i)(?:\b|_)(?:pass(?:word|wd|phrase|code)?|pwd|pin|key){_IS}{_VALUE}",
+    ),
     Kind(
         "opaque",
         SECRET,
