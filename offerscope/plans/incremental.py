@@ -30,10 +30,11 @@ ARCHIVE, PAGES = "archive", "pages"
 
 OFFERS, SKILLS, TREND = "offers", "offer_skills", "weekly_trend"
 WEEK = ("year", "week")
+ID = ("id",)
 
-INSERT_ONLY_FACTS = {OFFERS: Table(compacted=False), SKILLS: Table(compacted=False)}
-REPLACEABLE_FACTS = {OFFERS: Table(key=("id",)), SKILLS: Table(key=("id",))}
-WEEKLY_TABLES = {OFFERS: Table(partition_by=WEEK, compacted=False), TREND: Table(key=WEEK)}
+INSERT_ONLY_FACTS = {OFFERS: Table(lookup=ID), SKILLS: Table()}
+REPLACEABLE_FACTS = {OFFERS: Table(key=ID, lookup=ID), SKILLS: Table(key=ID)}
+WEEKLY_TABLES = {OFFERS: Table(lookup=ID, partition_by=WEEK), TREND: Table(key=WEEK)}
 
 
 def from_archive(raw: DataFrame) -> DataFrame:
@@ -41,19 +42,29 @@ def from_archive(raw: DataFrame) -> DataFrame:
     return _with_arrival(raw.withColumn("pos", F.lit(0)), ARCHIVE, "seq")
 
 
-def from_pages(responses: DataFrame) -> DataFrame:
+def from_pages(responses: DataFrame, sweep: int = 0) -> DataFrame:
     """The records of result pages as input to a load.
 
-    They arrive after the whole archive, and in the order of ``page_id`` across all sweeps.
+    They arrive after the whole archive, in the order of ``sweep`` and then of ``page_id``. The
+    collector's log numbers its pages across all sweeps, and needs no ``sweep``.
     """
-    return _with_arrival(page_records(responses).drop("record"), PAGES, "page_id")
+    return _with_arrival(page_records(responses).drop("record"), PAGES, "page_id", sweep)
+
+
+def from_page_files(responses: DataFrame) -> DataFrame:
+    """Like :func:`from_pages`, for a folder of files, whose pages are numbered from 1.
+
+    The time of its newest file orders the sweep, and stays the same when a load is repeated.
+    """
+    (newest,) = responses.agg(F.max(F.unix_millis("fetched_at"))).first()
+    return from_pages(responses, sweep=newest or 0)
 
 
 def merge_new(sightings: DataFrame, root: str, rules: Rules = ORIGINAL) -> TableStore:
     """Insert the offers that the facts at ``root`` lack; a known offer keeps its first version."""
     store = TableStore(sightings.sparkSession, root, INSERT_ONLY_FACTS)
     with store.change() as change:
-        offers = enrich(_unseen(sightings, change), rules)
+        offers = enrich(unseen(sightings, change), rules)
         added = change.write(OFFERS, offer_fact(offers, "origin"))
         change.write(SKILLS, skill_fact(added))
     return store
@@ -71,7 +82,7 @@ def upsert_latest(sightings: DataFrame, root: str, rules: Rules = ORIGINAL) -> T
     # Within a struct, null compares as the smallest value.
     newer = F.col("held").isNull() | (F.struct(*recency) > F.col("held"))
     with store.change() as change:
-        winners = change.with_held(OFFERS, winners, ["id"], recency).where(newer)
+        winners = change.with_held(OFFERS, winners, recency).where(newer)
         replace_offers(change, offer_fact(enrich(winners, rules), "origin", *recency))
     return store
 
@@ -83,7 +94,7 @@ def backfill_weeks(sightings: DataFrame, root: str, rules: Rules = ORIGINAL) ->
     """
     store = TableStore(sightings.sparkSession, root, WEEKLY_TABLES)
     with store.change() as change:
-        added = change.write(OFFERS, clean_rows(_unseen(sightings, change), rules, keep=["origin"]))
+        added = change.write(OFFERS, clean_rows(unseen(sightings, change), rules, keep=["origin"]))
         touched = change.read_partitions(OFFERS, like=added)
         tallies = {"added_offers": count_where(F.col("origin") == PAGES)}
         trend = pay_summary(touched, WEEK, tallies=tallies).select(
@@ -107,13 +118,11 @@ def read_facts(store: TableStore) -> DataFrame:
     return listed.withColumn("skills", or_empty("skills"))
 
 
-def _with_arrival(rows: DataFrame, origin: str, number: str) -> DataFrame:
-    arrival = F.struct(F.lit(origin == PAGES).alias("swept"), F.col(number).alias("number"), "pos")
-    return rows.withColumns({"origin": F.lit(origin), "arrival": arrival})
+def unseen(sightings: DataFrame, change: Change) -> DataFrame:
+    """The first arrival of each id that is not stored yet."""
+    return change.absent(OFFERS, first_per_key(sightings, ["id"], ["arrival"]))
 
 
-def _unseen(sightings: DataFrame, change: Change) -> DataFrame:
-    """The first arrival of each id that is not stored yet."""
-    firsts = first_per_key(sightings, ["id"], ["arrival"])
-    known = change.with_held(OFFERS, firsts, ["id"], ["id"])
-    return known.where(F.col("held").isNull())
+def _with_arrival(rows: DataFrame, origin: str, number: str, sweep: int = -1) -> DataFrame:
+    arrival = F.struct(F.lit(sweep).cast("long").alias("sweep"), F.col(number).alias("number"), "pos")
+    return rows.withColumns({"origin": F.lit(origin), "arrival": arrival})

@@ -4,6 +4,9 @@ Plain Parquet cannot be updated, and overwriting a table that is also being read
 job stops midway. So a change only adds folders, which cost what the change holds, and ends by
 adding a small manifest that lists the live folders. Readers follow the newest manifest and never
 see half a change.
+
+A table that changes are compared with is bucketed by the compared columns. Only the change is then
+shuffled, and the stored rows are read where they lie.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerscope.operators.joins import broadcast_if_small, null_safe_join
-from offerscope.operators.sizes import looks_small
+from offerscope.operators.sizes import looks_small, partition_bytes
+from offerscope.sinks.buckets import read_bucketed, write_bucketed
 from offerscope.sources.files import Location
 from offerscope.workspace import materialize
 
@@ -29,7 +32,7 @@ log = logging.getLogger(__name__)
 # A table is compacted once it has more folders than this.
 MAX_FOLDERS = 32
 
-_VERSION, _CLEARED = "_version", "_cleared"
+_VERSION, _CLEARED, _LOOKUP, _FOLDER = "_version", "_cleared", "_lookup", "write"
 
 
 @dataclass(frozen=True)
@@ -39,23 +42,28 @@ class Table:
     Attributes:
         key: a change replaces all earlier rows of each key that it mentions. Without a key, rows
             are only ever added.
+        lookup: columns by which changes find stored rows. In a keyed table they belong to the key.
         partition_by: columns that get their own folders, so that readers can skip them.
-        compacted: whether compaction rewrites the table; not worth it for a bulky archive.
     """
 
     key: tuple[str, ...] = ()
+    lookup: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    compacted: bool = True
+
+    def lookup_value(self) -> Column:
+        """The lookup columns as one value that is never null, and in which null matches null."""
+        return F.struct(*self.lookup).alias(_LOOKUP)
 
 
 @dataclass
 class Manifest:
-    """A committed state: each table's folders and schema, and the last stream batch applied."""
+    """A committed state: each table's folders and layout, and the last stream batch applied."""
 
     version: int = 0
     batch_id: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
 
 
 class TableStore:
@@ -95,8 +103,8 @@ class TableStore:
         change = Change(self, manifest)
         yield change
         for name, folders in list(manifest.folders.items()):
-            if self.tables[name].compacted and len(folders) > MAX_FOLDERS:
-                change.replace(name, change.read(name))
+            if len(folders) > MAX_FOLDERS:
+                change.compact(name)
         text = json.dumps(asdict(manifest))
         self._manifest_file(manifest.version).write_text(text, overwrite=False)
         log.info("Committed version %d of %s", manifest.version, self.root)
@@ -122,87 +130,136 @@ class Change:
         self._store = store
         self._manifest = manifest
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or only those that equal a row of ``matching``.
+    def __contains__(self, name: str) -> bool:
+        return name in self._manifest.folders
 
-        In a keyed table, the columns of ``matching`` must belong to the key. Null matches null.
-        """
-        if name not in self._manifest.folders:
-            raise FileNotFoundError(f"No table {name} in the store at {self._store.root}")
-        folders, key = self._manifest.folders[name], self._store.tables[name].key
-        rows = self._scan(name, folders)
-        if matching is not None:
-            rows = null_safe_join(rows, broadcast_if_small(matching), matching.columns, "left_semi")
-        if key and len(folders) > 1:
-            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_VERSION)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return _live(rows)
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or only those whose lookup columns occur in ``matching``."""
+        return self._current(name, matching).drop(_LOOKUP)
 
     def read_partitions(self, name: str, like: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``like`` has rows in; no other is opened."""
-        partition = F.struct(*self._store.tables[name].partition_by).cast("string")
-        # One value per folder comes back here, so that the scan gets them as a literal filter.
-        wanted = [value for (value,) in like.select(partition).distinct().collect()]
-        return self.read(name).where(partition.isin(wanted))
-
-    def with_held(
-        self,
-        name: str,
-        rows: DataFrame,
-        on: Sequence[str],
-        columns: Sequence[str],
-        within: Column | str = "true",
-    ) -> DataFrame:
-        """Add ``held``: the ``columns`` of the one stored row that agrees with each row ``on``.
-
-        It is a struct, and null if there is no such row. A large table is first narrowed to the
-        rows' keys as it is scanned, so a small change never shuffles all of it. ``within`` is a
-        condition on the key that all of ``rows`` meet, which lets that scan skip files.
-        """
-        held = F.struct(*columns)
-        if name not in self._manifest.folders:
-            return rows.withColumn("held", F.when(F.lit(False), held))
+        return self.read(name).where(_in_partitions(self._store.tables[name], like))
 
-        def stored(matching: DataFrame | None = None) -> DataFrame:
-            return self.read(name, matching).where(within).select(*on, held.alias("held"))
+    def with_held(self, name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``held``: the ``columns`` of the one stored row that has each row's lookup columns.
 
-        candidates = stored()
-        if not looks_small(candidates):
+        It is a struct, and null if there is no such row. A large table is narrowed to the rows'
+        keys as it is scanned, which spares sorting it.
+        """
+        held = F.struct(*columns).alias("held")
+        if name not in self:
+            return rows.withColumn("held", F.when(F.lit(False), held))
+        stored = self._current(name).select(_LOOKUP, held)
+        if not looks_small(stored):
             rows = materialize(rows)
-            candidates = stored(matching=rows.select(*on))
+            stored = self._current(name, matching=rows).select(_LOOKUP, held)
+        asked = rows.select("*", self._store.tables[name].lookup_value())
         # Keys compress so well that file sizes would talk Spark into broadcasting far too many.
-        return null_safe_join(rows, candidates.hint("merge"), on, "left")
+        return asked.join(stored.hint("merge"), _LOOKUP, "left").drop(_LOOKUP)
+
+    def absent(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows whose lookup columns no stored row has."""
+        compared = self.with_held(name, rows, self._store.tables[name].lookup)
+        return compared.where(F.col("held").isNull()).drop("held")
 
     def write(self, name: str, rows: DataFrame, clearing: DataFrame | None = None) -> DataFrame:
         """Store the rows and return them as read back, so that using them recomputes nothing.
 
         The keys in ``clearing`` lose their earlier rows even if ``rows`` has none for them.
         """
-        table, version = self._store.tables[name], self._manifest.version
+        table = self._store.tables[name]
         rows = rows.withColumn(_CLEARED, F.lit(False))
-        if clearing is not None and name in self._manifest.folders:
+        if name not in self:
+            self._lay_out(name, size=0)
+        elif clearing is not None:
             cleared = clearing.select(*table.key, F.lit(True).alias(_CLEARED))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
-        rows = rows.withColumn(_VERSION, F.lit(version))
-        if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
-
-        folder = f"write=v{version}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._store.root}/{name}/{folder}", partitionBy=table.partition_by)
-        self._manifest.folders.setdefault(name, []).append(folder)
-        self._manifest.schemas[name] = rows.schema.jsonValue()
-        return _live(self._scan(name, [folder]))
+        folder = self._add_folder(name, rows.withColumn(_VERSION, F.lit(self._manifest.version)))
+        return _live(self._scan(name, [folder], bucketed=False)).drop(_LOOKUP)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Like :meth:`write`, but these rows become the whole table."""
-        self._manifest.folders.pop(name, None)
-        return self.write(name, rows)
+    def compact(self, name: str) -> None:
+        """Merge the newest folders, back to one that is larger than all of them together.
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        base = f"{self._store.root}/{name}"
+        A row's folder at least doubles whenever it is merged again, so large old folders are rarely
+        rewritten. When all folders are merged, the buckets are also fitted to the table's size.
+        """
+        table, folders = self._store.tables[name], self._manifest.folders[name]
+        sizes = [Location(self._store.spark, self._path(name, one)).size() for one in folders]
+        first = len(folders) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = _newest(self._scan(name, folders[first:]), table)
+        if first == 0:
+            rows = rows.where(~F.col(_CLEARED))
+            self._lay_out(name, sum(sizes))
+        del folders[first:]
+        self._add_folder(name, rows)
+
+    def _current(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        if name not in self:
+            raise FileNotFoundError(f"No table {name} in the store at {self._store.root}")
+        table, folders = self._store.tables[name], self._manifest.folders[name]
+        rows = self._scan(name, folders)
+        if matching is not None:
+            if table.partition_by and set(table.partition_by) <= set(table.lookup):
+                rows = rows.where(_in_partitions(table, matching))
+            wanted = matching.select(table.lookup_value()).distinct()
+            rows = rows.join(wanted.hint("shuffle_hash"), _LOOKUP, "left_semi")
+        return _live(_newest(rows, table) if len(folders) > 1 else rows)
+
+    def _lay_out(self, name: str, size: int) -> None:
+        """Give a table that starts afresh a bucket per core, or more if its size calls for it."""
+        spark = self._store.spark
+        if self._store.tables[name].lookup:
+            by_size = size // partition_bytes(spark)
+            self._manifest.buckets[name] = max(spark.sparkContext.defaultParallelism, by_size)
+
+    def _add_folder(self, name: str, rows: DataFrame) -> str:
+        table, manifest = self._store.tables[name], self._manifest
+        folder = f"{_FOLDER}=v{manifest.version}-{uuid.uuid4().hex}"
+        path = self._path(name, folder)
+        if name in manifest.buckets:
+            rows = rows.withColumn(_LOOKUP, table.lookup_value())
+            write_bucketed(rows, path, _LOOKUP, manifest.buckets[name], table.partition_by)
+        elif table.partition_by:
+            rows = rows.hint("rebalance", *table.partition_by)
+            rows.write.parquet(path, partitionBy=table.partition_by)
+        else:
+            rows.write.parquet(path)
+        manifest.folders.setdefault(name, []).append(folder)
+        manifest.schemas[name] = rows.schema.jsonValue()
+        return folder
+
+    def _scan(self, name: str, folders: list[str], bucketed: bool = True) -> DataFrame:
+        spark, table, base = self._store.spark, self._store.tables[name], self._path(name)
         schema = StructType.fromJson(self._manifest.schemas[name])
-        reader = self._store.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+        names = list(schema.names)
+        if bucketed and name in self._manifest.buckets:
+            layout = _LOOKUP, self._manifest.buckets[name], [_FOLDER, *table.partition_by]
+            rows = read_bucketed(spark, base, folders, schema.add(_FOLDER, "string"), *layout)
+            return rows.select(*names)
+        reader = spark.read.schema(schema).option("basePath", base)
+        rows = reader.parquet(*(self._path(name, folder) for folder in folders)).select(*names)
+        return rows.withColumn(_LOOKUP, table.lookup_value()) if table.lookup else rows
+
+    def _path(self, *names: str) -> str:
+        return "/".join([self._store.root, *names])
+
+
+def _in_partitions(table: Table, like: DataFrame) -> Column:
+    partition = F.struct(*table.partition_by).cast("string")
+    # One value per folder comes back here, so that the scan gets them as a literal filter.
+    return partition.isin([value for (value,) in like.select(partition).distinct().collect()])
+
+
+def _newest(rows: DataFrame, table: Table) -> DataFrame:
+    if not table.key:
+        return rows
+    # Naming the bucketed column keeps the window within the buckets.
+    same_key = Window.partitionBy(*([_LOOKUP] if table.lookup else []), *table.key)
+    age = F.rank().over(same_key.orderBy(F.desc(_VERSION)))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def _live(rows: DataFrame) -> DataFrame:

@@ -36,6 +36,10 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def fingerprint(self) -> str:
         """Text that changes when the content is rewritten, cut, added to or removed."""
         if not self.exists():
@@ -75,11 +79,15 @@ class Location:
         options[0] = rename.OVERWRITE if overwrite else rename.NONE
         self._hadoop.FileUtil.rename(self._system, self._path, target._path, options)
 
+    def beside(self, prefix: str) -> Location:
+        """An unused location in the same folder, whose name begins with ``prefix``."""
+        parent, name = self._path.getParent().toString(), self._path.getName()
+        return Location(self._spark, f"{parent}/{prefix}{name}-{uuid.uuid4().hex}")
+
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new hidden folder beside this location, which is removed again on leaving."""
-        parent = self._path.getParent().toString()
-        folder = Location(self._spark, f"{parent}/_staging-{uuid.uuid4().hex}")
+        folder = self.beside("_staging-")
         try:
             yield folder
         finally:

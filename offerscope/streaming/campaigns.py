@@ -31,8 +31,8 @@ class HiringCampaigns(StreamJob):
 
     schema = schemas.RAW_OFFERS
     tables = {
-        LISTINGS: Table(key=("company_name", "id")),
-        VISITS: Table(),
+        LISTINGS: Table(key=("company_name", "id"), lookup=("company_name", "id")),
+        VISITS: Table(lookup=("company_name",)),
         CAMPAIGNS: Table(key=("company_name",)),
     }
 
@@ -67,7 +67,7 @@ def _changed_visits(seen: DataFrame, change: Change) -> DataFrame:
     """Extend the offers' stored slot lists; count their new visits in and their old ones out."""
     listings = seen.groupBy("company_name", "id").agg(F.collect_list("slot").alias("slots"))
     earlier = F.coalesce("held.slots", F.array())
-    extended = change.with_held(LISTINGS, listings, ["company_name", "id"], ["slots"]).select(
+    extended = change.with_held(LISTINGS, listings, ["slots"]).select(
         "company_name",
         "id",
         F.sort_array(F.array_union(earlier, "slots")).alias("slots"),

@@ -9,12 +9,11 @@ from offerscope.cleaning.facts import offer_fact
 from offerscope.cleaning.offers import enrich, first_arrivals
 from offerscope.cleaning.rules import CORRECTED, ORIGINAL, Rules
 from offerscope.dashboard import kpis
-from offerscope.functions.skills import from_mask, to_mask
 from offerscope.market.lifecycle import SIGHTING_ORDER
 from offerscope.operators.joins import lookup_join
 from offerscope.operators.sequences import split_in_order, with_neighbours
 from offerscope.plans import incremental
-from offerscope.plans.incremental import OFFERS, TREND, WEEK
+from offerscope.plans.incremental import ID, OFFERS, TREND, WEEK
 from offerscope.sinks.store import Change, Table
 from offerscope.sources import schemas
 from offerscope.streaming.job import StreamJob
@@ -56,7 +55,11 @@ class WeeklyTrend(OfferJob):
     displaces, and only the weeks whose tallies moved are worked out again.
     """
 
-    tables = {OFFERS: Table(key=("id",)), PAY_COUNTS: Table(), TREND: Table(key=WEEK)}
+    tables = {
+        OFFERS: Table(key=ID, lookup=ID),
+        PAY_COUNTS: Table(lookup=WEEK),
+        TREND: Table(key=WEEK),
+    }
     tallied = (*WEEK, "salary_median")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -80,13 +83,14 @@ class WeeklyTrend(OfferJob):
 class SkillDemand(OfferJob):
     """Counts the distinct listed offers per skill in four-week windows that start on Mondays.
 
-    The skills already counted for an offer in a window are remembered as one bit mask, and a batch
-    adds to the counts only the bits that are new.
+    The skills already counted for an offer are remembered window by window, and a batch adds to the
+    counts only those that are new. It opens no window that it has no row in.
     """
 
+    listing, tally = ("window_no", "id"), ("window_start", "skill")
     tables = {
-        LISTED: Table(key=("window_start", "id")),
-        DEMAND: Table(key=("window_start", "skill")),
+        LISTED: Table(key=listing, lookup=listing, partition_by=("window_no",)),
+        DEMAND: Table(key=tally, lookup=tally),
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -94,32 +98,27 @@ class SkillDemand(OfferJob):
         window = F.window("collected_at", "28 days", "7 days", startTime="4 days")
         return (
             enrich(stream.dropna(subset="id"), self.rules)
-            .where(F.col("skills_count") > 0)
-            .select("id", "collected_at", to_mask("skills", self.rules.skills).alias("mask"))
-            .select(window["start"].alias("window_start"), "id", "mask")
+            .select("id", "collected_at", F.explode("skills").alias("skill"))
+            .select(F.unix_seconds(window["start"]).alias("window_no"), "id", "skill")
         )
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        seen = materialize(batch.groupBy("window_start", "id").agg(F.bit_or("mask").alias("mask")))
-        recent = F.col("window_start") >= seen.agg(F.min("window_start")).scalar()
-        mask, counted = F.col("mask"), F.zeroifnull("held.mask")
-        seen = change.with_held(LISTED, seen, ["window_start", "id"], ["mask"], within=recent)
-        grown = seen.select(
-            "window_start",
-            "id",
-            mask.bitwiseOR(counted).alias("mask"),
-            mask.bitwiseAND(F.bitwise_not(counted)).alias("added"),
+        seen = batch.groupBy(*self.listing).agg(F.collect_set("skill").alias("skills"))
+        counted = F.coalesce("held.skills", F.array())
+        grown = change.with_held(LISTED, seen, ["skills"]).select(
+            *self.listing,
+            F.array_union(counted, "skills").alias("skills"),
+            F.array_except("skills", counted).alias("added"),
         )
         gains = (
-            change.write(LISTED, grown.where(F.col("added") != 0))
-            .groupBy("window_start", "added")
-            .count()
-            .withColumn("skill", F.explode(from_mask("added", self.rules.skills)))
-            .groupBy("window_start", "skill")
-            .agg(F.sum("count").alias("nb_offres"))
+            change.write(LISTED, grown.where(F.size("added") > 0))
+            .withColumn("window_start", F.timestamp_seconds("window_no"))
+            .withColumn("skill", F.explode("added"))
+            .groupBy(*self.tally)
+            .agg(F.count("*").alias("nb_offres"))
         )
         total = F.col("nb_offres") + F.zeroifnull("held.nb_offres")
-        gains = change.with_held(DEMAND, gains, ["window_start", "skill"], ["nb_offres"])
+        gains = change.with_held(DEMAND, gains, ["nb_offres"])
         change.write(DEMAND, gains.withColumn("nb_offres", total).drop("held"))
 
     def result(self) -> DataFrame:
@@ -133,18 +132,26 @@ class SalaryChanges(OfferJob):
     new sighting on, and the changes that no longer hold are withdrawn.
     """
 
-    tables = {SIGHTINGS: Table(), CHANGES: Table(key=("seq",))}
+    tables = {
+        SIGHTINGS: Table(lookup=("id", "salt")),
+        CHANGES: Table(key=("seq",), lookup=("seq",)),
+    }
     default_rules = CORRECTED
     min_change = 1.0
+    # An id's sightings are stored in up to this many buckets, in case it is a very common one.
+    salts = 16
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         paid = enrich(stream.dropna(subset="id"), self.rules).dropna(subset="salary_median")
-        return paid.select("id", *SIGHTING_ORDER, "salary_median")
+        salt = F.pmod(F.hash("seq"), F.lit(self.salts)).alias("salt")
+        return paid.select("id", *SIGHTING_ORDER, "salary_median", salt)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         added = change.write(SIGHTINGS, batch)
-        steps = _pay_steps_since(change.read(SIGHTINGS), added)
-        steps = change.with_held(CHANGES, steps, ["seq"], ["old_salary"])
+        every_salt = F.explode(F.lit(list(range(self.salts)))).alias("salt")
+        wanted = added.select("id").distinct().select("id", every_salt)
+        history = materialize(change.read(SIGHTINGS, matching=wanted))
+        steps = change.with_held(CHANGES, _pay_steps_since(history, added), ["old_salary"])
         is_change = F.abs(F.col("new_salary") - F.col("old_salary")) >= self.min_change
         is_stored = F.col("held.old_salary").eqNullSafe(F.col("old_salary"))
         change.write(
@@ -184,5 +191,5 @@ def _pay_steps_since(sightings: DataFrame, added: DataFrame) -> DataFrame:
 
 def _new_first_arrivals(batch: DataFrame, change: Change, *held_columns: str) -> DataFrame:
     """The rows that are now the first of their id, each with the row it displaces in ``held``."""
-    firsts = change.with_held(OFFERS, first_arrivals(batch), ["id"], ["seq", *held_columns])
+    firsts = change.with_held(OFFERS, first_arrivals(batch), ["seq", *held_columns])
     return firsts.where(F.col("held").isNull() | (F.col("seq") < F.col("held.seq")))

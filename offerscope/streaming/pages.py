@@ -19,7 +19,7 @@ class PageIngest(StreamJob):
     """Appends every offer record to a raw store, and sets failed and malformed pages aside."""
 
     schema = schemas.RESULT_PAGES
-    tables = {RECORDS: Table(compacted=False), QUARANTINE: Table()}
+    tables = {RECORDS: Table(), QUARANTINE: Table()}
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         # Only bad pages need their body again, so the cache holds each text once.
