@@ -1,16 +1,14 @@
-"""Skill lists: finding them in text, printing them and packing them into bits."""
+"""Skill lists: finding them in text and printing them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerscope.functions.text import contains_whole
 
-MASK_BITS = 63
-
 
 def mentioned(text: Column, terms: Iterable[str], whole_words: bool = False) -> Column:
     """The terms that occur in the text, sorted and each once; empty for null text."""
@@ -23,22 +21,3 @@ def mentioned(text: Column, terms: Iterable[str], whole_words: bool = False) ->
 def joined(skills: Column | str = "skills") -> Column:
     """A skill list as comma-separated text."""
     return F.array_join(skills, ",")
-
-
-def to_mask(skills: Column | str, vocabulary: Sequence[str]) -> Column:
-    """A skill list as one long, in which bit ``i`` stands for ``vocabulary[i]``."""
-    if len(vocabulary) > MASK_BITS:
-        raise ValueError(f"A skill mask holds {MASK_BITS} terms, not {len(vocabulary)}.")
-    bits = F.map_from_arrays(
-        F.lit(list(vocabulary)), F.lit([1 << place for place in range(len(vocabulary))])
-    )
-    return F.aggregate(
-        skills,
-        F.lit(0).cast("long"),
-        lambda mask, skill: mask.bitwiseOR(F.zeroifnull(F.try_element_at(bits, skill))),
-    )
-
-
-def from_mask(mask: Column | str, vocabulary: Sequence[str]) -> Column:
-    """The inverse of :func:`to_mask`."""
-    return F.filter(F.lit(list(vocabulary)), lambda _, place: F.getbit(mask, place) == 1)

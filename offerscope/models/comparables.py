@@ -1,119 +1,81 @@
-"""The most similar offers that state their pay, found exactly and without comparing all pairs.
+"""The most similar offers that state their pay, found by MinHash and then scored exactly.
 
-Say that an offer shares exactly the skills S with one of its k best matches. Then that match is
-among the k offers with the fewest skills that have all of S, since each of those is at least as
-similar. So it is enough to index those k offers under every subset of skills, and to look up the
-subsets of each offer. Offers with the same department and skills, a profile, are searched once.
+Offers with the same department and skills, a profile, are searched once. Each of several hash
+functions orders a profile's skills, and the first one, two, three and more of them name its buckets:
+the more alike two profiles are, the deeper the buckets they share. A bucket lists only the few paid
+offers with the fewest other skills, which promise the most. So every profile, narrow or wide, meets
+a bounded number of candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.cleaning.rules import SKILLS
-from offerscope.functions.skills import MASK_BITS, to_mask
 from offerscope.functions.text import is_filled
-from offerscope.operators.joins import lookup_join, shuffle_join
+from offerscope.operators.joins import lookup_join
 from offerscope.operators.ranking import top_per_key
 from offerscope.workspace import materialize
 
-# A profile with more skills has too many subsets. Such profiles are rare, and are compared
-# directly with the profiles of their department that share a skill with them.
-MAX_INDEXED_SKILLS = 12
+ORDERINGS = 24
+DEPTHS = (2, 3, 4, 6, 8, 12)
 
-_PROFILE = ("department", "mask")
+_PROFILE = ("department", "skills")
+_MATCH = ("match_id", "match_salary", "match_skills")
 
 
-def best_matches(
-    offers: DataFrame,
-    k: int = 5,
-    vocabulary: Sequence[str] = SKILLS,
-    max_indexed_skills: int = MAX_INDEXED_SKILLS,
-) -> DataFrame:
-    """For each offer without pay, the ``k`` offers with pay in its department that are most alike.
+def best_matches(offers: DataFrame, k: int = 5) -> DataFrame:
+    """For each offer without pay, ``k`` of the most similar offers with pay in its department.
 
-    ``similarity`` is the Jaccard index of the two skill lists; a match shares at least one skill.
+    ``similarity`` is the exact Jaccard index of the two skill lists. An offer gets ``k`` matches
+    whenever that many share a skill with it.
     """
     usable = F.col("id").isNotNull() & is_filled("department") & (F.size("skills") > 0)
-    mask = to_mask("skills", vocabulary).alias("mask")
-    kept = materialize(offers.where(usable).select("id", "department", "salary_median", mask))
-
+    skills = F.sort_array(F.array_distinct("skills")).alias("skills")
+    kept = materialize(offers.where(usable).select("id", "department", "salary_median", skills))
     unpaid = kept.where(F.col("salary_median").isNull())
-    paid = kept.dropna(subset="salary_median").withColumnsRenamed(
-        {"id": "match_id", "salary_median": "match_salary", "mask": "match_mask"}
-    )
-    seekers = unpaid.select(*_PROFILE).distinct()
-    # Offers of one profile are equally good matches, so no more than k of them can be needed.
-    matches = top_per_key(paid, ["department", "match_mask"], ["match_id"], k, "_n").drop("_n")
 
-    wide_seeker = F.bit_count("mask") > max_indexed_skills
-    wide_match = F.bit_count("match_mask") > max_indexed_skills
-    pairs = _pairs_by_subset(seekers.where(~wide_seeker), matches.where(~wide_match), k)
-    if not kept.where(wide_seeker).isEmpty():
-        pairs = pairs.unionByName(_wide_pairs(seekers, matches, wide_seeker, wide_match))
-
-    either = F.col("mask").bitwiseOR(F.col("match_mask"))
-    scored = pairs.withColumn("similarity", F.bit_count(_in_common()) / F.bit_count(either))
-    best = top_per_key(scored, _PROFILE, [F.desc("similarity"), *_fewest_skills()], k, "match_rank")
+    pairs = candidates(unpaid.select(*_PROFILE).distinct(), kept.dropna(subset="salary_median"), k)
+    shared = F.size(F.array_intersect("skills", "match_skills"))
+    similarity = shared / F.size(F.array_union("skills", "match_skills"))
+    scored = pairs.withColumn("similarity", similarity)
+    best = top_per_key(scored, _PROFILE, [F.desc("similarity"), "match_id"], k, "match_rank")
     answer = ["match_rank", "match_id", "similarity", "match_salary"]
     answered = lookup_join(unpaid, best.select(*_PROFILE, *answer), _PROFILE, spread_by="id")
     return answered.select("id", *answer)
 
 
-def _pairs_by_subset(seekers: DataFrame, matches: DataFrame, k: int) -> DataFrame:
-    """Each pair that can be among the best, once: under the very subset that the two share."""
-    key = ["department", "shared"]
-    listed = _per_subset(matches, "match_mask")
-    index = top_per_key(listed, key, _fewest_skills(), k, "_n").drop("_n")
-    wanted = _per_subset(seekers, "mask")
-    # A key holds distinct profiles only, however many offers share them.
-    return shuffle_join(wanted, index, key).where(_in_common() == F.col("shared"))
-
-
-def _per_subset(profiles: DataFrame, mask: str) -> DataFrame:
-    """One row per subset, ``shared``. Few rows become many, so they are spread out beforehand."""
-    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Spark would skip a shuffle on the very keys of the one before, and run a single task.
-    spread = profiles.repartition(tasks, F.xxhash64("department", mask))
-    return spread.withColumn("shared", F.explode(_subsets(mask)))
-
-
-def _wide_pairs(
-    seekers: DataFrame, matches: DataFrame, wide_seeker: Column, wide_match: Column
-) -> DataFrame:
-    """Each pair with a wide profile in it, once: under the first skill that the two share."""
-    key = ["department", "shared"]
-    seekers = seekers.withColumn("shared", F.explode(_bits("mask")))
-    matches = matches.withColumn("shared", F.explode(_bits("match_mask")))
-    pairs = lookup_join(seekers, matches.where(wide_match), key, spread_by="mask").unionByName(
-        lookup_join(matches.where(~wide_match), seekers.where(wide_seeker), key, "match_id")
+def candidates(seekers: DataFrame, paid: DataFrame, k: int) -> DataFrame:
+    """The distinct pairs of a seeking profile and a paid offer that one of its buckets lists."""
+    # Offers of one profile are equally good matches, so no more than k of them can be needed.
+    listed = _per_bucket(top_per_key(paid, _PROFILE, ["id"], k, "_n").drop("_n"))
+    # Ties fall differently in each bucket, so that a profile's buckets list different offers.
+    promise = [F.size("skills"), F.xxhash64("bucket", "id")]
+    match = F.struct(*(F.col(a).alias(b) for a, b in zip(("id", "salary_median", "skills"), _MATCH)))
+    index = (
+        top_per_key(listed, ["department", "bucket"], promise, k, "_n")
+        .groupBy("department", "bucket")
+        .agg(F.collect_list(match).alias("matches"))
     )
-    first_in_common = _in_common().bitwiseAND(-_in_common())
-    return pairs.where(first_in_common == F.col("shared"))
-
-
-def _in_common() -> Column:
-    return F.col("mask").bitwiseAND(F.col("match_mask"))
+    found = lookup_join(_per_bucket(seekers), index, ["department", "bucket"], spread_by="skills")
+    return found.select(*_PROFILE, F.inline("matches")).distinct()
 
 
-def _fewest_skills() -> list[Column]:
-    return [F.bit_count("match_mask"), F.col("match_id")]
+def _per_bucket(profiles: DataFrame) -> DataFrame:
+    """One row per ``bucket``. Few rows become many, so they are spread out beforehand."""
 
+    def ordered(ordering: Column) -> Column:
+        keyed = F.transform("skills", lambda s: F.struct(F.xxhash64(ordering, s), s.alias("skill")))
+        return F.sort_array(keyed)["skill"]
 
-def _bits(mask: str) -> Column:
-    """One single-skill mask for each skill in the mask."""
-    every_bit = F.lit([1 << place for place in range(MASK_BITS)])
-    return F.filter(every_bit, lambda bit: bit.bitwiseAND(F.col(mask)) != 0)
+    def leading(skills: Column) -> Column:
+        return F.array(*(F.sort_array(F.slice(skills, 1, depth)) for depth in DEPTHS))
 
+    orderings = F.transform(F.lit(list(range(ORDERINGS))), ordered)
+    singles = F.transform("skills", lambda skill: F.array(skill))
+    subsets = F.concat(singles, F.flatten(F.transform(orderings, leading)), F.array("skills"))
+    buckets = F.array_distinct(F.transform(subsets, lambda subset: F.xxhash64(subset)))
 
-def _subsets(mask: str) -> Column:
-    """All non-empty masks within the mask."""
-    with_empty = F.aggregate(
-        _bits(mask),
-        F.array(F.lit(0).cast("long")),
-        lambda subsets, bit: F.concat(subsets, F.transform(subsets, bit.bitwiseOR)),
-    )
-    return F.array_remove(with_empty, 0)
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark would skip a shuffle on the very keys of the one before, and run a single task.
+    return profiles.repartition(tasks, F.xxhash64(*_PROFILE)).withColumn("bucket", F.explode(buckets))

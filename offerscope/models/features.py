@@ -1,12 +1,11 @@
-"""What the supervised models share: the split in time, and token lists as feature vectors."""
+"""What the supervised models share: the split in time, and tokens marked by their field."""
 
 from __future__ import annotations
 
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerscope.functions.dates import utc_date
@@ -32,19 +31,3 @@ def split_by_time(has_label: Column, test_from: date) -> Column:
 def prefixed(prefix: str, tokens: Column) -> Column:
     """Mark tokens with the field they came from."""
     return F.transform(tokens, lambda token: F.concat(F.lit(f"{prefix}:"), token))
-
-
-def fit_vectorizer(train: DataFrame, size: int) -> CountVectorizerModel:
-    """A transformer from ``tokens`` to 0/1 ``features``, one for each of the commonest tokens.
-
-    Unlike ``CountVectorizer.fit``, this breaks ties by name, so that a rerun gives the same model.
-    """
-    commonest = (
-        train.select(F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .count()
-        .orderBy(F.desc("count"), "token")
-        .limit(size)
-    )
-    vocabulary = [row.token for row in commonest.collect()] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.functions.text import is_filled, or_empty, words
 from offerscope.models.features import TEST, TRAIN, Evaluation, prefixed, split_by_time
+from offerscope.operators.sequences import numbered
 from offerscope.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 HASHED_FEATURES = 2**14
-# The model holds a row of features per code. The official list has fewer codes than this.
-MAX_CODES = 2_000
+SMOOTHING = 0.1
+# A model holds a row of features per code, so codes are learnt in blocks of this many.
+CODES_PER_MODEL = 512
 # A title says more about the occupation than a description's many stock phrases.
 TITLE_WEIGHT = 8
 
@@ -26,7 +30,7 @@ TITLE_WEIGHT = 8
 def classify(offers: DataFrame, test_from: date) -> tuple[DataFrame, Evaluation]:
     """Give every offer a ``predicted_code`` from its title and description, by naive Bayes.
 
-    Training is one counting pass. ``offers`` must carry the raw ``romecode``. Also returns the
+    Every training code is learnt. ``offers`` must carry the raw ``romecode``. Also returns the
     error rate on the held-out offers, beside that of always answering the commonest code.
     """
     split = split_by_time(is_filled("romecode"), test_from)
@@ -35,19 +39,17 @@ def classify(offers: DataFrame, test_from: date) -> tuple[DataFrame, Evaluation]
     examples = materialize(hashing.transform(tokenized).drop("tokens"))
 
     train = examples.where(F.col("split") == TRAIN)
-    commonest = train.groupBy("romecode").count().orderBy(F.desc("count"), "romecode")
-    codes = [row.romecode for row in commonest.limit(MAX_CODES).collect()]
-    by_index = F.lit(codes).cast("array<string>")
-    if codes:
-        label = F.array_position(by_index, F.col("romecode")) - 1
-        model = NaiveBayes(smoothing=0.1).fit(train.withColumn("label", label).where(label >= 0))
-        scored = model.transform(examples)
-    else:
-        scored = examples.withColumn("prediction", F.lit(0))
-    predicted = F.get(by_index, F.col("prediction").cast("int"))
-    result = scored.select("id", "split", "romecode", predicted.alias("predicted_code"))
-
-    misses = (F.col("romecode") != guess for guess in (F.col("predicted_code"), F.get(by_index, 0)))
+    counts = materialize(train.groupBy("romecode").agg((-F.count("*")).alias("rarity")))
+    codes = numbered(counts, ["rarity", "romecode"], "place")
+    n_codes, commonest = codes.agg(F.count("*"), F.min_by("romecode", "place")).first()
+
+    scored = examples.withColumn("best", F.lit(None).cast("struct<score double, code string>"))
+    for first in range(0, n_codes, CODES_PER_MODEL):
+        block = codes.where(F.col("place").between(first + 1, first + CODES_PER_MODEL))
+        scored = _with_best_code(materialize(scored) if first else scored, train, block)
+    result = scored.select("id", "split", "romecode", F.col("best.code").alias("predicted_code"))
+
+    misses = (F.col("romecode") != guess for guess in (F.col("predicted_code"), F.lit(commonest)))
     scores = result.where(F.col("split") == TEST).agg(
         F.count("*"), *(F.avg(miss.cast("int")) for miss in misses)
     )
@@ -56,6 +58,22 @@ def classify(offers: DataFrame, test_from: date) -> tuple[DataFrame, Evaluation]
     return result, evaluation
 
 
+def _with_best_code(scored: DataFrame, train: DataFrame, block: DataFrame) -> DataFrame:
+    """Let a block of codes challenge each offer's ``best`` code so far."""
+    ranked = sorted(block.select("place", "romecode", "rarity").collect())
+    by_index = F.lit([row.romecode for row in ranked])
+    label = F.array_position(by_index, F.col("romecode")) - 1
+    model = NaiveBayes(smoothing=SMOOTHING).fit(train.withColumn("label", label).where(label >= 0))
+    # A model's priors are shares of its own block. Undoing that makes the blocks comparable.
+    block_weight = math.log(sum(SMOOTHING - row.rarity for row in ranked))
+    challenger = F.struct(
+        (F.array_max(vector_to_array(F.col("rawPrediction"))) + block_weight).alias("score"),
+        F.get(by_index, F.col("prediction").cast("int")).alias("code"),
+    )
+    judged = model.transform(scored).withColumn("best", F.greatest("best", challenger))
+    return judged.select(*scored.columns)
+
+
 def _text_tokens() -> Column:
     title, description = (
         F.array_distinct(words(F.lower(or_empty(name)), min_length=2))

@@ -18,7 +18,7 @@ from offerscope.operators.joins import lookup_join
 from offerscope.operators.ranking import first_per_key
 from offerscope.workspace import materialize
 
-MAX_NAME_WORDS = 6
+MIN_SHARE = 1 / 5000
 # A longer name ("consultant bi") is a role of its own if it is at least this common, relative to
 # the shorter name within it ("consultant"). A decorated one ("consultant junior") is far rarer.
 SPECIALTY_SHARE = 0.5
@@ -27,7 +27,7 @@ SPECIALTY_SHARE = 0.5
 _ASIDES = r"(?U)\([^()]*\)|[-–,]?\s*\b\w\s?/\s?\w\b"
 
 
-def discover(offers: DataFrame, min_offers: int = 2, min_share: float = 1 / 5000) -> DataFrame:
+def discover(offers: DataFrame, min_offers: int = 2, min_share: float = MIN_SHARE) -> DataFrame:
     """One row per distinct ``title``, with its role and family, and the role's offers and pay.
 
     A name must be the whole title of at least ``min_offers`` offers and ``min_share`` of them all,
@@ -97,17 +97,19 @@ def _roles_of_phrases(titles: DataFrame, min_uses: Column) -> DataFrame:
         )
         .withColumn("words", F.split("phrase", " "))
     )
-    is_name = (F.col("uses") >= min_uses) & (F.size("words") <= MAX_NAME_WORDS)
-    names = phrases.where(is_name).select(F.col("words").alias("name"), "uses", "role_name")
+    # A name is tried only on the phrases that hold its first two words, or its only one.
+    names = phrases.where(F.col("uses") >= min_uses).select(
+        F.slice("words", 1, 2).alias("anchor"), F.col("words").alias("name"), "uses", "role_name"
+    )
     runs = F.transform(
-        "words",
-        lambda _, start: F.array(
-            *(F.slice("words", start + 1, length) for length in range(1, MAX_NAME_WORDS + 1))
-        ),
+        "words", lambda word, place: F.array(F.array(word), F.slice("words", place + 1, 2))
     )
-    parts = phrases.select("phrase", F.explode(F.array_distinct(F.flatten(runs))).alias("name"))
-    contained = lookup_join(parts, names, ["name"], spread_by="phrase").withColumn(
-        "most_uses", F.max("uses").over(Window.partitionBy("phrase"))
+    anchors = phrases.select("phrase", F.explode(F.array_distinct(F.flatten(runs))).alias("anchor"))
+    phrase, name = (F.concat_ws(" ", F.lit(""), text, F.lit("")) for text in ("phrase", "name"))
+    contained = (
+        lookup_join(anchors, names, ["anchor"], spread_by="phrase")
+        .where(phrase.contains(name))
+        .withColumn("most_uses", F.max("uses").over(Window.partitionBy("phrase")))
     )
     common = contained.where(F.col("uses") >= SPECIALTY_SHARE * F.col("most_uses"))
     longest = [F.size("name").desc(), F.desc("uses"), "role_name"]

@@ -9,6 +9,7 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +17,13 @@ from pyspark.sql import functions as F
 from offerscope.cleaning.rules import ORIGINAL, SKILLS
 from offerscope.functions.places import in_capital_region
 from offerscope.functions.text import fold, or_empty, words
-from offerscope.models.features import (
-    TEST,
-    TRAIN,
-    Evaluation,
-    fit_vectorizer,
-    prefixed,
-    split_by_time,
-)
+from offerscope.models.features import TEST, TRAIN, Evaluation, prefixed, split_by_time
 from offerscope.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Few enough features to solve the normal equations from a single pass over the offers.
-IMPUTATION_FEATURES = 512
+# Every token, however rare, is hashed to one of this many features.
+HASHED_FEATURES = 2**16
 # The ridge penalty does not grow with the offers, so it only reins in rare features.
 IMPUTATION_PENALTY = 1.0
 # Offers further than this from a first fit, in log pay, weigh less in the second.
@@ -45,14 +39,20 @@ def impute(
     error on the held-out offers beside that of always answering the training median.
     """
     split = split_by_time(F.col("salary_median").isNotNull(), test_from)
-    tokens = _pay_tokens().alias("tokens")
-    examples = materialize(offers.select("id", split, "salary_median", tokens))
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    )
+    tokenized = offers.select("id", split, "salary_median", _pay_tokens().alias("tokens"))
+    examples = materialize(hashing.transform(tokenized).drop("tokens"))
     train = examples.where(F.col("split") == TRAIN)
-    size, median = train.agg(F.count("*"), F.percentile_approx("salary_median", 0.5)).first()
+    size, median, spread = train.agg(
+        F.count("*"), F.percentile_approx("salary_median", 0.5), F.stddev_pop(F.log("salary_median"))
+    ).first()
 
     low, high = salary_range
     if size:
-        scored = _predict_log_pay(train, size, examples)
+        # Spark averages the loss over the rows, and divides the penalty by the labels' spread.
+        scored = _predict_log_pay(train, IMPUTATION_PENALTY * spread / size, examples)
     else:
         scored = examples.withColumn("prediction", F.lit(math.log(low * high) / 2))
     estimate = F.greatest(F.lit(low), F.least(F.lit(high), F.round(F.exp("prediction"))))
@@ -131,17 +131,18 @@ def _pay_tokens() -> Column:
     )
 
 
-def _predict_log_pay(train: DataFrame, size: int, examples: DataFrame) -> DataFrame:
+def _predict_log_pay(train: DataFrame, penalty: float, examples: DataFrame) -> DataFrame:
     """Fit twice, the second time with Huber weights, since some labels are wrong by a factor."""
-    vectorizer = fit_vectorizer(train, IMPUTATION_FEATURES)
     ridge = LinearRegression(
-        solver="normal",
+        solver="l-bfgs",
+        maxIter=30,
+        tol=1e-4,
         standardization=False,
-        regParam=IMPUTATION_PENALTY / size,
+        regParam=penalty,
         weightCol="weight",
     )
-    rows = vectorizer.transform(train).select("features", F.log("salary_median").alias("label"))
+    rows = train.select("features", F.log("salary_median").alias("label"))
     first_fit = ridge.fit(rows.withColumn("weight", F.lit(1.0))).transform(rows)
     residual = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(ROBUST_RESIDUAL))
     weighted = first_fit.withColumn("weight", ROBUST_RESIDUAL / residual).drop("prediction")
-    return ridge.fit(weighted).transform(vectorizer.transform(examples))
+    return ridge.fit(weighted).transform(examples)

@@ -1,6 +1,7 @@
 """The models against brute force, or on offers that they were not shown."""
 
 import random
+from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -17,6 +18,9 @@ from offerscope.workspace import materialize
 from tests.builders import cleaned, day, offer, table
 from tests.compare import rows_of
 
+PROFILES = "id string, department string, salary_median double, skills array<string>"
+SECURITY = "Responsable de la sécurité des systèmes d'information"
+
 
 @pytest.fixture(scope="module")
 def offers(spark, data_dir):
@@ -34,34 +38,74 @@ def with_held_out_changed(offers, name, value):
     return offers.withColumn(name, F.when(held_out, value).otherwise(F.col(name)))
 
 
-@pytest.mark.parametrize("max_indexed_skills", [3, comparables.MAX_INDEXED_SKILLS])
-def test_comparable_offers_are_the_true_best(spark, either_size, max_indexed_skills):
-    draw = random.Random(5)
-    rows = [
+def profiles_of(count, vocabulary, sizes):
+    """Offers with random skills; every other one states its pay."""
+    draw = random.Random(count)
+    return [
         (
             str(n),
-            draw.choice(["75", "75", "69", ""]),
-            draw.choice([None, 30_000.0 + n]),
-            list(SKILLS) if n < 6 else draw.sample(SKILLS[-9:], draw.randrange(6)),
+            draw.choice(["75"] * 8 + ["69", ""]),
+            30_000.0 + n if n % 2 else None,
+            draw.sample(vocabulary, draw.choice(sizes)),
         )
-        for n in range(250)
+        for n in range(count)
     ]
-    schema = "id string, department string, salary_median double, skills array<string>"
-    found = comparables.best_matches(
-        table(spark, schema, [*rows, (None, "75", None, ["sql"])]),
-        max_indexed_skills=max_indexed_skills,
-    )
 
-    expected = []
+
+@pytest.mark.parametrize(
+    ("vocabulary", "sizes"),
+    [(SKILLS, range(6)), (SKILLS, range(13, 20)), ([f"tool{n}" for n in range(100)], range(1, 30))],
+    ids=["narrow", "wide", "a hundred skills"],
+)
+def test_comparable_offers_come_close_to_the_true_best(spark, either_size, vocabulary, sizes):
+    rows = profiles_of(1200, vocabulary, sizes)
+    found = defaultdict(list)
+    matches = comparables.best_matches(table(spark, PROFILES, [*rows, (None, "75", None, ["sql"])]))
+    for offer_id, *match in rows_of(matches):
+        found[offer_id].append(match)
+
+    reached = possible = 0
     for offer_id, department, pay, mine in rows:
-        candidates = sorted(
-            (-len(set(mine) & set(theirs)) / len({*mine, *theirs}), len(theirs), other, their_pay)
+        truth = {
+            other: (len(set(mine) & set(theirs)) / len({*mine, *theirs}), their_pay)
             for other, where, their_pay, theirs in rows
             if not pay and their_pay and where == department != "" and set(mine) & set(theirs)
-        )
-        for rank, (similarity, _, other, their_pay) in enumerate(candidates[:5], 1):
-            expected.append((offer_id, rank, other, -similarity, their_pay))
-    assert rows_of(found) == sorted(expected)
+        }
+        own = found.pop(offer_id, [])
+        similarities = [similarity for _, _, similarity, _ in own]
+        assert [rank for rank, *_ in own] == list(range(1, min(5, len(truth)) + 1))
+        assert len({other for _, other, *_ in own}) == len(own)
+        assert all(truth[other] == tuple(figures) for _, other, *figures in own)
+        assert similarities == sorted(similarities, reverse=True)
+        reached += sum(similarities)
+        possible += sum(similarity for similarity, _ in sorted(truth.values())[-5:])
+    assert not found
+    assert reached >= 0.9 * possible
+
+
+def test_twice_the_wide_profiles_meet_about_twice_the_candidates(spark):
+    def candidates(count):
+        offers = table(spark, PROFILES, profiles_of(count, SKILLS, range(13, 20)))
+        seekers = offers.where("salary_median IS NULL").select("department", "skills")
+        return comparables.candidates(seekers, offers.dropna(), k=5).count()
+
+    assert candidates(8000) < 2.7 * candidates(4000)
+
+
+def test_every_one_of_thousands_of_codes_is_learnt(spark):
+    rows = [offer(str(n), title=f"a{n} b{n}", romecode=f"Z{n}") for n in range(2100)]
+    result, _ = occupations.classify(materialize(cleaned(spark, rows)), HELD_OUT_FROM)
+    assert result.where("predicted_code = romecode").count() == 2100
+
+
+def test_a_rare_word_sets_pay_among_thousands_of_commoner_ones(spark):
+    draw = random.Random(3)
+    fillers = [f"mot{n}" for n in range(2000)]
+    rows = [offer(str(n), title=" ".join(draw.sample(fillers, 20)), pay=40_000) for n in range(2000)]
+    rows += [offer(f"rare{n}", title="Zymologue", pay=90_000) for n in range(8)]
+    offers = materialize(cleaned(spark, [*rows, offer("asked", title="Zymologue")]))
+    estimates, _ = salary.impute(offers, HELD_OUT_FROM)
+    assert estimates.where("id = 'asked'").first().predicted_salary > 75_000
 
 
 def test_imputed_salaries_beat_the_median_without_seeing_test_salaries(offers):
@@ -172,6 +216,9 @@ def test_roles_absorb_decorations_but_keep_specialties_apart(spark):
         "Consultant BI Junior": (1, "Consultant BI"),
         "Ingénieur données": (3, "Ingénieur données"),
         "ingenieur donnees Spark": (1, "Ingénieur données"),
+        SECURITY: (3, SECURITY),
+        f"{SECURITY} adjoint": (1, SECURITY),
+        "Responsable de la paie": (1, "Autre"),
         "Boulanger": (1, "Autre"),
         "": (2, "Autre"),
         None: (2, "Autre"),
@@ -193,6 +240,7 @@ def test_roles_absorb_decorations_but_keep_specialties_apart(spark):
         "Ingénieur données": "Data Analyst",
         "Consultant": "Consultant",
         "Consultant BI": "Consultant BI",
+        SECURITY: SECURITY,
         "Autre": "Autre",
     }
 
