@@ -43,8 +43,7 @@ class NamedTable:
         catalog.replace_table(self.rows(offers), layout.table_name(self.name), self.path(layout))
 
     def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
-        catalog.attach_table(spark, layout.table_name(self.name), self.path(layout))
-        return spark.table(layout.table_name(self.name))
+        return catalog.read_named_table(spark, layout.table_name(self.name), self.path(layout))
 
 
 @dataclass(frozen=True)

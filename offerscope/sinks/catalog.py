@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerscope.sources.files import Location
 
 
+class NameTakenError(ValueError):
+    """A table's name belongs to another warehouse. Each needs a database of its own."""
+
+
 def replace_table(rows: DataFrame, name: str, path: str) -> None:
     """Create or replace the table ``name``, with its Parquet files at ``path``."""
     location = Location(rows.sparkSession, path)
@@ -14,6 +20,24 @@ def replace_table(rows: DataFrame, name: str, path: str) -> None:
 
 
 def attach_table(spark: SparkSession, name: str, path: str) -> None:
-    """Name files that an earlier session wrote, if the catalog did not outlive that session."""
+    """Name files that an earlier session wrote, if the catalog did not outlive that session.
+
+    Raises:
+        NameTakenError: the name stands for files in another place.
+    """
+    wanted = Location(spark, path).path
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, Location(spark, path).path, "parquet")
+        spark.catalog.createTable(name, wanted, "parquet")
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESC EXTENDED {name}").collect()}
+    found = details.get("Location")
+    if not found or wanted not in (Location(spark, one).path for one in (found, unquote(found))):
+        raise NameTakenError(f"The table {name} lies at {found}, not at {wanted}.")
+
+
+def read_named_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The table at ``path``: by its name, unless another warehouse has taken that since."""
+    try:
+        attach_table(spark, name, path)
+    except NameTakenError:
+        return spark.read.parquet(path)
+    return spark.table(name)

@@ -36,8 +36,31 @@ _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 
 def write_sorted_folder(rows: DataFrame, order: Sequence[Column], path: str) -> None:
-    """Replace ``path`` by CSV files, written in parallel, that hold the rows in name order."""
-    _write(rows.orderBy(*order), path)
+    """Replace ``path`` by CSV files, written in parallel, that hold the rows in name order.
+
+    The files are complete before they take the old export's place, so a failed write changes
+    nothing. The old export is kept in the hidden folder ``_replaced`` beside it, to be expired.
+    """
+    target = Location(rows.sparkSession, path)
+    with target.staging() as staging:
+        folder = staging / "export"
+        _write(rows.orderBy(*order), folder.path)
+        for name, padded in padded_names(folder.names()).items():
+            (folder / name).move_to(folder / padded)
+        if target.exists():
+            target.move_to(target.beside("_replaced/"))
+        folder.move_to(target)
+
+
+def padded_names(names: Sequence[str]) -> dict[str, str]:
+    """The new names of files whose numbers are shorter than the longest; Spark pads to five."""
+    numbers = {name: name.split("-")[1] for name in names}
+    width = max(map(len, numbers.values()), default=0)
+    return {
+        name: name.replace(number, number.zfill(width), 1)
+        for name, number in numbers.items()
+        if len(number) < width
+    }
 
 
 def write_single_file(rows: DataFrame, order: Sequence[Column], path: str) -> None:
@@ -90,5 +113,5 @@ def _write(rows: DataFrame, path: str) -> None:
         # Spark has no option for the mark, but every file starts with the first column's name.
         .withColumnRenamed(first, BYTE_ORDER_MARK + first)
         .write.options(**_WRITING)
-        .csv(path, mode="overwrite")
+        .csv(path)
     )

@@ -1,9 +1,11 @@
 """CSV exports and the table store."""
 
 import csv as python_csv
+import re
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offerscope.sinks import csv
@@ -19,7 +21,8 @@ TRICKY_TEXTS = [
 
 TABLES = {
     "log": Table(),
-    "keyed": Table(key=("key",)),
+    "keyed": Table(key=("key",), lookup=("key",)),
+    "windowed": Table(lookup=("key",), partition_by=("key",)),
     "parted": Table(partition_by=("key",)),
 }
 
@@ -52,6 +55,23 @@ def test_a_sorted_export_survives_the_round_trip(spark, tmp_path, as_if_large):
     assert (records[0]["flag"], records[0]["at"]) == ("True", "2026-05-04 08:15:00.123456+00:00")
 
 
+def test_a_failed_export_leaves_the_old_one_intact(spark, tmp_path):
+    path, rows = str(tmp_path / "export"), spark.range(3)
+    csv.write_sorted_folder(rows, [F.col("id")], path)
+    failing = rows.withColumn("late", F.when(F.col("id") == 2, F.raise_error("stop")).cast("string"))
+    with pytest.raises(PySparkException, match="stop"):
+        csv.write_sorted_folder(failing, [F.col("id")], path)
+    assert rows_of(csv.read_export(spark, path)) == [("0",), ("1",), ("2",)]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["export"]
+
+
+def test_names_stay_in_order_beyond_five_digits():
+    assert csv.padded_names(["part-00000-x.csv", "part-99999-x.csv"]) == {}
+    assert csv.padded_names(["part-100000-x.csv", "part-99999-99999.csv"]) == {
+        "part-99999-99999.csv": "part-099999-99999.csv"
+    }
+
+
 def test_a_single_file_is_replaced_and_quotes_only_what_it_must(spark, tmp_path):
     path = str(tmp_path / "report.csv")
     rows = table(spark, "text string, n int", [("#a", 1), (" b\\", 2), ('c\n"d"', 3), (None, 4)])
@@ -117,7 +137,7 @@ def test_rows_meet_the_newest_stored_row_of_their_key(store, pairs, either_size)
     with store.change() as change:
         change.write("keyed", pairs((1, "new")), clearing=pairs((2, "")))
         asked = pairs((1, ""), (2, ""), (3, ""), (None, ""))
-        found = change.with_held("keyed", asked, ["key"], ["value"]).select("key", "held.value")
+        found = change.with_held("keyed", asked, ["value"]).select("key", "held.value")
         assert rows_of(found) == [(1, "new"), (2, None), (3, None), (None, "kept")]
 
 
@@ -138,3 +158,45 @@ def test_reading_some_partitions_opens_no_other(store, pairs, tmp_path):
         added = change.write("parted", pairs((1, "d"), (None, "e")))
         touched = change.read_partitions("parted", like=added)
         assert rows_of(touched) == [(1, "a"), (1, "d"), (None, "c"), (None, "e")]
+
+
+def test_a_change_shuffles_its_own_rows_and_none_that_are_stored(spark, store, pairs, as_if_large):
+    for _ in range(2):
+        with store.change() as change:
+            change.write("keyed", spark.range(5000).selectExpr("id AS key", "'stored' AS value"))
+    with store.change() as change:
+        found = change.with_held("keyed", pairs((1, ""), (-1, "")), ["value"])
+        assert sorted(found.collect()) == [(-1, "", None), (1, "", ("stored",))]
+
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    nodes = [(len(indent), name) for indent, name in re.findall(r"(?m)^([ :+-]*)(.*)$", plan)]
+    (scan,) = (place for place, (_, name) in enumerate(nodes) if "FileScan" in name)
+    assert "Bucketed: true" in nodes[scan][1]
+    depth = nodes[scan][0]
+    for indent, name in reversed(nodes[:scan]):
+        if indent < depth:
+            assert "Exchange" not in name
+            depth = indent
+
+
+def test_a_lookup_opens_only_the_partitions_it_asks_about(store, pairs, tmp_path, as_if_large):
+    with store.change() as change:
+        change.write("windowed", pairs((1, "a"), (2, "b"), (9, "c"), (None, "d")))
+    for file in tmp_path.glob("windowed/*/key=2/*.parquet"):
+        file.write_text("deliberately unreadable")
+    with store.change() as change:
+        found = change.with_held("windowed", pairs((1, ""), (9, ""), (None, "")), ["value"])
+        assert rows_of(found.select("key", "held.value")) == [(1, "a"), (9, "c"), (None, "d")]
+
+
+def test_compaction_leaves_a_large_old_folder_alone(spark, store, pairs, monkeypatch):
+    monkeypatch.setattr("offerscope.sinks.store.MAX_FOLDERS", 2)
+    with store.change() as change:
+        change.write("keyed", spark.range(20_000).selectExpr("id AS key", "'old' AS value"))
+    (large,) = store.manifest().folders["keyed"]
+    for key in range(3):
+        with store.change() as change:
+            change.write("keyed", pairs((9, str(key))), clearing=pairs((key, "")))
+    folders = store.manifest().folders["keyed"]
+    assert (len(folders), folders[0]) == (2, large)
+    assert rows_of(store.read("keyed").where("key IN (0, 1, 2, 3, 9)")) == [(3, "old"), (9, "2")]
