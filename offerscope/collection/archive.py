@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.operators.joins import broadcast_if_small
-from offerscope.operators.sequences import numbered
+from offerscope.operators.sequences import total_before
 from offerscope.sources import pages
-
-# Each page gets a block of sequence numbers with room for any array position. Gaps are harmless,
-# and this way only the pages have to be sorted, not their records.
-NUMBERS_PER_PAGE = 2**31
+from offerscope.workspace import materialize
 
 
 def next_sightings(archive: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every record of the pages as an archive row, with a ``seq`` after all those in use."""
-    places = numbered(responses.select("page_id"), ["page_id"], "page_no")
-    parsed = pages.parse_pages(responses.join(broadcast_if_small(places), "page_id"))
-    records = pages.decode_records(pages.record_texts(parsed, "page_no", "fetched_at"))
+    """Every record of the pages as an archive row, with a ``seq`` after all those in use.
+
+    A page takes as many numbers as its array has places, so only the pages have to be sorted.
+    """
+    parsed = pages.parse_pages(responses)
+    places = F.zeroifnull(F.array_size("results")).alias("places")
+    lengths = materialize(parsed.select("page_id", places))
+    offsets = total_before(lengths, ["page_id"], "places", "offset").drop("places")
+    placed = parsed.drop("body").join(broadcast_if_small(offsets), "page_id")
+    records = pages.decode_records(pages.record_texts(placed, "offset", "fetched_at"))
     last_seq = archive.agg(F.zeroifnull(F.max("seq"))).scalar()
     return records.withColumns(
-        {
-            "seq": last_seq + 1 + (F.col("page_no") - 1) * NUMBERS_PER_PAGE + F.col("pos"),
-            "collected_at": F.col("fetched_at"),
-        }
+        {"seq": last_seq + 1 + F.col("offset") + F.col("pos"), "collected_at": F.col("fetched_at")}
     ).select(*archive.columns)

@@ -72,27 +72,28 @@ def audit_pages(pages: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def keyword_yield(parsed_pages: DataFrame) -> DataFrame:
-    """Per search wording, the offers found, and those that no other wording would have found.
+    """Per search wording: its requests, what they found, and what no other wording would have.
 
-    Wordings with few ``exclusive_offers`` can be dropped to save requests. Records without an id
-    cannot be told apart and are left out.
+    Wordings with few ``exclusive_offers`` can be dropped to save requests; one that finds nothing
+    has a row of zeros. Records without an id cannot be told apart, and count only as ``records``.
     """
-    finds = materialize(
-        record_texts(parsed_pages, "keywords")
-        .groupBy("keywords", record_id().alias("id"))
-        .agg(F.count("*").alias("records"))
-    ).dropna(subset="id")
+    ids = F.transform(F.array_compact("results"), lambda text: record_id(text))
+    responses = materialize(parsed_pages.select("keywords", "records", ids.alias("ids")))
+    finds = responses.select("keywords", F.explode("ids").alias("id")).dropna(subset="id").distinct()
     exclusive = (
         finds.groupBy("id")
         .agg(F.count("*").alias("finders"), F.min("keywords").alias("keywords"))
         .where(F.col("finders") == 1)
+        .drop("id")
     )
     return (
-        finds.unionByName(exclusive, allowMissingColumns=True)
+        responses.unionByName(finds, allowMissingColumns=True)
+        .unionByName(exclusive, allowMissingColumns=True)
         .groupBy("keywords")
         .agg(
+            F.count("records").alias("requests"),
             F.sum("records").alias("records"),
-            F.count("records").alias("nb_offres"),
+            F.count("id").alias("nb_offres"),
             F.count("finders").alias("exclusive_offers"),
         )
     )

@@ -2,86 +2,158 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from offerscope.workspace import materialize
+from offerscope.functions.evaluation import once
+from offerscope.session import temporary_settings
+from offerscope.sources import schemas
+from offerscope.sources.pages import OK, VARIANT_SETTINGS
+from offerscope.workspace import materialize, store
 
-MAX_COLUMNS = 1000
+# Most records are no deeper than this. The others go through further passes.
+_LEVELS_PER_PASS = 4
 
-_JSON_TYPES = {
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    dict: "object",
-    list: "array",
-    type(None): "null",
-}
 _WHOLE_RECORD = "record"
 
+# The path of a child, from its parent's path and its key; a list item has an index instead.
+PathRule = Callable[[Column, Column | None, Column | None], Column]
+
 
 def with_all_fields(record_texts: DataFrame) -> DataFrame:
-    """Replace ``record`` by one column for every top-level key that any record has.
+    """Replace ``record`` by a column for each declared key, and a map ``other_fields`` of the rest.
 
-    Unlike the declared schema, this shows new fields at once. Values are text, with objects and
-    arrays as JSON, because a field's type can change from one record to the next.
+    Unlike the declared schema, this shows new fields at once, however many there are. Values are
+    text, with objects and arrays as JSON, because a field's type can change between records.
     """
-    parsed = materialize(
-        record_texts.withColumn("record", F.from_json("record", "map<string, string>"))
-    )
-    keys = parsed.select(F.explode(F.map_keys("record"))).distinct().limit(MAX_COLUMNS + 1)
-    names = sorted(key for (key,) in keys.collect())
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"Records have over {MAX_COLUMNS} distinct keys; see the field census.")
+    declared, fields = StructType.fromDDL(schemas.OFFER_RECORD).names, F.col("record")
+    parsed = record_texts.withColumn("record", once(F.from_json("record", "map<string, string>")))
     return parsed.select(
-        *parsed.drop("record").columns, *(F.col("record")[name].alias(name) for name in names)
+        *parsed.drop("record").columns,
+        *(fields[name].alias(name) for name in declared),
+        F.map_filter(fields, lambda key, _: ~key.isin(declared)).alias("other_fields"),
     )
 
 
-def field_census(record_texts: DataFrame) -> DataFrame:
+def field_census(parsed_pages: DataFrame) -> DataFrame:
     """Every ``field_path`` and ``json_type`` at any depth, with the records that have it.
 
-    Paths join keys by dots and mark array elements with ``[]``, as in ``langues[].libelle``. No
-    built-in function descends to an unknown depth, so tasks walk their own Arrow batches and
-    shuffle only the counts.
+    Paths join keys by dots and mark array elements with ``[]``, as in ``langues[].libelle``.
     """
 
-    def fields_of(record: str) -> set[tuple[str, str]]:
-        found = {("", _WHOLE_RECORD)}
-        pending = list(json.loads(record).items())
-        while pending:
-            path, value = pending.pop()
-            found.add((path, _JSON_TYPES[type(value)]))
-            if isinstance(value, dict):
-                pending.extend((f"{path}.{key}", child) for key, child in value.items())
-            elif isinstance(value, list):
-                pending.extend((f"{path}[]", child) for child in value)
-        return found
-
-    def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = Counter(field for text in batch[0].to_pylist() for field in fields_of(text))
-            yield pa.record_batch(
-                {
-                    # JSON can spell half a surrogate pair, which UTF-8 cannot.
-                    "field_path": [path.encode(errors="replace").decode() for path, _ in counts],
-                    "json_type": [json_type for _, json_type in counts],
-                    "records": list(counts.values()),
-                }
-            )
+    def dotted(parent: Column, key: Column | None, _: Column | None) -> Column:
+        return F.concat(parent, F.lit("[]")) if key is None else F.concat(parent, F.lit("."), key)
 
+    def field(node: Column) -> Column:
+        path = F.substr(node["path"], F.lit(2))
+        return F.struct(path.alias("field_path"), _json_type(node["value"]).alias("json_type"))
+
+    elements = F.try_variant_get(F.parse_json("body"), "$.resultats", "array<variant>")
+    objects = F.filter(elements, lambda element: _members(element).isNotNull())
+    good_pages = parsed_pages.where(F.col("outcome") == OK)
+    with temporary_settings(parsed_pages.sparkSession, VARIANT_SETTINGS):
+        records = _walk(good_pages.select(F.explode(objects).alias("record")), dotted, field)
+    total = F.struct(F.lit("").alias("field_path"), F.lit(_WHOLE_RECORD).alias("json_type"))
     counts = materialize(
-        record_texts.select("record")
-        .mapInArrow(count_fields, "field_path string, json_type string, records long")
+        records.select(F.inline(F.array_append(F.array_distinct("found"), total)))
         .groupBy("field_path", "json_type")
-        .agg(F.sum("records").alias("records"))
+        .agg(F.count("*").alias("records"))
     )
     is_total = F.col("json_type") == _WHOLE_RECORD
-    total = counts.where(is_total).select("records").scalar()
-    return counts.where(~is_total).withColumn("record_share", F.col("records") / total)
+    all_records = counts.where(is_total).select("records").scalar()
+    return counts.where(~is_total).withColumn("record_share", F.col("records") / all_records)
+
+
+def undeclared_values(snapshot: DataFrame) -> DataFrame:
+    """Each string, number and boolean of a raw snapshot's records that is no declared field.
+
+    ``field_path`` is its JSON Pointer, such as ``/langues/0/libelle``. Each value keeps its own
+    ``json_type``, and stands in ``text_value``, ``number_value`` or ``boolean_value``.
+    """
+
+    def pointer(parent: Column, key: Column | None, index: Column | None) -> Column:
+        if key is None:
+            return F.concat_ws("/", parent, index)
+        escaped = F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+        return F.concat_ws("/", parent, escaped)
+
+    declared = list(_pointers(StructType.fromDDL(schemas.OFFER_RECORD)))
+
+    def scalar(node: Column) -> Column:
+        kind, text = _json_type(node["value"]), F.try_variant_get(node["value"], "$", "string")
+        value = F.struct(node["path"].alias("field_path"), kind.alias("json_type"), text.alias("text"))
+        return F.when(~node["path"].isin(declared) & kind.isin("string", "number", "boolean"), value)
+
+    def typed(json_type: str, data_type: str) -> Column:
+        return F.when(F.col("json_type") == json_type, F.col("text").cast(data_type))
+
+    origin = ("id", "page_id", "pos")
+    with temporary_settings(snapshot.sparkSession, VARIANT_SETTINGS):
+        values = _walk(snapshot.select(*origin, "record"), pointer, scalar)
+    return values.select(*origin, F.inline("found")).select(
+        *origin,
+        "field_path",
+        "json_type",
+        typed("string", "string").alias("text_value"),
+        typed("number", "double").alias("number_value"),
+        typed("boolean", "boolean").alias("boolean_value"),
+    )
+
+
+def _walk(records: DataFrame, path_of: PathRule, describe: Callable[[Column], Column]) -> DataFrame:
+    """Replace the variant ``record`` by ``found``: what ``describe`` says of each value within it.
+
+    A node is a struct of ``path`` and ``value``. Each record carries the nodes of one level, which
+    are replaced by their children until none is left, so the walk needs no shuffle or depth limit.
+    """
+
+    def node(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
+
+    def children(parent: Column) -> Column:
+        path, value = parent["path"], parent["value"]
+        members = F.transform(
+            F.map_entries(_members(value)),
+            lambda member: node(path_of(path, member["key"], None), member["value"]),
+        )
+        items = F.transform(_items(value), lambda item, at: node(path_of(path, None, at), item))
+        return F.coalesce(members, items, F.array())
+
+    root = F.array(node(F.lit(""), F.col("record")))
+    rows, finished = records.withColumns({"nodes": root, "found": F.array()}).drop("record"), []
+    while not finished or not rows.isEmpty():
+        for _ in range(_LEVELS_PER_PASS):
+            rows = rows.withColumn("nodes", once(F.flatten(F.transform("nodes", children))))
+            described = F.array_compact(F.transform("nodes", describe))
+            rows = rows.withColumn("found", F.concat("found", described))
+        rows = store(rows, "record-fields")
+        finished.append(rows.where(F.size("nodes") == 0).drop("nodes"))
+        rows = rows.where(F.size("nodes") > 0)
+    return reduce(DataFrame.union, finished)
+
+
+def _members(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
+def _items(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
+def _json_type(value: Column) -> Column:
+    names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean"}
+    types = F.map_from_arrays(F.lit([*names, "VOID"]), F.lit([*names.values(), "null"]))
+    outermost = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+    return F.coalesce(F.try_element_at(types, outermost), F.lit("number"))
+
+
+def _pointers(fields: StructType, prefix: str = "") -> Iterator[str]:
+    for field in fields:
+        if isinstance(field.dataType, StructType):
+            yield from _pointers(field.dataType, f"{prefix}/{field.name}")
+        else:
+            yield f"{prefix}/{field.name}"

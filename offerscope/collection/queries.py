@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerscope.collection import archive, audit, fields
 from offerscope.sources import pages
@@ -39,12 +40,13 @@ def audit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema that the records really have: every field, its JSON types and its frequency."""
-    return fields.field_census(pages.record_texts(_parsed_pages(spark, data_dir)))
+    return fields.field_census(_parsed_pages(spark, data_dir))
 
 
 def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records as one table that has a column for every key, declared or not."""
-    return fields.with_all_fields(pages.record_texts(_parsed_pages(spark, data_dir)))
+    """All records as one table: a column for each declared key, and all other keys as JSON."""
+    records = fields.with_all_fields(pages.record_texts(_parsed_pages(spark, data_dir)))
+    return records.withColumn("other_fields", F.to_json("other_fields"))
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offerscope.collection.audit import page_totals
 from offerscope.operators.ranking import first_per_key
+from offerscope.session import temporary_settings
 from offerscope.sources import pages
 from offerscope.sources.tables import EmptyInputError, read_snapshot
 
@@ -27,9 +28,9 @@ def first_records(parsed_pages: DataFrame) -> DataFrame:
 def collect(responses: DataFrame, snapshot_path: str) -> dict[str, int]:
     """Replace the raw snapshot by one record per id, and report what the pages held.
 
-    The snapshot has the declared fields as nested columns, and in ``record`` the whole JSON object,
-    so that no field the service sends is lost. The page counts are gathered during the write, and
-    can run high if Spark had to repeat part of the scan.
+    The snapshot has the declared fields as nested columns, and in the variant ``record`` the whole
+    object, typed and nested, so that no field the service sends is lost. The page counts are
+    gathered during the write, and can run high if Spark had to repeat part of the scan.
 
     Raises:
         EmptyInputError: no page holds a record. The previous snapshot is left as it was.
@@ -40,7 +41,9 @@ def collect(responses: DataFrame, snapshot_path: str) -> dict[str, int]:
 
     seen = Observation()
     counted = parsed.observe(seen, *page_totals())
-    first_records(counted).write.parquet(snapshot_path, mode="overwrite")
+    with temporary_settings(responses.sparkSession, pages.VARIANT_SETTINGS):
+        records = first_records(counted).withColumn("record", F.parse_json("record"))
+        records.write.parquet(snapshot_path, mode="overwrite")
     report = {**seen.get, "offers": read_snapshot(responses.sparkSession, snapshot_path).count()}
     log.info("Collected into %s: %s", snapshot_path, report)
     return report

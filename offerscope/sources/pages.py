@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,18 +36,35 @@ FLAT_FIELDS = {
     "salary_label": "salaire.libelle",
 }
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+# For keeping records as variants. A repeated key keeps its last value, as it does when a record is
+# decoded, and Parquet stores each variant whole, whatever keys it has.
+VARIANT_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 _ENVELOPE = "items array<struct<resultats array<string>>>, broken string"
 
 
 def read_page_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
     """A folder of JSON files, one response each, as result pages with their ``path``.
 
-    Pages are numbered from 1 in the order of their paths, which must be the order of arrival.
+    Pages are numbered from 1 in the order of their paths, which must be the order of arrival. A
+    file without a byte is an empty page of unknown time.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    page_ids = numbered(files.select("path"), ["path"], "page_id")
-    return files.join(broadcast_if_small(page_ids), "path").select(
+    # A scan skips such files, so the pages come from the listing that Spark already holds.
+    listing = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    listed = numbered(listing.select(_plain_path("path")), ["path"], "page_id")
+    files = files.withColumn("path", _plain_path("_metadata.file_path"))
+    blanks = listed.join(files.select("path"), "path", "left_anti")
+    filled = files.join(broadcast_if_small(listed), "path")
+    return filled.unionByName(blanks, allowMissingColumns=True).select(
         "page_id",
         "path",
         F.lit(None).cast("long").alias("search_id"),
@@ -128,6 +146,11 @@ def flat_fields() -> list[Column]:
     return [F.col(field).alias(name) for name, field in FLAT_FIELDS.items()]
 
 
+def _plain_path(name: str) -> Column:
+    """One spelling for ``file:/a`` and ``file:///a``."""
+    return F.regexp_replace(name, r"^(\w+):///", "$1:/").alias("path")
+
+
 def _seal() -> Column:
     return F.xxhash64("body").cast("string")
 

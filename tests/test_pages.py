@@ -38,6 +38,7 @@ def test_outcomes(spark):
         ('{"resultats": {"id": "a"}}', 200, "malformed", 0),
         ('{"resultats": ""}', 200, "malformed", 0),
         ('{"resultats": 3}', 200, "malformed", 0),
+        *((GOOD.replace('"a"', word), 200, "malformed", 0) for word in ("NaN", "-Infinity", "+INF")),
         ("null", 200, "malformed", 0),
         ('""', 200, "malformed", 0),
         ("<html></html>", 200, "malformed", 0),
@@ -76,17 +77,20 @@ def test_a_folder_of_files_reads_like_a_table(spark, tmp_path):
         "001.json": "\ufeff" + json.dumps({"resultats": [{"id": "é"}, {"id": "b"}]}, indent=2),
         "002.json": GOOD[:9],
         "003.json": "{}",
-        "later/001.json": GOOD,
+        "later/001 é%.json": GOOD,
         "later/002.json": "",
         "notes.txt": GOOD,
     }
     (tmp_path / "later").mkdir()
     for name, body in bodies.items():
         (tmp_path / name).write_text(body, encoding="utf-8")
-    records = pages.page_records(pages.read_page_files(spark, str(tmp_path)))
-    assert rows_of(records.select("page_id", "pos", "id")) == [
+    files = pages.read_page_files(spark, str(tmp_path))
+    assert rows_of(pages.page_records(files).select("page_id", "pos", "id")) == [
         (1, 0, "é"), (1, 1, "b"), (4, 0, "a"),
     ]
+    assert rows_of(pages.parse_pages(files).select("page_id", "outcome")) == [
+        (1, "ok"), (2, "malformed"), (3, "empty"), (4, "ok"), (5, "empty"),
+    ]
 
 
 def test_audit_counts_new_ids_and_quarantines_bad_pages(spark, tmp_path):
@@ -128,7 +132,7 @@ def test_search_restarts(spark):
 
 def test_field_census_goes_to_any_depth(spark):
     records = [{"a": [[1, 2.5, None], {"b": True}], "": "x"}, {"a": "x"}, {}, {"a": []}]
-    assert rows_of(fields.field_census(pages.record_texts(parsed(spark, [page(records)])))) == [
+    assert rows_of(fields.field_census(parsed(spark, [page(records)]))) == [
         ("", "string", 1, 0.25),
         ("a", "array", 2, 0.5),
         ("a", "string", 1, 0.25),
@@ -140,11 +144,23 @@ def test_field_census_goes_to_any_depth(spark):
     ]
 
 
-def test_every_key_becomes_a_column(spark):
-    records = [{"id": "a", "hours": 35}, {"hours": "35H", "new.field": {"x": [1]}}]
+def test_field_census_takes_deep_records_huge_numbers_and_repeated_keys(spark):
+    deep = '{"a": ' * 9 + "1e400" + "}" * 9
+    body = '{"resultats": [%s, {"a.a": {}, "a": 1, "a": {"a": {}}}, 7]}' % deep
+    census = fields.field_census(parsed(spark, [page(body), page("<html>")]))
+    assert [row[:3] for row in rows_of(census)] == [
+        *((".".join("a" * depth), "object", 2 if depth < 3 else 1) for depth in range(1, 9)),
+        (".".join("a" * 9), "number", 1),
+    ]
+
+
+def test_any_number_of_keys_fits_the_wide_table(spark, tmp_path):
+    others = {"ID": "b", "pos": "7", "page_id": "[1]", **{f"k{n}": "x" for n in range(1000)}}
+    records = [{**others, "id": "a", "pos": 7, "page_id": [1], "salaire": {"note": 1}}]
     wide = fields.with_all_fields(pages.record_texts(parsed(spark, [page(records)])))
-    assert wide.columns == ["page_id", "pos", "hours", "id", "new.field"]
-    assert rows_of(wide) == [(1, 0, "35", "a", None), (1, 1, "35H", None, '{"x":[1]}')]
+    wide.write.parquet(str(tmp_path / "wide"))
+    row = spark.read.parquet(str(tmp_path / "wide")).first()
+    assert (row.pos, row.id, row.salaire, row.other_fields) == (0, "a", '{"note":1}', others)
 
 
 def test_a_sweep_follows_the_archive_in_order(spark):
@@ -154,6 +170,6 @@ def test_a_sweep_follows_the_archive_in_order(spark):
         page([{"id": "first"}, {"id": "second"}], page_id=-4),
     ]
     grown = stored.union(archive.next_sightings(stored, result_pages(spark, responses)))
-    assert [row[1:] for row in rows_of(grown.select("seq", "id", "collected_at"))] == [
-        ("old", day(0)), ("first", day(0)), ("second", day(0)), ("third", day(1)),
+    assert rows_of(grown.select("seq", "id", "collected_at")) == [
+        (500, "old", day(0)), (501, "first", day(0)), (502, "second", day(0)), (503, "third", day(1)),
     ]
