@@ -1,7 +1,8 @@
 """What a posting really says about remote work.
 
 The ``is_remote`` flag fires on any mention, be it "pas de télétravail" or "véhicule hybride". Here
-each sentence on the subject is read for its stance, in lower case and without accents.
+each sentence on the subject is read for its stance, in lower case and without accents. A negation
+reaches as far as its clause, and days count only if they attach to remote or office work.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ _HINTS = (
     "étravail", "etravail", "\u0301travail", "-travail", "remote", "hybrid", "distan", "sentiel",
     "site", "locaux", "bureau", "home",
 )
-_SENTENCE = r"[^.!?;\n•]+"
+# A point between two digits does not end a sentence.
+_SENTENCE = r"[^.!?;\n•]++(?:(?<=\d)\.(?=\d)[^.!?;\n•]++)*+"
 _MARKUP = r"</?\w[^<>]*>|&nbsp;?"
 
 _REMOTE = (
@@ -46,18 +48,57 @@ _OFFICE = r"(?:sur site|on-?site|au bureau|dans nos (?:locaux|bureaux)|(?:en |de
 _ENTIRELY = r"(?:100 ?%|full|fully|totale?(?:ment)?|complet|integral|entierement|uniquement)"
 _ALL_REMOTE = rf"\b{_ENTIRELY}[ -]?(?:en )?(?:{_REMOTE}|a distance)|{_REMOTE} (?:a )?{_ENTIRELY}"
 _ALL_OFFICE = rf"\b{_ENTIRELY} {_OFFICE}|{_OFFICE} (?:a )?{_ENTIRELY}"
+
+# Clauses are marked off by a bar, so that patterns can stay within one.
+_CLAUSE_BREAK = (
+    r"\s*(?:,(?!\d)|[()]| [-–] |\b(?:mais|et|puis|car|avec|sauf|grace|cependant|toutefois|donc"
+    r"|alors que|tandis que|meme si|but|and)\b)\s*"
+)
+_WITHIN_CLAUSE = r"[^|]{0,80}?"
+_NOT = r"\b(?:pas|plus|jamais|aucune?|nullement|ni)\b"
+_NE = r"\bn(?:e |')"
+
+# To deny an obligation or a ban is not to deny remote work.
+_RESTRICTION = (
+    r"(?:obligatoire|oblig|impos|exclu|interdi|refus|exig|oppos|contre|limit|hesit|probleme|souci"
+    r"|frein|obstacle|contrainte|restriction)\w*"
+)
+_DOUBLE_NEGATIVE = (
+    rf"(?:{_NOT}|\b(?:non|sans)\b) (?:\w+ment |du tout )?(?:une? |de |d')?{_RESTRICTION}"
+    rf"|{_NE}{_RESTRICTION} {_NOT}"
+)
+_ACCESS = (
+    r"(?:possib|eligib|ouvert|compatible|accessible|option|droit|acces|recours|jour|journee|mode"
+    r"|accord|politique|question|poste|travail|mission)\w*"
+)
+# "Pas de" and "sans" deny the noun after them, which may be remote work or the access to it.
 _DENIAL = (
-    r"\b(?:pas|sans|aucune?|ni|non?|not|jamais) "
-    r"(?:(?:de|du|en|au|a|ouvert|eligible|possibilite|jours?|possible) ){0,3}"
+    r"\b(?:pas|sans|aucune?|ni|non?|not|jamais|zero|absence)\b(?: de| du| en| d')? ?"
+    rf"(?:{_ACCESS}\b{_WITHIN_CLAUSE})?"
+    rf"|{_NE}{_WITHIN_CLAUSE}{_NOT}{_WITHIN_CLAUSE}"
+    rf"|\b(?:impossib|interdi|refus|exclu(?!si))\w*{_WITHIN_CLAUSE}"
 )
 _DENIED_AFTER = (
-    r"(?: n'est| est| :)? (?:pas|non|impossible|exclu|interdit)\b(?! (?:obligatoire|impose))"
+    rf"{_WITHIN_CLAUSE}(?:{_NE}{_WITHIN_CLAUSE}{_NOT}"
+    r"|\b(?:impossible|exclue?|interdite?|refusee?|proscrit|supprime|indisponible)\b"
+    r"|\b(?:pas|non|not) (?:\w+ )?(?:possib|autoris|propos|prevu|envisag|permis|disponib|accept"
+    r"|pratiqu|allowed|available))"
+    r"|(?: :)? (?:non|aucun)\W*(?:$|\|)"
 )
 
-_NUMBER_WORDS = ("un", "deux", "trois", "quatre", "cinq")
-_DAYS = (
-    rf"\b([1-5]|{'|'.join(_NUMBER_WORDS)}) ?(?:jours?|j|days?)\b"
-    r"(?![a-z ]{0,25}(?:par |/ ?)(?:mois|an)\b)"
+_NUMBER_WORDS = {"un": 1, "une": 1, "deux": 2, "trois": 3, "quatre": 4, "cinq": 5}
+_NUMBER = rf"(?<![\w.,])(?:[0-4][.,]\d|[0-5]|{'|'.join(_NUMBER_WORDS)})"
+_DAYS = rf"({_NUMBER}) ?(?:jours?|journees?|j|days?)\b"
+_WEEKLY = r"(?: ?(?:par |/ ?|a |per )(?:semaine|sem|week)\b| hebdo\w*| sur (?:5|cinq))"
+_QUALIFIER = rf"(?:{_WEEKLY}| (?:max\w*|min\w*|possibles?|fixes?|flottants?))*"
+_NOT_MONTHLY = r"(?![^|]{0,25}(?:par |/ ?)(?:mois|an|trimestre)\b)"
+_AT_HOME = rf"(?:{_REMOTE}|a distance|a domicile|chez (?:soi|vous))"
+_OFFICE_DAYS = rf"{_DAYS}{_NOT_MONTHLY}{_QUALIFIER} (?:de presence )?{_OFFICE}"
+# "Deux jours de télétravail", or "télétravail possible deux jours" with no other noun after it.
+_DAYS_THEN_REMOTE = rf"{_DAYS}{_NOT_MONTHLY}{_QUALIFIER} (?:de |en |of )?{_AT_HOME}"
+_REMOTE_THEN_DAYS = (
+    rf"(?:{_REMOTE}|hybride?).{{0,60}}?(?<!apres |des |sous |bout de |pendant |semaine de )"
+    rf"{_DAYS}{_NOT_MONTHLY}(?!{_QUALIFIER} (?:de |d'|of |en |au siege|chez ))"
 )
 
 
@@ -106,9 +147,9 @@ def _with_stance(sentences: DataFrame) -> DataFrame:
     """Add what each ``sentence`` says: its ``policy``, null if none, and its ``remote_days``."""
     text, days, office_days = F.col("text"), F.col("days"), F.col("office_days")
     about_remote = F.col("about_remote")
-    refusal = f"{_DENIAL}{_REMOTE}|{_REMOTE}{_DENIED_AFTER}|{_ALL_OFFICE}"
+    refusal = f"(?:{_DENIAL}){_REMOTE}|{_REMOTE}(?:{_DENIED_AFTER})|{_ALL_OFFICE}"
     policy = (
-        F.when(text.rlike(refusal) | (office_days == WORKING_DAYS), REFUSED)
+        F.when(F.coalesce(days == 0, text.rlike(refusal)), REFUSED)
         .when(text.rlike(_ALL_REMOTE) | (about_remote & (days == WORKING_DAYS)), FULL_REMOTE)
         .when(about_remote & (days.isNotNull() | text.rlike("hybrid|partiel")), HYBRID)
         .when(about_remote, NEGOTIABLE)
@@ -121,21 +162,29 @@ def _with_stance(sentences: DataFrame) -> DataFrame:
     )
     steps = {
         "evidence": squeeze(fold(F.regexp_replace("sentence", _MARKUP, " "))),
+        "clauses": F.regexp_replace(F.translate("evidence", "|", ","), _CLAUSE_BREAK, " | "),
         # Ruling out full remote work says nothing about a few days of it.
-        "text": F.regexp_replace("evidence", f"{_DENIAL}(?:{_ALL_REMOTE})", ""),
-        "office_days": _number(F.regexp_extract(text, rf"{_DAYS}(?: par semaine)? {_OFFICE}", 1)),
-        "days": F.coalesce(WORKING_DAYS - office_days, _number(F.regexp_extract(text, _DAYS, 1))),
+        "text": F.regexp_replace(
+            F.regexp_replace("clauses", _DOUBLE_NEGATIVE, "permis"),
+            f"(?:{_DENIAL})(?:{_ALL_REMOTE})|(?:{_ALL_REMOTE})(?:{_DENIED_AFTER})",
+            "",
+        ),
+        "office_days": _days(_OFFICE_DAYS),
+        "days": F.coalesce(
+            _days(_DAYS_THEN_REMOTE), WORKING_DAYS - office_days, _days(_REMOTE_THEN_DAYS)
+        ),
         "about_remote": office_days.isNotNull() | text.rlike(f"{_REMOTE}|{_HYBRID}"),
         "policy": policy,
-        "remote_days": remote_days.cast("int"),
+        "remote_days": remote_days.cast("double"),
     }
     for name, value in steps.items():
         sentences = sentences.withColumn(name, value)
     return sentences
 
 
-def _number(text: Column) -> Column:
-    """A small number in figures or in French words; null for anything else."""
-    spellings = [*map(str, range(1, WORKING_DAYS + 1)), *_NUMBER_WORDS]
-    values = F.map_from_arrays(F.lit(spellings), F.lit([*range(1, WORKING_DAYS + 1)] * 2))
-    return F.try_element_at(values, text)
+def _days(pattern: str) -> Column:
+    """The number that the pattern finds in ``text``, in figures or in French words; else null."""
+    found = F.regexp_extract("text", pattern, 1)
+    values = F.map_from_arrays(F.lit(list(_NUMBER_WORDS)), F.lit(list(_NUMBER_WORDS.values())))
+    in_figures = F.translate(F.nullif(found, F.lit("")), ",", ".").try_cast("double")
+    return F.coalesce(F.try_element_at(values, found), in_figures)

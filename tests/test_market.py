@@ -20,6 +20,13 @@ from tests.builders import cleaned, day, offer, raw_offers, table
 from tests.compare import rows_of, run_sql
 
 
+def policies(spark, cases):
+    """Each case's text, with the policy and the remote days that are read from it."""
+    offers = cleaned(spark, [offer(f"{n:02}", text=text) for n, (text, *_) in enumerate(cases)])
+    found = rows_of(remote_policy.classify(offers).select("id", "remote_policy", "remote_days"))
+    return [(text, *row[1:]) for (text, *_), row in zip(cases, found)]
+
+
 def test_dictionary_terms_match_literally_and_may_overlap(spark, either_size):
     terms = {
         "c++": "c++", "c": "c", ".net": ".net", "++": "plus", "Spark SQL ": "spark", "sql": "spark",
@@ -61,10 +68,44 @@ def test_remote_policy_reads_negation_and_context(spark):
         ("Véhicule hybride, cloud hybride et Remote Desktop.", "not_mentioned", None),
         ("Nous travaillons 4 jours par semaine.", "not_mentioned", None),
         (None, "not_mentioned", None),
+        ("Nous ne proposons pas le télétravail.", "refused", 0),
+        ("Le télétravail ne sera pas possible.", "refused", 0),
+        ("Le télétravail n'est malheureusement pas possible.", "refused", 0),
+        ("Aucune possibilité de faire du télétravail.", "refused", 0),
+        ("2,5 jours de télétravail par semaine.", "hybrid", 2.5),
+        ("1.5 jours de télétravail par semaine.", "hybrid", 1.5),
+        ("Télétravail et 5 jours de RTT.", "negotiable", None),
+        ("Télétravail possible après 5 jours de formation.", "negotiable", None),
     ]
-    offers = cleaned(spark, [offer(f"{n:02}", text=text) for n, (text, *_) in enumerate(cases)])
-    found = rows_of(remote_policy.classify(offers).select("id", "remote_policy", "remote_days"))
-    assert [(text, *row[1:]) for (text, *_), row in zip(cases, found)] == cases
+    assert policies(spark, cases) == cases
+
+
+def test_remote_policy_holds_for_other_wordings(spark):
+    cases = [
+        ("Ce poste ne peut pas être exercé en télétravail.", "refused", 0),
+        ("L’entreprise n’autorise plus le télétravail.", "refused", 0),
+        ("Télétravail : non", "refused", 0),
+        ("Télétravail non envisageable pour des raisons de sécurité.", "refused", 0),
+        ("Il est impossible de télétravailler sur cette mission.", "refused", 0),
+        ("Mutuelle, tickets restaurant, sans télétravail.", "refused", 0),
+        ("Aucun jour de télétravail n'est prévu.", "refused", 0),
+        ("Le télétravail n'est pas obligatoire.", "negotiable", None),
+        ("Nous ne sommes pas opposés au télétravail.", "negotiable", None),
+        ("Le télétravail n'est pas exclu.", "negotiable", None),
+        ("Pas de déplacements grâce au télétravail.", "negotiable", None),
+        ("Vous ne ferez pas d'astreintes et le télétravail est encouragé.", "negotiable", None),
+        ("Télétravail possible, 25 jours de congés.", "negotiable", None),
+        ("Télétravail et semaine de 4 jours.", "negotiable", None),
+        ("Télétravail (3j/semaine).", "hybrid", 3),
+        ("Télétravail autorisé à hauteur de deux jours hebdomadaires.", "hybrid", 2),
+        ("Une journée par semaine en télétravail.", "hybrid", 1),
+        ("3 jours sur site, 2 jours à distance.", "hybrid", 2),
+        ("5 jours de RTT et 2 jours de télétravail.", "hybrid", 2),
+        ("Le full remote n'est pas possible : 2 jours de télétravail.", "hybrid", 2),
+        ("Pas plus de 2 jours de télétravail.", "hybrid", 2),
+        ("Télétravail 5 jours sur 5.", "full_remote", 5),
+    ]
+    assert policies(spark, cases) == cases
 
 
 def test_a_refusal_does_not_count_towards_remote_pay(spark):
