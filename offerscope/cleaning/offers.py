@@ -60,14 +60,22 @@ def clean_offers(raw: DataFrame, rules: Rules = ORIGINAL, keep: Sequence[str] =
 
 
 def read_offers(
-    spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL, keep: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = ORIGINAL,
+    keep: Sequence[str] = (),
+    where: Column | str = "true",
 ) -> DataFrame:
-    """The clean offers of a data folder's raw archive."""
-    return clean_offers(read_table(spark, data_dir, "offers_raw"), rules, keep)
+    """The clean offers of a data folder's raw archive.
+
+    ``where`` picks offers by their raw columns before any text is parsed, and a condition on ``id``
+    reaches the scan. A filter on the result is applied only after cleaning.
+    """
+    firsts = first_arrivals(read_table(spark, data_dir, "offers_raw"))
+    return clean_rows(firsts.where(where), rules, keep)
 
 
 def read_paid_offers(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
     """The clean offers that have a salary. Most have no label, and their text is never searched."""
-    firsts = first_arrivals(read_table(spark, data_dir, "offers_raw"))
-    labelled = firsts.where(F.col("salaire.libelle").isNotNull())
-    return clean_rows(labelled, rules).dropna(subset="salary_median")
+    labelled = F.col("salaire.libelle").isNotNull()
+    return read_offers(spark, data_dir, rules, where=labelled).dropna(subset="salary_median")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscope.cleaning.offers import read_offers, read_paid_offers
@@ -24,18 +24,21 @@ def kpi_salary_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_geo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's offers, median pay and remote share."""
-    return kpis.by_department(read_offers(spark, data_dir))
+    """Each department's offers, median pay and remote share, the busiest first."""
+    departments = kpis.by_department(read_offers(spark, data_dir))
+    return _in_order(departments, F.desc("nb_offres"), F.asc("department"))
 
 
 def kpi_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New offers and their median pay, week by week."""
-    return kpis.weekly_trend(read_offers(spark, data_dir))
+    """New offers and their median pay, week by week, with undated offers last."""
+    weeks = kpis.weekly_trend(read_offers(spark, data_dir))
+    return _in_order(weeks, F.asc_nulls_last("year"), F.asc("week"))
 
 
 def kpi_contract_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How offers divide among contract types."""
-    return kpis.contract_split(read_offers(spark, data_dir))
+    """How offers divide among contract types, the commonest first."""
+    contracts = kpis.contract_split(read_offers(spark, data_dir))
+    return _in_order(contracts, F.desc("nb_offres"), F.asc("contract_type"))
 
 
 def kpi_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +111,8 @@ def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers, pay and offers per worker, from the country down to each department."""
     offers = read_offers(spark, data_dir, CORRECTED)
     return drilldown.regional_rollup(offers, read_table(spark, data_dir, "departments"))
+
+
+def _in_order(summary: DataFrame, *order: Column) -> DataFrame:
+    """Sort a summary that the dashboard shows whole. Unlike ``orderBy``, this draws no sample."""
+    return summary.repartition(1).sortWithinPartitions(*order)

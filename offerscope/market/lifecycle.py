@@ -26,12 +26,10 @@ def version_history(raw: DataFrame, rules: Rules = ORIGINAL) -> DataFrame:
     This is a slowly changing dimension of type 2: a version is valid from its first sighting until
     the next version's, and values that come back later start a new version.
     """
-    sightings = (
-        enrich(raw.dropna(subset="id"), rules)
-        .select("id", *SIGHTING_ORDER, F.struct(*TRACKED_COLUMNS).alias("state"))
-        .distinct()
-    )
-    chunks = split_in_order(sightings, "id", SIGHTING_ORDER)
+    state = F.struct(*TRACKED_COLUMNS).alias("state")
+    sightings = enrich(raw.dropna(subset="id"), rules).select("id", *SIGHTING_ORDER, state)
+    # Copies are dropped within the shuffle that the windows need anyway.
+    chunks = split_in_order(sightings, "id", SIGHTING_ORDER).repartition(CHUNK, "id").distinct()
     rows = with_neighbours(chunks, "id", SIGHTING_ORDER, ["state", "collected_at"])
 
     # Each id is cut before its first sighting and after the last of every run. A version is what

@@ -45,3 +45,8 @@ def test_filters_do_not_repeat_the_parsing(spark, data_dir, plan_of):
     plan = plan_of(offers.select("salary_median", "skills", "is_remote"))
     assert plan.count("lower(description") == 1
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_a_condition_on_the_id_reaches_the_scan(spark, data_dir, plan_of):
+    plan = plan_of(read_offers(spark, data_dir, where="id = 'x'"))
+    assert re.search(r"PushedFilters: .*EqualTo\(id,x\)", plan)
