@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -23,6 +25,7 @@ _WHOLE = f"@(?<!{WORD_CHARACTER}{{1,2}}@)(?!{WORD_CHARACTER})"
 _ACCENTED = "àâäçéèêëîïôöùûüÿ’"
 _UNACCENTED = "aaaceeeeiioouuuy'"
 _COMBINING_ACCENTS = "\u0300\u0301\u0302\u0308\u0327"
+_HANGUL = "[\uac00-\ud7a3]"
 
 
 def is_filled(name: str) -> Column:
@@ -50,6 +53,15 @@ def fold(text: Column | str) -> Column:
     return F.translate(F.lower(text), _ACCENTED + _COMBINING_ACCENTS, _UNACCENTED)
 
 
+def unaccented(text: Column | str) -> Column:
+    """Decompose letters canonically and drop all combining marks, in any script."""
+    letters, bases = _base_letters()
+    plain = F.regexp_replace(F.translate(text, letters, bases), r"\p{M}+", "")
+    # Hangul syllables alone decompose into several letters.
+    jamo = F.array_join(F.transform(F.split(plain, ""), _hangul_letters), "")
+    return F.when(F.regexp_like(text, F.lit(_HANGUL)), jamo).otherwise(plain)
+
+
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of letters: ``l'isle-adam`` gives ``L'Isle-Adam``."""
     # initcap starts a word only after a space, so each run borrows one for the occasion.
@@ -72,3 +84,27 @@ def contains_whole(text: Column, term: Column) -> Column:
     """Whether the term occurs literally, with no letter or digit directly before or after."""
     literal = F.regexp_replace(term, r"\p{Punct}", r"\\$0")
     return text.contains(term) & F.regexp_like(text, F.replace(F.lit(_WHOLE), F.lit("@"), literal))
+
+
+@cache
+def _base_letters() -> tuple[str, str]:
+    """The characters that decompose into one other character and marks, and those others."""
+    pairs = []
+    for letter in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
+        parts = unicodedata.normalize("NFD", letter)
+        base = "".join(part for part in parts if unicodedata.category(part)[0] != "M")
+        if len(base) == 1 and base != letter:
+            pairs.append((letter, base))
+    return tuple("".join(side) for side in zip(*pairs))
+
+
+def _hangul_letters(character: Column) -> Column:
+    """A syllable's leading consonant, vowel and final consonant; any other character as it is."""
+    number = F.conv(F.hex(F.encode(character, "UTF-16BE")), 16, 10).cast("int") - 0xAC00
+    codes = (
+        0x1100 + F.floor(number / (21 * 28)),
+        0x1161 + F.floor(number / 28) % 21,
+        F.when(number % 28 > 0, 0x11A7 + number % 28),
+    )
+    letters = F.decode(F.unhex(F.concat_ws("", *map(F.hex, codes))), "UTF-16BE")
+    return F.when(character.rlike(_HANGUL), letters).otherwise(character)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscope.cleaning.rules import SKILLS
 from offerscope.dashboard.summaries import PAY_BAND, pay_summary, skill_counts
+from offerscope.functions.dates import month_start
 from offerscope.functions.figures import MIN_SAMPLE
+from offerscope.functions.places import in_capital_region
 from offerscope.functions.text import is_filled
 from offerscope.market.roles import with_role
 from offerscope.operators.joins import lookup_join
@@ -58,6 +60,43 @@ def role_benchmarks(offers: DataFrame, role_keywords: DataFrame) -> DataFrame:
     return summary.withColumn("low_sample", F.col("offers_with_salary") < MIN_SAMPLE)
 
 
+def monthly_index(offers: DataFrame, role_keywords: DataFrame) -> DataFrame:
+    """Advertised pay by month, split into real movement and changes in the mix of jobs.
+
+    Peers share role, experience and whether they are in the capital region. ``raw_index`` sets a
+    month's geometric mean pay against that of all months, ``pay_index`` sets each offer against its
+    peers, and ``mix_index`` is what remains. All work on logarithms summed per month and peer group.
+    """
+    paid = with_role(offers.dropna(subset=["salary_median", "date_creation"]), role_keywords)
+    in_capital = F.coalesce(in_capital_region(), F.lit(False))
+    cells = paid.groupBy(
+        F.struct("role_name", "experience_required", in_capital).alias("peers"),
+        month_start("date_creation").alias("month_start"),
+    ).agg(F.count("*").alias("offers"), F.sum(F.log("salary_median")).alias("log_pay"))
+
+    def mean_over(*keys: str) -> Column:
+        """These windows run over months, which the calendar bounds."""
+        window = Window.partitionBy(*keys)
+        return F.sum("log_pay").over(window) / F.sum("offers").over(window)
+
+    size, log_pay = F.col("offers"), F.col("log_pay")
+    months = (
+        cells.withColumn("expected", size * mean_over("peers"))
+        .groupBy("month_start")
+        .agg(*(F.sum(name).alias(name) for name in ("offers", "log_pay", "expected")))
+    )
+    raw_index = 100 * F.exp(log_pay / size - mean_over())
+    pay_index = 100 * F.exp((log_pay - F.col("expected")) / size)
+    return months.select(
+        "month_start",
+        size.alias("offers_with_salary"),
+        raw_index.alias("raw_index"),
+        pay_index.alias("pay_index"),
+        (100 * raw_index / pay_index).alias("mix_index"),
+        (size < MIN_SAMPLE).alias("low_sample"),
+    )
+
+
 def outliers(offers: DataFrame, max_deviations: float = 5.0) -> DataFrame:
     """Offers whose pay is far from that of their peers, who share contract and experience.
 

@@ -19,6 +19,7 @@ from offerscope.market import (
     lifecycle,
     pay,
     remote_policy,
+    search,
     skills,
     vacancies,
 )
@@ -62,8 +63,7 @@ def vacancy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_demand_by_vacancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill demand with reposts counted once, and how far they inflate the published figures."""
-    offers = read_offers(spark, data_dir)
-    return vacancies.skill_demand_per_vacancy(offers, vacancies.clusters(offers))
+    return vacancies.skill_demand_per_vacancy(read_offers(spark, data_dir))
 
 
 def tag_skills_by_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,12 @@ def tag_skills_by_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.tag_by_dictionary(read_offers(spark, data_dir), aliases)
 
 
+def search_offers(spark: SparkSession, data_dir: str, k: int = search.PAGE_SIZE) -> DataFrame:
+    """The first page of results that each of the collector's searches finds in the archive."""
+    searches = read_table(spark, data_dir, "result_pages")
+    return search.ranked_matches(read_offers(spark, data_dir), searches, k)
+
+
 def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of skills, and how strongly they go together."""
     return skills.cooccurrence(read_offers(spark, data_dir, CORRECTED))
@@ -108,6 +114,12 @@ def role_salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.role_benchmarks(read_offers(spark, data_dir, CORRECTED), keywords)
 
 
+def posted_pay_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly index of advertised pay that a changing mix of roles and regions does not move."""
+    keywords = read_table(spark, data_dir, "role_keywords")
+    return pay.monthly_index(read_paid_offers(spark, data_dir, CORRECTED), keywords)
+
+
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published salaries that are implausible among their peers."""
     return pay.outliers(read_paid_offers(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.text import is_filled
 from offerscope.operators.components import connected_components
-from offerscope.operators.joins import lookup_join
+from offerscope.operators.joins import lookup_join, shuffle_join
 from offerscope.operators.sessions import time_slot, with_session
 from offerscope.workspace import materialize
 
@@ -25,11 +25,33 @@ def clusters(offers: DataFrame, window: timedelta = REPOST_WINDOW) -> DataFrame:
     employer and title or a long description. Links chain. They are never listed pair by pair: the
     offers of one signature form sessions in time, and each is tied to its session's leader only.
     """
-    postings = materialize(
-        offers.dropna(subset=["id", "date_creation"]).select(
-            "id", "date_creation", _signatures().alias("signatures")
-        )
+    return _clusters(_postings(offers), window)
+
+
+def skill_demand_per_vacancy(offers: DataFrame, window: timedelta = REPOST_WINDOW) -> DataFrame:
+    """Each skill's demand counted by posting and by vacancy; ``inflation`` is their ratio.
+
+    A vacancy asks for the skills of any of its postings. An offer without a date or an id cannot be
+    linked, and is a vacancy of its own.
+    """
+    postings = _postings(offers, "skills")
+    vacancy = F.struct(F.coalesce("vacancy_id", "id"))
+    return (
+        shuffle_join(postings, _clusters(postings.drop("skills"), window), ["id"], "left")
+        .withColumn("skill", F.explode("skills"))
+        .groupBy("skill")
+        .agg(F.count("*").alias("nb_offres"), F.count_distinct(vacancy).alias("vacancies"))
+        .withColumn("inflation", F.col("nb_offres") / F.col("vacancies"))
     )
+
+
+def _postings(offers: DataFrame, *keep: str) -> DataFrame:
+    signatures = _signatures().alias("signatures")
+    return materialize(offers.select("id", "date_creation", signatures, *keep))
+
+
+def _clusters(postings: DataFrame, window: timedelta) -> DataFrame:
+    postings = postings.dropna(subset=["id", "date_creation"])
     signed = postings.select(
         "id",
         "date_creation",
@@ -67,22 +89,6 @@ def clusters(offers: DataFrame, window: timedelta = REPOST_WINDOW) -> DataFrame:
     )
 
 
-def skill_demand_per_vacancy(offers: DataFrame, vacancies: DataFrame) -> DataFrame:
-    """Each skill's demand counted by posting and by vacancy; ``inflation`` is their ratio.
-
-    ``vacancies`` is the result of :func:`clusters`. A vacancy asks for the skills of any of its
-    postings.
-    """
-    mentions = vacancies.join(offers.select("id", "skills"), "id").select(
-        "vacancy_id", F.explode("skills").alias("skill")
-    )
-    return (
-        mentions.groupBy("skill")
-        .agg(F.count("*").alias("nb_offres"), F.count_distinct("vacancy_id").alias("vacancies"))
-        .withColumn("inflation", F.col("nb_offres") / F.col("vacancies"))
-    )
-
-
 def _signatures() -> Column:
     """What an offer must share with another to be linked, as digests that keep shuffles small."""
 
