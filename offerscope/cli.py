@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from offerscope.cleaning.rules import RULE_SETS
 from offerscope.collection.archive import next_sightings
 from offerscope.collection.audit import audit_pages
-from offerscope.plans import incremental, outputs
+from offerscope.collection.screening import MAX_SHIFT
+from offerscope.plans import incremental, outputs, star
 from offerscope.plans.clean import clean, quarantine_faulty
 from offerscope.plans.collect import collect
 from offerscope.plans.layout import Layout
 from offerscope.plans.publish import publish
 from offerscope.plans.refresh import refresh
+from offerscope.plans.screen import screen
 from offerscope.registry import all_queries
 from offerscope.session import build_session
+from offerscope.sinks.catalog import NameTakenError, attach_table
 from offerscope.sources import schemas
 from offerscope.sources.pages import read_page_files
 from offerscope.sources.tables import EmptyInputError, read_raw_offers
@@ -52,6 +55,7 @@ OPTIONS = {
     "--pages": {"required": True, "help": "Parquet table of result pages"},
     "--json": {"action": "store_true", "help": "the pages are a folder of JSON files"},
     "--raw": {"required": True, "help": "Parquet table of raw offers"},
+    "--departments": {"required": True, "help": "official list of departments"},
     "--rules": {"choices": RULE_SETS, "default": "original", "help": "cleaning rules"},
     "--resume": {"action": "store_true", "help": "finish the last run instead of starting anew"},
     "--quarantine": {"required": True, "help": "new folder for the rows that need review"},
@@ -67,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, EmptyInputError) as error:
+    except (FileNotFoundError, EmptyInputError, NameTakenError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -98,15 +102,19 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, *warehouse, "--out").add_argument("statement")
 
     command("audit-pages", _audit_pages, *pages, "--quarantine", "--out")
-    validation = command("validate", _validate, "--raw", "--quarantine", "--rules")
-    validation.add_argument("--departments", required=True, help="official list of departments")
+    command("validate", _validate, "--raw", "--departments", "--quarantine", "--rules")
     command("archive", _archive, *pages, "--raw", "--out")
+    screening = command("screen", _screen, *pages, "--raw", "--rules")
+    screening.add_argument("--into", required=True, help="new folder for the report and the sweep")
+    screening.add_argument("--max-shift", type=float, default=MAX_SHIFT, help="from 0 to 1")
 
     loading = command("load", _load, "--store", "--json", "--rules")
     loading.add_argument("mode", choices=LOADS)
-    source = loading.add_mutually_exclusive_group(required=True)
-    for option in ("--raw", "--pages"):
-        source.add_argument(option, help=OPTIONS[option]["help"])
+    starring = command("star", _star, "--store", "--departments", *warehouse, "--json", "--rules")
+    for subparser in (loading, starring):
+        source = subparser.add_mutually_exclusive_group(required=True)
+        for option in ("--raw", "--pages"):
+            source.add_argument(option, help=OPTIONS[option]["help"])
 
     streaming = command("stream", _stream, "--store")
     streaming.add_argument("job", choices=STREAMS)
@@ -148,8 +156,9 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL statement on the warehouse's named tables."""
+    layout = Layout(args.warehouse, args.database)
     for table in outputs.TABLES:
-        table.read(spark, Layout(args.warehouse, args.database))
+        attach_table(spark, layout.table_name(table.name), table.path(layout))
     _deliver(spark.sql(args.statement), args)
 
 
@@ -161,8 +170,7 @@ def _audit_pages(spark: SparkSession, args: Namespace) -> None:
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Quarantine the offers that have faults."""
     raw, _ = read_raw_offers(spark, args.raw)
-    departments = spark.read.schema(schemas.DEPARTMENTS).parquet(args.departments)
-    quarantine_faulty(raw, departments, args.quarantine, RULE_SETS[args.rules])
+    quarantine_faulty(raw, _departments(spark, args), args.quarantine, RULE_SETS[args.rules])
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -170,13 +178,22 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     _deliver(next_sightings(_raw(spark, args), _pages(spark, args)), args)
 
 
+def _screen(spark: SparkSession, args: Namespace) -> None:
+    """Release a sweep of pages, or hold it back if its content differs from the archive's."""
+    rules = RULE_SETS[args.rules]
+    screen(_raw(spark, args), _pages(spark, args), args.into, rules, args.max_shift)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Add an archive or a sweep of pages to stored tables."""
-    if args.raw:
-        sightings = incremental.from_archive(_raw(spark, args))
-    else:
-        sightings = incremental.from_pages(_pages(spark, args))
-    LOADS[args.mode](sightings, args.store, RULE_SETS[args.rules])
+    LOADS[args.mode](_sightings(spark, args), args.store, RULE_SETS[args.rules])
+
+
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Add an archive or a sweep of pages to the star schema, and publish its dimensions."""
+    sightings, departments = _sightings(spark, args), _departments(spark, args)
+    store = star.load_star(sightings, departments, args.store, RULE_SETS[args.rules])
+    star.publish_dimensions(store, Layout(args.warehouse, args.database))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -200,6 +217,18 @@ def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schemas.RAW_OFFERS).parquet(args.raw)
 
 
+def _departments(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.DEPARTMENTS).parquet(args.departments)
+
+
+def _sightings(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.raw:
+        return incremental.from_archive(_raw(spark, args))
+    if args.json:
+        return incremental.from_page_files(_pages(spark, args))
+    return incremental.from_pages(_pages(spark, args))
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)

@@ -6,20 +6,24 @@ Every call works in a new folder of the shared workspace, and replaces the named
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscope.cleaning.quality import fact_balance
 from offerscope.cleaning.rules import CORRECTED, ORIGINAL, Rules
+from offerscope.collection.fields import undeclared_values
+from offerscope.collection.screening import MAX_SHIFT
 from offerscope.functions.skills import joined
-from offerscope.plans import incremental, outputs
+from offerscope.plans import incremental, outputs, star
 from offerscope.plans.clean import clean, quarantine_faulty
 from offerscope.plans.collect import collect
 from offerscope.plans.layout import Layout
 from offerscope.plans.publish import publish
 from offerscope.plans.readback import inventory, stacked_kpis
 from offerscope.plans.refresh import refresh
+from offerscope.plans.screen import screen
 from offerscope.sinks import csv
 from offerscope.sinks.store import TableStore
 from offerscope.sources import pages
@@ -35,6 +39,20 @@ def collect_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, layout.raw_snapshot).select(offer_id, *pages.RECORD_ORDER, *fields)
 
 
+def extract_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect a raw snapshot, and list the typed values that the declared fields do not cover."""
+    layout = _new_layout(spark)
+    collect(read_table(spark, data_dir, "result_pages"), layout.raw_snapshot)
+    return undeclared_values(read_snapshot(spark, layout.raw_snapshot))
+
+
+def screen_new_sweep(spark: SparkSession, data_dir: str, max_shift: float = MAX_SHIFT) -> DataFrame:
+    """Release the latest sweep or hold it back, by how far its content is from the archive's."""
+    archive = read_table(spark, data_dir, "offers_raw")
+    responses = read_table(spark, data_dir, "result_pages")
+    return screen(archive, responses, new_work_folder(spark, "screening"), max_shift=max_shift)
+
+
 def clean_offers(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
     """Clean the raw archive into the 27-column snapshot; skills are shown joined by commas."""
     snapshot = read_snapshot(spark, _cleaned(spark, data_dir, rules).clean_snapshot)
@@ -104,9 +122,12 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish a refresh that was ended after its tables, and show what had to be written."""
+    """Stop a refresh in the middle of an export, restart it, and show what had to be written."""
     layout, responses = _new_layout(spark), read_table(spark, data_dir, "result_pages")
-    refresh(responses, layout, outputs=outputs.TABLES)
+    interrupted = _InterruptedExport(**vars(outputs.OFFER_EXPORT))
+    planned = [interrupted if one is outputs.OFFER_EXPORT else one for one in outputs.OUTPUTS]
+    with suppress(InterruptedError):
+        refresh(responses, layout, outputs=planned)
     report = refresh(responses, layout, resume=True)
     redone = [f"{entry.kind}/{entry.output_name}" for entry in report if entry.rewritten]
     rewritten = F.concat_ws("/", "kind", "output_name").isin(redone)
@@ -135,6 +156,26 @@ def backfill_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, incremental.backfill_weeks).read(incremental.TREND)
 
 
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive and then the sweep into the star schema, and join its tables back up."""
+    departments = read_table(spark, data_dir, "departments")
+    store = _loaded(spark, data_dir, lambda rows, root: star.load_star(rows, departments, root))
+    star.publish_dimensions(store, _new_layout(spark))
+    return star.read_star(store).select(
+        "id", "origin", "employer_key", "company_name", "place_key", "department", "city",
+        "region_name", "contract_key", "contract_type", "date_key", "year", "week",
+        "salary_median", "skills",
+    )
+
+
+class _InterruptedExport(outputs.Export):
+    """A recovery drill: leaves a file without its rows in the export's place, and stops the run."""
+
+    def write(self, offers: DataFrame, layout: Layout) -> None:
+        super().write(offers.where(F.lit(False)), layout)
+        raise InterruptedError(f"Stopped while writing {self.name}")
+
+
 def _new_layout(spark: SparkSession) -> Layout:
     return Layout(new_work_folder(spark, "warehouse"))
 

@@ -1,10 +1,16 @@
 """Loads into stored tables, each repeated to show that a repeat changes nothing."""
 
+import json
+import os
+
 import pytest
 
-from offerscope.plans import incremental
+from offerscope.plans import incremental, star
 from offerscope.plans.incremental import from_archive, from_pages, read_facts
-from tests.builders import offer, page, raw_offers, result_pages
+from offerscope.plans.layout import Layout
+from offerscope.sources import schemas
+from offerscope.sources.pages import read_page_files
+from tests.builders import offer, page, raw_offers, result_pages, table
 from tests.compare import rows_of
 
 
@@ -77,3 +83,54 @@ def test_backfill_touches_only_the_weeks_of_added_offers(spark, tmp_path):
     ]
     assert list(tmp_path.glob("offers/*/year=2026/week=3/*.parquet")) == [untouched]
     assert untouched.stat().st_mtime_ns == written_at
+
+
+def test_a_later_folder_of_files_wins_a_tie_even_on_a_lower_page(spark, tmp_path):
+    def sweep(name, titles, saved_at):
+        (tmp_path / name).mkdir()
+        for number, title in enumerate(titles):
+            file = tmp_path / name / f"{number}.json"
+            file.write_text(json.dumps({"resultats": [{"id": "a", "intitule": title}]}))
+            os.utime(file, (saved_at, saved_at))
+        return incremental.from_page_files(read_page_files(spark, str(tmp_path / name)))
+
+    monday, tuesday = sweep("monday", ["first", "second"], 1000), sweep("tuesday", ["third"], 2000)
+    for sightings in (monday, tuesday, monday):
+        store = incremental.upsert_latest(sightings, str(tmp_path / "store"))
+    assert rows_of(read_facts(store).select("title")) == [("third",)]
+
+
+def test_star_keys_stay_as_they_are_from_load_to_load(spark, tmp_path):
+    departments = table(spark, schemas.DEPARTMENTS, [("75", "Paris", "Nord", None)])
+    archive = [
+        offer("a", company="Zed", place="75 - Paris", created="2026-01-01", text="sql"),
+        offer(None, place="75 - "),
+    ]
+    records = [
+        {"id": "a", "entreprise": {"nom": "Never stored"}},
+        {"id": "b", "entreprise": {"nom": "Acme"}, "dateCreation": "2025-12-28", "description": "git"},
+        {"id": "c", "entreprise": {"nom": "Zed"}, "lieuTravail": {"codePostal": "75001"}},
+    ]
+    sweep = from_pages(result_pages(spark, [page(records)]))
+    for sightings in (from_archive(raw_offers(spark, archive)), sweep, sweep):
+        store = star.load_star(sightings, departments, str(tmp_path / "store"))
+
+    shown = ["id", "employer_key", "place_key", "city", "region_name", "date_key", "week", "skills"]
+    assert rows_of(star.read_star(store).select(shown)) == [
+        ("a", 2, 2, "Paris", "Nord", 20260101, 1, "sql"),
+        ("b", 3, 3, None, None, 20251228, 52, "git"),
+        ("c", 2, 4, None, "Nord", 0, None, ""),
+        (None, 1, 1, "", "Nord", 0, None, ""),
+    ]
+    star.publish_dimensions(store, Layout(str(tmp_path / "warehouse")))
+    assert rows_of(spark.table("dim_skill")) == [("git", 2), ("sql", 1)]
+    assert [row[0] for row in rows_of(spark.table("dim_calendar"))] == [
+        0, 20251228, 20251229, 20251230, 20251231, 20260101,
+    ]
+
+
+@pytest.mark.parametrize("members", [[1], [1, 2, 2]])
+def test_a_key_must_find_exactly_one_member(spark, members):
+    facts, dimension = (table(spark, "k long", [(k,) for k in keys]) for keys in ([1, 2], members))
+    with pytest.raises(star.BrokenReferenceError, match="k 2"):
+        star.check_references([(facts, dimension, "k")])

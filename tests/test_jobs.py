@@ -14,6 +14,8 @@ from offerscope.plans.layout import Layout
 from offerscope.plans.publish import publish
 from offerscope.plans.readback import inventory
 from offerscope.plans.refresh import refresh
+from offerscope.plans.screen import screen
+from offerscope.sinks.catalog import NameTakenError, attach_table
 from offerscope.sources.tables import EmptyInputError
 from tests.builders import offer, page, raw_offers, result_pages, table
 from tests.compare import rows_of
@@ -44,7 +46,9 @@ def test_collect_reports_and_loses_no_field(spark, layout):
     with pytest.raises(EmptyInputError):
         collect(result_pages(spark, [page([]), page("<html>")]), layout.raw_snapshot)
 
-    kept = rows_of(spark.read.parquet(layout.raw_snapshot).select("id", "page_id", "pos", "record"))
+    snapshot = spark.read.parquet(layout.raw_snapshot)
+    assert ("record", "variant") in snapshot.dtypes
+    kept = rows_of(snapshot.selectExpr("id", "page_id", "pos", "to_json(record)"))
     assert [row[:3] for row in kept] == [("a", 1, 0), ("b", 1, 1), (None, 4, 1)]
     assert json.loads(kept[0][3]) == FIRST
 
@@ -127,3 +131,34 @@ def test_a_resumed_refresh_keeps_nothing_from_an_earlier_run(spark, layout):
     report = run(newer, resume=True, rules=CORRECTED)
     assert rewritten(report) == {("snapshot", "clean"), ("csv", "kpi_top_skills")}
     assert kpi_file.read_text("utf-8").splitlines()[1:] == ["kafka,1,100.0"]
+
+
+def test_two_warehouses_never_read_each_others_tables(spark, tmp_path):
+    first, second = Layout(str(tmp_path / "é first")), Layout(str(tmp_path / "é second"))
+    for layout, offer_id in ((first, "a"), (second, "b")):
+        responses = result_pages(spark, [page([{"id": offer_id}])])
+        refresh(responses, layout, outputs=[outputs.OFFER_TABLE])
+    assert outputs.OFFER_TABLE.read(spark, first).first().id == "a"
+    assert outputs.OFFER_TABLE.read(spark, second).first().id == "b"
+    attach_table(spark, "fact_offers", outputs.OFFER_TABLE.path(second))
+    with pytest.raises(NameTakenError):
+        attach_table(spark, "fact_offers", outputs.OFFER_TABLE.path(first))
+
+
+@pytest.mark.parametrize(
+    ("contracts", "expected", "alerts", "outcome"),
+    [
+        (["CDI", "CDI", "CDI", "MIS"], (2, 4, 1, 1, 0.5, True), 1, "quarantine"),
+        (["CDI", "CDI", "CDI", "CDD"], (2, 4, 0, 0, 0.25, False), 0, "released"),
+        ([], (2, 0, 0, 2, None, True), 37, "quarantine"),
+    ],
+)
+def test_a_shifted_or_empty_sweep_is_held_back(spark, tmp_path, contracts, expected, alerts, outcome):
+    archive = raw_offers(spark, [offer("0", contract="CDI"), offer("1", contract="CDD")])
+    records = [{"id": str(n), "typeContrat": code} for n, code in enumerate(contracts)]
+    report = screen(archive, result_pages(spark, [page(records)]), str(tmp_path), max_shift=0.25)
+    found = {row[0]: row[1:] for row in rows_of(report)}
+    assert (len(found), sum(row[-1] for row in found.values())) == (37, alerts)
+    assert found["contract_type"] == expected
+    assert {entry.name for entry in tmp_path.iterdir()} == {"report", outcome}
+    assert spark.read.parquet(str(tmp_path / outcome)).count() == len(contracts)
