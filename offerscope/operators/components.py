@@ -10,6 +10,7 @@ can then be expected to remove a fixed share of a chain, so that passes grow onl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,10 +35,14 @@ def connected_components(edges: DataFrame, edges_per_slice: int = EDGES_PER_SLIC
     """
     levels = []
     edges = materialize(edges.toDF("node", "other"))
-    while not levels or not edges.isEmpty():
-        roots = materialize(_roots_by_slice(edges, edges_per_slice))
+    while True:
+        # Fewer and fuller slices as the graph shrinks: thin ones would merge next to nothing.
+        slices = math.ceil(2 * edges.count() / edges_per_slice)
+        roots = materialize(_roots_by_slice(edges, slices, edges_per_slice))
         chosen = F.array_min("roots")
         levels.append(roots.select("node", chosen.alias("component")))
+        if slices <= 1:
+            break
         edges = (
             roots.where(F.size("roots") > 1)
             .select(F.explode("roots").alias("node"), chosen.alias("other"))
@@ -54,15 +59,18 @@ def connected_components(edges: DataFrame, edges_per_slice: int = EDGES_PER_SLIC
     return labels
 
 
-def _roots_by_slice(edges: DataFrame, edges_per_slice: int) -> DataFrame:
+def _roots_by_slice(edges: DataFrame, slices: int, edges_per_slice: int) -> DataFrame:
     """For each node, the node that represents it in each slice that holds it."""
     reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     node_type = edges.schema["node"].dataType.simpleString()
+    both_ways = edges.select(F.inline(F.array(F.struct("node", "other"), reverse)))
+    if slices > 1:
+        ranges = both_ways.repartitionByRange(slices, "node", "other")
+    else:
+        ranges = both_ways.repartition(1)
     return (
-        edges.select(F.inline(F.array(F.struct("node", "other"), reverse)))
-        .repartitionByRange("node", "other")
         # Sorting also makes a retried task cut the same slices as the attempt that was lost.
-        .sortWithinPartitions("node", "other")
+        ranges.sortWithinPartitions("node", "other")
         .mapInArrow(_slice_merger(edges_per_slice), f"node {node_type}, root {node_type}")
         .groupBy("node")
         .agg(F.collect_set("root").alias("roots"))
