@@ -145,7 +145,7 @@ def _groups(
     so_far = materialize(connected_components(first_links).toDF("doc_id", "group"))
     last_links = _confirm(_open_tiles(members, candidates, so_far, block_bytes), texts, hasher)
 
-    links = equal.drop("digest").union(so_far).union(last_links)
+    links = equal.drop("digest").union(so_far).union(materialize(last_links))
     groups = materialize(connected_components(links).toDF("doc_id", "group"))
     smallest = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return salted_join(groups, smallest, ["group"], "doc_id").drop("group")
