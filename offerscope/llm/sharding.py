@@ -6,6 +6,7 @@ the shards is found by binary search, and the sequence is cut at that capacity.
 The search never sees all groups. It works on the totals of key ranges, which Spark splits further
 only around the places where a cut might fall. Supposing that any range of several groups can be cut
 anywhere gives a lower bound; once cuts between ranges reach that bound, it is the exact optimum.
+The rows themselves are read twice and shuffled once.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def assign_shards(
 
     Slots follow a hash of ``identity``, which shuffles a shard and spreads a hot group over tasks.
     Repeated rows get consecutive slots. A null group or size counts as 0. Other columns pass
-    through, unless they have the name of a new one. The rows are read twice and shuffled once.
+    through, unless they have the name of a new one. An empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -78,7 +79,7 @@ def assign_shards(
         F.xxhash64(identity).alias("draw"),
     )
     sizes = materialize(keyed.drop("row"))
-    plan = plan_shards(sizes, shards) or [KeyRange(0, 0, 0)]
+    plan = plan_shards(sizes, shards) or [KeyRange(first=0, last=0, size=0, rows=0)]
 
     # A shard is numbered, and later written, in parts that each suit one task.
     part_size = partition_bytes(rows.sparkSession)
@@ -162,7 +163,7 @@ def _divisible_near(ranges: Sequence[KeyRange], place: int) -> Iterator[KeyRange
 
 
 def _cut(ranges: Sequence[KeyRange], capacity: int, shards: int) -> list[KeyRange]:
-    """Cut at a feasible capacity, sharing out the slack that greedy cuts leave to the last shard."""
+    """Cut at a feasible capacity, sharing out the slack that greedy cuts leave at the end."""
     bounds = [0, *accumulate(min(part.size, capacity) for part in ranges)]
     shards = min(shards, len(ranges))
     # Where the last n shards begin at the earliest.
