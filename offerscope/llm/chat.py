@@ -32,13 +32,13 @@ class Template:
     trained_roles: Sequence[str] = ("assistant",)
 
     def __post_init__(self) -> None:
-        markers = (self.opening, self.closing)
+        markers = self._markers()
         if len(self.escape) != 1 or self.escape in "0123\n":
             raise ValueError("The escape must be one character other than 0 to 3 or a line break.")
-        if any(re.search(f"[0-3{re.escape(self.escape)}]", marker) for marker in markers):
-            raise ValueError("A marker must not hold the escape or the digits 0 to 3.")
-        nested = self.opening in self.closing or self.closing in self.opening
-        if nested or any(one[0] in f"{other[1:]}\n" for one in markers for other in markers):
+        if any(re.search(f"[0-3\n{re.escape(self.escape)}]", marker) for marker in markers):
+            raise ValueError("A marker must be one line, without the escape or the digits 0 to 3.")
+        nested = markers[0] in markers[1] or markers[1] in markers[0]
+        if nested or any(one[0] in other[1:] for one in markers for other in markers):
             raise ValueError("Markers must differ, and begin with a character found nowhere else.")
 
     def render(self, turns: Column) -> Column:
@@ -78,8 +78,12 @@ class Template:
         """All text under the loss mask, unescaped and with nothing in between."""
         return self._unescaped(F.array_join(spans.excerpts(formatted, loss_spans), ""))
 
+    def _markers(self) -> tuple[str, str]:
+        """Without a final line break, which the one after a role could otherwise supply."""
+        return self.opening.rstrip("\n"), self.closing.rstrip("\n")
+
     def _codes(self, *more: str) -> list[tuple[str, str]]:
-        controls = (self.escape, self.opening, self.closing, *more)
+        controls = (self.escape, *self._markers(), *more)
         return [(control, f"{self.escape}{digit}") for digit, control in enumerate(controls)]
 
     def _escaped(self, text: Column, *more: str) -> Column:
@@ -112,6 +116,7 @@ def format_chats(
     Records that tie on ``turn`` are ordered by role and text, and repeated rows are repeated turns.
     Those without a ``turn`` come last, in a null part. Rows without a ``conv_id`` form one
     conversation. Null roles and texts are empty, no text is cut, and other columns are ignored.
+    An empty table gives an empty result.
     """
     converted = canonical_turns(records.select("conv_id", "turn", "record"), layouts)
     in_order = F.sort_array(F.collect_list(F.struct("turn", "turns")))

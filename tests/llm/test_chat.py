@@ -67,8 +67,8 @@ def test_each_fingerprint_selects_its_layout(spark):
 def test_a_declared_layout_maps_typed_columns(spark):
     german = Layout("german", [Said("user", "frage"), Said("assistant", "antwort")])
     rows = corpus.table(spark, [("Hi", "Yes?")], "frage string, antwort string")
-    found = canonical_turns(rows.select(F.struct("*").alias("record")), [LAYOUTS[0], german]).first()
-    assert list(map(tuple, found.turns)) == EXCHANGE
+    found = canonical_turns(rows.select(F.struct("*").alias("record")), [LAYOUTS[0], german])
+    assert list(map(tuple, found.first().turns)) == EXCHANGE
 
 
 def test_the_text_and_its_mask(spark):
@@ -82,7 +82,7 @@ def test_the_text_and_its_mask(spark):
 def test_hostile_texts_survive_the_round_trip_in_parts(spark, template):
     draws = random.Random(2)
     bits = [template.opening, template.closing, template.escape, *"0123<\n﻿", "\U0001f600"]
-    bits += [template.closing[:-2], template.closing[1:]]
+    bits += [template.closing[:-2], template.closing[:-1], template.closing[1:]]
 
     def noise():
         return "".join(draws.choices(bits, k=draws.randrange(7)))
