@@ -1,4 +1,4 @@
-"""Mixing sources to target weights, fitting each source's token budget exactly.
+"""Mixing sources to target weights, fitting each source's budget as exactly as its texts allow.
 
 A source is taken whole as often as its target allows. What remains of the budget is a subset-sum
 problem over its documents. Only their lengths matter, so it is solved on the length histogram,
@@ -57,10 +57,11 @@ def plan_mix(
     ``weights`` has ``source`` and ``weight``. The sources divide ``share`` of all tokens by weight.
     No target exceeds ``max_repeats`` times its source, and the excess goes to the others.
 
-    Null is a source like any other, and a source without a weight gets nothing. A null or empty text
-    has size 0 and is not taken. Texts are never cut, so a source of few or very long ones comes only
-    as near its target as their sums allow. Repeated rows all count, but draw alike, so they are
-    taken or left together. Other columns pass through, unless they have the name of a new one.
+    Null is a source like any other, and a source without a weight gets nothing. A null or empty
+    text has size 0 and is not taken. Texts are never cut, so a source of few or very long ones
+    comes only as near its target as their sums allow. Repeated rows all count, but draw alike, so
+    they are taken or left together. Other columns pass through, unless a new one replaces them.
+    An empty table gives an empty result.
     """
     added = ("size", "source_size", "target", "copies")
     planned = _planned(docs, weights, size, share, max_repeats, seed)
@@ -90,7 +91,7 @@ def _planned(
     seed: int,
 ) -> DataFrame:
     # Rows without an id draw by their content instead.
-    identity = F.coalesce(F.col("doc_id").cast("string"), F.hash("*").cast("string"))
+    identity = F.coalesce(F.col("doc_id").cast("string"), F.struct("*").cast("string"))
     keyed = docs.select(
         F.struct("*").alias("row"),
         _origin(),

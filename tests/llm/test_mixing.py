@@ -70,9 +70,13 @@ def test_odd_rows_and_an_empty_table(spark):
     assert mix_documents(docs.limit(0), cyclic_weights(docs.limit(0), [1])).count() == 0
 
 
-def test_the_query_meets_the_targets_of_its_sql_to_the_word(spark, data_dir):
+def test_the_query_comes_as_near_the_targets_of_its_sql_as_any_choice(spark, data_dir):
     mix = source_mix(spark, data_dir)
     expected = corpus.run_corpus_sql(statement("llm/source_targets"), data_dir)
     assert_same(mix.select(*expected.column_names), expected)
-    sources = mix.groupBy("source", "target").sum("taken").collect()
-    assert max(abs(taken - target) for _, target, taken in sources) <= 0.5
+    sources = mix.groupBy("source", "target").agg(F.sum("taken"), F.collect_list("size"))
+    for _, target, taken, sizes in sources.collect():
+        sums = {round(target) // sum(sizes) * sum(sizes)}
+        for size in sizes:
+            sums |= {reached + size for reached in sums}
+        assert abs(taken - round(target)) == min(abs(reached - round(target)) for reached in sums)
