@@ -116,11 +116,12 @@ def scan_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = RE
     """Add ``secrets`` to rows that have a ``text``: all strong parts, and the linked weak ones.
 
     Each has its ``kind``, ``role``, ``start`` and exclusive ``end`` in code points from 0, and
-    ``linked``: the complementary roles found beside it. Parts may overlap. They are sorted by start,
-    and ties by the order of ``kinds``.
+    ``linked``: the complementary roles found beside it. Parts may overlap. They are sorted by
+    start, and ties by the order of ``kinds``.
 
     A null or empty text has none, and texts of any length are scanned whole. Each row is judged
     alone, so repeated rows stay repeated. Other columns pass through; ``secrets`` is replaced.
+    An empty table gives an empty result.
     """
     linked = bind(_candidates(whole_text(), kinds), lambda parts: _link(parts, reach))
     return with_fields(docs, F.struct(linked.alias("secrets")))
@@ -158,7 +159,7 @@ def redact_secrets(docs: DataFrame, mask: str = MASK, length: str | None = None)
 
 
 def _candidates(text: Column, kinds: Sequence[Kind]) -> Column:
-    """All parts of a text with their scopes. RE2 first rules out, in bulk, the texts without any."""
+    """All parts of a text with their scopes. RE2 first rules out the texts without any."""
 
     def parts_of(body: str, present: Sequence[bool]) -> list[tuple]:
         found = sorted(

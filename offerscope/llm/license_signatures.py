@@ -59,7 +59,8 @@ _V = "(?:version |v |v)?"
 _GPL = "general public <license|licence>"
 _FSF = "as published by the free software <foundation> (?:either )?version"
 _LATER = f"(?:of the {_L} )?or (?:at your option )?(?:any )?later(?: version)?"
-_UNDER = "(?:licen[cs]ed|released|distributed|published|available) under (?:the terms of )?(?:the )?"
+_GRANTED = "(?:licen[cs]ed|released|distributed|published|available)"
+_UNDER = f"{_GRANTED} under (?:the terms of )?(?:the )?"
 _CC = "creative <commons> attribution"
 _NC = "non ?commercial"
 _ND = "no ?deriv(?:s|atives|ative works)"
@@ -131,7 +132,7 @@ _TEXTS = {
     "bsd": ["<redistribution> and use in source and binary forms with or without modification"],
     "bsd-3-clause": ["nor the names of (?:its|their) contributors may be used to <endorse>"],
     "bsd-4-clause": ["all advertising materials <mentioning> features or use of this software"],
-    "bsl-1.0": ["to any person or organization <obtaining> a copy of the software and accompanying"],
+    "bsl-1.0": ["any person or organization <obtaining> a copy of the software and accompanying"],
     "cc0": ["has <waived> all copyright and related or neighbou?ring rights"],
     "cddl": [f"subject to the terms of the common development and <distribution> {_L}"],
     "cecill": ["ce logiciel est régi par la licence <cecill>"],

@@ -47,7 +47,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
 
     A null or empty text has no detections and scores 0. Texts of any length are scanned whole.
     Each row is judged alone, so repeated rows stay repeated. Other columns pass through, null or
-    not, unless they have the name of a new one, which replaces them.
+    not, unless a new one replaces them. An empty table gives an empty result.
     """
     found = bind(
         words(ascii_lower(whole_text()), WORD),

@@ -1,8 +1,8 @@
 """Packing documents into training sequences with little padding.
 
 A document is cut only where it exceeds a sequence. The pieces are then a cutting-stock problem,
-which is solved on their length histogram. Each slot of each pattern takes a run of the pieces of its
-length, in their ranked order, so that every piece finds its sequence by arithmetic alone.
+which is solved on their length histogram. Each slot of each pattern takes a run of the pieces of
+its length, in their ranked order, so that every piece finds its sequence by arithmetic alone.
 """
 
 from __future__ import annotations
@@ -35,10 +35,10 @@ _RUNS = "class long, first_place long, end_place long, first_sequence long, uses
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, and cut after every ``capacity`` tokens.
 
-    A piece has its ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``, and
-    its ``ids`` as little-endian unsigned 32-bit integers. The tokenizer's file is read where the job
-    is submitted. A null or empty text is just the end id, and no text is truncated. Repeated rows
-    and null ids get pieces like any other row. Other columns are ignored.
+    A piece has its ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``,
+    and its ``ids`` as little-endian unsigned 32-bit integers. The tokenizer's file is read where
+    the job is submitted. A null or empty text is just the end id, and no text is truncated.
+    Repeated rows and null ids get pieces like any other row. Other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     # Workers keep a broadcast value between tasks, and with it the encoder and its known words.
@@ -69,6 +69,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, classes: int = LENGTH_CLASSES)
     Only ``doc_id``, ``start`` and ``length`` are needed; other columns pass through, unless a new
     one replaces them. Pieces of equal length are ranked by a hash, so reruns agree. Each of a
     repeated piece is placed, and in different sequences where its pattern is used often enough.
+    An empty table gives an empty result.
     """
     classes = min(classes, capacity)
     kept = pieces.drop("sequence_id", "offset")
@@ -127,7 +128,7 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
 
 
 def _runs(demand: np.ndarray) -> Iterator[tuple[int, ...]]:
-    """For each length of each pattern, the places of its pieces and the sequences that they fill."""
+    """For each length of each pattern, the places of its pieces and the sequences they fill."""
     next_place, sequence = (bounds_of(demand) + 1).tolist(), 0
     for pattern, uses in sorted(plan_patterns(demand).items(), reverse=True):
         for length_class, pieces in Counter(pattern).items():

@@ -70,7 +70,7 @@ def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The spans of all credentials in each document, with counts and a digest of the plain kinds."""
+    """The spans of each document's credentials, with counts and a digest of the plain kinds."""
 
     def joined(parts: Column) -> Column:
         written = F.transform(parts, lambda p: F.concat_ws(":", p["kind"], p["start"], p["end"]))

@@ -35,7 +35,8 @@ LINKS = {
 
 def base_spans(text):
     """The three plain kinds, read straight from their definition."""
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", [m for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]),
         ("access", [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]),
@@ -60,8 +61,8 @@ def test_reach_is_measured_between_the_parts(spark):
 
 def test_the_plain_kinds_equal_their_definition(spark, tmp_path):
     draws = random.Random(4)
-    bits = ["token", "SECRET", "ſecret", "api_key", ":", "= ", '"', "AKIA", "0123456789ab", "ABCD1234"]
-    bits += ["\U0001f600", " ", "\n"]
+    bits = ["token", "SECRET", "ſecret", "api_key", ":", "= ", '"', "AKIA"]
+    bits += ["0123456789ab", "ABCD1234", "\U0001f600", " ", "\n"]
     texts = ["".join(draws.choices(bits, k=40)) for _ in range(400)]
     corpus.documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     report = secret_report(spark, str(tmp_path))

@@ -25,7 +25,7 @@ NOTICES = {
     "Licensed under CC BY-NC-SA 4.0.": ["cc-by-nc-sa"],
     "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": ["cc-by-nc-nd"],
     "https://creativecommons.org/licenses/by-sa/4.0/": ["cc-by-sa"],
-    "Copyright (c) 2021 Exemple. Tous droits réservés.": ["all-rights-reserved", "copyright-notice"],
+    "Copyright (c) 2021 X. Tous droits réservés.": ["all-rights-reserved", "copyright-notice"],
     "This file is not licensed under the MIT License but under GPLv3.": ["gpl-3.0"],
     "Please submit license forms; mit dem Apache fliegen.": [],
 }
@@ -72,10 +72,8 @@ def test_notices_get_their_most_specific_licence(spark):
 
 def test_suppression_equals_comparing_all_pairs(spark):
     draws = random.Random(1)
-    rules = [
-        Signature(f"l{number}", Priority(number % 3), "<{}> {}( {})?".format(*draws.choices("abc", k=3)))
-        for number in range(12)
-    ]
+    patterns = ["<{}> {}( {})?".format(*draws.choices("abc", k=3)) for _ in range(12)]
+    rules = [Signature(f"l{n}", Priority(n % 3), pattern) for n, pattern in enumerate(patterns)]
     texts = [" ".join(draws.choices("abcd", k=length)) for length in range(60)]
     rows = corpus.by_id(scan_licenses(corpus.documents(spark, texts), rules))
     assert [detections(row) for row in rows] == [brute_force(text, rules) for text in texts]

@@ -38,8 +38,8 @@ def found(result):
 
 @pytest.mark.parametrize("width", [1, 2, 5])
 def test_shingle_sets_match_their_definition(width):
-    texts = ["", " \n", "One", "one", "a b", "A\x0bB ", "b a", "É x", "é x", "a a a a a a a", "a\xa0b"]
-    texts += [corpus.prose(seed, 50) for seed in range(5)]
+    texts = ["", " \n", "One", "one", "a b", "A\x0bB ", "b a", "É x", "é x", "a\xa0b"]
+    texts += ["a a a a a a a", *(corpus.prose(seed, 50) for seed in range(5))]
     sets = MinMaxHasher(width).shingle_sets(pa.array(texts))
     for one, other in combinations(range(len(texts)), 2):
         expected = shingles(texts[one], width), shingles(texts[other], width)
@@ -92,7 +92,8 @@ def test_odd_rows(spark):
     rows = corpus.by_id(dedup.near_duplicates(docs))
     assert [row.component_id for row in rows] == [-8, 1, 2, 3, 5, 6, 6, 6, None]
     assert [row.doc_id for row in rows if not row.kept] == [7]
-    assert [row.n_shingles for row in rows] == [len(shingles(r.text, 5)) for r in corpus.by_id(docs)]
+    sizes = [len(shingles(row.text, 5)) for row in corpus.by_id(docs)]
+    assert [row.n_shingles for row in rows] == sizes
     kept = dedup.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert [row.doc_id for row in corpus.by_id(kept)] == [-8, 1, 2, 3, 5, 6, None]

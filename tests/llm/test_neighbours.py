@@ -25,7 +25,7 @@ def recall(neighbours, vectors, k, every):
         own = [row for row in rows if row.query_id == query]
         assert [row.rank for row in own] == list(range(1, k + 1))
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in own] == pytest.approx(scores[[row.vec_id for row in own]], 1e-12)
+        assert all(row.score == pytest.approx(scores[row.vec_id], rel=1e-12) for row in own)
     return len(truth & {(row.query_id, row.vec_id) for row in rows}) / len(truth)
 
 

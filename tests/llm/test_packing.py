@@ -89,7 +89,8 @@ def test_plans_are_exact_and_tight_at_any_scale(scale):
 def test_odd_rows_come_back_from_their_sequences(spark):
     given = corpus.odd_rows(long_words=20_000)
     docs = corpus.with_clashes(corpus.table(spark, given, corpus.DOCUMENTS))
-    packed = pack_pieces(cut_pieces(docs, tokenizer_path(TOKENIZER), 100, end_id=1), 100, classes=30)
+    cut = cut_pieces(docs, tokenizer_path(TOKENIZER), 100, end_id=1)
+    packed = pack_pieces(cut, 100, classes=30)
     pieces = packed.collect()
     assert_gapless(pieces, 100)
 

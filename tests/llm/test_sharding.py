@@ -38,7 +38,7 @@ def assert_gapless(rows):
     ("key_bits", "rows", "shards", "hot_size"),
     [(63, 60_000, 7, 0), (63, 5000, 40, 400_000), (12, 5000, 9, 20_000), (3, 200, 40, 0)],
 )
-def test_the_largest_shard_is_as_small_as_can_be(spark, monkeypatch, key_bits, rows, shards, hot_size):
+def test_the_largest_shard_is_minimal(spark, monkeypatch, key_bits, rows, shards, hot_size):
     draws = random.Random(rows + shards)
     keys = [draws.randrange(-(2**key_bits), 2**key_bits) for _ in range(rows)]
     given = [(key, int(20 * draws.paretovariate(1.5))) for key in keys] + [(keys[0], hot_size)]
@@ -47,7 +47,12 @@ def test_the_largest_shard_is_as_small_as_can_be(spark, monkeypatch, key_bits, r
         groups[key] += size
 
     fetched, totals = [], sharding._totals
-    monkeypatch.setattr(sharding, "_totals", lambda *given: fetched.append(totals(*given)) or fetched[-1])
+
+    def recording(*arguments):
+        fetched.append(totals(*arguments))
+        return fetched[-1]
+
+    monkeypatch.setattr(sharding, "_totals", recording)
     plan = sharding.plan_shards(corpus.table(spark, given, "key long, size long"), shards)
 
     assert len(plan) == min(shards, len(groups))

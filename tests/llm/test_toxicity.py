@@ -69,7 +69,7 @@ def test_passages_are_found_anywhere_in_a_long_text(spark, model):
 
 
 def test_stems_carry_over_and_copies_teach_nothing_extra(spark, model):
-    texts = [f"{corpus.prose(1, 30)} {word} baba {word}" for word in ("grobnuz", "teapot", "unseen")]
+    texts = [f"{corpus.prose(1, 30)} {one} baba {one}" for one in ("grobnuz", "teapot", "unseen")]
     kept = drop_toxic(corpus.documents(spark, texts), model)
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
 
