@@ -25,7 +25,8 @@ from offerscope.workspace import store
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents rejects."""
     labelled = read_corpus_table(spark, sf_dir, "documents")
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(labelled, training_labels(spark, sf_dir)))
+    model = toxicity.fit_toxicity(labelled, training_labels(spark, sf_dir))
+    return toxicity.drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
