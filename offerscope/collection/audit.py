@@ -79,7 +79,7 @@ def keyword_yield(parsed_pages: DataFrame) -> DataFrame:
     """
     ids = F.transform(F.array_compact("results"), lambda text: record_id(text))
     responses = materialize(parsed_pages.select("keywords", "records", ids.alias("ids")))
-    finds = responses.select("keywords", F.explode("ids").alias("id")).dropna(subset="id").distinct()
+    finds = responses.select("keywords", F.explode(F.array_compact("ids")).alias("id")).distinct()
     exclusive = (
         finds.groupBy("id")
         .agg(F.count("*").alias("finders"), F.min("keywords").alias("keywords"))

@@ -84,9 +84,10 @@ def undeclared_values(snapshot: DataFrame) -> DataFrame:
     declared = list(_pointers(StructType.fromDDL(schemas.OFFER_RECORD)))
 
     def scalar(node: Column) -> Column:
-        kind, text = _json_type(node["value"]), F.try_variant_get(node["value"], "$", "string")
-        value = F.struct(node["path"].alias("field_path"), kind.alias("json_type"), text.alias("text"))
-        return F.when(~node["path"].isin(declared) & kind.isin("string", "number", "boolean"), value)
+        path, kind = node["path"], _json_type(node["value"])
+        text = F.try_variant_get(node["value"], "$", "string")
+        value = F.struct(path.alias("field_path"), kind.alias("json_type"), text.alias("text"))
+        return F.when(~path.isin(declared) & kind.isin("string", "number", "boolean"), value)
 
     def typed(json_type: str, data_type: str) -> Column:
         return F.when(F.col("json_type") == json_type, F.col("text").cast(data_type))

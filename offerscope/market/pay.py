@@ -65,7 +65,7 @@ def monthly_index(offers: DataFrame, role_keywords: DataFrame) -> DataFrame:
 
     Peers share role, experience and whether they are in the capital region. ``raw_index`` sets a
     month's geometric mean pay against that of all months, ``pay_index`` sets each offer against its
-    peers, and ``mix_index`` is what remains. All work on logarithms summed per month and peer group.
+    peers, and ``mix_index`` is what remains. All come from sums per month and peer group.
     """
     paid = with_role(offers.dropna(subset=["salary_median", "date_creation"]), role_keywords)
     in_capital = F.coalesce(in_capital_region(), F.lit(False))

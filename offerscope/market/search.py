@@ -53,7 +53,8 @@ def ranked_matches(offers: DataFrame, searches: DataFrame, k: int = PAGE_SIZE) -
     matches = materialize(
         lookup_join(postings, anchored, ["word"], spread_by="id")
         .where(F.forall("terms.word", lambda word: F.array_contains("words", word)))
-        .select("keywords", "id", "title", F.aggregate("terms", F.lit(0.0), add_term).alias("score"))
+        .withColumn("score", F.aggregate("terms", F.lit(0.0), add_term))
+        .select("keywords", "id", "title", "score")
     )
     order = [F.round("score", _SCORE_DECIMALS).desc(), F.asc_nulls_last("id")]
     best = top_per_key(matches, ["keywords"], order, k, "match_rank")

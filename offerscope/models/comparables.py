@@ -1,8 +1,8 @@
 """The most similar offers that state their pay, found by MinHash and then scored exactly.
 
 Offers with the same department and skills, a profile, are searched once. Each of several hash
-functions orders a profile's skills, and the first one, two, three and more of them name its buckets:
-the more alike two profiles are, the deeper the buckets they share. A bucket lists only the few paid
+functions orders a profile's skills, and its first one, two, three and more name its buckets: the
+more alike two profiles are, the deeper the buckets they share. A bucket lists only the few paid
 offers with the fewest other skills, which promise the most. So every profile, narrow or wide, meets
 a bounded number of candidates.
 """
@@ -21,7 +21,7 @@ ORDERINGS = 24
 DEPTHS = (2, 3, 4, 6, 8, 12)
 
 _PROFILE = ("department", "skills")
-_MATCH = ("match_id", "match_salary", "match_skills")
+_AS_MATCH = {"id": "match_id", "salary_median": "match_salary", "skills": "match_skills"}
 
 
 def best_matches(offers: DataFrame, k: int = 5) -> DataFrame:
@@ -51,7 +51,7 @@ def candidates(seekers: DataFrame, paid: DataFrame, k: int) -> DataFrame:
     listed = _per_bucket(top_per_key(paid, _PROFILE, ["id"], k, "_n").drop("_n"))
     # Ties fall differently in each bucket, so that a profile's buckets list different offers.
     promise = [F.size("skills"), F.xxhash64("bucket", "id")]
-    match = F.struct(*(F.col(a).alias(b) for a, b in zip(("id", "salary_median", "skills"), _MATCH)))
+    match = F.struct(*(F.col(name).alias(alias) for name, alias in _AS_MATCH.items()))
     index = (
         top_per_key(listed, ["department", "bucket"], promise, k, "_n")
         .groupBy("department", "bucket")
@@ -78,4 +78,5 @@ def _per_bucket(profiles: DataFrame) -> DataFrame:
 
     tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Spark would skip a shuffle on the very keys of the one before, and run a single task.
-    return profiles.repartition(tasks, F.xxhash64(*_PROFILE)).withColumn("bucket", F.explode(buckets))
+    spread = profiles.repartition(tasks, F.xxhash64(*_PROFILE))
+    return spread.withColumn("bucket", F.explode(buckets))

@@ -45,9 +45,9 @@ def impute(
     tokenized = offers.select("id", split, "salary_median", _pay_tokens().alias("tokens"))
     examples = materialize(hashing.transform(tokenized).drop("tokens"))
     train = examples.where(F.col("split") == TRAIN)
-    size, median, spread = train.agg(
-        F.count("*"), F.percentile_approx("salary_median", 0.5), F.stddev_pop(F.log("salary_median"))
-    ).first()
+    pay = F.col("salary_median")
+    summary = train.agg(F.count("*"), F.percentile_approx(pay, 0.5), F.stddev_pop(F.log(pay)))
+    size, median, spread = summary.first()
 
     low, high = salary_range
     if size:

@@ -68,7 +68,7 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the column ``name``: the sum of ``amount`` over all rows earlier in a unique ``order``."""
+    """Add the column ``name``: the sum of ``amount`` over the rows earlier in a unique order."""
     chunks = rows.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id())
     earlier = Window.partitionBy(CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = materialize(chunks.withColumn(name, F.zeroifnull(F.sum(amount).over(earlier))))

@@ -124,5 +124,6 @@ def unseen(sightings: DataFrame, change: Change) -> DataFrame:
 
 
 def _with_arrival(rows: DataFrame, origin: str, number: str, sweep: int = -1) -> DataFrame:
-    arrival = F.struct(F.lit(sweep).cast("long").alias("sweep"), F.col(number).alias("number"), "pos")
+    sweep_no = F.lit(sweep).cast("long").alias("sweep")
+    arrival = F.struct(sweep_no, F.col(number).alias("number"), "pos")
     return rows.withColumns({"origin": F.lit(origin), "arrival": arrival})

@@ -48,7 +48,8 @@ class Dimension:
     def keyed(self, rows: DataFrame, members: DataFrame) -> DataFrame:
         """Replace the rows' values by their members' keys."""
         value = F.struct(*self.columns).alias("_value")
-        found = lookup_join(rows.select("*", value), members.select(value, self.key), ["_value"], "id")
+        keys = members.select(value, self.key)
+        found = lookup_join(rows.select("*", value), keys, ["_value"], spread_by="id")
         return found.drop("_value", *self.columns)
 
 
@@ -151,7 +152,8 @@ def _add_members(change: Change, dimension: Dimension, values: DataFrame) -> Non
         last_key = change.read(dimension.table).agg(F.zeroifnull(F.max(dimension.key))).scalar()
     new = materialize(change.absent(dimension.table, values))
     members = numbered(new, dimension.columns, dimension.key)
-    change.write(dimension.table, members.withColumn(dimension.key, F.col(dimension.key) + last_key))
+    members = members.withColumn(dimension.key, F.col(dimension.key) + last_key)
+    change.write(dimension.table, members)
 
 
 def _extend_calendar(change: Change, days: DataFrame) -> None:

@@ -26,8 +26,8 @@ def write_bucketed(
     """Write a new folder with one file per bucket and partition."""
     spark = rows.sparkSession
     with _passing_table(spark) as name:
-        writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
-        writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=Location(spark, path).path)
+        writer = rows.repartition(buckets, column).write.option("path", Location(spark, path).path)
+        writer.bucketBy(buckets, column).saveAsTable(name, "parquet", partitionBy=partition_by)
 
 
 def read_bucketed(

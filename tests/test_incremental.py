@@ -108,9 +108,10 @@ def test_star_keys_stay_as_they_are_from_load_to_load(spark, tmp_path):
     ]
     records = [
         {"id": "a", "entreprise": {"nom": "Never stored"}},
-        {"id": "b", "entreprise": {"nom": "Acme"}, "dateCreation": "2025-12-28", "description": "git"},
+        {"id": "b", "entreprise": {"nom": "Acme"}, "dateCreation": "2025-12-28"},
         {"id": "c", "entreprise": {"nom": "Zed"}, "lieuTravail": {"codePostal": "75001"}},
     ]
+    records[1]["description"] = "git"
     sweep = from_pages(result_pages(spark, [page(records)]))
     for sightings in (from_archive(raw_offers(spark, archive)), sweep, sweep):
         store = star.load_star(sightings, departments, str(tmp_path / "store"))

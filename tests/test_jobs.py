@@ -153,7 +153,7 @@ def test_two_warehouses_never_read_each_others_tables(spark, tmp_path):
         ([], (2, 0, 0, 2, None, True), 37, "quarantine"),
     ],
 )
-def test_a_shifted_or_empty_sweep_is_held_back(spark, tmp_path, contracts, expected, alerts, outcome):
+def test_a_shifted_sweep_is_held_back(spark, tmp_path, contracts, expected, alerts, outcome):
     archive = raw_offers(spark, [offer("0", contract="CDI"), offer("1", contract="CDD")])
     records = [{"id": str(n), "typeContrat": code} for n, code in enumerate(contracts)]
     report = screen(archive, result_pages(spark, [page(records)]), str(tmp_path), max_shift=0.25)

@@ -101,7 +101,7 @@ def test_every_one_of_thousands_of_codes_is_learnt(spark):
 def test_a_rare_word_sets_pay_among_thousands_of_commoner_ones(spark):
     draw = random.Random(3)
     fillers = [f"mot{n}" for n in range(2000)]
-    rows = [offer(str(n), title=" ".join(draw.sample(fillers, 20)), pay=40_000) for n in range(2000)]
+    rows = [offer(key, title=" ".join(draw.sample(fillers, 20)), pay=40_000) for key in fillers]
     rows += [offer(f"rare{n}", title="Zymologue", pay=90_000) for n in range(8)]
     offers = materialize(cleaned(spark, [*rows, offer("asked", title="Zymologue")]))
     estimates, _ = salary.impute(offers, HELD_OUT_FROM)

@@ -38,7 +38,7 @@ def test_outcomes(spark):
         ('{"resultats": {"id": "a"}}', 200, "malformed", 0),
         ('{"resultats": ""}', 200, "malformed", 0),
         ('{"resultats": 3}', 200, "malformed", 0),
-        *((GOOD.replace('"a"', word), 200, "malformed", 0) for word in ("NaN", "-Infinity", "+INF")),
+        *((GOOD.replace('"a"', bad), 200, "malformed", 0) for bad in ("NaN", "-Infinity", "+INF")),
         ("null", 200, "malformed", 0),
         ('""', 200, "malformed", 0),
         ("<html></html>", 200, "malformed", 0),
@@ -171,5 +171,8 @@ def test_a_sweep_follows_the_archive_in_order(spark):
     ]
     grown = stored.union(archive.next_sightings(stored, result_pages(spark, responses)))
     assert rows_of(grown.select("seq", "id", "collected_at")) == [
-        (500, "old", day(0)), (501, "first", day(0)), (502, "second", day(0)), (503, "third", day(1)),
+        (500, "old", day(0)),
+        (501, "first", day(0)),
+        (502, "second", day(0)),
+        (503, "third", day(1)),
     ]

@@ -58,7 +58,7 @@ def test_a_sorted_export_survives_the_round_trip(spark, tmp_path, as_if_large):
 def test_a_failed_export_leaves_the_old_one_intact(spark, tmp_path):
     path, rows = str(tmp_path / "export"), spark.range(3)
     csv.write_sorted_folder(rows, [F.col("id")], path)
-    failing = rows.withColumn("late", F.when(F.col("id") == 2, F.raise_error("stop")).cast("string"))
+    failing = rows.withColumn("late", F.assert_true(F.col("id") < 2, "stop").cast("string"))
     with pytest.raises(PySparkException, match="stop"):
         csv.write_sorted_folder(failing, [F.col("id")], path)
     assert rows_of(csv.read_export(spark, path)) == [("0",), ("1",), ("2",)]

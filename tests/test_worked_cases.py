@@ -43,7 +43,8 @@ def on(number):
 
 
 def test_audit_dedup_counts_records_without_an_id_as_one(query):
-    pages = [page([{"id": "a"}, {"id": "A"}, {}]), page([{"id": "a"}, {"id": None}]), page([{}], 500)]
+    pages = [page([{"id": "a"}, {"id": "A"}, {}]), page([{"id": "a"}, {"id": None}])]
+    pages.append(page([{"id": "b"}], 500))
     assert rows_of(query("audit_dedup", pages=pages)) == [(5, 3, 2)]
 
 
@@ -154,8 +155,8 @@ def test_a_weekly_series_runs_unbroken_over_the_new_year(query):
 
 
 def test_a_day_without_ids_is_no_collection(query):
-    sightings = [("a", 21), ("a", 0), ("a", 0.9), ("b", 0), ("b", 7), ("c", 7), (None, 14), ("c", 21)]
-    offers = [offer(key, seen=seen) for key, seen in sightings]
+    sightings = {"a": [21, 0, 0.9], "b": [0, 7], "c": [7, 21], None: [14]}
+    offers = [offer(key, seen=seen) for key in sightings for seen in sightings[key]]
     assert rows_of(query("diff_collections", offers)) == [
         (on(0), 2, 2, 0, 0, 0), (on(7), 2, 1, 1, 0, 1), (on(21), 2, 0, 1, 1, 1),
     ]
@@ -173,7 +174,10 @@ def test_the_daily_stock_includes_both_ends(query):
     spans = [("a", 0, 1), ("a", 0, 2), ("b", 1.9, 1), ("c", 5, 5), ("d", 9, 8), (None, 0, 9)]
     offers = [offer(key, place=PARIS, created=created, seen=seen) for key, created, seen in spans]
     assert rows_of(query("open_offers_daily", offers)) == [
-        ("75", on(0), 1, 1, 0), ("75", on(1), 2, 1, 1), ("75", on(2), 1, 0, 1), ("75", on(5), 1, 1, 1),
+        ("75", on(0), 1, 1, 0),
+        ("75", on(1), 2, 1, 1),
+        ("75", on(2), 1, 0, 1),
+        ("75", on(5), 1, 1, 1),
     ]
 
 
@@ -203,8 +207,8 @@ def test_lift_counts_offers_without_skills(query):
 
 
 def test_monthly_ranks_tie_and_a_gap_has_no_previous_share(query):
-    created = [("2025-12-29", "sql git"), ("2026-01-31", "sql"), ("2026-01-01", ""), ("2026-03-01", "")]
-    offers = [offer(when, created=when, text=text) for when, text in created]
+    created = {"2025-12-29": "sql git", "2026-01-31": "sql", "2026-01-01": "", "2026-03-01": ""}
+    offers = [offer(when, created=when, text=text) for when, text in created.items()]
     assert rows_of(query("skill_monthly_trend", [*offers, offer("undated", text="aws")])) == [
         (date(2025, 12, 1), "git", 1, 1.0, 1, None),
         (date(2025, 12, 1), "sql", 1, 1.0, 1, None),
@@ -237,7 +241,8 @@ def test_an_emerging_term_needs_five_recent_offers(query):
     texts = ["Polars polars, sql 2026 go java rust"] * 4 + ["POLARS java"]
     offers = [offer(str(n), created="2026-10-05", text=text) for n, text in enumerate(texts)]
     offers += [offer("old", created="2026-10-04T23:59:59Z", text="java"), offer("?", text="rust")]
-    assert rows_of(query("emerging_terms", offers)) == near([("java", 5, 1, 1), ("polars", 5, 0, 2)])
+    found = rows_of(query("emerging_terms", offers))
+    assert found == near([("java", 5, 1, 1), ("polars", 5, 0, 2)])
 
 
 def test_a_skill_that_all_have_has_no_premium(query):
