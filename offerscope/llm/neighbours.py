@@ -2,8 +2,9 @@
 
 The forest grows in groves. A grove's trunk is the array of all vectors sorted by one hash string;
 Spark sorts it and cuts it into cells of equal size, so no region of space can overload a task. Each
-cell is searched with further trees of its own. A query visits one cell per grove, and groves are
-added until the recall on a sample of queries, measured against brute force, reaches its target.
+cell is searched with further trees of its own. A query visits the few cells of a grove in which its
+neighbours are likeliest, since moving queries costs far less than another copy of the index. Groves
+are added until the recall on a sample of queries, measured against brute force, reaches its target.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from offerscope.llm.batches import Batches, bounds_of, ranges
-from offerscope.llm.prefix_forest import PrefixForest, hash_strings
+from offerscope.llm.prefix_forest import PrefixForest, likely_strings, margins, packed
 from offerscope.operators.joins import salted_join, shuffle_join
 from offerscope.operators.ranking import top_per_key
-from offerscope.operators.sequences import numbered
+from offerscope.operators.sequences import total_before
 from offerscope.workspace import materialize, store
 
 Searches = Iterable[tuple[np.ndarray, np.ndarray]]
@@ -32,6 +33,7 @@ Searches = Iterable[tuple[np.ndarray, np.ndarray]]
 # Lists of hits sort nearest first, ties to the smaller id, because ``farness`` is minus the score.
 _HIT = pa.struct([("farness", pa.float64()), ("vec_id", pa.int64())])
 _ANSWERS = pa.schema([("point", pa.int64()), ("hits", pa.list_(_HIT))])
+_ENTRIES = pa.schema(dict.fromkeys(["point", "trunk", "string", "member"], pa.int64()))
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
 
@@ -40,12 +42,14 @@ class Forest:
     """The shape of the index, and how its recall is checked.
 
     ``probes`` bounds the sample of queries on which recall is measured. It only decides how many
-    groves there are; every grove indexes every vector.
+    groves there are; every grove indexes every vector. In each trunk, a query tries both values of
+    its ``doubtful_bits`` least certain bits.
     """
 
     cell_vectors: int = 8192
     trees_per_cell: int = 32
     candidates_per_tree: int = 32
+    doubtful_bits: int = 3
     target_recall: float = 0.95
     probes: int = 256
     first_groves: int = 3
@@ -112,7 +116,7 @@ def nearest_neighbours(
 
 
 def _points(rows: DataFrame, k: int) -> DataFrame:
-    """The distinct vectors. Ties go to smaller ids, so only ``k + 1`` copies can ever be answers."""
+    """The distinct vectors. Ties go to smaller ids, so only ``k + 1`` copies can be answers."""
     ids = F.slice(F.sort_array(F.collect_set("vec_id")), 1, k + 1)
     points = (
         top_per_key(rows, ["vector", "asked"], ["vec_id"], k + 1, "copy")
@@ -156,37 +160,61 @@ def _search(points: DataFrame, count: int, k: int, forest: Forest) -> tuple[Data
 def _search_groves(
     points: DataFrame, count: int, groves: range, k: int, forest: Forest
 ) -> DataFrame:
-    @F.arrow_udf("array<long>")
-    def trunk_strings(vectors: pa.Array) -> pa.Array:
-        strings = hash_strings(_matrix(vectors), len(groves), [forest.seed, groves.start])
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(groves), strings.ravel())
-
     def search_cell(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
-        vectors = _matrix(cell["vector"].combine_chunks())
-        asked = np.flatnonzero(cell["asked"])
+        members, visitors = (cell.filter(cell[role]) for role in ("member", "visitor"))
+        if not len(visitors):
+            return _ANSWERS.empty_table()
+        vectors, queries = (_matrix(one["vector"].combine_chunks()) for one in (members, visitors))
         trees = PrefixForest(vectors, forest.trees_per_cell, [forest.seed, key[0].as_py(), 1])
-        candidates = trees.candidates(vectors[asked], max(forest.candidates_per_tree, k + 1))
-        ids = cell["ids"].combine_chunks()
-        hits = _best_hits(vectors, ids, zip(vectors[asked], candidates), k)
-        return pa.table([cell["point"].take(asked), hits], schema=_ANSWERS)
+        candidates = trees.candidates(queries, max(forest.candidates_per_tree, k + 1))
+        hits = _best_hits(vectors, members["ids"].combine_chunks(), zip(queries, candidates), k)
+        return pa.table([visitors["point"], hits], schema=_ANSWERS)
 
-    trunks = points.select("point", F.posexplode(trunk_strings("vector")).alias("trunk", "string"))
-    cells = math.ceil(count / max(forest.cell_vectors, 2 * (k + 1)))
-    # Every trunk holds all points, so the cells of one trunk never run into the next.
-    cell = F.expr(f"(CAST(place - 1 AS DECIMAL(20)) * {cells}) DIV {count}") + groves.start * cells
-    seats = (
-        numbered(store(trunks, "trunks"), ["trunk", "string", "point"], "place")
-        .groupBy("point")
-        .agg(F.collect_list(cell).alias("cells"))
-    )
+    homes, visits, cell = F.col("homes"), F.col("visits"), F.col("cell")
     return (
-        shuffle_join(points, seats, ["point"])
-        .select(F.explode("cells").alias("cell"), "point", "ids", "asked", "vector")
+        shuffle_join(points, _seats(points, count, groves, k, forest), ["point"])
+        .withColumn("cell", F.explode(F.array_union(homes, visits)))
+        .withColumns(
+            {"member": F.array_contains(homes, cell), "visitor": F.array_contains(visits, cell)}
+        )
+        .select("cell", "member", "visitor", "point", "ids", "vector")
         .groupBy("cell")
         .applyInArrow(search_cell, from_arrow_schema(_ANSWERS))
     )
 
 
+def _seats(points: DataFrame, count: int, groves: range, k: int, forest: Forest) -> DataFrame:
+    """Each point's ``homes``, one cell per grove, and the cells that it ``visits`` as a query."""
+    cells = math.ceil(count / max(forest.cell_vectors, 2 * (k + 1)))
+    # About this many bits decide the cell.
+    prefix_bits = cells.bit_length() + 1
+
+    def entries(names: np.ndarray, trunk: int, strings: np.ndarray, member: int) -> pa.RecordBatch:
+        columns = np.broadcast_arrays(names[:, None], trunk, strings, member)
+        return pa.record_batch([one.ravel() for one in columns], schema=_ENTRIES)
+
+    def hash_points(batches: Batches) -> Batches:
+        for batch in batches:
+            names, asked = batch["point"].to_numpy(), np.flatnonzero(batch["asked"])
+            vectors = _matrix(batch["vector"])
+            for trunk, grove in enumerate(groves):
+                distances = margins(vectors, 1, [forest.seed, grove])
+                tried = likely_strings(distances[asked], prefix_bits, forest.doubtful_bits)
+                yield entries(names, trunk, packed(distances > 0), member=1)
+                yield entries(names[asked], trunk, tried[:, 0], member=0)
+
+    trunks = points.mapInArrow(hash_points, from_arrow_schema(_ENTRIES))
+    order = ["trunk", "string", "point", "member"]
+    placed = total_before(store(trunks, "trunks"), order, "member", "before")
+    # Every trunk holds all points, so the cells of one trunk never run into the next.
+    rank = F.least("before", (F.col("trunk") + 1) * count - 1).cast("decimal(20)")
+    cell = F.call_function("div", rank * cells, F.lit(count)) + groves.start * cells
+    return placed.groupBy("point").agg(
+        F.collect_set(F.when(F.col("member") == 1, cell)).alias("homes"),
+        F.collect_set(F.when(F.col("member") == 0, cell)).alias("visits"),
+    )
+
+
 def _brute_force(points: DataFrame, probes: pa.Table, k: int) -> DataFrame:
     """The true hits of a few queries, in one scan of all points."""
     queries, names = _matrix(probes["vector"].combine_chunks()), probes["point"].to_numpy()
@@ -207,22 +235,29 @@ def _brute_force(points: DataFrame, probes: pa.Table, k: int) -> DataFrame:
 def _best_hits(vectors: np.ndarray, ids: pa.ListArray, searches: Searches, k: int) -> pa.ListArray:
     """For each query and its candidate rows, the best ``k + 1`` ids by their exact scores."""
     copies, all_ids = ids.value_lengths().to_numpy(), ids.flatten().to_numpy()
-    first_ids = bounds_of(copies)
-    farnesses, found = [np.zeros(0)], [np.zeros(0, np.int64)]
+    first_ids = bounds_of(copies)[:-1]
+    smallest_ids = all_ids[first_ids]
+    nearest, farnesses = [], []
     for query, rows in searches:
-        chosen = vectors[rows] if len(rows) < len(vectors) else vectors
+        chosen = vectors.take(rows, axis=0) if len(rows) < len(vectors) else vectors
         # Unlike a matrix product, this rounds alike wherever a vector stands, so ties stay ties.
-        farness = -np.einsum("ij,j->i", chosen, query)
+        farness = np.einsum("ij,j->i", chosen, -query)
         last = min(k, len(rows) - 1)
-        near = ~(farness > np.partition(farness, last)[last])
-        rows = rows[near]
-        farness = np.repeat(farness[near], copies[rows])
-        vec_ids = all_ids[ranges(first_ids[rows], copies[rows])]
-        best = np.lexsort([vec_ids, farness])[: k + 1]
-        farnesses.append(farness[best])
-        found.append(vec_ids[best])
-    hits = pa.StructArray.from_arrays([np.concatenate(farnesses), np.concatenate(found)], type=_HIT)
-    return pa.ListArray.from_arrays(np.cumsum([len(one) for one in found]), hits)
+        near = np.flatnonzero(~(farness > np.partition(farness, last)[last]))
+        if len(near) > k + 1:
+            near = near[np.lexsort([smallest_ids[rows[near]], farness[near]])[: k + 1]]
+        nearest.append(rows[near])
+        farnesses.append(farness[near])
+
+    rows = np.concatenate(nearest)
+    owners = np.arange(len(nearest)).repeat([len(one) for one in nearest]).repeat(copies[rows])
+    farness = np.concatenate(farnesses).repeat(copies[rows])
+    vec_ids = all_ids[ranges(first_ids[rows], copies[rows])]
+    found = np.bincount(owners)
+    kept = np.minimum(found, k + 1)
+    best = np.lexsort([vec_ids, farness, owners])[ranges(bounds_of(found)[:-1], kept)]
+    hits = pa.StructArray.from_arrays([farness[best] + 0.0, vec_ids[best]], type=_HIT)
+    return pa.ListArray.from_arrays(bounds_of(kept), hits)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

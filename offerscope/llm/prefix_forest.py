@@ -25,10 +25,30 @@ def lifted(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(squares.max() - squares)])
 
 
-def hash_strings(vectors: np.ndarray, trees: int, seed: Sequence[int]) -> np.ndarray:
-    """One string of ``HASH_BITS`` per vector and tree. A missing last coordinate counts as 0."""
+def margins(vectors: np.ndarray, trees: int, seed: Sequence[int]) -> np.ndarray:
+    """For each vector, tree and bit, the signed distance to the hyperplane.
+
+    A missing last coordinate counts as 0, so queries and lifted vectors meet the same planes.
+    """
     planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], trees * HASH_BITS))
-    return np.packbits(vectors @ planes > 0, axis=1).view(">u4").astype(np.int64)
+    return (vectors @ planes).reshape(len(vectors), trees, HASH_BITS)
+
+
+def packed(bits: np.ndarray) -> np.ndarray:
+    """The last axis, of ``HASH_BITS`` truth values, as one integer that sorts like the string."""
+    return np.packbits(bits, axis=-1).view(">u4")[..., 0].astype(np.int64)
+
+
+def likely_strings(distances: np.ndarray, prefix_bits: int, flips: int) -> np.ndarray:
+    """Each string with the ``flips`` least certain bits of its prefix set in every way.
+
+    A near neighbour is most likely to differ where the vector lies close to a hyperplane.
+    """
+    doubtful = np.argsort(np.abs(distances[..., :prefix_bits]), axis=-1)[..., :flips]
+    strings = packed(distances > 0)[..., None]
+    for bit in np.moveaxis(doubtful, -1, 0):
+        strings = np.concatenate([strings, strings ^ 1 << HASH_BITS - 1 - bit[..., None]], axis=-1)
+    return strings
 
 
 class PrefixForest:
@@ -64,7 +84,8 @@ class PrefixForest:
             yield np.flatnonzero(found)
 
     def _keys(self, vectors: np.ndarray) -> np.ndarray:
-        return np.arange(self._trees) << HASH_BITS | hash_strings(vectors, self._trees, self._seed)
+        strings = packed(margins(vectors, self._trees, self._seed) > 0)
+        return np.arange(self._trees) << HASH_BITS | strings
 
     def _unmatched_bits(self, keys: np.ndarray) -> np.ndarray:
         """The bits beyond the longest prefix in each tree, found on either side of the key."""
