@@ -11,8 +11,10 @@ from __future__ import annotations
 import math
 import re
 import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -64,6 +66,17 @@ _READING = pa.struct(
 )
 
 
+class _Counts:
+    """The sketch, which is mostly zeros and so travels compressed."""
+
+    def __init__(self, table: np.ndarray) -> None:
+        self._compressed = zlib.compress(table, 1)
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(self._compressed), np.int32).reshape(-1, 2)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Clean and toxic counts per cell, the law of clean texts, and a logistic curve."""
@@ -95,7 +108,7 @@ def fit_toxicity(
     )
     counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     clean, toxic = counts.sum(axis=0).tolist()
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(_Counts(counts))
     model = ToxicityModel(shared, (toxic + 1) / (clean + toxic + 2))
     if not clean or not toxic:
         return model
@@ -197,7 +210,7 @@ def _count_cells(batches: Batches) -> Batches:
 def _word_scores(model: ToxicityModel, words: Words, learned_as: np.ndarray) -> np.ndarray:
     """Each word's log-odds less its cost. A text that was learned does not count for itself."""
     features = _features(words)
-    levels = [model.counts.value[_cells(hashes)].min(axis=0) for hashes in features]
+    levels = [model.counts.value.table[_cells(hashes)].min(axis=0) for hashes in features]
     which = words.codes
     if (learned_as != _NOT_LEARNED).any():
         owners, codes, which = _uses(words)
@@ -269,7 +282,7 @@ def _reading(model: ToxicityModel, text: Column, learned_as: Column) -> Column:
 
 
 def _logistic_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method, on Platt's softened targets so that both are finite."""
+    """Slope and intercept by Newton's method, on Platt's softened targets to keep them finite."""
     positives, negatives = toxic.sum(), (1 - toxic).sum()
     targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     inputs = np.column_stack([evidence, np.ones(len(evidence))])
