@@ -4,8 +4,9 @@ Documents that share a bucket are candidates, and a candidate is a link only if
 sets confirm it. No bucket is capped, and yet the pairs of a bucket are never listed:
 
 1. Equal sets are merged by a digest.
-2. Each document is compared with its leader, the smallest id in any of its buckets, in blocks of
-   bounded size. That settles a group of near copies in linear work, however large it is.
+2. Each document is compared with its leader, the smallest id in any of its buckets, and with the
+   leader's other followers in a block of bounded size. Blocks overlap a little, which settles a
+   group of near copies in linear work, however large it is and whoever leads it.
 3. Buckets that still hold several groups are compared exhaustively, between groups only, in tiles
    of two bounded blocks.
 
@@ -37,6 +38,7 @@ HASHER = MinMaxHasher()
 BLOCK_BYTES = 4 << 20
 # Counted on top of each text, which also bounds the number of documents in a block.
 _BYTES_PER_DOCUMENT = 2048
+_BLOCK_OVERLAP = 1 / 16
 
 
 def near_duplicates(
@@ -49,10 +51,11 @@ def near_duplicates(
 
     A null text, or one without words, is linked with nothing. So is a row without an id, whose
     component is null; both are kept. Long texts are shingled whole. Rows that repeat an id count
-    as one document and get the same answer. Other columns are ignored.
+    as one document and get the same answer. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     texts = _texts(docs)
-    sketches = _sketches(texts, hasher)
+    sketches = store(sketch(texts, hasher), "sketches")
     groups = _groups(texts, sketches, hasher, block_bytes)
     component = F.coalesce("component_id", "doc_id")
     return shuffle_join(sketches.select("doc_id", "n_shingles"), groups, ["doc_id"], "left").select(
@@ -71,7 +74,7 @@ def drop_near_duplicates(
     Of the rows that repeat an id, only the one whose text sorts first stays.
     """
     texts = _texts(docs)
-    sketches = _sketches(texts, hasher)
+    sketches = store(sketch(texts, hasher), "sketches")
     groups = _groups(texts, sketches, hasher, block_bytes)
     copies = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     kept = docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
@@ -82,17 +85,13 @@ def drop_near_duplicates(
         versions = kept.join(repeated, "doc_id", "left_semi").select(F.struct("*").alias("row"))
         chosen = first_per_key(versions, ["row.doc_id"], [F.col("row.text").asc_nulls_last()])
         kept = kept.join(repeated, "doc_id", "left_anti").union(chosen.select("row.*"))
-    return kept.select(*(F.struct("*")[name].alias(name) for name in docs.columns))
+    return kept.to(docs.schema.toNullable())
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
-def _sketches(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
-    return store(sketch(texts, hasher), "sketches")
-
-
 def sketch(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
     """Replace ``text`` by its ``bytes``, ``n_shingles``, set ``digest`` and ``buckets``."""
     added = {"bytes": "long", "n_shingles": "long", "digest": "binary", "buckets": "array<long>"}
@@ -174,8 +173,10 @@ def _leader_blocks(members: DataFrame, weights: DataFrame, block_bytes: int) ->
         .groupBy("doc_id")
         .agg(F.min("leader").alias("leader"))
     )
+    reaching = F.array(F.floor("start"), F.floor(F.col("end") + _BLOCK_OVERLAP))
     return (
-        _with_block(followers, ["leader", "doc_id"], weights, block_bytes)
+        _laid_out(followers, ["leader", "doc_id"], weights, block_bytes)
+        .withColumn("block", F.explode(F.array_distinct(reaching)))
         .select("block", F.explode(F.array("doc_id", "leader")).alias("doc_id"))
         .withColumn("group", F.col("doc_id"))
     )
@@ -197,8 +198,10 @@ def _open_tiles(
 
     # This order keeps a group together, and puts those that nearly joined it right behind.
     nearest = unsettled.groupBy("doc_id", "group").agg(F.min("low").alias("nearest"))
-    blocks = _with_block(nearest, ["nearest", "group", "doc_id"], weights, block_bytes)
-    placed = shuffle_join(unsettled.select("bucket", "doc_id"), blocks.drop("nearest"), ["doc_id"])
+    blocks = _laid_out(nearest, ["nearest", "group", "doc_id"], weights, block_bytes).select(
+        "doc_id", "group", F.floor("start").alias("block")
+    )
+    placed = shuffle_join(unsettled.select("bucket", "doc_id"), blocks, ["doc_id"])
     placed = store(placed, "placed-buckets")
     holdings = placed.groupBy("bucket", F.col("block").alias("other_block")).agg(*extent)
     tile = F.array_sort(F.array("block", "other_block"))
@@ -209,10 +212,12 @@ def _open_tiles(
     )
 
 
-def _with_block(rows: DataFrame, order: list[str], weights: DataFrame, size: int) -> DataFrame:
+def _laid_out(rows: DataFrame, order: list[str], weights: DataFrame, size: int) -> DataFrame:
+    """Lay the documents end to end, and add each one's ``start`` and ``end``, counted in blocks."""
     weighed = materialize(shuffle_join(rows, weights, ["doc_id"]))
-    return total_before(weighed, order, "weight", "before").select(
-        *rows.columns, F.floor(F.col("before") / size).alias("block")
+    before = F.col("before")
+    return total_before(weighed, order, "weight", "before").withColumns(
+        {"start": before / size, "end": (before + F.col("weight")) / size}
     )
 
 

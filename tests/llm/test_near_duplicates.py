@@ -71,9 +71,13 @@ def test_borderline_groups_in_tiny_blocks_equal_brute_force(spark):
     assert found(result) == brute_force(dict(enumerate(texts)), 2)
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    base = " ".join(f"w{place}" for place in range(200))
-    docs = corpus.documents(spark, [f"{base} copy{number}" for number in range(600)])
+@pytest.mark.parametrize(("first_words", "kept_ids"), [(200, [0]), (155, [0, 1])])
+def test_a_large_group_takes_linear_work_whoever_leads(spark, monkeypatch, first_words, kept_ids):
+    words = [f"w{place}" for place in range(200)]
+    copies = [f"{' '.join(words)} copy{number}" for number in range(600)]
+    # The shorter first text shares buckets with all copies but is just too unlike them, so each of
+    # them is seated a second time, to be compared with it.
+    docs = corpus.documents(spark, [" ".join(words[:first_words]), *copies])
     seats, confirm = [], dedup._confirm
 
     def counting(given, *rest):
@@ -82,9 +86,9 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(dedup, "_confirm", counting)
     kept = dedup.drop_near_duplicates(docs, block_bytes=150_000)
-    assert [row.doc_id for row in kept.collect()] == [0]
+    assert [row.doc_id for row in corpus.by_id(kept)] == kept_ids
     assert max(count for _, count in seats) < 60
-    assert sum(count for _, count in seats) < 700
+    assert sum(count for _, count in seats) < 700 * len(kept_ids)
 
 
 def test_odd_rows(spark):
