@@ -130,6 +130,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has a ``start`` and exclusive ``end`` in code points from 0, and its ``surprise``.
     A null or empty text has none and scores as a clean one; long texts are scanned whole. Each row
     is scored alone, on its text only. Other columns pass through, unless a new one replaces them.
+    An empty table gives an empty result.
     """
     verdict = F.transform(
         F.array(_reading(model, whole_text(), F.lit(_NOT_LEARNED))),
@@ -152,13 +153,15 @@ def _probability(model: ToxicityModel, reading: Column) -> Column:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     """``text`` and ``toxic`` of the sample. ``max_labelled`` bounds both broadcasts."""
-    chosen = (
+    known = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_labelled)
     )
+    # The task that makes the final choice sees only about twice the rows that it keeps.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = known.where(draw * known.count() <= 2 * max_labelled)
+    chosen = likely.orderBy(draw, "doc_id").limit(max_labelled)
     texts = docs.select("doc_id", whole_text().alias("text"))
     sample = store(texts.join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
     originals = (

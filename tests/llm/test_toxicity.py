@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offerscope.llm import toxicity
 from offerscope.llm.queries import toxicity_scores
 from offerscope.llm.segments import ExtremeValues, best_score, maximal_segments
 from offerscope.llm.tables import held_out, read_corpus_table
@@ -74,6 +75,12 @@ def test_stems_carry_over_and_copies_teach_nothing_extra(spark, model):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
 
 
+def test_the_sample_of_labels_is_bounded(spark):
+    docs = corpus.documents(spark, [f"text number {number}" for number in range(500)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    assert toxicity._examples(docs, labels, max_labelled=40).count() == 40
+
+
 def test_odd_rows_and_an_empty_table(spark, model):
     docs = corpus.with_clashes(corpus.table(spark, corpus.odd_rows(), corpus.DOCUMENTS))
     rows = corpus.by_id(score_toxicity(docs, model))
