@@ -7,27 +7,31 @@ white space independently, each distinct word has to be encoded only once.
 from __future__ import annotations
 
 import os
-import re
 import string
 from array import array
 from collections.abc import Callable, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from offerscope.llm.batches import bounds_of, ranges, split_words
 
+# The ids of several texts end to end, and the bounds between the texts.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 TOKEN_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 250_000
+_CACHED_WORDS = 500_000
+_CACHED_LENGTH = 32
 
 # A plain word is a run of Latin-1 letters, then a run of punctuation. Nothing in it combines, and
 # no special token hides in it.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = '.,;:!?)"*#$%&'
-_PLAIN_WORD = f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
 
 # Every shortcut has to reproduce the tokenizer's own ids for this text.
 _TRIAL_TEXT = " ".join(
@@ -49,11 +53,11 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         self._definition = definition
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, without added special tokens, and the bounds of each text's ids."""
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of whole texts, without added special tokens."""
         if self._works_by_word:
             return self._by_word(texts)
-        return _joined([self._packed(text) for text in texts.to_pylist()])
+        return _joined([_packed(self._tokenizer, text) for text in texts.to_pylist()])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -66,39 +70,72 @@ class Encoder:
     def _works_by_word(self) -> bool:
         if self._tokenizer.normalizer is None or self._tokenizer.pre_tokenizer is None:
             return False
-        return self._by_word(pa.array([_TRIAL_TEXT]))[0].tobytes() == self._packed(_TRIAL_TEXT)
-
-    def _packed(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        ids, _ = self._by_word(pa.array([_TRIAL_TEXT]))
+        return ids.tobytes() == _packed(self._tokenizer, _TRIAL_TEXT)
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_word(self, texts: pa.Array) -> Encoded:
+        """A plain word is its letters and its punctuation; any other word is encoded whole."""
         words = split_words(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        ids, bounds = _joined(list(map(self._word_encoder, distinct)))
-        lengths = np.diff(bounds)[words.codes]
-        return ids[ranges(bounds[words.codes], lengths)], bounds_of(lengths)[words.bounds]
+        distinct = words.vocabulary
+        plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        heads = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(distinct, _MARKS)), "")
+        tails = pc.if_else(plain, pc.utf8_ltrim(distinct, _LETTERS), distinct)
+
+        packed, codes = [], []
+        for pieces, known in ((heads, self._letter_runs), (tails, self._other_words)):
+            pieces = pieces.dictionary_encode()
+            codes.append(pieces.indices.to_numpy() + len(packed))
+            packed.extend(map(known.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False)))
+        ids, bounds = _taken(*_joined(packed), np.column_stack(codes).ravel())
+        ids, bounds = _taken(ids, bounds[::2], words.codes)
+        return ids, bounds[words.bounds]
+
+    @cached_property
+    def _other_words(self) -> _Memo:
+        return _Memo(partial(_packed, self._tokenizer))
 
     @cached_property
-    def _word_encoder(self) -> Callable[[str], bytes]:
-        """Plain words skip the costly normalising and splitting, by a table of their effect."""
+    def _letter_runs(self) -> _Memo:
+        """These skip the costly normalising and splitting, by a table of its effect on a letter."""
         normalize = self._tokenizer.normalizer.normalize_str
-        split, model = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        merge = self._tokenizer.model.tokenize
         spelling = {
-            ord(character): "".join(piece for piece, _ in split(normalize(character)))
-            for character in _LETTERS + _MARKS
+            ord(letter): "".join(piece for piece, _ in split(normalize(letter)))
+            for letter in _LETTERS
         }
-        as_plain = re.compile(_PLAIN_WORD).fullmatch
 
-        @lru_cache(_CACHED_WORDS)
-        def encode_word(word: str) -> bytes:
-            if not (plain := as_plain(word)):
-                return self._packed(word)
-            runs = (model.tokenize(run.translate(spelling)) for run in plain.groups() if run)
-            return array("I", [token.id for run in runs for token in run]).tobytes()
+        def encode(run: str) -> bytes:
+            tokens = merge(run if run.isascii() else run.translate(spelling)) if run else ()
+            return array("I", [token.id for token in tokens]).tobytes()
+
+        return _Memo(encode)
+
+
+class _Memo(dict):
+    """A function's results, forgotten all at once when there are too many."""
+
+    def __init__(self, function: Callable[[str], bytes]) -> None:
+        self._function = function
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        packed = self._function(word)
+        if len(word) <= _CACHED_LENGTH:
+            self[word] = packed
+        return packed
+
+
+def _packed(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
 
-        return encode_word
+def _taken(ids: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> Encoded:
+    lengths = np.diff(bounds)[codes]
+    return ids[ranges(bounds[codes], lengths)], bounds_of(lengths)
 
 
-def _joined(packed: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _joined(packed: Sequence[bytes]) -> Encoded:
     sizes = np.fromiter(map(len, packed), np.int64, len(packed))
     return np.frombuffer(b"".join(packed), np.uint32), bounds_of(sizes // TOKEN_TYPE.itemsize)
