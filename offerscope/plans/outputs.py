@@ -106,4 +106,5 @@ KPI_EXPORTS = (
     Export("kpi_top_cities", kpis.top_cities, ("nb_offres",), ("city",)),
 )
 
-OUTPUTS = (*TABLES, OFFER_EXPORT, SKILL_EXPORT, *KPI_EXPORTS)
+EXPORTS = (OFFER_EXPORT, SKILL_EXPORT, *KPI_EXPORTS)
+OUTPUTS = (*TABLES, *EXPORTS)

@@ -122,12 +122,11 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a refresh in the middle of an export, restart it, and show what had to be written."""
+    """Stop a refresh in the middle of its exports, restart it, and show what had to be written."""
     layout, responses = _new_layout(spark), read_table(spark, data_dir, "result_pages")
-    interrupted = _InterruptedExport(**vars(outputs.OFFER_EXPORT))
-    planned = [interrupted if one is outputs.OFFER_EXPORT else one for one in outputs.OUTPUTS]
+    exports = [_InterruptedExport(**vars(export)) for export in outputs.EXPORTS]
     with suppress(InterruptedError):
-        refresh(responses, layout, outputs=planned)
+        refresh(responses, layout, outputs=[*outputs.TABLES, *exports])
     report = refresh(responses, layout, resume=True)
     redone = [f"{entry.kind}/{entry.output_name}" for entry in report if entry.rewritten]
     rewritten = F.concat_ws("/", "kind", "output_name").isin(redone)
