@@ -71,6 +71,15 @@ def test_an_archived_sweep_feeds_a_stream(spark, run, pages, archive, tmp_path):
     assert rows_of(job.result()) == [(2026, 2, 1, None), (None, None, 1, None)]
 
 
+def test_a_sweep_is_screened_and_enters_the_star(spark, run, pages, archive, tmp_path, data_dir):
+    assert run("screen", *pages, "--raw", archive, "--into", tmp_path / "new", "--max-shift", 1) == 0
+    assert (tmp_path / "new" / "released").exists()
+
+    folders = "--store", tmp_path / "store", "--warehouse", tmp_path / "warehouse"
+    assert run("star", *pages, *folders, "--departments", f"{data_dir}/departments.parquet") == 0
+    assert rows_of(spark.table("dim_skill")) == [("git", 1), ("sql", 2)]
+
+
 def test_a_query_is_printed(run, data_dir, capsys):
     assert run("query", "kpi_peak_week", "--data", data_dir) == 0
     assert "|year|week|nb_offres|" in capsys.readouterr().out

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from offerscope.operators.components import connected_components
 from offerscope.operators.joins import lookup_join, shuffle_join
 from offerscope.operators.quantiles import group_quantiles
-from offerscope.operators.sequences import CHUNK, numbered, split_in_order, with_neighbours
+from offerscope.operators.sequences import (
+    CHUNK,
+    numbered,
+    split_in_order,
+    total_before,
+    with_neighbours,
+)
 from offerscope.operators.sizes import fits_broadcast
 from offerscope.operators.spatial import nearest_site, within_distance
 from tests.builders import table
@@ -90,6 +96,12 @@ def test_neighbours_across_chunks(spark, as_if_large):
     ]
 
 
+def test_running_sums_across_chunks(spark, as_if_large):
+    rows = spark.range(500).withColumn("amount", F.col("id") % 7).repartition(3)
+    found = rows_of(total_before(rows, ["id"], "amount", "before"))
+    assert found == [(n, n % 7, sum(earlier % 7 for earlier in range(n))) for n in range(500)]
+
+
 def test_numbering_across_chunks(spark, as_if_large):
     rows = table(spark, "value int", [(-value,) for value in range(100)])
     assert rows_of(numbered(rows, ["value"], "n")) == [(n - 100, n) for n in range(1, 101)]
