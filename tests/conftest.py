@@ -21,7 +21,7 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("spark")
+    folder = tmp_path_factory.getbasetemp() / "spark"
     settings = {
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs never repay the optimising compiler's effort.
