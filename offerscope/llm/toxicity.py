@@ -14,7 +14,6 @@ import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from offerscope.llm.batches import Batches, Words, hash_strings, slices, split_words
-from offerscope.llm.columns import WORD, whole_text, with_fields
+from offerscope.llm.columns import WORD, bind, whole_text, with_fields
 from offerscope.llm.minmax import MinMaxHasher
 from offerscope.llm.near_duplicates import sketch
 from offerscope.llm.segments import ExtremeValues, best_score, maximal_segments
@@ -66,17 +65,6 @@ _READING = pa.struct(
 )
 
 
-class _Counts:
-    """The sketch, which is mostly zeros and so travels compressed."""
-
-    def __init__(self, table: np.ndarray) -> None:
-        self._compressed = zlib.compress(table, 1)
-
-    @cached_property
-    def table(self) -> np.ndarray:
-        return np.frombuffer(zlib.decompress(self._compressed), np.int32).reshape(-1, 2)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """Clean and toxic counts per cell, the law of clean texts, and a logistic curve."""
@@ -87,6 +75,13 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
+    def sketch(self) -> np.ndarray:
+        """The counts travel compressed, being mostly zeros. Each worker unpacks them once."""
+        held = self.counts.value
+        if "table" not in held:
+            held["table"] = np.frombuffer(zlib.decompress(held["packed"]), np.int32).reshape(-1, 2)
+        return held["table"]
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED
@@ -108,7 +103,7 @@ def fit_toxicity(
     )
     counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     clean, toxic = counts.sum(axis=0).tolist()
-    shared = docs.sparkSession.sparkContext.broadcast(_Counts(counts))
+    shared = docs.sparkSession.sparkContext.broadcast({"packed": zlib.compress(counts, 1)})
     model = ToxicityModel(shared, (toxic + 1) / (clean + toxic + 2))
     if not clean or not toxic:
         return model
@@ -132,13 +127,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     is scored alone, on its text only. Other columns pass through, unless a new one replaces them.
     An empty table gives an empty result.
     """
-    verdict = F.transform(
-        F.array(_reading(model, whole_text(), F.lit(_NOT_LEARNED))),
+    verdict = bind(
+        _reading(model, whole_text(), F.lit(_NOT_LEARNED)),
         lambda reading: F.struct(
             _probability(model, reading).alias("score"), reading["passages"].alias("passages")
         ),
     )
-    return with_fields(docs, verdict[0])
+    return with_fields(docs, verdict)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -213,7 +208,7 @@ def _count_cells(batches: Batches) -> Batches:
 def _word_scores(model: ToxicityModel, words: Words, learned_as: np.ndarray) -> np.ndarray:
     """Each word's log-odds less its cost. A text that was learned does not count for itself."""
     features = _features(words)
-    levels = [model.counts.value.table[_cells(hashes)].min(axis=0) for hashes in features]
+    levels = [model.sketch()[_cells(hashes)].min(axis=0) for hashes in features]
     which = words.codes
     if (learned_as != _NOT_LEARNED).any():
         owners, codes, which = _uses(words)
