@@ -8,10 +8,12 @@ import pytest
 from offerscope.plans import incremental, star
 from offerscope.plans.incremental import from_archive, from_pages, read_facts
 from offerscope.plans.layout import Layout
+from offerscope.plans.queries import build_star_schema
 from offerscope.sources import schemas
 from offerscope.sources.pages import read_page_files
+from offerscope.sqltext import statement
 from tests.builders import offer, page, raw_offers, result_pages, table
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of, run_sql
 
 
 def test_merge_inserts_only_unseen_offers_even_after_a_stop(spark, tmp_path, monkeypatch):
@@ -130,6 +132,15 @@ def test_star_keys_stay_as_they_are_from_load_to_load(spark, tmp_path):
     ]
 
 
+def test_the_star_joins_up_to_the_merged_offers(spark, awkward_dir):
+    found = build_star_schema(spark, awkward_dir).toArrow()
+    expected = run_sql(statement("plans/star_offers"), awkward_dir)
+    assert_same(found.select(expected.column_names), expected)
+    for dimension in star.OFFER_DIMENSIONS:
+        members = set(rows_of(found.select([dimension.key, *dimension.columns])))
+        assert len(members) == len({one[0] for one in members}) == len({one[1:] for one in members})
+
+
 @pytest.mark.parametrize("members", [[1], [1, 2, 2]])
 def test_a_key_must_find_exactly_one_member(spark, members):
     facts, dimension = (table(spark, "k long", [(k,) for k in keys]) for keys in ([1, 2], members))
