@@ -66,7 +66,7 @@ def odd_rows(long_words: int = 60_000) -> list[tuple]:
         (6, prose("twice", 30), "web"),
         (6, prose("twice", 30), "web"),
         (7, prose("twice", 30), None),
-        (-8, "﻿İ \x00 \U0001f600 K", "web"),
+        (-8, "\ufeffİ \x00 \U0001f600 K", "web"),
     ]
 
 

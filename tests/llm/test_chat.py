@@ -81,7 +81,7 @@ def test_the_text_and_its_mask(spark):
 @pytest.mark.parametrize("template", [TEMPLATE, Template("<|im_start|>", "<|im_end|>\n", "\\")])
 def test_hostile_texts_survive_the_round_trip_in_parts(spark, template):
     draws = random.Random(2)
-    bits = [template.opening, template.closing, template.escape, *"0123<\n﻿", "\U0001f600"]
+    bits = [template.opening, template.closing, template.escape, *"0123<\n\ufeff", "\U0001f600"]
     bits += [template.closing[:-2], template.closing[:-1], template.closing[1:]]
 
     def noise():

@@ -30,7 +30,7 @@ def test_sweeps_look_at_the_other_spans_only(spark):
 
 
 def test_excerpts_count_code_points_and_keep_byte_order_marks(spark):
-    text, bounds = "﻿a\U0001f600﻿é￾", [(0, 2), (2, 3), (3, 5), (4, 4), (5, 6)]
+    text, bounds = "\ufeffa\U0001f600\ufeffé\ufffe", [(0, 2), (2, 3), (3, 5), (4, 4), (5, 6)]
     given = [{"start": start, "end": end} for start, end in bounds]
     rows = table(spark, [(text, given)], f"text string, {SPANS}")
     (found,) = rows.select(spans.excerpts(F.col("text"), F.col("spans"))).first()

@@ -53,7 +53,7 @@ def assert_gapless(pieces, capacity):
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     draws = random.Random(12)
-    bits = [*"aBÉßÿ×'s.,!#7 \t\n\x0b\x1c\x85\xa0́̌JΣİ東\U0001f600\x00", "<|endoftext|>"]
+    bits = [*"aBÉßÿ×'s.,!#7 \t\n\x0b\x1c\x85\xa0\u0301\u030cJΣİ東\U0001f600\x00", "<|endoftext|>"]
     texts = ["".join(draws.choices(bits, k=length % 40)) for length in range(3000)]
     encoder = Encoder(Path(tokenizer_path(name)).read_text("utf-8"))
     ids, bounds = encoder.encode(pa.array(texts))
