@@ -72,8 +72,9 @@ def test_an_archived_sweep_feeds_a_stream(spark, run, pages, archive, tmp_path):
 
 
 def test_a_sweep_is_screened_and_enters_the_star(spark, run, pages, archive, tmp_path, data_dir):
-    assert run("screen", *pages, "--raw", archive, "--into", tmp_path / "new", "--max-shift", 1) == 0
-    assert (tmp_path / "new" / "released").exists()
+    screened = tmp_path / "screened"
+    assert run("screen", *pages, "--raw", archive, "--into", screened, "--max-shift", 1) == 0
+    assert (screened / "released").exists()
 
     folders = "--store", tmp_path / "store", "--warehouse", tmp_path / "warehouse"
     assert run("star", *pages, *folders, "--departments", f"{data_dir}/departments.parquet") == 0

@@ -355,17 +355,17 @@ def test_hotspots_join_at_corners_but_not_through_thin_cells(query):
 def test_a_search_needs_all_its_words_whatever_their_accents(query):
     offers = [
         offer(None, title="Ingénieur", text="SQL, sql"),
-        offer("a", title="INGÉNIEUR sql", text="sql"),
+        offer("a", title="INGE\u0301NIEUR sql", text="sql"),
         offer("b", title="Señor", text="sql 한"),
         offer("c", text="un deux trois"),
     ]
-    wordings = ["sql ingenieur SQL", "senor 한", "sql cobol", "++", None]
+    wordings = ["sql ingenieur SQL", "senor \u1112\u1161\u11ab", "sql cobol", "++", None]
     found = rows_of(query("search_offers", offers, [page([], keywords=one) for one in wordings]))
     twice = math.log(2) + math.log(1 + 1.5 / 3.5) * 4.4 / 3.2
     assert found == near(
         [
             (wordings[1], 1, "b", "Señor", 2 * math.log(1 + 3.5 / 1.5), 1),
-            (wordings[0], 1, "a", "INGÉNIEUR sql", twice, 2),
+            (wordings[0], 1, "a", "INGE\u0301NIEUR sql", twice, 2),
             (wordings[0], 2, None, "Ingénieur", twice, 2),
         ]
     )
