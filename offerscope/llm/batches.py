@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take many times the space of their text, so a task handles this much at a time.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -29,11 +31,21 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few slices at a time, unless the session says otherwise."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of whole texts, of about ``SLICE_BYTES`` each."""
+    """Consecutive runs of whole texts, of about ``SLICE_BYTES`` each.
+
+    Workers outlive their tasks, so the memory that Arrow used for the runs is then given back.
+    """
     runs = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
     firsts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
-    return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
+    yield from starmap(slice, pairwise([*firsts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

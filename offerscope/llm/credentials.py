@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from offerscope.llm import spans
+from offerscope.llm.batches import limit_batches
 from offerscope.llm.columns import bind, constant, whole_text, with_fields
 
 IDENTIFIER, SECRET, ENDPOINT = ROLES = ("identifier", "secret", "endpoint")
@@ -123,8 +124,7 @@ def scan_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = RE
     alone, so repeated rows stay repeated. Other columns pass through; ``secrets`` is replaced.
     An empty table gives an empty result.
     """
-    linked = bind(_candidates(whole_text(), kinds), lambda parts: _link(parts, reach))
-    return with_fields(docs, F.struct(linked.alias("secrets")))
+    return with_fields(docs, F.struct(_secrets(docs, kinds, reach).alias("secrets")))
 
 
 def redact_secrets(docs: DataFrame, mask: str = MASK, length: str | None = None) -> DataFrame:
@@ -154,8 +154,12 @@ def redact_secrets(docs: DataFrame, mask: str = MASK, length: str | None = None)
         moved = F.col(length) + F.zeroifnull(F.length(masked) - F.length("text"))
         return F.struct(masked.alias("text"), moved.alias(length))
 
-    found = bind(_candidates(whole_text(), KINDS), lambda parts: _link(parts, REACH))
-    return with_fields(docs, bind(bind(found, redact), changes))
+    return with_fields(docs, bind(bind(_secrets(docs, KINDS, REACH), redact), changes))
+
+
+def _secrets(docs: DataFrame, kinds: Sequence[Kind], reach: int) -> Column:
+    limit_batches(docs.sparkSession)
+    return bind(_candidates(whole_text(), kinds), lambda parts: _link(parts, reach))
 
 
 def _candidates(text: Column, kinds: Sequence[Kind]) -> Column:

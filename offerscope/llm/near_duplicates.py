@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.llm.batches import Batches, bounds_of, ranges, slices
+from offerscope.llm.batches import Batches, bounds_of, limit_batches, ranges, slices
 from offerscope.llm.columns import whole_text
 from offerscope.llm.minmax import MinMaxHasher
 from offerscope.operators.components import connected_components
@@ -94,6 +94,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def sketch(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
     """Replace ``text`` by its ``bytes``, ``n_shingles``, set ``digest`` and ``buckets``."""
+    limit_batches(texts.sparkSession)
     added = {"bytes": "long", "n_shingles": "long", "digest": "binary", "buckets": "array<long>"}
 
     def sketch_batch(batch: pa.RecordBatch) -> pa.RecordBatch:

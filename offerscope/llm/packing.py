@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerscope.llm.batches import Batches, bounds_of, ranges, slices
+from offerscope.llm.batches import Batches, bounds_of, limit_batches, ranges, slices
 from offerscope.llm.columns import whole_text
 from offerscope.llm.cutting_stock import plan_patterns
 from offerscope.llm.tokens import TOKEN_TYPE, Encoder
@@ -29,7 +29,7 @@ from offerscope.workspace import store
 LENGTH_CLASSES = 512
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
-_RUNS = "class long, first_place long, end_place long, first_sequence long, uses long"
+_RUN = ["class", "first_place", "end_place", "first_sequence", "uses"]
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -40,6 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     the job is submitted. A null or empty text is just the end id, and no text is truncated.
     Repeated rows and null ids get pieces like any other row. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text("utf-8")
     # Workers keep a broadcast value between tasks, and with it the encoder and its known words.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
@@ -90,7 +91,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, classes: int = LENGTH_CLASSES)
             raise ValueError(f"Every piece must have between 1 and {capacity} tokens.")
         demand[length_class] = count
     # The linear program bounds the patterns, and so the runs, whatever the number of pieces.
-    runs = F.broadcast(pieces.sparkSession.createDataFrame(list(_runs(demand)), _RUNS))
+    columns = np.array(list(_runs(demand)), np.int64).reshape(-1, len(_RUN)).T
+    runs = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(list(columns), _RUN)))
 
     rank = F.col("place") - F.col("first_place")
     in_sequence = Window.partitionBy("sequence_id").orderBy("draw", "piece")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from offerscope.llm.batches import Batches, Words, hash_strings, slices, split_words
+from offerscope.llm.batches import Batches, Words, hash_strings, limit_batches, slices, split_words
 from offerscope.llm.columns import WORD, bind, whole_text, with_fields
 from offerscope.llm.minmax import MinMaxHasher
 from offerscope.llm.near_duplicates import sketch
@@ -127,6 +127,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     is scored alone, on its text only. Other columns pass through, unless a new one replaces them.
     An empty table gives an empty result.
     """
+    limit_batches(docs.sparkSession)
     verdict = bind(
         _reading(model, whole_text(), F.lit(_NOT_LEARNED)),
         lambda reading: F.struct(
@@ -138,6 +139,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, whose score is below ``threshold``."""
+    limit_batches(docs.sparkSession)
     reading = _reading(model, whole_text(), F.lit(_NOT_LEARNED))
     return docs.where(_probability(model, reading) < threshold)
 
