@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -77,17 +77,21 @@ def nearest_neighbours(
     go to the smaller id, and a query with fewer candidates gets them all.
 
     A row takes no part if its id is null, or its vector is null, empty, zero or holds a null or
-    non-finite number. Repeated rows count once. Only vectors of equal length are compared. If
-    ``max_groves`` do not reach the target recall, that is an error.
+    non-finite number. Repeated rows count once. Only vectors of equal length are compared, and an
+    empty table gives an empty result. It is an error if ``max_groves`` miss the target recall.
     """
-    vector = F.col("vector")
-    finite = F.forall(vector, lambda number: F.abs(number) < math.inf)
-    rows = vectors.select(
+    vector = F.col("embedding")
+    # NaN counts as the largest number, and searching for one yields null if there is a null.
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    usable = (largest > 0) & (largest < math.inf) & ~F.array_contains(vector, math.nan)
+    rows = vectors.where(F.col("vec_id").isNotNull() & usable).select(
         F.col("vec_id").cast("long"),
-        F.col("embedding").alias("vector"),
+        vector.alias("vector"),
+        # A 128-bit digest, which is far cheaper to group and join on than the vector.
+        F.struct(F.xxhash64(vector), F.xxhash64(F.lit(0), vector)).alias("digest"),
         F.coalesce(is_query, F.lit(False)).alias("asked"),
-    ).where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda number: number != 0))
-    rows = store(rows.distinct(), "vectors")
+    )
+    rows = store(rows, "vectors")
     points = _points(rows, k)
 
     answers, recall = [], 1.0
@@ -99,11 +103,12 @@ def nearest_neighbours(
     if not answers:
         return Search(vectors.sparkSession.createDataFrame([], _RESULT), recall)
 
-    asked = points.where("asked").select("point", "vector")
+    asked = points.where("asked").select("point", "digest")
     by_vector = shuffle_join(asked, reduce(DataFrame.union, answers), ["point"])
     others = F.filter("hits", lambda hit: hit["vec_id"] != F.col("vec_id"))
+    queries = rows.where("asked").select("vec_id", "digest").distinct()
     neighbours = (
-        salted_join(rows.where("asked"), by_vector, ["vector"], "vec_id")
+        salted_join(queries, by_vector, ["digest"], "vec_id")
         .select(F.col("vec_id").alias("query_id"), F.posexplode(F.slice(others, 1, k)))
         .select(
             "query_id",
@@ -118,11 +123,14 @@ def nearest_neighbours(
 def _points(rows: DataFrame, k: int) -> DataFrame:
     """The distinct vectors. Ties go to smaller ids, so only ``k + 1`` copies can be answers."""
     ids = F.slice(F.sort_array(F.collect_set("vec_id")), 1, k + 1)
+    # Spark applies this limit before the shuffle too, so a much-copied vector is no burden.
+    copy = F.dense_rank().over(Window.partitionBy("digest", "asked").orderBy("vec_id"))
     points = (
-        top_per_key(rows, ["vector", "asked"], ["vec_id"], k + 1, "copy")
-        .groupBy("vector")
-        .agg(ids.alias("ids"), F.max("asked").alias("asked"))
-        .withColumns({"point": F.xxhash64("ids", "vector"), "length": F.size("vector")})
+        rows.withColumn("copy", copy)
+        .where(F.col("copy") <= k + 1)
+        .groupBy("digest")
+        .agg(ids.alias("ids"), F.max("asked").alias("asked"), F.first("vector").alias("vector"))
+        .withColumns({"point": F.xxhash64("ids", "digest"), "length": F.size("vector")})
     )
     return store(points, "points")
 
@@ -144,9 +152,7 @@ def _search(points: DataFrame, count: int, k: int, forest: Forest) -> tuple[Data
     answers, groves = [], range(forest.first_groves)
     while groves:
         answers.append(_search_groves(points, count, groves, k, forest))
-        hits = F.sort_array(F.array_distinct(F.flatten(F.collect_list("hits"))))
-        merged = reduce(DataFrame.union, answers).groupBy("point")
-        answers = [materialize(merged.agg(F.slice(hits, 1, k + 1).alias("hits")))]
+        answers = [materialize(_merged(reduce(DataFrame.union, answers), k))]
         recall = len(truth & pairs(answers[0])) / len(truth) if truth else 1.0
         if recall >= forest.target_recall:
             return answers[0], recall
@@ -227,9 +233,18 @@ def _brute_force(points: DataFrame, probes: pa.Table, k: int) -> DataFrame:
             yield pa.record_batch([names, hits], schema=_ANSWERS)
 
     found = points.select("ids", "vector").mapInArrow(scan, from_arrow_schema(_ANSWERS))
+    # Every batch answers every probe, so the hits are thinned before they are gathered.
     hits = found.select("point", F.explode("hits").alias("hit"))
     best = top_per_key(hits, ["point"], ["hit"], k + 1, "place")
-    return best.groupBy("point").agg(F.sort_array(F.collect_list("hit")).alias("hits"))
+    return _merged(best.select("point", F.array("hit").alias("hits")), k)
+
+
+def _merged(answers: DataFrame, k: int) -> DataFrame:
+    """The best ``k + 1`` distinct hits of each point. Once sorted, a repeat follows its first."""
+    in_order = F.sort_array(F.flatten(F.collect_list("hits")))
+    distinct = F.filter("hits", lambda hit, place: ~hit.eqNullSafe(F.get("hits", place - 1)))
+    gathered = answers.groupBy("point").agg(in_order.alias("hits"))
+    return gathered.withColumn("hits", F.slice(distinct, 1, k + 1))
 
 
 def _best_hits(vectors: np.ndarray, ids: pa.ListArray, searches: Searches, k: int) -> pa.ListArray:

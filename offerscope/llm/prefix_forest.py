@@ -26,12 +26,14 @@ def lifted(vectors: np.ndarray) -> np.ndarray:
 
 
 def margins(vectors: np.ndarray, trees: int, seed: Sequence[int]) -> np.ndarray:
-    """For each vector, tree and bit, the signed distance to the hyperplane.
+    """For each vector, tree and bit, the side of the hyperplane and how clearly.
 
     A missing last coordinate counts as 0, so queries and lifted vectors meet the same planes.
     """
     planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], trees * HASH_BITS))
-    return (vectors @ planes).reshape(len(vectors), trees, HASH_BITS)
+    # Only directions matter, so single precision is enough once the scale is taken out.
+    directions = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
+    return (directions @ planes.astype(np.float32)).reshape(len(vectors), trees, HASH_BITS)
 
 
 def packed(bits: np.ndarray) -> np.ndarray:
@@ -63,22 +65,16 @@ class PrefixForest:
     def candidates(self, queries: np.ndarray, per_tree: int) -> Iterator[np.ndarray]:
         """For each query, the rows under the longest prefixes that average ``per_tree`` rows.
 
-        The search descends to the longest match in any tree. All trees then ascend together, one
-        bit at a time, so that dense regions end with long prefixes and sparse ones with short.
+        The search descends to the longest match in any tree. All trees then ascend together, in
+        strides that halve, so that dense regions end with long prefixes and sparse ones with short.
         """
         keys = self._keys(queries)
         free = self._unmatched_bits(keys).min(axis=1)
-        firsts, counts = np.zeros_like(keys), np.zeros_like(keys)
-        short = np.arange(len(keys))
-        while len(short):
-            rest = (1 << free[short, None]) - 1
-            firsts[short] = np.searchsorted(self._sorted, keys[short] & ~rest)
-            ends = np.searchsorted(self._sorted, keys[short] | rest, side="right")
-            counts[short] = ends - firsts[short]
-            short = short[(counts[short].mean(axis=1) < per_tree) & (free[short] < HASH_BITS)]
-            free[short] += 1
-
-        for starts, lengths in zip(firsts, counts):
+        for stride in 1 << np.arange(HASH_BITS.bit_length())[::-1]:
+            _, counts = self._under_prefix(keys, free + stride - 1)
+            free += stride * (counts.mean(axis=1) < per_tree)
+
+        for starts, lengths in zip(*self._under_prefix(keys, free)):
             found = np.zeros(self._size, bool)
             found[self._rows[ranges(starts, lengths)]] = True
             yield np.flatnonzero(found)
@@ -87,6 +83,12 @@ class PrefixForest:
         strings = packed(margins(vectors, self._trees, self._seed) > 0)
         return np.arange(self._trees) << HASH_BITS | strings
 
+    def _under_prefix(self, keys: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length of the run that matches each key in all but its ``free`` bits."""
+        rest = (1 << np.minimum(free, HASH_BITS)[:, None]) - 1
+        firsts = np.searchsorted(self._sorted, keys & ~rest)
+        return firsts, np.searchsorted(self._sorted, keys | rest, side="right") - firsts
+
     def _unmatched_bits(self, keys: np.ndarray) -> np.ndarray:
         """The bits beyond the longest prefix in each tree, found on either side of the key."""
         after = np.searchsorted(self._sorted, keys)
