@@ -26,11 +26,11 @@ MARGIN = 0.06
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-WINDOW_WORDS = 8
 SYMBOL = "[#*$%&|<>]"
 
 # One in so many trusted texts sets the threshold instead of being counted.
 _CALIBRATION_SHARE = 5
+_WINDOW_WORDS = 8
 _SCORE_DECIMALS = 4
 
 
@@ -87,7 +87,7 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A null or empty text measures 0 throughout and fails as too short. Long texts are read whole.
     Each row is judged alone, so repeated rows get the same verdict. Other columns pass through,
-    unless they have the name of a new one.
+    unless they have the name of a new one. An empty table gives an empty result.
     """
     text = whole_text()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -127,13 +127,14 @@ def _hashes(tokens: Column) -> Column:
 
 def _ngrams(hashes: Column, buckets: int) -> Column:
     """The bucket of each word and of each pair of adjacent words."""
+    both = F.concat(hashes, _paired(hashes, 1))
+    return F.transform(both, lambda hashed: F.pmod(hashed, F.lit(buckets)))
 
-    def bucket(hashed: Column) -> Column:
-        return F.pmod(hashed, F.lit(buckets))
 
-    following = F.slice(hashes, 2, F.size(hashes))
-    pairs = F.transform(following, lambda word, place: bucket(F.xxhash64(hashes[place], word)))
-    return F.concat(F.transform(hashes, bucket), pairs)
+def _paired(hashes: Column, step: int) -> Column:
+    """From the hashes of all runs of ``step`` words, those of all runs twice as long."""
+    later = F.slice(hashes, step + 1, F.size(hashes))
+    return F.transform(later, lambda second, place: F.xxhash64(hashes[place], second))
 
 
 def _repeats(items: Column) -> Column:
@@ -145,7 +146,7 @@ def _words_in_repeated_windows(hashes: Column) -> Column:
 
     def covered(starts: Column) -> Column:
         reaches = F.transform(
-            starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))
+            starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_WINDOW_WORDS))
         )
         return F.aggregate(reaches, F.lit(0), lambda so_far, reach: so_far + reach)
 
@@ -156,10 +157,9 @@ def _words_in_repeated_windows(hashes: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda one, at: F.struct(one.alias("hash"), at.alias("start")))
+        placed = F.transform(windows, lambda w, at: F.struct(w.alias("hash"), at.alias("start")))
         starts = bind(F.sort_array(placed), repeated_starts)
         return F.when(_repeats(windows) > 0, bind(starts, covered)).otherwise(0)
 
-    last_words = F.slice(hashes, WINDOW_WORDS, F.size(hashes))
-    windows = F.transform(last_words, lambda _, at: F.xxhash64(F.slice(hashes, at + 1, WINDOW_WORDS)))
-    return bind(windows, count)
+    fours = bind(_paired(hashes, 1), lambda pairs: _paired(pairs, 2))
+    return bind(bind(fours, lambda runs: _paired(runs, 4)), count)
