@@ -15,6 +15,7 @@ from offerscope.functions.arrays import steps
 from offerscope.functions.dates import utc_date, week_start
 from offerscope.functions.text import is_filled
 from offerscope.operators.sequences import CHUNK, split_in_order, with_neighbours
+from offerscope.workspace import materialize
 
 SIGHTING_ORDER = ("collected_at", "seq")
 TRACKED_COLUMNS = ("title", "contract_type", "city", "salary_median", "is_remote")
@@ -28,6 +29,8 @@ def version_history(raw: DataFrame, rules: Rules = ORIGINAL) -> DataFrame:
     """
     state = F.struct(*TRACKED_COLUMNS).alias("state")
     sightings = enrich(raw.dropna(subset="id"), rules).select("id", *SIGHTING_ORDER, state)
+    # Splitting samples its input first, which would parse every text a second time.
+    sightings = materialize(sightings)
     # Copies are dropped within the shuffle that the windows need anyway.
     chunks = split_in_order(sightings, "id", SIGHTING_ORDER).repartition(CHUNK, "id").distinct()
     rows = with_neighbours(chunks, "id", SIGHTING_ORDER, ["state", "collected_at"])
