@@ -29,32 +29,49 @@ def ranked_matches(offers: DataFrame, searches: DataFrame, k: int = PAGE_SIZE) -
     texts = store(offers.select("id", "title", terms), "offer-words")
     n_offers, mean_length = texts.agg(F.count("*"), F.avg(F.size("words"))).first()
 
-    postings = texts.withColumn("word", F.explode(F.array_distinct("words")))
-    with_word = F.col("count")
-    weight = F.log1p((n_offers - with_word + 0.5) / (with_word + 0.5)).alias("weight")
-    wanted = (
+    wanted = materialize(
         searches.select("keywords")
         .distinct()
         .withColumn("word", F.explode(F.array_distinct(_words(F.col("keywords")))))
     )
+    offer = F.struct("id", "title", F.size("words").alias("length")).alias("offer")
+    # Only the words that some search asks for are indexed.
+    postings = materialize(
+        lookup_join(
+            texts.select(offer, F.explode("words").alias("word")),
+            wanted.select("word").distinct(),
+            ["word"],
+            spread_by="offer",
+        )
+        .groupBy("offer", "word")
+        .agg(F.count("*").alias("uses"))
+    )
+
+    with_word = F.zeroifnull("count")
+    weight = F.log1p((n_offers - with_word + 0.5) / (with_word + 0.5)).alias("weight")
     anchored = (
         shuffle_join(wanted, postings.groupBy("word").count(), ["word"], "left")
-        .fillna(0, "count")
         .groupBy("keywords")
         .agg(F.sort_array(F.collect_list(F.struct(weight, "word")), asc=False).alias("terms"))
         .withColumn("word", F.col("terms")[0]["word"])
     )
+    holders = (
+        postings.groupBy("offer")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "uses"))).alias("uses"))
+        .withColumn("word", F.explode(F.map_keys("uses")))
+    )
 
     def add_term(score: Column, term: Column) -> Column:
-        uses = F.size("words") - F.size(F.array_remove("words", term["word"]))
-        dilution = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.size("words") / (mean_length or 1)
+        """A word that the offer lacks makes the score null."""
+        uses = F.try_element_at("uses", term["word"])
+        dilution = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("offer.length") / (mean_length or 1)
         return score + term["weight"] * (SATURATION + 1) * uses / (uses + SATURATION * dilution)
 
     matches = materialize(
-        lookup_join(postings, anchored, ["word"], spread_by="id")
-        .where(F.forall("terms.word", lambda word: F.array_contains("words", word)))
+        lookup_join(holders, anchored, ["word"], spread_by="offer")
         .withColumn("score", F.aggregate("terms", F.lit(0.0), add_term))
-        .select("keywords", "id", "title", "score")
+        .select("keywords", "offer.id", "offer.title", "score")
+        .where(F.col("score").isNotNull())
     )
     order = [F.round("score", _SCORE_DECIMALS).desc(), F.asc_nulls_last("id")]
     best = top_per_key(matches, ["keywords"], order, k, "match_rank")
