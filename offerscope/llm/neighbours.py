@@ -5,6 +5,9 @@ Spark sorts it and cuts it into cells of equal size, so no region of space can o
 cell is searched with further trees of its own. A query visits the few cells of a grove in which its
 neighbours are likeliest, since moving queries costs far less than another copy of the index. Groves
 are added until the recall on a sample of queries, measured against brute force, reaches its target.
+
+Near copies share a string, and their run may fill many cells. A query that meets a part of a run
+visits all of it, and a cell with many visitors takes them in blocks, each in a search of its own.
 """
 
 from __future__ import annotations
@@ -22,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from offerscope.llm.batches import Batches, bounds_of, ranges
-from offerscope.llm.prefix_forest import PrefixForest, likely_strings, margins, packed
-from offerscope.operators.joins import salted_join, shuffle_join
+from offerscope.llm.prefix_forest import HASH_BITS, PrefixForest, likely_strings, margins, packed
+from offerscope.operators.joins import lookup_join, salted_join, shuffle_join
 from offerscope.operators.ranking import top_per_key
 from offerscope.operators.sequences import total_before
 from offerscope.workspace import materialize, store
@@ -43,7 +46,7 @@ class Forest:
 
     ``probes`` bounds the sample of queries on which recall is measured. It only decides how many
     groves there are; every grove indexes every vector. In each trunk, a query tries both values of
-    its ``doubtful_bits`` least certain bits.
+    its ``doubtful_bits`` least certain bits, among the leading ones and among all.
     """
 
     cell_vectors: int = 8192
@@ -177,22 +180,45 @@ def _search_groves(
         return pa.table([visitors["point"], hits], schema=_ANSWERS)
 
     homes, visits, cell = F.col("homes"), F.col("visits"), F.col("cell")
-    return (
-        shuffle_join(points, _seats(points, count, groves, k, forest), ["point"])
+    seats = materialize(_seats(points, count, groves, k, forest))
+    seated = (
+        shuffle_join(points, seats, ["point"])
         .withColumn("cell", F.explode(F.array_union(homes, visits)))
         .withColumns(
             {"member": F.array_contains(homes, cell), "visitor": F.array_contains(visits, cell)}
         )
         .select("cell", "member", "visitor", "point", "ids", "vector")
-        .groupBy("cell")
+    )
+    return (
+        _in_blocks(seated, seats, forest.cell_vectors)
+        .groupBy("cell", "block")
         .applyInArrow(search_cell, from_arrow_schema(_ANSWERS))
     )
 
 
+def _in_blocks(seated: DataFrame, seats: DataFrame, size: int) -> DataFrame:
+    """Deal each cell's visitors into blocks of about ``size``, and copy its members to each."""
+    crowded = (
+        seats.select(F.explode("visits").alias("cell"))
+        .groupBy("cell")
+        .agg(F.ceil(F.count("*") / size).alias("blocks"))
+        .where(F.col("blocks") > 1)
+    )
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.pmod("point", blocks)
+    entered = F.when(F.col("member"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
+    return (
+        lookup_join(seated, crowded, ["cell"], "point", "left")
+        .withColumn("block", F.explode(entered))
+        .withColumn("visitor", F.col("visitor") & (F.col("block") == own))
+        .drop("blocks")
+    )
+
+
 def _seats(points: DataFrame, count: int, groves: range, k: int, forest: Forest) -> DataFrame:
     """Each point's ``homes``, one cell per grove, and the cells that it ``visits`` as a query."""
     cells = math.ceil(count / max(forest.cell_vectors, 2 * (k + 1)))
-    # About this many bits decide the cell.
+    # About this many bits decide the cell, except in a dense region, where any bit may.
     prefix_bits = cells.bit_length() + 1
 
     def entries(names: np.ndarray, trunk: int, strings: np.ndarray, member: int) -> pa.RecordBatch:
@@ -205,9 +231,10 @@ def _seats(points: DataFrame, count: int, groves: range, k: int, forest: Forest)
             vectors = _matrix(batch["vector"])
             for trunk, grove in enumerate(groves):
                 distances = margins(vectors, 1, [forest.seed, grove])
-                tried = likely_strings(distances[asked], prefix_bits, forest.doubtful_bits)
                 yield entries(names, trunk, packed(distances > 0), member=1)
-                yield entries(names[asked], trunk, tried[:, 0], member=0)
+                for bits in (prefix_bits, HASH_BITS):
+                    tried = likely_strings(distances[asked], bits, forest.doubtful_bits)
+                    yield entries(names[asked], trunk, tried[:, 0], member=0)
 
     trunks = points.mapInArrow(hash_points, from_arrow_schema(_ENTRIES))
     order = ["trunk", "string", "point", "member"]
@@ -215,9 +242,30 @@ def _seats(points: DataFrame, count: int, groves: range, k: int, forest: Forest)
     # Every trunk holds all points, so the cells of one trunk never run into the next.
     rank = F.least("before", (F.col("trunk") + 1) * count - 1).cast("decimal(20)")
     cell = F.call_function("div", rank * cells, F.lit(count)) + groves.start * cells
-    return placed.groupBy("point").agg(
-        F.collect_set(F.when(F.col("member") == 1, cell)).alias("homes"),
-        F.collect_set(F.when(F.col("member") == 0, cell)).alias("visits"),
+    placed = placed.withColumn("cell", cell)
+    spanned = F.transform("spans", lambda span: F.sequence(span["first"], span["last"]))
+    return (
+        lookup_join(placed, _spans(placed), ["cell"], spread_by="point")
+        .groupBy("point")
+        .agg(
+            F.collect_set(F.when(F.col("member") == 1, F.col("cell"))).alias("homes"),
+            F.collect_set(F.when(F.col("member") == 0, F.col("span"))).alias("spans"),
+        )
+        .select("point", "homes", F.array_distinct(F.flatten(spanned)).alias("visits"))
+    )
+
+
+def _spans(placed: DataFrame) -> DataFrame:
+    """Each cell's ``span``: the ``first`` and ``last`` cell with which it shares a string."""
+    run = Window.partitionBy("trunk", "string")
+    # Only the strings at the two ends of a cell can run on into others.
+    return (
+        placed.groupBy("trunk", "cell")
+        .agg(F.array(F.min("string"), F.max("string")).alias("ends"))
+        .withColumn("string", F.explode("ends"))
+        .withColumns({"first": F.min("cell").over(run), "last": F.max("cell").over(run)})
+        .groupBy("cell")
+        .agg(F.struct(F.min("first").alias("first"), F.max("last").alias("last")).alias("span"))
     )
 
 

@@ -52,6 +52,18 @@ def test_groves_are_added_until_the_recall_is_reached(spark):
         nearest_neighbours(rows, F.col("vec_id") % 15 == 0, 10, stunted)
 
 
+@pytest.mark.parametrize("spread", [1e-5, 0.03], ids=["one string", "several strings"])
+def test_near_copies_that_fill_many_cells_find_their_neighbours(spark, either_size, spread):
+    draws = np.random.default_rng(11)
+    copies = draws.normal(size=64) + draws.normal(0, spread, (1200, 64))
+    vectors = np.concatenate([copies, draws.normal(size=(800, 64))])
+    rows = corpus.table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    # The copies fill twelve cells, and their queries three blocks in each.
+    asked = (F.col("vec_id") < len(copies)) & (F.col("vec_id") % 4 == 0)
+    search = nearest_neighbours(rows, asked, 10, Forest(cell_vectors=100, max_groves=3))
+    assert recall(search.neighbours, copies, 10, 4) == 1
+
+
 def test_odd_rows_and_an_empty_table(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(100 + place, vector) for place, vector in enumerate(unusable)] + [(None, [9.0, 9.0])]
