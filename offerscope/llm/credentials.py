@@ -1,7 +1,7 @@
 """Finding credentials, including those that only show as such when their parts stand together.
 
 A user name, a host or a random-looking word is harmless alone. It is reported when a complementary
-part lies within reach in the same scope: a paragraph, a configuration section or a code block. That
+part lies anywhere in the same scope: a paragraph, a configuration section or a code block. That
 is an interval join, and since no scope crosses a document, it runs within each row, unshuffled.
 """
 
@@ -28,9 +28,6 @@ IDENTIFIER, SECRET, ENDPOINT = ROLES = ("identifier", "secret", "endpoint")
 # A name and a host are no credential without a secret.
 COMPLEMENTS = {IDENTIFIER: [SECRET], SECRET: [IDENTIFIER, ENDPOINT], ENDPOINT: [SECRET]}
 
-# The most characters between two parts of one credential.
-REACH = 200
-
 MASK = "[REDACTED]"
 
 
@@ -113,12 +110,15 @@ _CANDIDATES = pa.list_(
 )
 
 
-def scan_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = REACH) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int | None = None
+) -> DataFrame:
     """Add ``secrets`` to rows that have a ``text``: all strong parts, and the linked weak ones.
 
     Each has its ``kind``, ``role``, ``start`` and exclusive ``end`` in code points from 0, and
-    ``linked``: the complementary roles found beside it. Parts may overlap. They are sorted by
-    start, and ties by the order of ``kinds``.
+    ``linked``: the complementary roles found in its scope. Parts may overlap. They are sorted by
+    start, and ties by the order of ``kinds``. Linked parts may lie any distance apart, unless
+    ``reach`` gives the most characters between them.
 
     A null or empty text has none, and texts of any length are scanned whole. Each row is judged
     alone, so repeated rows stay repeated. Other columns pass through; ``secrets`` is replaced.
@@ -154,10 +154,10 @@ def redact_secrets(docs: DataFrame, mask: str = MASK, length: str | None = None)
         moved = F.col(length) + F.zeroifnull(F.length(masked) - F.length("text"))
         return F.struct(masked.alias("text"), moved.alias(length))
 
-    return with_fields(docs, bind(bind(_secrets(docs, KINDS, REACH), redact), changes))
+    return with_fields(docs, bind(bind(_secrets(docs, KINDS), redact), changes))
 
 
-def _secrets(docs: DataFrame, kinds: Sequence[Kind], reach: int) -> Column:
+def _secrets(docs: DataFrame, kinds: Sequence[Kind], reach: int | None = None) -> Column:
     limit_batches(docs.sparkSession)
     return bind(_candidates(whole_text(), kinds), lambda parts: _link(parts, reach))
 
@@ -193,7 +193,7 @@ def _candidates(text: Column, kinds: Sequence[Kind]) -> Column:
     return find_parts(text)
 
 
-def _link(parts: Column, reach: int) -> Column:
+def _link(parts: Column, reach: int | None) -> Column:
     """Join each part to the nearest one of each role on either side, and drop lone weak parts."""
 
     def sweep(role: Column) -> Column:
@@ -203,8 +203,10 @@ def _link(parts: Column, reach: int) -> Column:
         )
 
     def join(part: Column, place: Column, nearest: Column) -> Column:
-        first = F.greatest(part["start"] - reach, part["scope_start"] + 1)
-        last = F.least(part["end"] + reach, part["scope_end"] - 1)
+        first, last = part["scope_start"] + 1, part["scope_end"] - 1
+        if reach is not None:
+            first = F.greatest(part["start"] - reach, first)
+            last = F.least(part["end"] + reach, last)
 
         def beside(role: Column) -> Column:
             around = nearest[role][place]

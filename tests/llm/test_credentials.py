@@ -19,7 +19,7 @@ LINKS = {
     "user: anna, host: db.example": [],
     "pwd=abc": [],
     f"{ACCESS}\n{OPAQUE}": [("access", ["secret"]), ("opaque", ["identifier"])],
-    f"{ACCESS}{FAR} {OPAQUE}": [("access", [])],
+    f"{ACCESS}{FAR} {OPAQUE}": [("access", ["secret"]), ("opaque", ["identifier"])],
     f"{ACCESS}\n\n{OPAQUE}": [("access", [])],
     "[one]\nuser=anna\n[two]\npwd=abc": [],
     "[db]\npwd=abc\nDB_USER=anna\nhost=db.example": [
@@ -52,6 +52,21 @@ def test_weak_parts_count_only_beside_a_complement(spark):
     assert [[(p.kind, p.linked) for p in row.secrets] for row in rows] == list(LINKS.values())
 
 
+def test_parts_are_linked_and_masked_across_their_whole_scope(spark):
+    # Made-up settings, with 12,000 characters between the parts of a credential.
+    filler = "retries = 3\n" * 1000
+    masked = {
+        f"[db]\nuser=anna\n{filler}pwd=abc": f"[db]\nuser=#\n{filler}pwd=#",
+        f"[db]\npwd=abc\n{filler}host=db.example": f"[db]\npwd=#\n{filler}host=#",
+        f"```\n{ACCESS}\n{filler}{OPAQUE}\n```": f"```\n#\n{filler}#\n```",
+    }
+    apart = f"[one]\nuser=anna\n{filler}[two]\npwd=abc"
+    docs = corpus.documents(spark, [*masked, apart])
+    assert [len(row.secrets) for row in corpus.by_id(scan_secrets(docs))] == [2, 2, 2, 0]
+    texts = [row.text for row in corpus.by_id(redact_secrets(docs, "#"))]
+    assert texts == [*masked.values(), apart]
+
+
 def test_reach_is_measured_between_the_parts(spark):
     texts = [f"{ACCESS}{' ' * gap}{OPAQUE}" for gap in (10, 11)]
     texts += [f"{OPAQUE}{' ' * gap}{ACCESS}" for gap in (10, 11)]
