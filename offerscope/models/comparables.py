@@ -1,14 +1,17 @@
-"""The most similar offers that state their pay, found by MinHash and then scored exactly.
+"""The most similar offers that state their pay, found exactly.
 
-Offers with the same department and skills, a profile, are searched once. Each of several hash
-functions orders a profile's skills, and its first one, two, three and more name its buckets: the
-more alike two profiles are, the deeper the buckets they share. A bucket lists only the few paid
-offers with the fewest other skills, which promise the most. So every profile, narrow or wide, meets
-a bounded number of candidates.
+Offers with the same department and skills, a profile, are searched once. A department's seeking
+profiles and its paid offers are each dealt into blocks, and every two blocks meet in a tile, where
+an index by skill counts what they share. The best matches of all are among the best of their tiles.
+The work grows with the product of the two sides, but no tile grows with its department.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +20,19 @@ from offerscope.operators.joins import lookup_join
 from offerscope.operators.ranking import top_per_key
 from offerscope.workspace import materialize
 
-ORDERINGS = 24
-DEPTHS = (2, 3, 4, 6, 8, 12)
+# About this many rows of either side make a tile. No result depends on it.
+BLOCK_ROWS = 8192
 
 _PROFILE = ("department", "skills")
-_AS_MATCH = {"id": "match_id", "salary_median": "match_salary", "skills": "match_skills"}
+_TILE = ("department", "seeker_block", "paid_block")
+_AS_MATCH = {"id": "match_id", "salary_median": "match_salary"}
 
 
 def best_matches(offers: DataFrame, k: int = 5) -> DataFrame:
-    """For each offer without pay, ``k`` of the most similar offers with pay in its department.
+    """For each offer without pay, the ``k`` most similar offers with pay in its department.
 
     ``similarity`` is the exact Jaccard index of the two skill lists. An offer gets ``k`` matches
-    whenever that many share a skill with it.
+    whenever that many share a skill with it. Ties go to the smaller id.
     """
     usable = F.col("id").isNotNull() & is_filled("department") & (F.size("skills") > 0)
     skills = F.sort_array(F.array_distinct("skills")).alias("skills")
@@ -46,37 +50,70 @@ def best_matches(offers: DataFrame, k: int = 5) -> DataFrame:
 
 
 def candidates(seekers: DataFrame, paid: DataFrame, k: int) -> DataFrame:
-    """The distinct pairs of a seeking profile and a paid offer that one of its buckets lists."""
-    # Offers of one profile are equally good matches, so no more than k of them can be needed.
-    listed = _per_bucket(top_per_key(paid, _PROFILE, ["id"], k, "_n").drop("_n"))
-    # Ties fall differently in each bucket, so that a profile's buckets list different offers.
-    promise = [F.size("skills"), F.xxhash64("bucket", "id")]
+    """Each seeking profile with its ``k`` best paid offers in every block of its department."""
     match = F.struct(*(F.col(name).alias(alias) for name, alias in _AS_MATCH.items()))
-    index = (
-        top_per_key(listed, ["department", "bucket"], promise, k, "_n")
-        .groupBy("department", "bucket")
-        .agg(F.collect_list(match).alias("matches"))
-    )
-    found = lookup_join(_per_bucket(seekers), index, ["department", "bucket"], spread_by="skills")
-    return found.select(*_PROFILE, F.inline("matches")).distinct()
+    # Offers of one profile are equally good matches, so no more than k of them can be needed.
+    listed = top_per_key(paid, _PROFILE, ["id"], k, "_n").select(*_PROFILE, match.alias("match"))
+    rows = materialize(listed.unionByName(seekers.select(*_PROFILE), allowMissingColumns=True))
+    pairs = rows.withColumn("match_skills", F.col("skills")).schema
 
+    def search(tile: pa.Table) -> pa.Table:
+        return _best_in_tile(tile, k)
 
-def _per_bucket(profiles: DataFrame) -> DataFrame:
-    """One row per ``bucket``. Few rows become many, so they are spread out beforehand."""
+    # Tiles hold few bytes and much work, so Spark must not merge their tasks by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = _tiles(rows).repartition(tasks, *_TILE).groupBy(*_TILE).applyInArrow(search, pairs)
+    return found.select(*_PROFILE, "match.*", "match_skills")
 
-    def ordered(ordering: Column) -> Column:
-        keyed = F.transform("skills", lambda s: F.struct(F.xxhash64(ordering, s), s.alias("skill")))
-        return F.sort_array(keyed)["skill"]
 
-    def leading(skills: Column) -> Column:
-        return F.array(*(F.sort_array(F.slice(skills, 1, depth)) for depth in DEPTHS))
+def _tiles(rows: DataFrame) -> DataFrame:
+    """Put each row into one block of its own side, and copy it to every block of the other."""
+    sides = {"seeker_block": F.col("match").isNull(), "paid_block": F.col("match").isNotNull()}
+    counts = rows.groupBy("department").agg(
+        *(F.ceil(F.count_if(side) / BLOCK_ROWS).alias(f"{name}s") for name, side in sides.items())
+    )
+
+    def blocks(name: str) -> Column:
+        count = F.col(f"{name}s")
+        own = F.array(F.pmod(F.xxhash64("skills", "match"), count))
+        return F.explode(F.when(sides[name], own).otherwise(F.sequence(F.lit(0), count - 1)))
+
+    two_sided = counts.where("seeker_blocks > 0 AND paid_blocks > 0")
+    return (
+        lookup_join(rows, two_sided, ["department"], spread_by="skills")
+        .withColumn("seeker_block", blocks("seeker_block"))
+        .withColumn("paid_block", blocks("paid_block"))
+        .select(*_TILE, "skills", "match")
+    )
 
-    orderings = F.transform(F.lit(list(range(ORDERINGS))), ordered)
-    singles = F.transform("skills", lambda skill: F.array(skill))
-    subsets = F.concat(singles, F.flatten(F.transform(orderings, leading)), F.array("skills"))
-    buckets = F.array_distinct(F.transform(subsets, lambda subset: F.xxhash64(subset)))
 
-    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Spark would skip a shuffle on the very keys of the one before, and run a single task.
-    spread = profiles.repartition(tasks, F.xxhash64(*_PROFILE))
-    return spread.withColumn("bucket", F.explode(buckets))
+def _best_in_tile(tile: pa.Table, k: int) -> pa.Table:
+    """The ``k`` most similar paid rows for each row without a ``match``, ties to the smaller id."""
+    seekers = tile.filter(tile["match"].is_null())
+    paid = tile.filter(tile["match"].is_valid()).sort_by("match")
+    holders = defaultdict(lambda: np.zeros(len(paid), bool))
+    sizes = np.zeros(len(paid), np.int32)
+    for row, skills in enumerate(paid["skills"].to_pylist()):
+        sizes[row] = len(skills)
+        for skill in skills:
+            holders[skill][row] = True
+
+    asking, chosen = [], []
+    for row, skills in enumerate(seekers["skills"].to_pylist()):
+        shared = np.zeros_like(sizes)
+        for skill in holders.keys() & skills:
+            shared += holders[skill]
+        similarity = shared / (sizes + len(skills) - shared)
+        least = np.partition(similarity, -k)[-k] if len(paid) > k else 0
+        near = np.flatnonzero((similarity >= least) & (shared > 0))
+        best = near[np.argsort(-similarity[near], kind="stable")[:k]].tolist()
+        asking += [row] * len(best)
+        chosen += best
+
+    matches = paid.take(pa.array(chosen, pa.int64()))
+    return (
+        seekers.select(_PROFILE)
+        .take(pa.array(asking, pa.int64()))
+        .append_column("match", matches["match"])
+        .append_column("match_skills", matches["skills"])
+    )

@@ -83,6 +83,24 @@ def test_comparable_offers_come_close_to_the_true_best(spark, either_size, vocab
     assert reached >= 0.9 * possible
 
 
+@pytest.mark.parametrize("sizes", [range(1, 9), range(13, 20)], ids=["narrow", "wide"])
+def test_comparable_offers_are_the_true_best_across_tiles(spark, either_size, monkeypatch, sizes):
+    monkeypatch.setattr(comparables, "BLOCK_ROWS", 150, raising=False)
+    rows = profiles_of(1200, SKILLS, sizes)
+    rows += [("unpaid alone", "01", None, ["sql"]), ("paid alone", "02", 1.0, ["sql"])]
+    expected = set()
+    for offer_id, department, pay, mine in rows:
+        ranked = sorted(
+            (-len(set(mine) & set(theirs)) / len({*mine, *theirs}), other, their_pay)
+            for other, where, their_pay, theirs in rows
+            if not pay and their_pay and where == department != "" and set(mine) & set(theirs)
+        )
+        for rank, (negated, other, their_pay) in enumerate(ranked[:5], 1):
+            expected.add((offer_id, rank, other, -negated, their_pay))
+    matches = comparables.best_matches(table(spark, PROFILES, rows))
+    assert sorted(map(tuple, matches.collect())) == sorted(expected)
+
+
 def test_twice_the_wide_profiles_meet_about_twice_the_candidates(spark):
     def candidates(count):
         offers = table(spark, PROFILES, profiles_of(count, SKILLS, range(13, 20)))
