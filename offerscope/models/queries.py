@@ -50,9 +50,7 @@ def forecast_skill_demand(
     return forecast.skill_demand(read_offers(spark, data_dir, CORRECTED), cutoff)
 
 
-def discover_roles(
-    spark: SparkSession, data_dir: str, min_share: float = roles.MIN_SHARE
-) -> DataFrame:
+def discover_roles(spark: SparkSession, data_dir: str, min_share: float = 0.0) -> DataFrame:
     """The role behind each job title, learnt from the titles, with the role's median pay."""
     offers = read_offers(spark, data_dir, CORRECTED, keep=["romecode"])
     return roles.discover(offers, min_share=min_share)

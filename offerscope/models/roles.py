@@ -18,7 +18,6 @@ from offerscope.operators.joins import lookup_join
 from offerscope.operators.ranking import first_per_key
 from offerscope.workspace import materialize
 
-MIN_SHARE = 1 / 5000
 # A longer name ("consultant bi") is a role of its own if it is at least this common, relative to
 # the shorter name within it ("consultant"). A decorated one ("consultant junior") is far rarer.
 SPECIALTY_SHARE = 0.5
@@ -27,12 +26,12 @@ SPECIALTY_SHARE = 0.5
 _ASIDES = r"(?U)\([^()]*\)|[-–,]?\s*\b\w\s?/\s?\w\b"
 
 
-def discover(offers: DataFrame, min_offers: int = 2, min_share: float = MIN_SHARE) -> DataFrame:
+def discover(offers: DataFrame, min_offers: int = 2, min_share: float = 0.0) -> DataFrame:
     """One row per distinct ``title``, with its role and family, and the role's offers and pay.
 
-    A name must be the whole title of at least ``min_offers`` offers and ``min_share`` of them all,
-    which bounds the number of roles. Titles that contain no name share a catch-all role. ``offers``
-    must carry the raw ``romecode``.
+    A name must be the whole title of at least ``min_offers`` offers, however large the table,
+    and of ``min_share`` of them all if that is given. Titles that contain no name share a catch-all
+    role. ``offers`` must carry the raw ``romecode``.
     """
     phrase = _phrase().alias("phrase")
     posts = materialize(offers.select("id", "title", "salary_median", "romecode", phrase))
@@ -97,18 +96,28 @@ def _roles_of_phrases(titles: DataFrame, min_uses: Column) -> DataFrame:
         )
         .withColumn("words", F.split("phrase", " "))
     )
-    # A name is tried only on the phrases that hold its first two words, or its only one.
     names = phrases.where(F.col("uses") >= min_uses).select(
-        F.slice("words", 1, 2).alias("anchor"), F.col("words").alias("name"), "uses", "role_name"
+        F.col("words").alias("name"), "uses", "role_name"
     )
+    # Any number of names may share an anchor, their first two words or their only one. So a phrase
+    # that holds an anchor looks up its own words from there on, once for each length of name.
+    lengths = names.select(
+        F.slice("name", 1, 2).alias("anchor"), F.size("name").alias("length")
+    ).distinct()
     runs = F.transform(
         "words", lambda word, place: F.array(F.array(word), F.slice("words", place + 1, 2))
     )
-    anchors = phrases.select("phrase", F.explode(F.array_distinct(F.flatten(runs))).alias("anchor"))
-    phrase, name = (F.concat_ws(" ", F.lit(""), text, F.lit("")) for text in ("phrase", "name"))
+    anchors = phrases.select("phrase", F.posexplode(runs).alias("place", "runs")).select(
+        "phrase", "place", F.explode(F.array_distinct("runs")).alias("anchor")
+    )
+    excerpt = F.slice(F.split("phrase", " "), F.col("place") + 1, F.col("length"))
+    excerpts = (
+        lookup_join(anchors, lengths, ["anchor"], spread_by="phrase")
+        .select("phrase", excerpt.alias("name"))
+        .distinct()
+    )
     contained = (
-        lookup_join(anchors, names, ["anchor"], spread_by="phrase")
-        .where(phrase.contains(name))
+        lookup_join(excerpts, names, ["name"], spread_by="phrase")
         .withColumn("most_uses", F.max("uses").over(Window.partitionBy("phrase")))
     )
     common = contained.where(F.col("uses") >= SPECIALTY_SHARE * F.col("most_uses"))

@@ -263,6 +263,14 @@ def test_roles_absorb_decorations_but_keep_specialties_apart(spark):
     }
 
 
+def test_a_rare_role_stays_a_role_among_many_offers(spark):
+    few = cleaned(spark, [offer("a", title="Actuaire"), offer("b", title="Data Analyst")])
+    copies = F.when(F.col("title") == "Actuaire", 30).otherwise(160_000)
+    many = materialize(few).withColumn("id", F.explode(F.sequence(F.lit(1), copies)))
+    found = {row.title: (row.role_name, row.role_offers) for row in roles.discover(many).collect()}
+    assert found == {"Actuaire": ("Actuaire", 30), "Data Analyst": ("Data Analyst", 160_000)}
+
+
 def test_a_planted_rule_is_learnt_in_spite_of_wrong_labels(spark):
     jobs = [("Architecte", "Z1", 70_000), ("Testeur", "Z2", 35_000)]
     rows = [
