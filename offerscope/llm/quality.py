@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.llm.columns import WORD, bind, whole_text, with_fields, words
+from offerscope.llm.columns import WORD, bind, whole_text, with_fields
 from offerscope.workspace import materialize
 
 BUCKETS = 1 << 18
@@ -32,6 +34,8 @@ SYMBOL = "[#*$%&|<>]"
 _CALIBRATION_SHARE = 5
 _WINDOW_WORDS = 8
 _SCORE_DECIMALS = 4
+# What ends a word, besides the blank and the line feed.
+_RARE_SPACES = "\t\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -53,9 +57,7 @@ def fit_quality(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> Q
     calibrates = F.pmod(F.xxhash64(whole_text()), F.lit(_CALIBRATION_SHARE)) == 0
 
     def counted(docs: DataFrame, name: str) -> DataFrame:
-        ngrams = bind(_hashes(words(whole_text())), lambda hashes: _ngrams(hashes, buckets))
-        by_bucket = docs.select(F.explode(ngrams).alias("id")).groupBy("id")
-        return by_bucket.agg(F.count("*").alias(name))
+        return _ngram_rows(docs, buckets).groupBy("id").agg(F.count("*").alias(name))
 
     counts = materialize(
         raw.sparkSession.range(buckets)
@@ -92,57 +94,99 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     text = whole_text()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
-    def measure(tokens: Column, hashes: Column, log_ratios: Column) -> Column:
-        ngrams = _ngrams(hashes, model.buckets)
-        total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, bucket: so_far + log_ratios[bucket])
+    def measure(tokens: Column, hashes: Column, pairs: Column, log_ratios: Column) -> Column:
+        def add_ratio(so_far: Column, hashed: Column) -> Column:
+            return so_far + log_ratios[_bucket(hashed, model.buckets)]
+
+        total = F.aggregate(pairs, F.aggregate(hashes, F.lit(0.0), add_ratio), add_ratio)
         counts = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.array_join(tokens, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": bind(lines, _repeats),
-            "n_repeat_words": _words_in_repeated_windows(hashes),
         }
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
+            _windows(pairs).alias("n_repeat_words"),
             (total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))).alias("log_ratio"),
         )
 
     def with_ratios(log_ratios: Column) -> Column:
-        return bind(words(text), lambda t: bind(_hashes(t), lambda h: measure(t, h, log_ratios)))
+        def with_pairs(tokens: Column, hashes: Column) -> Column:
+            return bind(_pairs(hashes), lambda pairs: measure(tokens, hashes, pairs, log_ratios))
+
+        return bind(_words(text), lambda t: bind(_hashes(t), lambda h: with_pairs(t, h)))
 
     # A lambda cannot hold a subquery. Catalyst merges these two steps, so the ratios are sent to
     # each task once and never copied into a row.
     held = docs.withColumn("log_ratio", model.table.scalar())
     held = held.withColumn("log_ratio", bind(F.col("log_ratio"), with_ratios))
-    measured = with_fields(held, F.col("log_ratio"))
+    measured = _count_repeated_words(with_fields(held, F.col("log_ratio")), "n_repeat_words")
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     likely = F.col("log_ratio") >= model.threshold
     return measured.withColumns({"base_failed": failed, "kept": ~failed & likely})
 
 
+def _words(text: Column) -> Column:
+    """The matches of ``WORD``. Splitting at a single character needs no regular expression."""
+
+    def blanked(spaces: str) -> Column:
+        return reduce(lambda done, space: F.replace(done, F.lit(space), F.lit(" ")), spaces, text)
+
+    has_rare = reduce(or_, map(text.contains, _RARE_SPACES))
+    spaced = F.when(has_rare, blanked(_RARE_SPACES + "\n")).otherwise(blanked("\n"))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _ngram_rows(docs: DataFrame, buckets: int) -> DataFrame:
+    """A row with the bucket ``id`` of each word and of each pair of adjacent words.
+
+    Spark interprets array lambdas. Without any, it compiles reading, hashing and counting into one
+    loop.
+    """
+    tokens = F.col("tokens")
+    neighbours = F.arrays_zip(tokens, F.slice(tokens, 2, F.size(tokens)))
+    split = docs.select(_words(whole_text()).alias("tokens"))
+    adjacent = split.select(F.inline(neighbours).alias("word", "next"))
+    hashed = adjacent.withColumn("word", F.xxhash64("word"))
+    pair = F.when(F.col("next").isNotNull(), F.xxhash64("word", F.xxhash64("next")))
+    ngrams = hashed.select(F.explode(F.array("word", pair)).alias("hash")).dropna()
+    return ngrams.select(_bucket(F.col("hash"), buckets).alias("id"))
+
+
+def _bucket(hashed: Column, buckets: int) -> Column:
+    return F.pmod(hashed, F.lit(buckets))
+
+
 def _hashes(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.xxhash64(token))
 
 
-def _ngrams(hashes: Column, buckets: int) -> Column:
-    """The bucket of each word and of each pair of adjacent words."""
-    both = F.concat(hashes, _paired(hashes, 1))
-    return F.transform(both, lambda hashed: F.pmod(hashed, F.lit(buckets)))
+def _pairs(hashes: Column) -> Column:
+    """From the hashes of all words, those of all pairs of adjacent words."""
+    later = F.slice(hashes, 2, F.size(hashes))
+    return F.transform(later, lambda second, place: F.xxhash64(hashes[place], second))
 
 
-def _paired(hashes: Column, step: int) -> Column:
-    """From the hashes of all runs of ``step`` words, those of all runs twice as long."""
-    later = F.slice(hashes, step + 1, F.size(hashes))
-    return F.transform(later, lambda second, place: F.xxhash64(hashes[place], second))
+def _windows(pairs: Column) -> Column:
+    """From the hashes of all pairs, those of all eight-word windows."""
+    ends = F.slice(pairs, _WINDOW_WORDS - 1, F.size(pairs))
+    return F.transform(
+        ends, lambda last, at: F.xxhash64(pairs[at], pairs[at + 2], pairs[at + 4], last)
+    )
 
 
 def _repeats(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _words_in_repeated_windows(hashes: Column) -> Column:
-    """Sorting brings equal windows together. Most texts have none, and skip it."""
+def _count_repeated_words(rows: DataFrame, name: str) -> DataFrame:
+    """Replace the window hashes in column ``name`` by the number of words in repeated windows.
+
+    Sorting brings equal windows together. Most texts have none, and skip it. The test and the sort
+    stand outside any lambda, so that Spark compiles them.
+    """
 
     def covered(starts: Column) -> Column:
         reaches = F.transform(
@@ -150,16 +194,13 @@ def _words_in_repeated_windows(hashes: Column) -> Column:
         )
         return F.aggregate(reaches, F.lit(0), lambda so_far, reach: so_far + reach)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(*(F.get(ordered, at + step)["hash"] for step in (-1, 1)))
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("hash"), at.alias("start")))
-        starts = bind(F.sort_array(placed), repeated_starts)
-        return F.when(_repeats(windows) > 0, bind(starts, covered)).otherwise(0)
+    def has_twin(window: Column, at: Column) -> Column:
+        before, after = (F.get(windows, at + step)["hash"] for step in (-1, 1))
+        return (window["hash"] == before) | (window["hash"] == after)
 
-    fours = bind(_paired(hashes, 1), lambda pairs: _paired(pairs, 2))
-    return bind(bind(fours, lambda runs: _paired(runs, 4)), count)
+    windows = F.col(name)
+    placed = F.transform(windows, lambda w, at: F.struct(w.alias("hash"), at.alias("start")))
+    ordered = rows.withColumn(name, F.when(_repeats(windows) > 0, F.sort_array(placed)))
+    starts = F.sort_array(F.filter(windows, has_twin)["start"])
+    count = F.coalesce(bind(starts, covered), F.lit(0))
+    return with_fields(ordered, F.struct(count.cast("long").alias(name)))

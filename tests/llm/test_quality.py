@@ -9,9 +9,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from offerscope.llm.columns import WORD
 from offerscope.llm.quality import SMOOTHING, fit_quality, judge_quality
 from offerscope.llm.queries import quality_verdicts
 from offerscope.llm.tables import held_out, read_corpus_table
+from offerscope.workspace import materialize
 from tests.llm import corpus
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -63,6 +65,32 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     assert fitted.threshold == -math.inf
 
 
+def test_any_ascii_space_and_no_other_ends_a_word(spark):
+    gaps = [" ", "  ", "\t", "\n", "\v", "\f", "\r", " \r\n\t"]
+    spaced = [gap.join(["", "a", "b", "c", ""]) for gap in gaps]
+    joined = [f"a{gap}b" for gap in "\x00\x08\x0e\x1c\x85\xa0\u2028\u3000"]
+    docs = corpus.documents(spark, spaced + joined + gaps + ["", None])
+    plain = corpus.documents(spark, ["a b c"] * len(gaps) + joined)
+    fitted = fit_quality(docs, plain, BUCKETS)
+    assert fitted.table.first() == fit_quality(plain, plain, BUCKETS).table.first()
+    rows = corpus.by_id(judge_quality(docs, fitted))
+    assert [tuple(r[name] for name in MEASURES) for r in rows] == [measures(r.text) for r in rows]
+
+
+def test_counting_needs_no_lambda_and_words_need_no_pattern_search(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(corpus.plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("offerscope.llm.quality.materialize", recorded)
+    docs = materialize(corpus.documents(spark, CLEAN[:10]))
+    judged = judge_quality(docs, fit_quality(docs, docs, BUCKETS))
+    assert "partial_count" in plans[0] and "lambdafunction" not in plans[0]
+    assert f"{WORD}, 0)" not in plans[0] + corpus.plan_of(judged)
+
+
 def test_junk_goes_and_a_score_on_the_threshold_stays(spark, model):
     docs = corpus.documents(spark, CLEAN[100:] + JUNK)
     rows = corpus.by_id(judge_quality(docs, model))
