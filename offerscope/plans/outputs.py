@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offerscope.cleaning.facts import offer_fact, skill_fact
@@ -39,8 +39,12 @@ class NamedTable:
     def path(self, layout: Layout) -> str:
         return layout.table_folder(self.name)
 
-    def write(self, offers: DataFrame, layout: Layout) -> None:
-        catalog.replace_table(self.rows(offers), layout.table_name(self.name), self.path(layout))
+    def write(self, offers: DataFrame, layout: Layout) -> int:
+        """Replace the table, and tell how many rows went into it."""
+        written = Observation()
+        rows = self.rows(offers).observe(written, F.count("*").alias("rows"))
+        catalog.replace_table(rows, layout.table_name(self.name), self.path(layout))
+        return written.get["rows"]
 
     def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
         return catalog.read_named_table(spark, layout.table_name(self.name), self.path(layout))

@@ -38,15 +38,25 @@ def publish(
     snapshot = Location(spark, layout.clean_snapshot).fingerprint()
     progress = Progress(spark, layout.progress, resume)
 
+    def write(output: Output) -> None:
+        row_count = output.write(offers, layout)
+        if isinstance(output, NamedTable):
+            _report(output, row_count)
+
     def publish_one(output: Output) -> Written:
         rewritten = progress.ensure(
             f"{output.kind}-{output.name}",
             output.path(layout),
             made_from=snapshot,
-            write=lambda: output.write(offers, layout),
+            write=lambda: write(output),
         )
-        if isinstance(output, NamedTable):
-            log.info("Table %s has %d rows", output.name, output.read(spark, layout).count())
+        if isinstance(output, NamedTable) and not rewritten:
+            # Reading a kept table also names it again, if the catalog has forgotten it.
+            _report(output, output.read(spark, layout).count())
         return Written(output.kind, output.name, rewritten)
 
     return map_concurrently(spark, publish_one, outputs)
+
+
+def _report(table: NamedTable, row_count: int) -> None:
+    log.info("Table %s has %d rows", table.name, row_count)

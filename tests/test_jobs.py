@@ -1,11 +1,13 @@
 """The batch jobs: their guards, their reports, and what a stop or a rerun leaves behind."""
 
 import json
+import logging
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from offerscope.cleaning.offers import clean_rows
 from offerscope.cleaning.rules import CORRECTED
 from offerscope.plans import outputs
 from offerscope.plans.clean import clean
@@ -28,6 +30,14 @@ RESPONSES = [
     page([{"id": "a", "description": "a later version"}, {}, {"id": None}]),
 ]
 SKILLS_KPI = outputs.KPI_EXPORTS[0]
+# Made-up offers: a repeated id, a missing one, and rows without place, date, contract or pay.
+ODD_OFFERS = [
+    *[offer("a", text="SQL, Git", place="69 - Lyon", created=0, contract="CDI", pay=40_000)] * 2,
+    offer("b", text="remote", place="69 - Bron", created=1, contract="CDD", pay=45_001),
+    offer("c", text="remote", place="75 - Paris", created=9, contract="CDI"),
+    offer(None, text="Kafka", pay=61_000),
+    offer("d"),
+]
 
 
 @pytest.fixture
@@ -89,6 +99,24 @@ def test_clean_takes_a_foreign_file_in_row_order(spark, layout, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("given", "counts"), [(ODD_OFFERS, (6, 6, 5)), ([offer("a")], (1, 1, 0)), ([], (0, 0, 0))]
+)
+def test_tables_are_counted_as_they_are_written(spark, layout, caplog, monkeypatch, given, counts):
+    clean_rows(raw_offers(spark, given)).write.parquet(layout.clean_snapshot)
+    expected = {f"Table {one.name} has {n} rows" for one, n in zip(outputs.TABLES, counts)}
+    caplog.set_level(logging.INFO, "offerscope.plans.publish")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(outputs.NamedTable, "read", lambda *_: pytest.fail("A table was read back."))
+        publish(spark, layout, outputs.TABLES)
+    assert expected <= set(caplog.messages)
+
+    caplog.clear()
+    assert not rewritten(publish(spark, layout, outputs.TABLES, resume=True))
+    assert expected <= set(caplog.messages)
+
+
 def test_a_stopped_refresh_resumes_without_trusting_half_written_outputs(spark, layout):
     responses = result_pages(spark, RESPONSES)
     wanted = [outputs.OFFER_TABLE, SKILLS_KPI, outputs.SKILL_EXPORT]
