@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscope.dashboard.summaries import count_where, pay_summary, skill_demand
@@ -59,10 +59,10 @@ def weekly_trend(offers: DataFrame, weight: str | None = None) -> DataFrame:
 def contract_split(offers: DataFrame) -> DataFrame:
     """Each contract type's share of all offers, those without a contract type included."""
     counts = offers.groupBy("contract_type").agg(F.count("*").alias("nb_offres"))
-    total = counts.agg(F.sum("nb_offres")).scalar()
-    return counts.where(is_filled("contract_type")).withColumn(
-        "pct_offres", percent("nb_offres", total)
-    )
+    # The window sees one row per type. A subquery for the total would read the offers again.
+    total = F.sum("nb_offres").over(Window.partitionBy())
+    shares = counts.withColumn("pct_offres", percent("nb_offres", total))
+    return shares.where(is_filled("contract_type"))
 
 
 def top_cities(offers: DataFrame, k: int = 20) -> DataFrame:

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from offerscope.cleaning.offers import read_offers
+from offerscope.dashboard import kpis
 from offerscope.registry import queries_of
+from tests.builders import table
+from tests.compare import rows_of
 
 SINGLE_PLAN_QUERIES = {**queries_of("cleaning"), **queries_of("dashboard")}
 
@@ -39,6 +42,15 @@ def test_a_kpi_reads_only_the_fields_behind_it(spark, data_dir, plan_of):
     ]
 
 
+def test_contract_shares_take_one_scan_and_count_untyped_offers(spark, tmp_path, plan_of):
+    path = str(tmp_path / "offers")
+    rows = [("a", "CDI"), ("a", "CDI"), (None, "CDD"), ("b", ""), ("c", None)]
+    table(spark, "id string, contract_type string", rows).write.parquet(path)
+    shares = kpis.contract_split(spark.read.parquet(path))
+    assert plan_of(shares).count("ReadSchema") == 1
+    assert rows_of(shares) == [("CDD", 1, 20.0), ("CDI", 2, 40.0)]
+
+
 def test_filters_do_not_repeat_the_parsing(spark, data_dir, plan_of):
     condition = "salary_median > 0 AND skills_count > 0 AND is_remote"
     offers = read_offers(spark, data_dir).where(condition)
