license_report: find words with a plain character class

Symptom: The licence scan used 375 CPU seconds per GB, all in one stage without a shuffle.
Evidence: Run step by step, splitting the text into words cost most of the scan. Its pattern negated three ranges, which Java's regex engine matches slowly. On 0.51 GB, JVM CPU was 369 s/GB and GC 6 s/GB.
Fix: The pattern lists the word characters themselves: digits, small letters and everything beyond ASCII. It finds the same words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 398 -> 254 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2908 -> 1248 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 68 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 214 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,8 +27,9 @@ from offerscope.llm.columns import (
 )
 from offerscope.llm.license_signatures import SIGNATURES, Priority, Signature
 
-# Digits, small letters and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, small letters and anything beyond ASCII. Java matches the same class many times more
+# slowly if it is written as the negation of the other ranges.
+WORD = "[0-9a-z\x80-\U0010ffff]+"
 
 # How sure a detection of each priority makes us that the text states its licence.
 CONFIDENCE = {Priority.MENTION: 0.5, Priority.NAME: 0.8, Priority.TEXT: 0.95, Priority.TAG: 1.0}

@@ -79,6 +79,17 @@ def test_suppression_equals_comparing_all_pairs(spark):
     assert [detections(row) for row in rows] == [brute_force(text, rules) for text in texts]
 
 
+def test_words_end_only_at_ascii_signs_and_need_no_negated_class(spark, tmp_path):
+    signs = list(map(chr, [*range(0x180), 0x2028, 0x212A, 0xFEFF, 0xFFFF, 0x1F600, 0x10FFFF]))
+    texts = [f"{sign}MIT{sign}license{sign}" for sign in signs]
+    corpus.documents(spark, texts).write.parquet(str(tmp_path / "docs"))
+    scanned = scan_licenses(spark.read.parquet(str(tmp_path / "docs")))
+    assert [(row.n_words, row.licenses) for row in corpus.by_id(scanned)] == [
+        (2, ["mit"]) if sign.isascii() and not sign.isalnum() else (1, []) for sign in signs
+    ]
+    assert WORD in corpus.plan_of(scanned) and not WORD.startswith("[^")
+
+
 def test_odd_rows_and_an_empty_table(spark):
     given = [*corpus.odd_rows(), (9, "MIT license, " * 5000, "web")]
     scanned = scan_licenses(corpus.with_clashes(corpus.table(spark, given, corpus.DOCUMENTS)))
