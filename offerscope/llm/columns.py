license_report: lower-case plain ASCII without translate

Symptom: The licence scan still used 178 CPU seconds per GB (JVM 173, GC 4) on 0.51 GB.
Evidence: Stack samples put the largest share in translate, which made a string and a map lookup for every character of every document.
Fix: ASCII documents go through lower. Others are lowered word by word, so the word pattern now lists capitals too, and only words beyond ASCII reach translate. Accented capitals stay as they were.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 398 -> 254 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2908 -> 1248 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 68 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 214 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,9 +19,16 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def is_ascii(text: Column) -> Column:
+    """Whether each character of a text is a single byte."""
+    return F.length(text) == F.octet_length(text)
+
+
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower-case A to Z and nothing else. Only text beyond ASCII needs the slow ``translate``."""
+    return F.when(is_ascii(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
 
 
 def words(text: Column, pattern: str = WORD) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from operator import add
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from offerscope.llm.columns import (
     ascii_lower,
     bind,
     constant,
+    is_ascii,
     running,
     whole_text,
     with_fields,
@@ -27,9 +29,9 @@ from offerscope.llm.columns import (
 )
 from offerscope.llm.license_signatures import SIGNATURES, Priority, Signature
 
-# Digits, small letters and anything beyond ASCII. Java matches the same class many times more
-# slowly if it is written as the negation of the other ranges.
-WORD = "[0-9a-z\x80-\U0010ffff]+"
+# Letters, digits and anything beyond ASCII. Java looks listed characters up in one table, whereas
+# it tests ranges one by one, and negated ones far more slowly.
+WORD = f"[{ascii_letters}{digits}\x80-\U0010ffff]+"
 
 # How sure a detection of each priority makes us that the text states its licence.
 CONFIDENCE = {Priority.MENTION: 0.5, Priority.NAME: 0.8, Priority.TEXT: 0.95, Priority.TAG: 1.0}
@@ -51,7 +53,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     not, unless a new one replaces them. An empty table gives an empty result.
     """
     found = bind(
-        words(ascii_lower(whole_text()), WORD),
+        _lowered_words(whole_text()),
         lambda tokens: F.struct(
             F.size(tokens).cast("long").alias("n_words"),
             bind(_matches(tokens, signatures), _settle).alias("detections"),
@@ -67,6 +69,13 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     )
 
 
+def _lowered_words(text: Column) -> Column:
+    """A text beyond ASCII is lowered word by word, so that its plain words stay cheap."""
+    return F.when(is_ascii(text), words(F.lower(text), WORD)).otherwise(
+        F.transform(words(text, WORD), ascii_lower)
+    )
+
+
 def _matches(tokens: Column, signatures: Sequence[Signature]) -> Column:
     """All matches of the unlocked rules, sorted so that a span precedes those within it."""
     by_keyword = defaultdict(list)

@@ -90,6 +90,27 @@ def test_words_end_only_at_ascii_signs_and_need_no_negated_class(spark, tmp_path
     assert WORD in corpus.plan_of(scanned) and not WORD.startswith("[^")
 
 
+def test_only_ascii_is_lowered_and_plain_words_skip_translate(spark, tmp_path):
+    texts = [
+        "TOUS DROITS RÉSERVÉS, MIT LICENSE",
+        "ATRIBUCIóN NO COMERCIAL",
+        "ATRIBUCIÓN NO COMERCIAL",
+        "BLUE OA\N{KELVIN SIGN} MODEL LICENSE, MİT LICENSE",
+    ]
+    # Made up to hold bytes that are not UTF-8.
+    corrupted = [b"\xc3 MIT License \x80A \xf0\x9f", b"\xff MIT License \xc3"]
+    encoded = [*map(str.encode, texts), *corrupted]
+    docs = corpus.table(spark, list(enumerate(encoded)), "doc_id long, text binary")
+    docs.write.parquet(str(tmp_path / "docs"))
+    scanned = scan_licenses(spark.read.parquet(str(tmp_path / "docs")))
+    assert [(row.n_words, row.licenses) for row in corpus.by_id(scanned)] == [
+        (5, ["all-rights-reserved", "mit"]), (3, ["cc-by-nc"]), (3, []), (6, []),
+        (5, ["mit"]), (4, ["mit"]),
+    ]
+    plan = corpus.plan_of(scanned)
+    assert plan.count("translate(") == plan.count("ELSE translate(lambda") == 1
+
+
 def test_odd_rows_and_an_empty_table(spark):
     given = [*corpus.odd_rows(), (9, "MIT license, " * 5000, "web")]
     scanned = scan_licenses(corpus.with_clashes(corpus.table(spark, given, corpus.DOCUMENTS)))
